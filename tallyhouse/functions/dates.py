@@ -14,12 +14,13 @@ def int_to_date(name: str) -> Column:
     Arithmetic is several times faster than formatting and parsing, and bad values cost no
     exception.
     """
-    year, month, day = f"int(`{name}` div 10000)", f"int(`{name}` div 100 % 100)", f"`{name}` % 100"
+    n = f"`{name}`"
+    year, month, day = f"int({n} div 10000)", f"int({n} div 100 % 100)", f"{n} % 100"
+    days_in_month = f"get(array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31), {month})"
+    is_leap_day = f"{n} % 40000 = 229 AND ({n} % 1000000 <> 229 OR {n} % 4000000 = 229)"
     return F.expr(f"""
-        CASE WHEN `{name}` >= 10000101 AND `{name}` <= 99991231
-              AND {month} >= 1 AND {month} <= 12 AND {day} >= 1
-        THEN CASE WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
-             THEN make_date({year}, {month}, {day}) END
+        CASE WHEN {n} < 10000000 OR {n} > 99999999 OR {day} = 0 THEN NULL
+             WHEN {day} <= {days_in_month} OR {is_leap_day} THEN make_date({year}, {month}, {day})
         END""")
 
 

@@ -35,20 +35,23 @@ def or_unknown(attribute: Column | str) -> Column:
     return F.coalesce(attribute, F.lit(rules.UNKNOWN))
 
 
-def normalize_key(key: Column | str, noise: str) -> Column:
-    """A clean code without whatever matches the pattern ``noise``; null if nothing is left."""
-    return F.nullif(F.regexp_replace(F.upper(F.trim(key)), noise, ""), F.lit(""))
+def normalize_key(key: Column | str, prefix: str, separator: str) -> Column:
+    """A clean code without a leading ``prefix`` and any ``separator``; null if nothing is left."""
+    code = F.upper(F.trim(key))
+    start = F.when(F.startswith(code, F.lit(prefix)), len(prefix) + 1).otherwise(1)
+    return F.nullif(F.replace(F.substr(code, start), F.lit(separator)), F.lit(""))
 
 
 def split_key(key: Column | str, separator: str) -> tuple[Column, Column]:
     """The clean codes before and after the first separator; without one, the second is null."""
-    parts = F.split(key, f"\\Q{separator}\\E", 2)
-    return clean_code(F.get(parts, 0)), clean_code(F.get(parts, 1))
+    before = F.substring_index(key, separator, 1)
+    after = F.substr(key, F.length(before) + (len(separator) + 1))
+    return clean_code(before), clean_code(after)
 
 
 def customer_number(key: Column | str) -> Column:
     """A customer number in the form in which the CRM and the ERP agree."""
-    return normalize_key(key, rules.CUSTOMER_NUMBER_NOISE)
+    return normalize_key(key, rules.ERP_NUMBER_PREFIX, rules.ERP_NUMBER_SEPARATOR)
 
 
 def product_number(product_key: Column | str) -> Column:

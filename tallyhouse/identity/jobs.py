@@ -14,22 +14,22 @@ def _all_records(star: Star) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped by the customer numbers they share, directly or through chains."""
-    return numbers.number_clusters(_all_records(Star.of_snapshot(spark, data_dir)))
+    return numbers.number_clusters(_all_records(Star.at(spark, data_dir)))
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that are probably one person: one birth date and nearly one name."""
-    return namesakes.namesake_pairs(Star.of_snapshot(spark, data_dir).people())
+    return namesakes.namesake_pairs(Star.at(spark, data_dir).people())
 
 
 def customer_master_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master record that each customer id belongs to, for reporting sales per person."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return golden.crosswalk(_all_records(star), golden.accounts(star.dim_customer()))
 
 
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per person, matched by numbers, names, birth dates and countries."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     accounts = golden.accounts(star.dim_customer())
     return golden.master_records(accounts, golden.crosswalk(_all_records(star), accounts))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import or_unknown
 from tallyhouse.plans import silver
-from tallyhouse.plans.star import dated, enrich
+from tallyhouse.plans.star import dated
 
 
 def category_elasticities(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def category_elasticities(raw_sales: DataFrame, products: DataFrame) -> DataFram
         )
     )
     return (
-        enrich(cells, products=products.select("product_number", "category"))
-        .groupBy("category")
+        cells.join(products.select("product_number", "category"), "product_number", "left")
+        .groupBy(or_unknown("category").alias("category"))
         .agg(
             F.expr("sum(lines) AS line_count"),
             F.expr("count_if(is_varied) AS varied_cells"),

@@ -10,37 +10,37 @@ from tallyhouse.sources import feeds
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spending."""
-    return segments.segment_buyers(Star.of_snapshot(spark, data_dir).lines())
+    return segments.segment_buyers(Star.at(spark, data_dir).lines())
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past buyer's chance of not buying in the next half year, and what happened."""
-    return outlook.predict_churn(Star.of_snapshot(spark, data_dir).lines())
+    return outlook.predict_churn(Star.at(spark, data_dir).lines())
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past buyer's predicted revenue for the next half year, and what they spent."""
-    return outlook.predict_value(Star.of_snapshot(spark, data_dir).lines())
+    return outlook.predict_value(Star.at(spark, data_dir).lines())
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products that each customer has not bought yet, and whether they bought them later."""
-    return recommendations.recommend(Star.of_snapshot(spark, data_dir).lines())
+    return recommendations.recommend(Star.at(spark, data_dir).lines())
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue half a year ahead, beside a flat baseline and the actuals."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return revenue.forecast_categories(star.lines(), star.categories())
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity responds to price in each category."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return elasticity.category_elasticities(star.raw(feeds.SALES), star.categories())
 
 
 def late_shipment_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order's chance of shipping late, and whether it did."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return lateness.predict_late_orders(star.lines(), star.countries(), star.silver(silver.PRODUCTS))

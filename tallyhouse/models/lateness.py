@@ -8,21 +8,40 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.models.fitting import fit_probability
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.staging import stage, stage_measured
+from tallyhouse.operators.staging import computed_once, stage, stage_measured
 from tallyhouse.plans.star import enrich
 
 #: What is known about an order when it is placed, and may bear on how long it takes.
-_TRAITS = {
-    "country": "max(country)",
-    "month": "month(min(order_date))",
-    "product_lines": " || ".join(f"int(bool_or(product_line = '{line}'))" for line in rules.PRODUCT_LINES.values()),
-    "largest_quantity": "least(coalesce(max(quantity), 1), 10)",
-}
+_TRAITS = ("country", "month", "product_lines", "largest_quantity")
 
 #: A trait's value is taken to be ordinary until about this many orders show otherwise.
 PRIOR_ORDERS = 20
 
 
+def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order, from its lines that have all three dates, with its traits and outcome."""
+    required = ["order_number", "order_date", "ship_date", "due_date"]
+    complete = computed_once(lines, *required, "customer_id", "product_number", "quantity").dropna(subset=required)
+    has_line = [f"int(bool_or(product_line = '{line}'))" for line in rules.PRODUCT_LINES.values()]
+    orders = (
+        enrich(complete, products=products.select("product_number", "product_line"))
+        .groupBy("order_number")
+        .agg(
+            F.expr("max(customer_id) AS customer_id"),
+            F.expr("min(order_date) AS order_date"),
+            F.expr("min(datediff(due_date, order_date)) AS promised_days"),
+            F.expr("count(*) AS lines"),
+            F.expr("string(month(min(order_date))) AS month"),
+            F.expr(f"concat({', '.join(has_line)}) AS product_lines"),
+            F.expr("string(least(coalesce(max(quantity), 1), 10)) AS largest_quantity"),
+            F.expr("max(ship_date) AS shipped_on"),
+            F.expr("max(datediff(ship_date, order_date)) AS days_taken"),
+            F.expr("bool_or(ship_date > due_date) AS is_late"),
+        )
+    )
+    return enrich(orders, customers.select("customer_key", "country"), keys_from=lines)
+
+
 def predict_late_orders(
     lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date = rules.MODEL_CUTOFF
 ) -> DataFrame:
@@ -32,18 +51,8 @@ def predict_late_orders(
     of product lines and quantity adds. A logistic regression weighs those delays against the
     days that were promised. A value never seen before adds nothing.
     """
-    complete = lines.dropna(subset=["order_number", "order_date", "ship_date", "due_date"])
-    enriched = enrich(complete, customers.select("customer_key", "country"), products.select("product_number", "product_line"))
     orders, overall = stage_measured(
-        enriched.groupBy("order_number").agg(
-            F.expr("min(order_date) AS order_date"),
-            F.expr("min(datediff(due_date, order_date)) AS promised_days"),
-            F.expr("count(*) AS lines"),
-            *[F.expr(f"string({formula}) AS {trait}") for trait, formula in _TRAITS.items()],
-            F.expr(f"max(ship_date) <= DATE '{cutoff}' AS is_example"),
-            F.expr("max(datediff(ship_date, order_date)) AS days_taken"),
-            F.expr("bool_or(ship_date > due_date) AS is_late"),
-        ),
+        _orders(lines, customers, products).withColumn("is_example", F.col("shipped_on") <= cutoff),
         usual=F.expr("coalesce(avg(if(is_example, log1p(days_taken), NULL)), 0)"),
     )
     # Orders that look alike are one weighted example, so training does not grow with the data.

@@ -66,7 +66,7 @@ def _by_popularity(past: DataFrame) -> DataFrame:
     """Each product's ``place`` by number of buyers, which also serves as its id, and its ``share``."""
     counts = past.groupBy("product_number").count()
     ranked = running_totals(counts, [F.desc("count"), "product_number"], places=F.lit(1), buyers=F.col("count"))
-    return ranked.selectExpr("product_number", "running_places AS place", "count / total_buyers AS share")
+    return ranked.selectExpr("product_number", "running_places AS place", "count AS buyers", "count / total_buyers AS share")
 
 
 def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
@@ -74,16 +74,16 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
     strand = F.expr(f"pmod(xxhash64(place), owned div {STRAND_LENGTH} + 1)")
     in_time = Window.partitionBy("customer_id", strand).orderBy("first_date", F.xxhash64("customer_id", "place"))
     following = F.array(*[F.lead("place", step).over(in_time) for step in range(1, CLOSE_PURCHASES + 1)])
-    together = stage(
-        history.select(F.col("place").alias("one"), following.alias("following"))
-        .selectExpr("one", "explode(following) AS other")
+    repeated = stage(
+        history.select("place", following.alias("following"))
+        .selectExpr("place", "explode(following) AS other")
         .where("other IS NOT NULL")
-        .selectExpr("stack(2, one, other, other, one) AS (place, companion)")
-        .groupBy("place", "companion")
+        .groupBy(F.expr("least(place, other) AS a"), F.expr("greatest(place, other) AS b"))
         .count()
+        .where("count > 1")
+        .selectExpr("stack(2, a, b, b, a) AS (place, companion)", "count")
     )
-    occasions = together.groupBy("place").agg(F.sum("count").alias("occasions"))
-    repeated = together.where("count > 1")
+    occasions = products.selectExpr("place", f"{2 * CLOSE_PURCHASES} * buyers AS occasions")
     shares = products.selectExpr("place AS companion", "share")
     pulls = lookup(lookup(repeated, occasions, "place"), shares, "companion", keys_from=repeated).selectExpr(
         "place", "companion", f"(count - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES}) AS pull"

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = stage_counted(_simple(edges))
     while remaining or not merges:
         # Keeping a seed for two passes lets a hub swallow all its neighbors in the second.
-        merge = stage(_lowest_neighbors(edges, seed=len(merges) // 2))
+        merge = _lowest_neighbors(edges, seed=len(merges) // 2)
         merges.append(merge)
         contracted = edges
         for end in ("a", "b"):

@@ -1,40 +1,104 @@
 """Items that occur together in baskets: frequent pairs, and frequent sets of any size.
 
-The input is distinct rows of ``basket`` and ``item``. Results are exact for baskets of any size,
-and no basket is ever held whole by one task unless it is small.
+Results are exact for baskets of any size, and no task holds a whole basket unless it is small.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.staging import stage, stage_counted
+from tallyhouse.operators.staging import spread, stage, stage_counted
+from tallyhouse.session import side_by_side
 
-#: The most items that are paired with each other in one row.
+#: A basket with more items than this is large, and is cut into blocks of about this size.
 BLOCK_SIZE = 256
 
+#: The set that has ``next`` in place of the last of its ``ids``.
+_SIBLING = "array_append(slice(ids, 1, size(ids) - 1), next) AS sibling"
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Items ``a`` < ``b`` with the number of ``baskets`` they share, if at least ``min_baskets``.
 
-    ``contents`` is read several times, so stage it first.
+class Baskets:
+    """Rows of ``basket`` and ``item``, staged for counting; repeats and rows with nulls drop out.
+
+    Items are numbered, because counting combinations of numbers is much cheaper than of texts.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets, any_large = stage_counted(sizes.where(f"size > {block_size}"))
-    small = lookup(contents, large_baskets, "basket", how="anti") if any_large else contents
-    counts = _pairs_in_small_baskets(small)
-    if any_large:
-        large = stage(lookup(contents, large_baskets, "basket", how="inner"))
-        counts = _add_large_baskets(counts, large, min_baskets, block_size)
-    return counts.where(f"baskets >= {min_baskets}")
+
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
+        self._block_size = block_size
+        self._contents = stage(rows.where("basket IS NOT NULL AND item IS NOT NULL").distinct())
+        items = self._contents.groupBy("item").agg(F.count("*").alias("baskets"))
+        all_baskets = Observation()
+        sizes = self._contents.groupBy("basket").agg(F.count("*").alias("size"))
+        sizes = sizes.observe(all_baskets, F.count("*").alias("count"))
+        self._items, (self._large, self._large_count) = side_by_side(
+            rows.sparkSession,
+            [
+                lambda: stage(items.withColumn("id", F.monotonically_increasing_id())),
+                lambda: stage_counted(sizes.where(f"size > {block_size}")),
+            ],
+        )
+        #: The number of baskets.
+        self.count: int = all_baskets.get["count"]
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Items ``a`` < ``b`` that share at least ``min_baskets`` ``baskets``.
+
+        Each is a struct of its ``item``, the number of ``baskets`` it is in, and its ``id``.
+        """
+        contents = self._with_items_in(min_baskets)
+        if self._large_count:
+            small = _pairs_in_small_baskets(lookup(contents, self._large, "basket", how="anti"))
+            large = stage(lookup(contents, self._large, "basket", how="inner"))
+            counts = _add_large_baskets(small, large, min_baskets, self._block_size)
+        else:
+            counts = _pairs_in_small_baskets(contents)
+
+        pairs = counts.where(f"baskets >= {min_baskets}")
+        for side in ("a", "b"):
+            items = self._items.selectExpr(f"id AS {side}", f"struct(item, baskets, id) AS of_{side}")
+            pairs = pairs.join(items, side)
+        return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "baskets")
+
+    def frequent_sets(self, min_baskets: int) -> DataFrame:
+        """Every set of two or more ``items`` that is in at least ``min_baskets`` ``baskets``.
+
+        Sets grow by one item per pass, from their rarest item to their commonest, which keeps
+        the ways to extend a set few. A basket holds a grown set if it holds both sets that it
+        was grown from, so a pass reads only what the last one found, and that dwindles fast.
+        """
+        pairs = self.frequent_pairs(min_baskets).selectExpr(
+            "if(a.baskets <= b.baskets, array(a, b), array(b, a)) AS pair", "baskets"
+        )
+        frequent = stage(pairs.selectExpr("pair.id AS ids", "pair.item AS items", "baskets"))
+        followers = frequent.selectExpr("ids[0] AS last", "ids[1] AS next", "items[1] AS item")
+        singles = self._with_items_in(min_baskets).selectExpr("basket", "array(id) AS ids")
+        occurrences = _grow(singles, followers.selectExpr("array(last) AS ids", "next"))
+
+        found = [frequent]
+        while True:
+            extensions, any_left = stage_counted(_extensions(frequent, followers))
+            if not any_left:
+                return union_all(found).drop("ids")
+            occurrences = _grow(occurrences, extensions)
+            counts = occurrences.groupBy("ids").agg(F.count("*").alias("baskets"))
+            grown = extensions.selectExpr("array_append(ids, next) AS ids", "items")
+            frequent = stage(grown.join(counts.where(f"baskets >= {min_baskets}"), "ids"))
+            found.append(frequent)
+
+    def _with_items_in(self, min_baskets: int) -> DataFrame:
+        """``basket`` and ``id`` of the items that are not too rare for anything frequent."""
+        items = self._items.where(f"baskets >= {min_baskets}")
+        return lookup(self._contents, items, "item", how="inner").select("basket", "id")
 
 
 def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
     return (
-        contents.groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-        .selectExpr("items", "posexplode(items) AS (position, a)")
-        .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
+        contents.repartition("basket")
+        .groupBy("basket")
+        .agg(F.collect_list("id").alias("ids"))
+        .selectExpr("ids", "explode(ids) AS a")
+        .selectExpr("a", "explode(ids) AS b")
+        .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("baskets"))
     )
@@ -47,33 +111,34 @@ def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int, bl
     the smallest basket it shares, and the baskets it sat out are then only probed for it. So a
     few huge baskets cost time in proportion to their size and not to its square.
     """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    largest_first = Window.partitionBy("id").orderBy(F.desc("size"), "basket")
     placed = large.withColumn("place", F.row_number().over(largest_first))
-    sat_out = stage(placed.where(f"place < {min_baskets}").select("item", "basket"))
-    paired = _pairs_by_blocks(large.join(sat_out, ["item", "basket"], "anti"), block_size)
+    sat_out = stage(placed.where(f"place < {min_baskets}").select("id", "basket"))
+    paired = _pairs_by_blocks(large.join(sat_out, ["id", "basket"], "anti"), block_size)
     candidates = stage(_add_up([counts, paired]))
 
     pairs = candidates.select("a", "b")
-    probes = union_all(
-        [lookup(pairs, sat_out.withColumnRenamed("item", side), side, how="inner") for side in ("a", "b")]
-    ).distinct()
+    skipped = [lookup(pairs, sat_out.toDF(side, "basket"), side, how="inner") for side in ("a", "b")]
+    probes = union_all(skipped).distinct()
     for side in ("a", "b"):
-        probes = probes.join(large.withColumnRenamed("item", side), ["basket", side], "semi")
+        probes = probes.join(large.withColumnRenamed("id", side), ["basket", side], "semi")
     return _add_up([candidates, probes.selectExpr("a", "b", "1L AS baskets")])
 
 
 def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
     """Pairs from baskets cut into blocks, with every two blocks meeting under a key of their own."""
     blocks = (
-        contents.selectExpr("*", f"size div {block_size} + 1 AS block_count")
-        .groupBy("basket", "block_count", F.expr("pmod(xxhash64(item), block_count) AS block"))
-        .agg(F.collect_list("item").alias("items"))
+        contents.selectExpr("*", f"size div {block_size} AS last")
+        .groupBy("basket", "last", F.expr("pmod(xxhash64(id), last + 1) AS block"))
+        .agg(F.collect_list("id").alias("ids"))
     )
-    lower = blocks.selectExpr("basket", "block AS low", "explode(sequence(block, block_count - 1)) AS high", "items")
-    upper = blocks.selectExpr("basket", "explode(sequence(0L, block)) AS low", "block AS high", "items AS others")
+    meeting = ["basket", "low", "high"]
+    lower = blocks.selectExpr("basket", "block", "explode(sequence(block, last))", "ids")
+    upper = blocks.selectExpr("basket", "explode(sequence(0L, block))", "block", "ids")
     return (
-        lower.join(upper.hint("shuffle_hash"), ["basket", "low", "high"])
-        .selectExpr("low < high AS apart", "explode(items) AS one", "others")
+        spread(lower.toDF(*meeting, "ids"), *meeting)
+        .join(upper.toDF(*meeting, "others"), meeting)
+        .selectExpr("low < high AS apart", "explode(ids) AS one", "others")
         .selectExpr("apart", "one", "explode(others) AS other")
         .where("apart OR one < other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "1L AS baskets")
@@ -84,55 +149,22 @@ def _add_up(counts: list[DataFrame]) -> DataFrame:
     return union_all(counts).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
 
 
-def frequent_sets(contents: DataFrame, item_counts: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every set of two or more ``items`` with the ``baskets`` holding it, if at least ``min_baskets``.
-
-    ``item_counts`` has each ``item`` with its number of ``baskets``. Sets grow one item per
-    pass, from their rarest item to their commonest, which keeps the ways to extend a set few.
-    A basket holds a grown set if it holds both sets that it was grown from, so each pass reads
-    only the occurrences that the last pass found, and those dwindle fast.
-    """
-    pairs = frequent_pairs(contents, min_baskets, block_size)
-    for side in ("a", "b"):
-        pairs = pairs.join(item_counts.toDF(side, f"baskets_{side}"), side)
-    rarer_first = "if(baskets_a <= baskets_b, array(a, b), array(b, a)) AS items"
-    frequent = stage(pairs.selectExpr(rarer_first, "baskets"))
-    followers = frequent.selectExpr("items[0] AS last", "items[1] AS next")
-
-    found = [frequent]
-    occurrences = _grow(contents.selectExpr("basket", "array(item) AS items"), followers.selectExpr("array(last) AS items", "next"))
-    while True:
-        extensions, any_left = stage_counted(_extensions(frequent, followers))
-        if not any_left:
-            return union_all(found)
-        occurrences = _grow(occurrences, extensions)
-        counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
-        frequent = stage(counts.where(f"baskets >= {min_baskets}"))
-        found.append(frequent)
-
-
-#: The set that has ``next`` in place of the last item.
-_SIBLING = "array_append(slice(items, 1, size(items) - 1), next) AS sibling"
-
-
 def _extensions(frequent: DataFrame, followers: DataFrame) -> DataFrame:
-    """Each frequent set with every ``next`` item that might leave it frequent."""
+    """Each frequent set's ``ids`` with every ``next`` that may leave it frequent, and all ``items``."""
     return (
-        frequent.selectExpr("items", "element_at(items, -1) AS last")
+        frequent.selectExpr("ids", "items", "element_at(ids, -1) AS last")
         .join(followers, "last")
-        .selectExpr("items", "next", _SIBLING)
-        .join(frequent.selectExpr("items AS sibling"), "sibling", "semi")
-        .select("items", "next")
+        .selectExpr("ids", "next", "array_append(items, item) AS items", _SIBLING)
+        .join(frequent.selectExpr("ids AS sibling"), "sibling", "semi")
+        .drop("sibling")
     )
 
 
 def _grow(occurrences: DataFrame, extensions: DataFrame) -> DataFrame:
     """The baskets that hold each extended set."""
-    offers = extensions.groupBy("items").agg(F.collect_list("next").alias("offered"))
     return stage(
-        lookup(occurrences, offers, "items", how="inner")
-        .selectExpr("basket", "items", "explode(offered) AS next")
+        lookup(occurrences, extensions.select("ids", "next"), "ids", how="inner")
         .selectExpr("*", _SIBLING)
-        .join(occurrences.withColumnRenamed("items", "sibling"), ["basket", "sibling"], "semi")
-        .selectExpr("basket", "array_append(items, next) AS items")
+        .join(occurrences.withColumnRenamed("ids", "sibling"), ["basket", "sibling"], "semi")
+        .selectExpr("basket", "array_append(ids, next) AS ids")
     )

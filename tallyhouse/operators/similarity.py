@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.staging import stage_counted
+from tallyhouse.operators.staging import spread, stage_counted
 
 #: Up to this many texts in a block, comparing them directly is cheaper than indexing them.
 DIRECT_LIMIT = 128
@@ -30,8 +30,7 @@ def similar_texts(texts: DataFrame, max_distance: int, direct_limit: int = DIREC
 
 def _deletion_variants(texts: DataFrame, deletions: int) -> DataFrame:
     # A text has over a hundred variants, so the texts are spread evenly before they multiply.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.repartition(tasks, "block", "text").selectExpr("block", "text", "text AS variant", "1 AS position")
+    variants = spread(texts, "block", "text").selectExpr("*", "text AS variant", "1 AS position")
     for _ in range(deletions):
         # Positions only rise, and the one past the end deletes nothing.
         variants = variants.withColumn("position", F.expr("explode(sequence(position, length(variant) + 1))"))

@@ -1,4 +1,4 @@
-"""Writing an intermediate result to shared storage, to use it several times or to cut lineage."""
+"""Controlling where and how often an intermediate result is computed."""
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,3 +27,21 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`stage`, with the number of rows."""
     staged, measures = stage_measured(rows, rows_staged=F.count("*"))
     return staged, measures["rows_staged"]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows hashed over all shuffle partitions, ahead of work that is heavy for their size.
+
+    Spark merges partitions with few bytes unless their number is given.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns behind a one-row generator, which later filters cannot be pushed through.
+
+    A pushed filter repeats the expressions behind its columns. With several large ones, the
+    generated method grows past what the JVM compiles, and runs many times slower.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -7,38 +7,79 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 
+Grouping = tuple[str, ...]
+
 
 def subtotals(
     rows: DataFrame,
-    cell: Sequence[str],
-    groups: Column,
+    groupings: Sequence[Grouping],
     sums: Mapping[str, Column | str],
     distinct_counts: Mapping[str, str],
 ) -> DataFrame:
-    """One row per group, with its fields, the named ``sums`` and the named ``distinct_counts``.
+    """What ``groupingSets`` gives: a ``grouping_id``, the attributes, ``sums`` and ``distinct_counts``.
 
-    ``cell`` names the finest grouping, and ``groups`` is an array of structs, computed from
-    those columns, of all the groups that a cell belongs to.
+    The first grouping must hold all attributes; a combination of their values is a cell.
 
-    ``cube`` with ``count_distinct`` copies every input row for each grouping and counted column
-    before anything is reduced. Here rows are first reduced to the distinct values of each cell.
-    They are then shuffled by value, so that the copies per group are made and deduplicated
-    inside a task and never shuffled. A value has at most one row per cell, however frequent.
+    Spark's own plan copies every input row for each grouping and counted column, and shuffles
+    the copies. Here the rows are reduced to the distinct values of each cell, and each value is
+    credited to the first of its cells in every group. Credits can be added up, so only the
+    cells are copied per grouping. However frequent a value is, it has one row per cell.
     """
-    counted = list(distinct_counts.values())
+    cell, counted = groupings[0], list(distinct_counts.values())
     # Every grouping set sees all rows, so only the first may contribute to the sums.
     in_first_set = F.grouping(counted[0]) == 0
     values = rows.groupingSets([[*cell, column] for column in counted], *cell, *counted).agg(
         *[F.when(in_first_set, F.sum(measure)).alias(name) for name, measure in sums.items()]
     )
-    copies = values.repartition(*counted).select(F.inline(groups), *counted, *sums)
-    group = [name for name in copies.columns if name not in (*counted, *sums)]
-    return (
-        copies.groupBy(*group, *counted)
-        .agg(*[F.sum(name).alias(name) for name in sums])
-        .groupBy(*group)
-        .agg(
-            *[total(name).alias(name) for name in sums],
-            *[F.count(column).alias(name) for name, column in distinct_counts.items()],
-        )
+
+    ids = {grouping: _grouping_id(grouping, cell) for grouping in groupings}
+    is_first = {
+        ids[grouping]: _is_first_cell(grouping, chain, counted) if grouping != cell else "true"
+        for chain in _chains(groupings)
+        for grouping in chain
+    }
+    flagged = values.selectExpr("*", *[f"{flag} AS first_{id_}" for id_, flag in is_first.items()])
+    cells = flagged.groupBy(*cell).agg(
+        *[F.sum(name).alias(name) for name in sums],
+        *[
+            F.expr(f"count_if(first_{id_} AND {column} IS NOT NULL) AS {name}_{id_}")
+            for name, column in distinct_counts.items()
+            for id_ in is_first
+        ],
+    )
+
+    def credited(name: str) -> Column:
+        cases = " ".join(f"WHEN {id_} THEN sum({name}_{id_})" for id_ in is_first)
+        return F.expr(f"CASE grouping_id() {cases} END AS {name}")
+
+    return cells.groupingSets(groupings, *cell).agg(
+        F.expr("int(grouping_id()) AS grouping_id"),
+        *[total(name).alias(name) for name in sums],
+        *map(credited, distinct_counts),
     )
+
+
+def _grouping_id(grouping: Grouping, cell: Grouping) -> int:
+    return sum(2**bit for bit, name in enumerate(reversed(cell)) if name not in grouping)
+
+
+def _chains(groupings: Sequence[Grouping]) -> list[list[Grouping]]:
+    """The groupings as chains of ever finer ones. A chain needs only one sort."""
+    chains = []
+    for grouping in sorted(groupings, key=len):
+        fitting = [chain for chain in chains if set(chain[-1]) <= set(grouping)]
+        if fitting:
+            fitting[0].append(grouping)
+        else:
+            chains.append([grouping])
+    return chains
+
+
+def _is_first_cell(grouping: Grouping, chain: list[Grouping], counted: list[str]) -> str:
+    """A condition that no earlier cell of the same value lies in the same group."""
+    value = ", ".join(counted)
+    order = ", ".join(dict.fromkeys(name for link in chain for name in link))
+    # Texts that all start alike sort slowly; a hash in front settles nearly every comparison.
+    window = f"OVER (PARTITION BY xxhash64({value}), {value} ORDER BY {order})"
+    changes = [f"{name} IS DISTINCT FROM lag({name}) {window}" for name in grouping]
+    return " OR ".join([f"row_number() {window} = 1", *changes])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import rules
 from tallyhouse.plans import audit, bronze, gold, silver
-from tallyhouse.plans.ingest import LoadCounts, bronze_table
+from tallyhouse.plans.ingest import bronze_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -42,10 +42,11 @@ def rebuild_from_bronze(warehouse: Warehouse, as_of: date = rules.SNAPSHOT_DATE)
 
 def _audited(warehouse: Warehouse, layer: str, load: Callable[[], DataFrame]) -> None:
     """Run a load that returns its loaded and dropped rows, and record how it ended."""
-    run = audit.LoadRun(warehouse, layer)
+    run, step = audit.LoadRun(warehouse, layer), audit.Step(1, status="loaded")
     try:
-        counts = LoadCounts(*load().first())
+        step.rows_loaded, step.rows_rejected = load().first()
     except (*audit.LOAD_ERRORS, gold.IntegrityError) as error:
-        run.record(audit.Step(1), "failed", run.started_at, error=error)
-        raise
-    run.record(audit.Step(1), "loaded", run.started_at, counts)
+        step.status, step.error = "failed", error
+    run.record(step)
+    if step.error:
+        raise step.error

@@ -11,7 +11,8 @@ from tallyhouse.operators.staging import stage
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.feeds import SALES
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,7 @@ def validate(
     do not tell.
     """
     spark = warehouse.spark
-    parsed = read_drops(spark, folder)
-    parsed = stage(parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+    parsed = stage(csv_files.for_storage(read_drops(spark, folder)))
     tallies = parsed.groupBy("file_name").agg(
         F.expr("count(*) AS data_lines"), F.expr("count(reason) AS rejected_lines")
     )

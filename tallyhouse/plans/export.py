@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.gold import with_order_year
-from tallyhouse.plans.star import enrich
+from tallyhouse.plans.star import Star, enrich
 from tallyhouse.sources.warehouse import Warehouse
 
 MART_COLUMNS = {
@@ -38,11 +38,11 @@ def mart_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports/sales_mart"
 
 
-def sales_mart(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_mart(star: Star) -> DataFrame:
     """One flat row per sales line, orphans included."""
-    customers = dim_customer.select("customer_key", "last_name", "gender", "country")
-    products = dim_product.select("product_number", "product_name", "category")
-    return with_order_year(enrich(lines, customers, products)).select(*MART_COLUMNS)
+    customers = star.dim_customer().select("customer_key", "last_name", "gender", "country")
+    products = star.dim_product().select("product_number", "product_name", "category")
+    return with_order_year(enrich(star.lines(), customers, products)).select(*MART_COLUMNS)
 
 
 def write_mart(warehouse: Warehouse, mart: DataFrame) -> None:

@@ -10,7 +10,8 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans import silver
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.warehouse import Draft, Table, Warehouse
+from tallyhouse.sources.tables import Draft, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 class IntegrityError(Exception):

@@ -1,53 +1,73 @@
 """Loading one CSV feed into its bronze table.
 
-A feed is read twice: once to quarantine and count its malformed lines, which writes next to
-nothing, and once to write the rest. So a bad feed is found before any table is touched, and the
-rows are written only once.
+A feed is read and written once, without a shuffle: one pass drafts the table's next rows and
+sets the malformed lines aside. Only then is it decided whether the draft is published.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Draft, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 class FeedError(Exception):
-    """A feed cannot be loaded. ``condition`` and ``sql_state`` identify why, as in Spark's errors."""
+    """A feed cannot be loaded. ``condition`` and ``sql_state`` say why, as in Spark's errors."""
 
     condition: str
     sql_state: str
 
-    def __init__(self, message: str, rows_rejected: int = 0):
-        super().__init__(message)
-        self.rows_rejected = rows_rejected
-
 
 class FeedMissing(FeedError):
+    """The extract has no file for the feed."""
+
     condition, sql_state = "FEED_NOT_FOUND", "42K03"
 
 
 class TooManyRejects(FeedError):
+    """One of the feed's files has more malformed lines than are tolerated."""
+
     condition, sql_state = "TOO_MANY_REJECTS", "22000"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A feed's files after validation. ``broken_file`` names one that passed the reject limit."""
+    """A feed that is read and validated but not published; ``fault`` says why it must not be."""
 
-    rows: DataFrame
-    rows_rejected: int
-    broken_file: str | None
+    feed: Feed
+    table: Table
+    rows: Draft | None = None
+    rejects: Draft | None = None
+    fault: FeedError | None = None
 
+    @property
+    def rows_offered(self) -> int:
+        return self.rows.row_count if self.rows else 0
 
-@dataclass(frozen=True)
-class LoadCounts:
-    rows_loaded: int = 0
-    rows_rejected: int = 0
+    @property
+    def rows_rejected(self) -> int:
+        return self.rejects.row_count if self.rejects else 0
+
+    def quarantine(self) -> None:
+        """Make the malformed lines the contents of the feed's quarantine table."""
+        if self.rejects:
+            self.rejects.publish()
+
+    def replace_table(self) -> None:
+        """Make the well-formed lines the table's rows, and quarantine the others.
+
+        The table never keeps rows of an older extract: on a fault it is emptied, and the fault
+        is raised.
+        """
+        self.quarantine()
+        if self.fault:
+            self.table.truncate(self.feed.schema)
+            raise self.fault
+        self.rows.publish()
 
 
 def bronze_table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -68,42 +88,34 @@ def read_feed(spark: SparkSession, feed: Feed, extract_root: str) -> DataFrame:
     return csv_files.parse_lines(lines, feed)
 
 
-def validate(
+def receive(
     warehouse: Warehouse, feed: Feed, extract_root: str, max_rejects: int = rules.MAX_REJECTS_PER_FILE
 ) -> Delivery:
-    """Quarantine a feed's malformed lines and hold each file against ``max_rejects``."""
-    parsed = read_feed(warehouse.spark, feed, extract_root)
-    quarantine = quarantine_table(warehouse, feed)
-    rows_rejected = quarantine.replace(csv_files.rejected_lines(parsed))
-    broken_file = None
-    if rows_rejected > max_rejects:
-        per_file = quarantine.read().groupBy("file_name").count()
-        worst = per_file.orderBy(F.desc("count"), "file_name").first()
-        broken_file = worst["file_name"] if worst["count"] > max_rejects else None
-    return Delivery(csv_files.accepted_rows(parsed, feed), rows_rejected, broken_file)
+    """Read and validate a feed, changing no table. Each file is held against ``max_rejects``."""
+    table = bronze_table(warehouse, feed)
+    try:
+        parsed = read_feed(warehouse.spark, feed, extract_root)
+    except FeedMissing as missing:
+        return Delivery(feed, table, fault=missing)
+
+    rows, malformed = table.sift(csv_files.for_storage(parsed), "reason IS NULL", list(feed.columns))
+    rejects = quarantine_table(warehouse, feed).draft(csv_files.rejected_lines(malformed))
+    fault = None
+    if rejects.row_count > max_rejects:
+        per_file = rejects.read().groupBy("file_name").count()
+        if broken := per_file.where(f"count > {max_rejects}").orderBy("file_name").first():
+            name, count = broken
+            fault = TooManyRejects(f"{name} has {count} malformed lines; the limit is {max_rejects}.")
+    return Delivery(feed, table, rows, rejects, fault)
 
 
 def refresh(
     warehouse: Warehouse, feed: Feed, extract_root: str, max_rejects: int = rules.MAX_REJECTS_PER_FILE
-) -> LoadCounts:
-    """Replace a bronze table's rows by its feed's well-formed lines.
-
-    The table never keeps rows of an older extract: if the feed is missing or broken, it is
-    emptied and a :class:`FeedError` is raised.
-    """
-    table = bronze_table(warehouse, feed)
-    try:
-        delivery = validate(warehouse, feed, extract_root, max_rejects)
-        if delivery.broken_file is not None:
-            message = f"File {delivery.broken_file} has more than {max_rejects} malformed lines."
-            raise TooManyRejects(message, delivery.rows_rejected)
-    except FeedError:
-        if table.exists():
-            table.truncate()
-        else:
-            table.create(feed.schema)
-        raise
-    return LoadCounts(table.replace(delivery.rows), delivery.rows_rejected)
+) -> Delivery:
+    """Replace a bronze table's rows by its feed's; a missing or broken feed empties it and raises."""
+    delivery = receive(warehouse, feed, extract_root, max_rejects)
+    delivery.replace_table()
+    return delivery
 
 
 @dataclass(frozen=True)
@@ -137,18 +149,16 @@ def refresh_if_sound(
     table = bronze_table(warehouse, feed)
     table.create(feed.schema)
     before = table.read().count()
-    try:
-        delivery = validate(warehouse, feed, extract_root, max_rejects)
-    except FeedMissing:
-        return GuardedRefresh(feed.table, "missing", before, 0, 0, before)
-
-    if delivery.broken_file is not None:
-        outcome, offered = "too_many_rejects", delivery.rows.count()
+    delivery = receive(warehouse, feed, extract_root, max_rejects)
+    delivery.quarantine()
+    if isinstance(delivery.fault, FeedMissing):
+        outcome = "missing"
+    elif isinstance(delivery.fault, TooManyRejects):
+        outcome = "too_many_rejects"
+    elif delivery.rows_offered < min_share * before:
+        outcome = "too_few_rows"
     else:
-        draft = table.draft(delivery.rows)
-        offered = draft.row_count
-        outcome = "too_few_rows" if offered < min_share * before else "replaced"
-        if outcome == "replaced":
-            draft.publish()
+        outcome = "replaced"
+        delivery.rows.publish()
     after = table.read().count()
-    return GuardedRefresh(feed.table, outcome, before, offered, delivery.rows_rejected, after)
+    return GuardedRefresh(feed.table, outcome, before, delivery.rows_offered, delivery.rows_rejected, after)

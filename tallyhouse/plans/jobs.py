@@ -14,7 +14,7 @@ from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.customer_updates import CurrentCustomers, CustomerTotals
 from tallyhouse.plans.monthly_sales import MonthlySales
 from tallyhouse.plans.rehearsal import Rehearsal
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.star import Star, StoredStar
 from tallyhouse.reports import trends
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources import csv_files, feeds
@@ -170,7 +170,7 @@ def silver_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the star schema, after it is validated and stored."""
-    return gold.load_layer(Warehouse.sandbox(spark), Star.of_snapshot(spark, data_dir).silver)
+    return gold.load_layer(Warehouse.sandbox(spark), Star.at(spark, data_dir).silver)
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,66 +179,63 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = rehearsal.warehouse
     if build_warehouse(warehouse, rehearsal.extract_root).error is not None:
         return small_frame(spark, [], trends.MONTHLY_MARKETS_SCHEMA)
-    return trends.monthly_markets(
-        gold.fact_table(warehouse).read(),
-        warehouse.table("gold", "dim_customer").read(),
-        warehouse.table("gold", "dim_product").read(),
-    )
+    star = StoredStar(warehouse)
+    return trends.monthly_markets(star.lines(), star.dim_customer(), star.dim_product())
 
 
 def sales_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat sales mart, exported as CSV by order year and read back."""
-    star, warehouse = Star.of_snapshot(spark, data_dir), Warehouse.sandbox(spark)
-    export.write_mart(warehouse, export.sales_mart(star.lines(), star.dim_customer(), star.dim_product()))
+    warehouse = Warehouse.sandbox(spark)
+    export.write_mart(warehouse, export.sales_mart(Star.at(spark, data_dir)))
     return export.read_mart(warehouse)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest CRM record, with trimmed names and standard codes."""
-    return Star.of_snapshot(spark, data_dir).silver(silver.CUSTOMERS)
+    return Star.at(spark, data_dir).silver(silver.CUSTOMERS)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest CRM version, with its key split into category and number."""
-    return Star.of_snapshot(spark, data_dir).silver(silver.PRODUCTS)
+    return Star.at(spark, data_dir).silver(silver.PRODUCTS)
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line with real dates and repaired amounts and prices."""
-    return Star.of_snapshot(spark, data_dir).silver(silver.SALES)
+    return Star.at(spark, data_dir).silver(silver.SALES)
 
 
 def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One plausible birth date and gender per ERP customer number."""
-    return Star.of_snapshot(spark, data_dir).silver(silver.DEMOGRAPHICS)
+    return Star.at(spark, data_dir).silver(silver.DEMOGRAPHICS)
 
 
 def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard country name per ERP customer number."""
-    return Star.of_snapshot(spark, data_dir).silver(silver.LOCATIONS)
+    return Star.at(spark, data_dir).silver(silver.LOCATIONS)
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One category, subcategory and maintenance flag per ERP category id."""
-    return Star.of_snapshot(spark, data_dir).silver(silver.CATEGORIES)
+    return Star.at(spark, data_dir).silver(silver.CATEGORIES)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: CRM customers with the ERP's birth date, gender and country."""
-    return Star.of_snapshot(spark, data_dir).dim_customer()
+    return Star.at(spark, data_dir).dim_customer()
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension: each product's latest version with its ERP category."""
-    return Star.of_snapshot(spark, data_dir).dim_product()
+    return Star.at(spark, data_dir).dim_product()
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: every cleansed line with its customer and product keys."""
-    return Star.of_snapshot(spark, data_dir).fact_sales()
+    return Star.at(spark, data_dir).fact_sales()
 
 
 def product_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free validity ranges of product versions, with a verdict on each recorded end."""
-    raw_products = Snapshot(spark, data_dir).raw(feeds.PRODUCTS)
+    raw_products = Star.at(spark, data_dir).raw(feeds.PRODUCTS)
     return versions.validity_ranges(versions.product_versions(raw_products))

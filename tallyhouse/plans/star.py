@@ -1,9 +1,8 @@
-"""The warehouse's tables as lazy DataFrames over raw tables, for queries that store nothing."""
+"""What reports read: the warehouse's tables, stored or computed on the fly, and ways to join them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +12,23 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, silver
 from tallyhouse.sources import feeds
 from tallyhouse.sources.snapshot import Snapshot
+from tallyhouse.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
 class Star:
-    """Silver and gold views over ``raw``. Each reads only the raw tables that it needs."""
+    """Silver and gold as views over raw tables. Each reads only the raw tables that it needs."""
 
-    raw: Callable[[feeds.Feed], DataFrame]
-    as_of: date = rules.SNAPSHOT_DATE
+    def __init__(self, raw: Callable[[feeds.Feed], DataFrame], as_of: date = rules.SNAPSHOT_DATE):
+        self.raw = raw
+        self.as_of = as_of
 
-    @classmethod
-    def of_snapshot(cls, spark: SparkSession, data_dir: str) -> Star:
-        return cls(Snapshot(spark, data_dir).raw)
+    @staticmethod
+    def at(spark: SparkSession, folder: str) -> Star:
+        """The stored star if the folder is a built warehouse, else views over its snapshot."""
+        warehouse = Warehouse(spark, folder)
+        if gold.fact_table(warehouse).version():
+            return StoredStar(warehouse)
+        return Star(Snapshot(spark, folder).raw)
 
     def silver(self, cleansing: silver.Cleansing) -> DataFrame:
         return cleansing(self.raw(cleansing.feed), self.as_of)
@@ -61,7 +65,8 @@ class Star:
 
     def people(self) -> DataFrame:
         """The customer dimension without ``country``."""
-        people = gold.with_demographics(self.silver(silver.CUSTOMERS), self.silver(silver.DEMOGRAPHICS))
+        customers, demographics = self.silver(silver.CUSTOMERS), self.silver(silver.DEMOGRAPHICS)
+        people = gold.with_demographics(customers, demographics)
         return people.withColumnRenamed("customer_id", "customer_key")
 
     def categories(self) -> DataFrame:
@@ -69,27 +74,66 @@ class Star:
         return self.dim_product().select("product_number", "category")
 
 
-_UNKNOWN_FOR_ORPHANS = (
-    "marital_status",
-    "gender",
-    "country",
-    "category",
-    "subcategory",
-    "maintenance",
-    "product_line",
-)
+class StoredStar(Star):
+    """The published tables of a built warehouse, so that nothing is cleansed a second time."""
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(lambda feed: self._read("bronze", feed.table))
+        self._warehouse = warehouse
 
-def enrich(lines: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
-    """Sales lines with the given columns of either dimension; an orphan's codes are Unknown."""
+    def silver(self, cleansing: silver.Cleansing) -> DataFrame:
+        return self._read("silver", cleansing.name)
+
+    def lines(self) -> DataFrame:
+        return self.fact_sales().drop("product_key", "customer_key")
+
+    def dim_customer(self) -> DataFrame:
+        return self._read("gold", "dim_customer")
+
+    def dim_product(self) -> DataFrame:
+        return self._read("gold", "dim_product")
+
+    def fact_sales(self) -> DataFrame:
+        return self._read("gold", "fact_sales").drop("order_year")
+
+    def customer_keys(self) -> DataFrame:
+        return self.dim_customer().select("customer_key")
+
+    def product_numbers(self) -> DataFrame:
+        return self.dim_product().select("product_number")
+
+    def countries(self) -> DataFrame:
+        return self.dim_customer().select("customer_key", "country")
+
+    def people(self) -> DataFrame:
+        return self.dim_customer().drop("country")
+
+    def _read(self, layer: str, name: str) -> DataFrame:
+        contents = self._warehouse.table(layer, name).published()
+        if contents is None:
+            raise LookupError(f"The warehouse at {self._warehouse.root} has no {layer}.{name}.")
+        return contents.read()
+
+
+def enrich(
+    lines: DataFrame,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Sales lines with the given columns of either dimension; an orphan's codes are Unknown.
+
+    If ``lines`` is an aggregate, pass the lines behind it as ``keys_from``; see :func:`lookup`.
+    """
     enriched = lines
+    keys_from = lines if keys_from is None else keys_from
     if products is not None:
-        enriched = lookup(enriched, products, "product_number")
+        enriched = lookup(enriched, products, "product_number", keys_from=keys_from)
     if customers is not None:
         by_id = customers.withColumnRenamed("customer_key", "customer_id")
-        enriched = lookup(enriched, by_id, "customer_id", keys_from=lines)
-    columns = enriched.columns
-    return enriched.fillna(rules.UNKNOWN, [name for name in _UNKNOWN_FOR_ORPHANS if name in columns])
+        enriched = lookup(enriched, by_id, "customer_id", keys_from=keys_from)
+    codes = {name for table in silver.TABLES for name in table.unknown_if_null}
+    return enriched.fillna(rules.UNKNOWN, [name for name in enriched.columns if name in codes])
 
 
 def dated(lines: DataFrame) -> DataFrame:

@@ -18,47 +18,47 @@ def _for_every_table(report: Callable[[feeds.Feed], DataFrame]) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table fail the checks on keys, padding, dates and amounts."""
-    snapshot = Snapshot(spark, data_dir)
-    return _for_every_table(lambda feed: checks.check_table(snapshot.raw(feed), feed))
+    raw = Star.at(spark, data_dir).raw
+    return _for_every_table(lambda feed: checks.check_table(raw(feed), feed))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and commonest value of every raw column."""
-    snapshot = Snapshot(spark, data_dir)
-    return profiles.profile_columns({feed.table: snapshot.raw(feed) for feed in feeds.FEEDS})
+    raw = Star.at(spark, data_dir).raw
+    return profiles.profile_columns({feed.table: raw(feed) for feed in feeds.FEEDS})
 
 
 def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code that the sources use with its standard value, to show which lack a mapping."""
-    snapshot = Snapshot(spark, data_dir)
-    return union_all([profiles.count_codes(snapshot.raw(feed), lists) for feed, lists in profiles.CODE_COLUMNS.items()])
+    raw = Star.at(spark, data_dir).raw
+    return union_all([profiles.count_codes(raw(feed), lists) for feed, lists in profiles.CODE_COLUMNS.items()])
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines that refer to no known customer or no known product."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return sales_lines.orphan_lines(star.raw(feeds.SALES), star.customer_keys(), star.product_numbers())
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between raw amounts and reported revenue, by repairs, undated lines and orphans."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return sales_lines.reconcile_revenue(star.raw(feeds.SALES), star.customer_keys(), star.product_numbers())
 
 
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree on customer or date, or that hold a line more than once."""
-    return sales_lines.conflicting_orders(Snapshot(spark, data_dir).raw(feeds.SALES))
+    return sales_lines.conflicting_orders(Star.at(spark, data_dir).raw(feeds.SALES))
 
 
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose unit price is far from their product's median."""
-    return sales_lines.price_outliers(Snapshot(spark, data_dir).raw(feeds.SALES))
+    return sales_lines.price_outliers(Star.at(spark, data_dir).raw(feeds.SALES))
 
 
 def crm_erp_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who are missing, repeated or contradictory between the CRM and the ERP."""
-    raw = Snapshot(spark, data_dir).raw
+    raw = Star.at(spark, data_dir).raw
     return systems.reconcile_customers(raw(feeds.CUSTOMERS), raw(feeds.DEMOGRAPHICS), raw(feeds.LOCATIONS))
 
 

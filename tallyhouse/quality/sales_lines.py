@@ -62,16 +62,19 @@ def reconcile_revenue(raw_sales: DataFrame, customers: DataFrame, products: Data
 def conflicting_orders(raw_sales: DataFrame) -> DataFrame:
     """Orders whose lines name several customers or order dates, or that repeat a line."""
     lines = _with_clean_keys(raw_sales).where("order_number IS NOT NULL")
-    orders = (
-        lines.groupBy(lines.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("order_number")
-        .agg(
-            F.expr("sum(copies) AS line_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_distinct(int_to_date("sls_order_dt")).alias("date_count"),
-            F.expr("sum(copies - 1) AS surplus_lines"),
-        )
+    whole_line = lines.columns
+    by_customer, by_date = ["order_number", "customer_id"], ["order_number", "sls_order_dt"]
+    # One pass counts all three. Lines that occur once, which is nearly all, are not shuffled again.
+    counts = (
+        lines.groupingSets([whole_line, by_customer, by_date], *whole_line)
+        .agg(F.expr("count(*) AS lines"), F.expr("grouping(customer_id) = 1 AS by_date"), F.expr("grouping(sls_order_dt) = 1 AS by_customer"))
+        .where("by_customer OR by_date OR lines > 1")
+    )
+    orders = counts.groupBy("order_number").agg(
+        F.expr("sum(if(by_customer, lines, 0)) AS line_count"),
+        F.expr("count_if(by_customer AND customer_id IS NOT NULL) AS customer_count"),
+        F.count(F.when(F.col("by_date"), int_to_date("sls_order_dt"))).alias("date_count"),
+        F.expr("sum(if(by_customer OR by_date, 0, lines - 1)) AS surplus_lines"),
     )
     return orders.where("customer_count > 1 OR date_count > 1 OR surplus_lines > 0")
 

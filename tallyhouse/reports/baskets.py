@@ -1,66 +1,35 @@
 """Which products are ordered together. An order's basket is its set of distinct products."""
 
-from dataclasses import dataclass
+import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators import cooccurrence
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.staging import stage
-from tallyhouse.session import side_by_side
+from tallyhouse.operators.cooccurrence import Baskets
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """Distinct ``basket`` and ``item`` rows, each item's number of ``baskets``, and their count."""
-
-    contents: DataFrame
-    item_counts: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, lines: DataFrame) -> "Baskets":
-        contents = stage(lines.selectExpr("order_number AS basket", "product_number AS item").dropna().distinct())
-        item_counts, count = side_by_side(
-            lines.sparkSession,
-            [
-                lambda: stage(contents.groupBy("item").agg(F.count("*").alias("baskets"))),
-                contents.select("basket").distinct().count,
-            ],
-        )
-        return cls(contents, item_counts, count)
-
-    def with_items_in(self, min_baskets: int) -> DataFrame:
-        """The contents without the items that are too rare to be part of anything frequent."""
-        return lookup(self.contents, self.item_counts.where(f"baskets >= {min_baskets}"), "item", how="semi")
+def _baskets(lines: DataFrame) -> Baskets:
+    return Baskets(lines.selectExpr("order_number AS basket", "product_number AS item"))
 
 
 def product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
-    baskets = Baskets.of(lines)
-    pairs = cooccurrence.frequent_pairs(baskets.with_items_in(min_orders), min_orders)
-    for side in ("a", "b"):
-        counts = baskets.item_counts.toDF(side, f"orders_{side}")
-        pairs = lookup(pairs, counts, side, keys_from=baskets.contents.withColumnRenamed("item", side))
-    return pairs.selectExpr(
-        "a AS product_a",
-        "b AS product_b",
+    baskets = _baskets(lines)
+    return baskets.frequent_pairs(min_orders).selectExpr(
+        "a.item AS product_a",
+        "b.item AS product_b",
         "baskets AS pair_orders",
-        "orders_a",
-        "orders_b",
-        "baskets / orders_a AS confidence_a",
-        "baskets / orders_b AS confidence_b",
-        f"baskets * {baskets.count}D / (double(orders_a) * orders_b) AS lift",
+        "a.baskets AS orders_a",
+        "b.baskets AS orders_b",
+        "baskets / a.baskets AS confidence_a",
+        "baskets / b.baskets AS confidence_b",
+        f"baskets * {baskets.count}D / (double(a.baskets) * b.baskets) AS lift",
     )
 
 
 def product_sets(lines: DataFrame, min_orders: int = 10, one_in: int = 10_000) -> DataFrame:
-    """Sets of products of any size in at least ``min_orders`` baskets and one basket in ``one_in``."""
-    baskets = Baskets.of(lines)
-    min_baskets = max(min_orders, -(-baskets.count // one_in))
-    sets = cooccurrence.frequent_sets(baskets.with_items_in(min_baskets), baskets.item_counts, min_baskets)
-    return sets.selectExpr(
+    """Sets of any size that are in at least ``min_orders`` baskets, and in one of ``one_in``."""
+    baskets = _baskets(lines)
+    return baskets.frequent_sets(max(min_orders, math.ceil(baskets.count / one_in))).selectExpr(
         "array_join(sort_array(items), ',') AS products",
         "size(items) AS set_size",
         "baskets AS order_count",

@@ -11,134 +11,134 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, products, units, revenue, order value and recency."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return customers.customer_summaries(star.lines(), star.customer_keys())
 
 
 def customer_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, repeat buyers and revenue by country and gender, with subtotals."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return customers.country_gender_breakdown(star.lines(), star.dim_customer())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and monetary scores from 1 to 5, for targeting campaigns."""
-    return customers.rfm_scores(Star.of_snapshot(spark, data_dir).lines())
+    return customers.rfm_scores(Star.at(spark, data_dir).lines())
 
 
 def age_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories each ten-year age band buys."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return customers.sales_by_age_band(star.lines(), star.people(), star.categories())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers return in later months, and what they spend."""
-    return retention.monthly_cohorts(Star.of_snapshot(spark, data_dir).lines())
+    return retention.monthly_cohorts(Star.at(spark, data_dir).lines())
 
 
 def customer_lifecycle_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, reactivated and lapsed buyers per month."""
-    return retention.monthly_lifecycle(Star.of_snapshot(spark, data_dir).lines())
+    return retention.monthly_lifecycle(Star.at(spark, data_dir).lines())
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each repeat buyer waits between purchases, and who is overdue."""
-    return retention.purchase_gaps(Star.of_snapshot(spark, data_dir).lines())
+    return retention.purchase_gaps(Star.at(spark, data_dir).lines())
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who bought in the last 1, 7 and 30 days, for every sales day."""
-    return retention.rolling_customers(Star.of_snapshot(spark, data_dir).lines())
+    return retention.rolling_customers(Star.at(spark, data_dir).lines())
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, customers, units, revenue and margin."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return products.product_summaries(star.lines(), star.dim_product())
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best products of each category, with their share of its revenue."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return products.best_per_category(star.lines(), star.dim_product())
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole assortment classed as A, B or C along the cumulative revenue curve."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return products.abc_classes(star.lines(), star.product_numbers())
 
 
 def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly revenue against its previous year, its average and the others."""
-    return products.yearly_performance(Star.of_snapshot(spark, data_dir).lines())
+    return products.yearly_performance(Star.at(spark, data_dir).lines())
 
 
 def margin_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly margin at the cost that applied on each order date."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return margins.historical_margins(star.lines(), product_versions(star.raw(feeds.PRODUCTS)))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly revenue change, split into volume, price and products won or lost."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return margins.revenue_bridge(star.lines(), star.categories())
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift, for cross-selling."""
-    return baskets.product_pairs(Star.of_snapshot(spark, data_dir).lines())
+    return baskets.product_pairs(Star.at(spark, data_dir).lines())
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products of any size that are often ordered together: candidates for bundles."""
-    return baskets.product_sets(Star.of_snapshot(spark, data_dir).lines())
+    return baskets.product_sets(Star.at(spark, data_dir).lines())
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, orders and customers per month, quarter and year."""
-    return trends.period_totals(Star.of_snapshot(spark, data_dir).lines())
+    return trends.period_totals(Star.at(spark, data_dir).lines())
 
 
 def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue and its monthly and yearly change, with empty months filled in."""
-    return trends.revenue_growth(Star.of_snapshot(spark, data_dir).lines())
+    return trends.revenue_growth(Star.at(spark, data_dir).lines())
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every combination of year, country and category, with all subtotals."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return trends.market_cube(star.lines(), star.countries(), star.categories())
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily revenue against its previous four weeks, with unusual days flagged."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return trends.daily_anomalies(star.lines(), star.countries())
 
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's revenue swings over the months of the year and the days of the week."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return trends.seasonal_indexes(star.lines(), star.categories())
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to ship and the share of late lines per country and order month."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     return shipping.shipping_times(star.lines(), star.countries())
 
 
 def open_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the lines waiting to ship, their value and how many were overdue."""
-    return shipping.daily_backlog(Star.of_snapshot(spark, data_dir).raw(feeds.SALES))
+    return shipping.daily_backlog(Star.at(spark, data_dir).raw(feeds.SALES))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers and orders per category and period, from stored monthly sketches."""
-    star = Star.of_snapshot(spark, data_dir)
+    star = Star.at(spark, data_dir)
     sketches = Warehouse.sandbox(spark).table("gold", "monthly_sketches")
     sketches.replace(estimates.monthly_sketches(star.lines(), star.categories()))
     return estimates.distinct_estimates(sketches.read())
@@ -146,9 +146,9 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper tail of order values per year."""
-    return estimates.order_value_quantiles(Star.of_snapshot(spark, data_dir).lines())
+    return estimates.order_value_quantiles(Star.at(spark, data_dir).lines())
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and customer accounts on at least half a percent of all lines."""
-    return estimates.heavy_hitters(Star.of_snapshot(spark, data_dir).lines())
+    return estimates.heavy_hitters(Star.at(spark, data_dir).lines())

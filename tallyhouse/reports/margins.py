@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.functions.text import or_unknown
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.star import dated, enrich
+from tallyhouse.plans.star import dated
 
 
 def historical_margins(lines: DataFrame, versions: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
     volume = "CAST(units - previous_units AS decimal(19, 0)) * previous_revenue div previous_units"
     effects = (
-        enrich(compared, products=products.select("product_number", "category"))
-        .groupBy("category", "order_year")
+        compared.join(products.select("product_number", "category"), "product_number", "left")
+        .groupBy(or_unknown("category").alias("category"), "order_year")
         .agg(
             F.expr("sum(previous_revenue) AS previous_revenue"),
             F.expr("sum(revenue) AS revenue"),

@@ -16,7 +16,8 @@ UNKNOWN = "Unknown"
 ALL = "ALL"
 
 #: The ERP decorates customer numbers with a prefix and underscores that the CRM does not use.
-CUSTOMER_NUMBER_NOISE = "^ERP|_"
+ERP_NUMBER_PREFIX = "ERP"
+ERP_NUMBER_SEPARATOR = "_"
 
 #: A product key is a category id, this separator and a product number.
 PRODUCT_KEY_SEPARATOR = ":"

@@ -1,7 +1,9 @@
-"""Starting a Spark session, and two helpers for jobs that run several actions in one."""
+"""Starting a Spark session, and helpers for jobs that run several actions in one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,15 +30,32 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that small ones do not idle the cluster.
+@contextmanager
+def started_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+    """Start independent Spark actions at once, so that small ones do not idle the cluster.
 
-    Results come back in the order given. If an action fails, its error is raised once all
-    the others have ended.
+    Jobs that are still running when the block ends are no longer wanted, and are cancelled.
     """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def run_tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(run_tagged), action) for action in actions]
+        try:
+            yield futures
+        finally:
+            while not all(future.done() for future in futures):
+                context.cancelJobsWithTag(tag)
+                wait(futures, timeout=0.2)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of independent Spark actions that run at the same time, in the order given."""
+    with started_together(spark, actions) as futures:
+        return [future.result() for future in futures]
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.staging import spread
 from tallyhouse.sources import files
 from tallyhouse.sources.feeds import FEEDS, Feed
 
@@ -40,9 +41,9 @@ def restore_files(
              WHEN (line_no - 1) % {lines_per_part} = 0 THEN concat({header}, '\\n', line_text)
              ELSE line_text END"""
     layout = [*by, "part", "file_name"]
+    parts = archive.withColumn("part", F.expr(f"(line_no - 1) div {lines_per_part}"))
     (
-        archive.withColumn("part", F.expr(f"(line_no - 1) div {lines_per_part}"))
-        .repartition(_writer_count(archive), *layout)
+        spread(parts, *layout)
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, F.expr(opened).alias("line_text"))
         .write.partitionBy(*layout)
@@ -50,11 +51,6 @@ def restore_files(
     )
 
 
-def _writer_count(archive: DataFrame) -> int:
-    """Writing costs time per file as well as per byte, so small shuffles must not be merged."""
-    return int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def restore_extract(archive: DataFrame, extract_root: str, feeds: Sequence[Feed] = FEEDS) -> None:
     """Restore feeds from an archive with a ``feed`` column to their CRM and ERP folders."""
     spark = archive.sparkSession

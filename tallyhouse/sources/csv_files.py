@@ -74,35 +74,40 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     ``field_count``, ``bad_value`` (a number or date outside its format or range) or
     ``too_long``. The typed columns of a malformed line mean nothing.
     """
-    values, bad_values, too_long = [], ["false"], ["false"]
-    for position, (name, kind) in enumerate(feed.columns.items()):
-        field = f"get(_fields, {position})"
-        values.append(f"try_cast(if({field} = '', NULL, {field}) AS {kind}) AS `{name}`")
-        if kind == "string":
-            too_long.append(f"length(`{name}`) > {feed.text_width}")
-        else:
-            bad_values.append(f"({field} <> '' AND `{name}` IS NULL)")
-    reason = (
-        F.when(F.expr(f"size(_fields) <> {len(feed.columns)}"), "field_count")
-        .when(F.expr(" OR ".join(bad_values)), "bad_value")
-        .when(~F.rlike("line_text", F.lit(_line_format(feed))), "bad_value")
-        .when(F.expr(" OR ".join(too_long)), "too_long")
-    )
-    # One-row generators keep later filters from inlining, and so repeating, the split and casts.
+    fields = {name: f"get(_fields, {position})" for position, name in enumerate(feed.columns)}
+    values = [
+        f"try_cast(if({fields[name]} = '', NULL, {fields[name]}) AS {kind}) AS `{name}`"
+        for name, kind in feed.columns.items()
+    ]
+    fitting = [
+        _fits(fields[name], f"`{name}`", kind)
+        for name, kind in feed.columns.items()
+        if kind != "string"
+    ]
+    too_long = [f"length(`{name}`) > {feed.text_width}" for name in feed.text_columns]
+    reason = f"""
+        CASE WHEN size(_fields) <> {len(fields)} THEN 'field_count'
+             WHEN NOT ({" AND ".join(fitting) or "true"}) THEN 'bad_value'
+             WHEN {" OR ".join(too_long) or "false"} THEN 'too_long' END"""
+    # One-row generators keep later filters from repeating these steps, and give each step a
+    # generated method of its own that is small enough for the JVM to compile.
     return (
         lines.selectExpr("*", "explode(array(split(line_text, ',', -1))) AS _fields")
         .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-        .select(*lines.columns, *feed.columns, reason.alias("reason"))
+        .selectExpr(*lines.columns, *feed.columns, f"explode(array({reason})) AS reason")
     )
 
 
-def _line_format(feed: Feed) -> str:
-    """A pattern for how each field must be written. Casts alone would take ``2020`` for a date."""
-    fields = [
-        "[^,]*" if kind == "string" else f"(?: *{_FORMATS[kind]} *)?"
-        for kind in feed.columns.values()
-    ]
-    return "^" + ",".join(fields) + r"\z"
+def _fits(field: str, value: str, kind: str) -> str:
+    """A condition that a field is empty, or has a value and is written in its type's format.
+
+    The cast alone would take ``2020`` for a date. An integer that prints as it was written
+    needs no pattern, which spares most lines the slowest step.
+    """
+    in_format = f"{field} RLIKE r'^ *{_FORMATS[kind]} *\\z'"
+    if kind in ("int", "bigint"):
+        in_format = f"{field} = string({value}) OR {in_format}"
+    return f"({field} = '' OR {value} IS NOT NULL AND ({in_format}))"
 
 
 def accepted_rows(parsed: DataFrame, feed: Feed, *extra_columns: str) -> DataFrame:
@@ -113,3 +118,8 @@ def accepted_rows(parsed: DataFrame, feed: Feed, *extra_columns: str) -> DataFra
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The malformed lines, each with its file and reason."""
     return parsed.where("reason IS NOT NULL").select("file_name", "reason", "line_text")
+
+
+def for_storage(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without the text of the well-formed ones, which their columns repeat."""
+    return parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))

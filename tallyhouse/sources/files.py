@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,20 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(located).getLen()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, located = _locate(spark, path)

@@ -1,39 +1,35 @@
-"""Stored tables: Parquet folders under one root, registered in Spark's catalog by layer."""
+"""A warehouse: stored tables under one root folder, with one catalog database per layer."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from tallyhouse.session import small_frame
 from tallyhouse.sources import files
+from tallyhouse.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables with one catalog database per layer, named ``prefix`` plus the layer.
-
-    Each table must have one writer at a time.
-    """
+    """The tables at ``root``. Their databases are named ``prefix`` plus the layer."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = spark
-        self.root = files.qualified(spark, root)
-        self.prefix = prefix
+    spark: SparkSession
+    root: str
+    prefix: str = ""
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
-        """The warehouse at ``root``, with stored tables registered if the catalog lacks them.
+        """The warehouse at ``root``, new or not, with the catalog brought in line with its folders.
 
-        A session without a metastore starts with an empty catalog, and carries on this way.
+        So it also carries on in a session that has no metastore and starts with an empty catalog.
         """
-        warehouse = cls(spark, root, prefix)
+        warehouse = cls(spark, files.qualified(spark, root), prefix)
         for layer in LAYERS:
+            warehouse._require_own_database(layer)
             for folder in files.matching(spark, f"{warehouse.root}/{layer}/*"):
                 warehouse.table(layer, folder.rpartition("/")[2]).attach()
         return warehouse
@@ -48,151 +44,10 @@ class Warehouse:
         folder = f"{self.root}/{layer}/{name}"
         return Table(self.spark, self.prefix + layer, name, folder, partition_by)
 
-
-@dataclass(frozen=True)
-class Table:
-    """A catalog table that alternates between two folders.
-
-    New contents are written to the folder that is not in use, and the catalog is then pointed
-    at it. So a failed job leaves the old rows, a table can be rebuilt from itself in one pass,
-    and contents can be checked before anyone reads them.
-    """
-
-    spark: SparkSession
-    database: str
-    name: str
-    folder: str
-    partition_by: str | None = None
-
-    @property
-    def full_name(self) -> str:
-        return f"`{self.database}`.`{self.name}`"
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.full_name)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.full_name)
-
-    def version(self) -> int:
-        """How many times contents have been published."""
-        marks = files.matching(self.spark, f"{self.folder}/_published/*")
-        return max((int(mark.rpartition("/")[2]) for mark in marks), default=0)
-
-    def create(self, schema: StructType | str) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self.replace(small_frame(self.spark, [], schema))
-
-    def truncate(self) -> None:
-        """Remove all rows and keep the columns."""
-        self.replace(self.read().limit(0))
-
-    def drop(self) -> None:
-        """Remove the table from the catalog, leaving no rows to attach; it need not exist."""
-        if self.exists():
-            self.truncate()
-            self.spark.sql(f"DROP TABLE {self.full_name}")
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write the next contents without publishing them."""
-        version = self.version() + 1
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(self.location(version), mode="overwrite", partitionBy=self.partition_by)
-        return Draft(self, version, rows.schema, written.get["rows"])
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's contents, creating it if need be, and return their number."""
-        draft = self.draft(rows)
-        draft.publish()
-        return draft.row_count
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name and creating the table if need be."""
-        if self.exists():
-            rows.select(self.read().columns).write.insertInto(self.full_name)
-        else:
-            self.replace(rows)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows, each replacing the stored row with its key. No key may come twice."""
-        values = F.struct(*[name for name in rows.columns if name not in keys]).alias("values")
-        stored = self.read().select(*keys, values, F.lit(False).alias("is_new"))
-        both = rows.select(*keys, values, F.lit(True).alias("is_new")).union(stored)
-        merged = both.groupBy(*keys).agg(F.max_by("values", "is_new").alias("values"))
-        self.replace(merged.select(*keys, "values.*").select(rows.columns))
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make ``rows`` the contents of the given partitions, and leave the others unread.
-
-        A given partition that ``rows`` has nothing for ends empty.
-        """
-        columns = self.read().columns
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self.partition_by).alias("partitions"))
-        observed.select(columns).write.insertInto(self.full_name, overwrite=True)
-        nulls = ", ".join("NULL" for _ in columns[1:])
-        for partition in set(partitions) - set(written.get["partitions"]):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.full_name} PARTITION ({self.partition_by} = :partition)"
-                f" SELECT {nulls} WHERE false",
-                {"partition": partition},
-            )
-        self.spark.catalog.refreshTable(self.full_name)
-
-    def location(self, version: int) -> str:
-        """The folder that holds a version of the contents."""
-        return f"{self.folder}/{'blue' if version % 2 else 'green'}"
-
-    def attach(self) -> None:
-        """Register the last published contents, unless the catalog knows the table."""
-        if self.exists() or not (version := self.version()):
-            return
-        location = self.location(version)
-        partitions = files.matching(self.spark, f"{location}/*=*")
-        column = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
-        if partitions or files.matching(self.spark, f"{location}/*.parquet"):
-            stored = Table(self.spark, self.database, self.name, self.folder, column)
-            stored.register(location, self.spark.read.parquet(location).schema)
-
-    def register(self, location: str, schema: StructType) -> None:
-        """Point the catalog at a folder of rows."""
-        sql, at = self.spark.sql, {"location": location}
-        if not self.exists():
-            home = {"location": self.folder.rpartition("/")[0]}
-            sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location", home)
-        elif self.partition_by or self.read().schema.simpleString() != schema.simpleString():
-            sql(f"DROP TABLE {self.full_name}")
-        else:
-            sql(f"ALTER TABLE {self.full_name} SET LOCATION :location", at)
-            return
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        create = f"CREATE TABLE {self.full_name} ({columns}) USING parquet LOCATION :location"
-        if self.partition_by:
-            layout = f"PARTITIONED BY ({self.partition_by}) OPTIONS (partitionOverwriteMode 'dynamic')"
-            sql(f"{create} {layout}", at)
-            self.spark.catalog.recoverPartitions(self.full_name)
-        else:
-            sql(create, at)
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Contents that are written but that readers of the table do not see yet."""
-
-    table: Table
-    version: int
-    schema: StructType
-    row_count: int
-
-    def read(self) -> DataFrame:
-        return self.table.spark.read.schema(self.schema).parquet(self.table.location(self.version))
-
-    def publish(self) -> None:
-        spark, marks = self.table.spark, f"{self.table.folder}/_published"
-        self.table.register(self.table.location(self.version), self.schema)
-        if self.version == 1:
-            files.make_folder(spark, f"{marks}/1")
-        else:
-            files.move(spark, f"{marks}/{self.version - 1}", f"{marks}/{self.version}")
+    def _require_own_database(self, layer: str) -> None:
+        """Refuse a database that lies elsewhere, so that nobody else's tables get replaced."""
+        name, catalog = self.prefix + layer, self.spark.catalog
+        if catalog.databaseExists(name):
+            location = files.qualified(self.spark, unquote(catalog.getDatabase(name).locationUri))
+            if location != f"{self.root}/{layer}":
+                raise ValueError(f"Database {name} lies at {location}; choose another prefix.")

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.tables import Table
 
 #: By default Spark ignores a file that lands with a modification time over a week old.
 LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -18,6 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: Streams start one at a time, since each changes the session's settings while it does.
+_STARTING = Lock()
+
 #: Writes one micro-batch, given with its id. After a crash the same batch may come again.
 Sink = Callable[[DataFrame, int], None]
 
@@ -42,7 +46,7 @@ def catch_up(stream: DataFrame, sink: Sink, target: Table, output_mode: str) ->
     )
     # A stream keeps its first number of state partitions for good, and none are merged at run time.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _session_defaults(spark, _STATE_SETTINGS | partitions):
+    with _STARTING, _session_defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.plans.star import dated, purchases
 from tallyhouse.reports.trends import with_market
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import sinks
 from tallyhouse.streaming.runner import catch_up, keep_upserted
 
