@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    records: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), **aggregates: Column
+    records: DataFrame, /, keys: Sequence[str], order_by: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """The greatest whole record of each key; records with a null in the key are dropped.
 

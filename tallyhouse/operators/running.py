@@ -9,7 +9,7 @@ from tallyhouse.operators.staging import stage
 
 
 def running_totals(
-    rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = (), **measures: Column
+    rows: DataFrame, /, order_by: Sequence[Column | str], within: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """For each named measure add ``running_<name>``, its sum up to this row, and ``total_<name>``.
 

@@ -16,7 +16,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stage_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`stage`, with named aggregates over all rows taken in the same pass."""
     measured = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -25,8 +25,8 @@ def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`stage`, with the number of rows."""
-    staged, measures = stage_measured(rows, rows_staged=F.count("*"))
-    return staged, measures["rows_staged"]
+    staged, measures = stage_measured(rows, rows=F.count("*"))
+    return staged, measures["rows"]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -90,3 +90,29 @@ def write_csv(path: Path, lines: Iterable[str | tuple], header: str = "header")
     path.parent.mkdir(parents=True, exist_ok=True)
     texts = [line if isinstance(line, str) else csv_line(line) for line in lines]
     path.write_text("".join(f"{text}\n" for text in [header, *texts]), encoding="utf-8")
+
+
+def write_extract(root: Path, copies: int = 1, without: feeds.Feed | None = None) -> str:
+    """Write an extract about one made-up customer, product and sale, each line ``copies`` times."""
+    lines = {
+        feeds.CUSTOMERS: "1,C1,Ana,Lund,M,F,2020-01-01",
+        feeds.PRODUCTS: "7,A:P1,Lamp,4,B,2020-01-01,",
+        feeds.SALES: csv_line(sale()),
+        feeds.DEMOGRAPHICS: "ERPC1,1990-05-06,Female",
+        feeds.LOCATIONS: "c_1,FR",
+        feeds.CATEGORIES: "A,Lighting,Lamps,N",
+    }
+    for feed, line in lines.items():
+        if feed != without:
+            write_csv(root / f"{feed.path}.csv", [line] * copies)
+    return str(root)
+
+
+def edit_distance(a: str, b: str) -> int:
+    """The Levenshtein distance in code points."""
+    row = list(range(len(b) + 1))
+    for i, one in enumerate(a, start=1):
+        above, row = row, [i]
+        for j, other in enumerate(b, start=1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (one != other)))
+    return row[-1]
