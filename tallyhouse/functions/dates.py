@@ -44,7 +44,7 @@ def completed_years(start: Column | str, end: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """How many times the clock's second changed between two timestamps."""
-    return F.timestamp_diff("SECOND", F.date_trunc("second", start), F.date_trunc("second", end))
+    return F.unix_seconds(end) - F.unix_seconds(start)
 
 
 def periods_of(day: Column | str, grains: Sequence[str] = GRAINS) -> Column:

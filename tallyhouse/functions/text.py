@@ -23,7 +23,9 @@ def is_padded(text: Column | str) -> Column:
     return F.startswith(text, F.lit(" ")) | F.endswith(text, F.lit(" "))
 
 
-def standardize(text: Column | str, codes: Mapping[str, str], keep_unmapped: bool = False) -> Column:
+def standardize(
+    text: Column | str, codes: Mapping[str, str], keep_unmapped: bool = False
+) -> Column:
     """The standard value of a code. An unlisted code is null, or with ``keep_unmapped`` itself."""
     code_map = F.create_map(*[F.lit(part) for entry in codes.items() for part in entry])
     standard = F.try_element_at(code_map, clean_code(text))

@@ -38,13 +38,18 @@ class MatchWeights:
 
 def accounts(dim_customer: DataFrame) -> DataFrame:
     """The dimension's rows, staged, with a comparable ``name`` and with placeholders as nulls."""
-    known = {name: F.nullif(name, F.lit(rules.UNKNOWN)) for name in ("marital_status", "gender", "country")}
+    known = {
+        name: F.nullif(name, F.lit(rules.UNKNOWN))
+        for name in ("marital_status", "gender", "country")
+    }
     known["birth_date"] = F.nullif("birth_date", F.lit(rules.EARLIEST_BIRTH_DATE))
     named = dim_customer.withColumns(known).withColumn("name", F.expr(FULL_NAME))
     return stage(named.withColumnRenamed("customer_key", "customer_id"))
 
 
-def crosswalk(records: DataFrame, accounts: DataFrame, weights: MatchWeights = MatchWeights()) -> DataFrame:
+def crosswalk(
+    records: DataFrame, accounts: DataFrame, weights: MatchWeights = MatchWeights()
+) -> DataFrame:
     """Each ``customer_id`` with its ``master_id``, the person's smallest id, and ``account_count``.
 
     ``records`` are cleansed CRM records, superseded ones included.
@@ -53,7 +58,9 @@ def crosswalk(records: DataFrame, accounts: DataFrame, weights: MatchWeights = M
     candidates = stage(union_all([by_number, _namesake_links(accounts)]))
     compared = candidates
     for side in ("a", "b"):
-        facts = accounts.selectExpr(f"customer_id AS {side}", f"struct(name, birth_date, country) AS of_{side}")
+        facts = accounts.selectExpr(
+            f"customer_id AS {side}", f"struct(name, birth_date, country) AS of_{side}"
+        )
         compared = lookup(compared, facts, side, keys_from=candidates)
     matches = compared.where(_score(weights) >= weights.threshold).select("a", "b")
     people = numbers.clusters(accounts.select("customer_id"), matches)
@@ -79,7 +86,8 @@ def _namesake_links(accounts: DataFrame) -> DataFrame:
 
 def _score(weights: MatchWeights) -> Column:
     def agreement(field: str, same: int, other: int) -> str:
-        return f"CASE of_a.{field} = of_b.{field} WHEN true THEN {same} WHEN false THEN {other} ELSE 0 END"
+        is_same = f"of_a.{field} = of_b.{field}"
+        return f"CASE {is_same} WHEN true THEN {same} WHEN false THEN {other} ELSE 0 END"
 
     name = f"""
         CASE WHEN of_a.name = of_b.name THEN {weights.same_name}
@@ -88,15 +96,27 @@ def _score(weights: MatchWeights) -> Column:
              ELSE 0 END"""
     birth_date = agreement("birth_date", weights.same_birth_date, weights.other_birth_date)
     country = agreement("country", weights.same_country, weights.other_country)
-    return F.expr(f"if(shared_number, {weights.shared_number}, 0) + {name} + {birth_date} + {country}")
+    return F.expr(
+        f"if(shared_number, {weights.shared_number}, 0) + {name} + {birth_date} + {country}"
+    )
 
 
 def master_records(accounts: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """One row per person. Every attribute comes from their newest account that has a value for it."""
-    attributes = ["customer_number", "first_name", "last_name", "marital_status", "gender", "birth_date", "country"]
+    """One row per person. Each attribute comes from their newest account that has it."""
+    attributes = [
+        "customer_number",
+        "first_name",
+        "last_name",
+        "marital_status",
+        "gender",
+        "birth_date",
+        "country",
+    ]
 
     def newest(name: str) -> Column:
-        return F.expr(f"max_by({name}, struct(create_date, customer_id)) FILTER (WHERE {name} IS NOT NULL)")
+        return F.expr(
+            f"max_by({name}, struct(create_date, customer_id)) FILTER (WHERE {name} IS NOT NULL)"
+        )
 
     masters = accounts.join(crosswalk, "customer_id").groupBy("master_id").agg(
         F.count("*").alias("account_count"),

@@ -18,7 +18,7 @@ FULL_NAME = "lower(concat(first_name, ' ', last_name))"
 
 
 def matching_names(names: DataFrame, max_distance: int = MAX_NAME_DISTANCE) -> DataFrame:
-    """``birth_date``, ``name_a``, ``name_b`` and ``name_distance`` of near names, and of each with itself.
+    """``birth_date``, ``name_a``, ``name_b`` and ``name_distance`` of equal or near names.
 
     ``names`` has distinct, staged rows of ``birth_date`` and ``name``.
     """
@@ -27,13 +27,17 @@ def matching_names(names: DataFrame, max_distance: int = MAX_NAME_DISTANCE) -> D
     return same.union(near)
 
 
-def namesake_pairs(customers: DataFrame, max_distance: int = MAX_NAME_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
+def namesake_pairs(
+    customers: DataFrame, max_distance: int = MAX_NAME_DISTANCE, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """Every pair of customers with one birth date whose full names are within ``max_distance``.
 
     Names are matched once, however many accounts bear them. Accounts are attached afterwards,
     shard by shard, so that every pair made is part of the result and no task makes them all.
     """
-    people = stage(customers.selectExpr("customer_key", "birth_date", f"{FULL_NAME} AS name").dropna())
+    people = stage(
+        customers.selectExpr("customer_key", "birth_date", f"{FULL_NAME} AS name").dropna()
+    )
     identity = ["birth_date", "name"]
     names = stage(people.groupBy(identity).agg(F.expr(f"count(*) div {shard_size} + 1 AS shards")))
     sharded = lookup(people, names, identity).selectExpr(
@@ -49,5 +53,8 @@ def namesake_pairs(customers: DataFrame, max_distance: int = MAX_NAME_DISTANCE,
         pairs = pairs.selectExpr("*", f"explode(sequence(0L, shards_{side} - 1)) AS shard_{side}")
         pairs = pairs.join(sharded.toDF(*one_shard, f"key_{side}").hint("merge"), one_shard)
     return pairs.where("name_distance > 0 OR key_a < key_b").selectExpr(
-        "least(key_a, key_b) AS customer_a", "greatest(key_a, key_b) AS customer_b", "birth_date", "name_distance"
+        "least(key_a, key_b) AS customer_a",
+        "greatest(key_a, key_b) AS customer_b",
+        "birth_date",
+        "name_distance",
     )

@@ -1,4 +1,4 @@
-"""Accounts linked by customer numbers: an older record often carries the previous account's number."""
+"""Accounts linked by numbers: an older record often carries the previous account's number."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def number_links(records: DataFrame) -> DataFrame:
 
 
 def clusters(customer_ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``customer_id`` with the smallest id, and the number of ids, that it is linked to at all."""
+    """Each ``customer_id`` with the smallest id, and the number of ids, that links lead to."""
     linked = connected_components(links).withColumnRenamed("node", "customer_id")
     return customer_ids.join(linked, "customer_id", "left").selectExpr(
         "customer_id",

@@ -15,11 +15,18 @@ def category_elasticities(raw_sales: DataFrame, products: DataFrame) -> DataFram
     about demand. With an intercept per product and year, the slope is the ratio of two sums over
     those cells, so it takes two aggregations and no solver.
     """
-    consistent = raw_sales.where("sls_quantity > 0 AND sls_price > 0 AND sls_sales = bigint(sls_quantity) * sls_price")
+    consistent = raw_sales.where(
+        "sls_quantity > 0 AND sls_price > 0 AND sls_sales = bigint(sls_quantity) * sls_price"
+    )
     cells = (
         dated(silver.SALES(consistent))
         .where("product_number IS NOT NULL")
-        .selectExpr("product_number", "year(order_date) AS order_year", "ln(price) AS x", "ln(quantity) AS y")
+        .selectExpr(
+            "product_number",
+            "year(order_date) AS order_year",
+            "ln(price) AS x",
+            "ln(quantity) AS y",
+        )
         .groupBy("product_number", "order_year")
         .agg(
             F.expr("count(*) AS lines"),
@@ -34,6 +41,6 @@ def category_elasticities(raw_sales: DataFrame, products: DataFrame) -> DataFram
         .agg(
             F.expr("sum(lines) AS line_count"),
             F.expr("count_if(is_varied) AS varied_cells"),
-            F.expr("try_divide(sum(sxy) FILTER (WHERE is_varied), sum(sxx) FILTER (WHERE is_varied)) AS elasticity"),
+            F.expr("try_divide(sum(sxy), sum(sxx) FILTER (WHERE is_varied)) AS elasticity"),
         )
     )

@@ -14,26 +14,40 @@ def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> Column:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, weight: str = "1"
+) -> Column:
     """The probability that the boolean ``label`` is true, by logistic regression.
 
     Without examples of both outcomes it is Laplace's rule of succession, the same for all rows.
     """
-    examples = examples.selectExpr(*features, f"double({label}) AS label", f"double({weight}) AS weight")
-    positives, everything = examples.selectExpr("sum(label * weight)", "sum(weight)").fillna(0).first()
+    examples = examples.selectExpr(
+        *features, f"double({label}) AS label", f"double({weight}) AS weight"
+    )
+    positives, everything = (
+        examples.selectExpr("sum(label * weight)", "sum(weight)").fillna(0).first()
+    )
     if not 0 < positives < everything:
         return F.lit((positives + 1) / (everything + 2))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(assembled(examples, features))
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(
+        assembled(examples, features)
+    )
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
-def fit_proportional(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> Column:
+def fit_proportional(
+    examples: DataFrame, features: Sequence[str], label: str, weight: str
+) -> Column:
     """The weighted least-squares estimate of ``label`` that is 0 where all features are."""
-    examples = examples.selectExpr(*features, f"double({label}) AS label", f"double({weight}) AS weight")
+    examples = examples.selectExpr(
+        *features, f"double({label}) AS label", f"double({weight}) AS weight"
+    )
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
     return _linear(0, regression.fit(assembled(examples, features)).coefficients, features)
 
 
 def _linear(intercept: float, coefficients: Sequence[float], features: Sequence[str]) -> Column:
-    terms = [f"{float(coefficient)!r}D * {name}" for coefficient, name in zip(coefficients, features)]
+    terms = [
+        f"{float(coefficient)!r}D * {name}" for coefficient, name in zip(coefficients, features)
+    ]
     return F.expr(" + ".join([f"{float(intercept)!r}D", *terms]))

@@ -43,4 +43,6 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_shipment_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order's chance of shipping late, and whether it did."""
     star = Star.at(spark, data_dir)
-    return lateness.predict_late_orders(star.lines(), star.countries(), star.silver(silver.PRODUCTS))
+    return lateness.predict_late_orders(
+        star.lines(), star.countries(), star.silver(silver.PRODUCTS)
+    )

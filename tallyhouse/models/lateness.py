@@ -11,20 +11,54 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import computed_once, stage, stage_measured
 from tallyhouse.plans.star import enrich
 
+#: A trait's value is taken to be ordinary until about this many orders show otherwise.
+PRIOR_ORDERS = 20
+
 #: What is known about an order when it is placed, and may bear on how long it takes.
 _TRAITS = ("country", "month", "product_lines", "largest_quantity")
 
-#: A trait's value is taken to be ordinary until about this many orders show otherwise.
-PRIOR_ORDERS = 20
+_FEATURES = ("log_promised_days", "log_lines", *(f"{trait}_delay" for trait in _TRAITS))
+
+
+def predict_late_orders(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date = rules.MODEL_CUTOFF
+) -> DataFrame:
+    """For each order placed after ``cutoff``: the chance that it ships late, and whether it did.
+
+    The orders that had fully shipped by the cutoff show how much delay each country, month, mix
+    of product lines and quantity adds. A logistic regression weighs those delays against the
+    days that were promised. A value never seen before adds nothing.
+    """
+    orders = stage(_orders(lines, customers, products))
+    # Orders that look alike are one weighted example, so training does not grow with the data.
+    examples, overall = stage_measured(
+        orders.where(F.col("shipped_on") <= cutoff)
+        .groupBy(*_TRAITS, "promised_days", "lines", "is_late")
+        .agg(F.expr("count(*) AS orders"), F.expr("sum(log1p(days_taken)) AS log_days")),
+        usual=F.expr("coalesce(sum(log_days) / sum(orders), 0)"),
+    )
+    excess = f"sum(log_days - orders * {overall['usual']!r}D)"
+    delays = stage(
+        examples.unpivot(["orders", "log_days"], list(_TRAITS), "trait", "value")
+        .groupBy("trait", "value")
+        .agg(F.expr(f"{excess} / (sum(orders) + {PRIOR_ORDERS}) AS delay"))
+    )
+
+    probability = fit_probability(_with_features(examples, delays), _FEATURES, "is_late", "orders")
+    upcoming = _with_features(orders.where(F.col("order_date") > cutoff), delays)
+    return upcoming.select(
+        "order_number", "order_date", "is_late", probability.alias("late_probability")
+    )
 
 
 def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order, from its lines that have all three dates, with its traits and outcome."""
     required = ["order_number", "order_date", "ship_date", "due_date"]
-    complete = computed_once(lines, *required, "customer_id", "product_number", "quantity").dropna(subset=required)
+    used = computed_once(lines, *required, "customer_id", "product_number", "quantity")
+    product_lines = products.select("product_number", "product_line")
     has_line = [f"int(bool_or(product_line = '{line}'))" for line in rules.PRODUCT_LINES.values()]
     orders = (
-        enrich(complete, products=products.select("product_number", "product_line"))
+        enrich(used.dropna(subset=required), products=product_lines, keys_from=lines)
         .groupBy("order_number")
         .agg(
             F.expr("max(customer_id) AS customer_id"),
@@ -42,39 +76,11 @@ def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
     return enrich(orders, customers.select("customer_key", "country"), keys_from=lines)
 
 
-def predict_late_orders(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date = rules.MODEL_CUTOFF
-) -> DataFrame:
-    """For each order placed after ``cutoff``: the probability that it ships late, and whether it did.
-
-    The orders that had fully shipped by the cutoff show how many days each country, month, mix
-    of product lines and quantity adds. A logistic regression weighs those delays against the
-    days that were promised. A value never seen before adds nothing.
-    """
-    orders, overall = stage_measured(
-        _orders(lines, customers, products).withColumn("is_example", F.col("shipped_on") <= cutoff),
-        usual=F.expr("coalesce(avg(if(is_example, log1p(days_taken), NULL)), 0)"),
+def _with_features(orders: DataFrame, delays: DataFrame) -> DataFrame:
+    described = orders.selectExpr(
+        "*", "log1p(promised_days) AS log_promised_days", "ln(lines) AS log_lines"
     )
-    # Orders that look alike are one weighted example, so training does not grow with the data.
-    examples = stage(
-        orders.where("is_example")
-        .groupBy(*_TRAITS, "promised_days", "lines", "is_late")
-        .agg(F.expr("count(*) AS orders"), F.expr(f"sum(log1p(days_taken) - {overall['usual']!r}D) AS excess"))
-    )
-    delays = stage(
-        examples.unpivot(["orders", "excess"], list(_TRAITS), "trait", "value")
-        .groupBy("trait", "value")
-        .agg(F.expr(f"sum(excess) / (sum(orders) + {PRIOR_ORDERS}) AS delay"))
-    )
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        described = rows.selectExpr("*", "log1p(promised_days) AS log_promised_days", "ln(lines) AS log_lines")
-        for trait in _TRAITS:
-            of_trait = delays.where(f"trait = '{trait}'").selectExpr(f"value AS {trait}", f"delay AS {trait}_delay")
-            described = lookup(described, of_trait, trait, keys_from=rows)
-        return described.fillna(0)
-
-    features = ["log_promised_days", "log_lines", *(f"{trait}_delay" for trait in _TRAITS)]
-    probability = fit_probability(with_features(examples), features, "is_late", weight="orders")
-    upcoming = with_features(orders.where(F.col("order_date") > cutoff))
-    return upcoming.select("order_number", "order_date", "is_late", probability.alias("late_probability"))
+    for trait in _TRAITS:
+        of_trait = delays.where(f"trait = '{trait}'").select("value", "delay")
+        described = lookup(described, of_trait.toDF(trait, f"{trait}_delay"), trait, "left", orders)
+    return described.fillna(0)

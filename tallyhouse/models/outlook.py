@@ -15,8 +15,8 @@ from tallyhouse.models.fitting import fit_probability, fit_proportional
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import purchases
 
-#: Rates are taken over a customer's active days plus this many, so one purchase proves little.
-_PRIOR_DAYS = 90
+#: The days that a customer's rates are taken over. The extra quarter keeps one purchase modest.
+_SPAN = "(active_days + 90)"
 
 _CHURN_FEATURES = {
     "log_recency": "log1p(recency_days)",
@@ -24,22 +24,24 @@ _CHURN_FEATURES = {
     "log_tenure": "log1p(recency_days + active_days)",
     "log_purchases": "ln(purchase_days)",
     "log_recent_purchases": "log1p(recent_purchase_days)",
-    "missed_purchases": f"log1p(recency_days * (purchase_days - 1) / (active_days + {_PRIOR_DAYS}))",
+    "missed_purchases": f"log1p(recency_days * (purchase_days - 1) / {_SPAN})",
     # Examples from another time of the year get their own base rate.
     "other_season": "double(months_back % 12 <> 0)",
 }
 
 _VALUE_FEATURES = {
     "if_returning": "1 - churn_probability",
-    "usual_spending": f"(1 - churn_probability) * revenue / (active_days + recency_days + {_PRIOR_DAYS})",
+    "usual_spending": f"(1 - churn_probability) * revenue / ({_SPAN} + recency_days)",
     "recent_spending": "(1 - churn_probability) * recent_revenue",
 }
 
 
 def customer_snapshots(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
-    """Each buyer's past and following months, as seen from the cutoff and from ``months_back`` earlier."""
+    """Each buyer's past and future, as seen from the cutoff and from ``months_back`` earlier."""
     same_season = -(-horizon_months // 12) * 12
     months_back = sorted({0, horizon_months, same_season})
+    recent_from = f"add_months(tomorrow, -{horizon_months})"
+    ahead_until = f"add_months(tomorrow, {horizon_months})"
     days = (
         purchases(lines)
         .groupBy("customer_id", "order_date")
@@ -49,8 +51,8 @@ def customer_snapshots(lines: DataFrame, cutoff: date, horizon_months: int) -> D
         .selectExpr(
             "*",
             "if(order_date < tomorrow, datediff(tomorrow, order_date) - 1, NULL) AS days_ago",
-            f"order_date < tomorrow AND order_date >= add_months(tomorrow, -{horizon_months}) AS is_recent",
-            f"order_date >= tomorrow AND order_date < add_months(tomorrow, {horizon_months}) AS is_ahead",
+            f"order_date < tomorrow AND order_date >= {recent_from} AS is_recent",
+            f"order_date >= tomorrow AND order_date < {ahead_until} AS is_ahead",
         )
     )
     snapshots = days.groupBy("customer_id", "months_back").agg(
@@ -71,8 +73,12 @@ def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
 
 
 def _with_churn_probability(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
-    snapshots = _with_features(stage(customer_snapshots(lines, cutoff, horizon_months)), _CHURN_FEATURES)
-    probability = fit_probability(snapshots.where("months_back > 0"), list(_CHURN_FEATURES), "churned")
+    snapshots = _with_features(
+        stage(customer_snapshots(lines, cutoff, horizon_months)), _CHURN_FEATURES
+    )
+    probability = fit_probability(
+        snapshots.where("months_back > 0"), list(_CHURN_FEATURES), "churned"
+    )
     return snapshots.withColumn("churn_probability", probability)
 
 
@@ -93,14 +99,19 @@ def predict_value(
     recent spending. It is linear in spending, so it holds for accounts of any size. With too
     short a history to learn from, it repeats the recent revenue.
     """
-    snapshots = _with_features(_with_churn_probability(lines, cutoff, horizon_months), _VALUE_FEATURES)
+    snapshots = _with_features(
+        _with_churn_probability(lines, cutoff, horizon_months), _VALUE_FEATURES
+    )
     examples = snapshots.where("months_back > 0")
     if examples.isEmpty():
         prediction = F.col("recent_revenue")
     else:
-        # Errors grow with a customer's number of purchases; unweighted, one big account would decide.
+        # Errors grow with the number of purchases; unweighted, one big account would decide.
         weight = "1 / (1 + recent_purchase_days)"
         prediction = fit_proportional(examples, list(_VALUE_FEATURES), "actual_revenue", weight)
     return snapshots.where("months_back = 0").select(
-        "customer_id", "recent_revenue", "actual_revenue", F.greatest(prediction, F.lit(0.0)).alias("predicted_revenue")
+        "customer_id",
+        "recent_revenue",
+        "actual_revenue",
+        F.greatest(prediction, F.lit(0.0)).alias("predicted_revenue"),
     )

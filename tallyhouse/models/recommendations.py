@@ -1,8 +1,8 @@
-"""Product recommendations from what other customers bought around the same products.
+"""Product recommendations from what other customers bought along with the same products.
 
 A product's score for a customer is its share of all purchases, plus the pull that each of the
 customer's own products has towards it. Pull is learned from products that customers first bought
-close together, as the excess over chance, and a product has a few such companions at most.
+close together, as the excess over chance, and the model gives a product a few such companions.
 
 The top products under this score are found exactly without scoring every product: any that is
 not a companion has only its share, and so cannot beat the most popular ones the customer lacks.
@@ -23,7 +23,7 @@ from tallyhouse.session import side_by_side
 #: A first purchase is close to this many that follow it.
 CLOSE_PURCHASES = 3
 
-#: The number of products that the model lets one product pull towards.
+#: The size of the model: how many products one product pulls towards.
 COMPANIONS = 8
 
 #: Pull is damped as if this many more purchases had shown no preference.
@@ -34,12 +34,12 @@ STRAND_LENGTH = 1000
 
 
 def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int = 5) -> DataFrame:
-    """Each past buyer's ``count`` best products that are new to them, and whether they bought them later."""
+    """Each past buyer's ``count`` best unbought products, and whether they bought them later."""
     bought = stage(
         purchases(lines)
         .where("product_number IS NOT NULL")
         .groupBy("customer_id", "product_number")
-        .agg(F.min("order_date").alias("first_date"), (F.max("order_date") > cutoff).alias("bought_later"))
+        .agg(F.min("order_date").alias("first_date"))
     )
     past = bought.where(F.col("first_date") <= cutoff)
     products, customers = side_by_side(
@@ -49,56 +49,75 @@ def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int =
             lambda: stage(past.groupBy("customer_id").agg(F.count("*").alias("owned"))),
         ],
     )
-    history = lookup(lookup(past, products, "product_number"), customers, "customer_id", keys_from=past)
+    placed = lookup(past, products, "product_number")
+    history = lookup(placed, customers, "customer_id", keys_from=past)
     history = stage(history.select("customer_id", "owned", "place", "first_date"))
 
     candidates = _candidates(history, customers, stage(_companions(history, products)), count)
-    scored = lookup(candidates, products, "place", how="inner").withColumn("score", F.expr("share + pull"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
-    best = scored.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {count}")
-    outcomes = bought.where(F.col("first_date") > cutoff)
-    return best.join(outcomes, ["customer_id", "product_number"], "left").selectExpr(
-        "customer_id", "rank_no", "product_number", "score", "coalesce(bought_later, false) AS bought_later"
+    scored = lookup(candidates, products, "place", how="inner")
+    best = _best(scored.withColumn("score", F.expr("share + pull")), count)
+    later = bought.where(F.col("first_date") > cutoff)
+    return best.join(later, ["customer_id", "product_number"], "left").selectExpr(
+        "customer_id", "rank_no", "product_number", "score", "isnotnull(first_date) AS bought_later"
     )
 
 
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
+    ranked = scored.withColumn("rank_no", F.row_number().over(best_first))
+    return ranked.where(f"rank_no <= {count}")
+
+
 def _by_popularity(past: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, which also serves as its id, and its ``share``."""
-    counts = past.groupBy("product_number").count()
-    ranked = running_totals(counts, [F.desc("count"), "product_number"], places=F.lit(1), buyers=F.col("count"))
-    return ranked.selectExpr("product_number", "running_places AS place", "count AS buyers", "count / total_buyers AS share")
+    """Each product's ``buyers``, ``share`` and ``place`` by buyers, which also serves as its id."""
+    counts = past.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    most_first = [F.desc("buyers"), "product_number"]
+    return running_totals(counts, most_first, places=F.lit(1), buyers=F.col("buyers")).selectExpr(
+        "product_number", "buyers", "buyers / total_buyers AS share", "running_places AS place"
+    )
 
 
-def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
-    """For each product's ``place``, the ``companion`` places that it has the strongest ``pull`` to."""
+def _close_purchases(history: DataFrame) -> DataFrame:
+    """Places ``a`` < ``b`` with the number of ``times`` they were first bought close together."""
     strand = F.expr(f"pmod(xxhash64(place), owned div {STRAND_LENGTH} + 1)")
-    in_time = Window.partitionBy("customer_id", strand).orderBy("first_date", F.xxhash64("customer_id", "place"))
-    following = F.array(*[F.lead("place", step).over(in_time) for step in range(1, CLOSE_PURCHASES + 1)])
-    repeated = stage(
-        history.select("place", following.alias("following"))
+    tie_break = F.xxhash64("customer_id", "place")
+    in_time = Window.partitionBy("customer_id", strand).orderBy("first_date", tie_break)
+    following = [F.lead("place", step + 1).over(in_time) for step in range(CLOSE_PURCHASES)]
+    return (
+        history.select("place", F.array(following).alias("following"))
         .selectExpr("place", "explode(following) AS other")
         .where("other IS NOT NULL")
         .groupBy(F.expr("least(place, other) AS a"), F.expr("greatest(place, other) AS b"))
-        .count()
-        .where("count > 1")
-        .selectExpr("stack(2, a, b, b, a) AS (place, companion)", "count")
+        .agg(F.count("*").alias("times"))
     )
+
+
+def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
+    """For each ``place``, the ``companion`` places that it has the strongest ``pull`` to."""
+    repeated = stage(_close_purchases(history).where("times > 1"))
+    pairs = repeated.selectExpr("stack(2, a, b, b, a) AS (place, companion)", "times")
     occasions = products.selectExpr("place", f"{2 * CLOSE_PURCHASES} * buyers AS occasions")
     shares = products.selectExpr("place AS companion", "share")
-    pulls = lookup(lookup(repeated, occasions, "place"), shares, "companion", keys_from=repeated).selectExpr(
-        "place", "companion", f"(count - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES}) AS pull"
-    )
+    pull = f"(times - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES})"
     strongest_first = Window.partitionBy("place").orderBy(F.desc("pull"), "companion")
-    ranked = pulls.where("pull > 0").withColumn("rank", F.row_number().over(strongest_first))
-    return ranked.where(f"rank <= {COMPANIONS}").drop("rank")
+    return (
+        lookup(lookup(pairs, occasions, "place"), shares, "companion", keys_from=pairs)
+        .selectExpr("place", "companion", f"{pull} AS pull")
+        .where("pull > 0")
+        .withColumn("rank", F.row_number().over(strongest_first))
+        .where(f"rank <= {COMPANIONS}")
+        .drop("rank")
+    )
 
 
-def _candidates(history: DataFrame, customers: DataFrame, companions: DataFrame, count: int) -> DataFrame:
+def _candidates(
+    history: DataFrame, customers: DataFrame, companions: DataFrame, count: int
+) -> DataFrame:
     """Each customer's unbought places that can be among the best, with their mean ``pull``."""
     pulled = lookup(history, companions, "place", how="inner").selectExpr(
         "customer_id", "companion AS place", "pull / owned AS pull"
     )
-    # The most popular places that a customer lacks are the very first, or follow one that they own.
+    # The most popular places that a customer lacks are the very first, or follow one they own.
     first = customers.selectExpr("customer_id", f"explode(sequence(1L, {count})) AS place")
     following = history.where(f"place < owned + {count}").selectExpr(
         "customer_id", f"explode(sequence(place + 1, place + {count})) AS place"
@@ -107,6 +126,6 @@ def _candidates(history: DataFrame, customers: DataFrame, companions: DataFrame,
     return (
         union_all([pulled, first, following, owned])
         .groupBy("customer_id", "place")
-        .agg(F.expr("coalesce(sum(pull), 0) AS pull"), F.count("is_owned").alias("is_owned"))
-        .where("is_owned = 0")
+        .agg(F.expr("coalesce(sum(pull), 0) AS pull"), F.expr("count(is_owned) = 0 AS is_new"))
+        .where("is_new")
     )

@@ -1,8 +1,12 @@
-"""Forecasting each category's monthly revenue from its level, trend and seasons."""
+"""Forecasting each category's monthly revenue from its level, trend and seasons.
+
+Months are numbered by ``t``, which is 0 for the cutoff's month. After the first aggregation
+there is one row per category and month, so windows may span all of them.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
@@ -10,10 +14,10 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated, enrich
 
-#: A month with under this share of the busiest month's lines holds only mistyped dates.
-REGULAR_MONTH_SHARE = 0.05
+#: A month with under this share of a typical month's lines holds only mistyped dates.
+REGULAR_MONTH_SHARE = 0.2
 
-#: A category's own seasons weigh as much as the whole shop's once it has this many lines a month.
+#: A category's own seasons weigh as much as the shop's once it has this many lines per season.
 SEASON_PRIOR_LINES = 300
 
 #: Likewise for its own growth, with this many lines in all.
@@ -21,24 +25,37 @@ TREND_PRIOR_LINES = 5000
 
 
 def forecast_categories(
-    lines: DataFrame, products: DataFrame, cutoff: date = rules.MODEL_CUTOFF, horizon_months: int = rules.HORIZON_MONTHS
+    lines: DataFrame,
+    products: DataFrame,
+    cutoff: date = rules.MODEL_CUTOFF,
+    horizon_months: int = rules.HORIZON_MONTHS,
 ) -> DataFrame:
-    """Forecast, baseline and actual revenue per category for the months after ``cutoff``, a month's last day.
+    """Forecast, baseline and actual revenue per category for the months after ``cutoff``.
 
-    The forecast is the last twelve months' level, grown by a trend and shaped by a seasonal
-    factor. A small category's own trend and seasons are mostly noise, so both are drawn towards
-    those of the whole shop. The baseline is the plain mean of the last twelve months.
+    ``cutoff`` is the last day of a month. The forecast is the level of the twelve months up to
+    it, grown by a trend and shaped by a seasonal factor. A small category's own trend and
+    seasons are mostly noise, so both are drawn towards those of the whole shop. The baseline is
+    the plain mean of those twelve months, and stands in where the history allows no forecast.
     """
+    t = f"(year(order_date) - {cutoff.year}) * 12 + month(order_date) - {cutoff.month}"
     months = stage(
         enrich(dated(lines), products=products.select("product_number", "category"))
-        .groupBy("category", F.expr(f"(year(order_date) - {cutoff.year}) * 12 + month(order_date) - {cutoff.month} AS t"))
+        .groupBy("category", F.expr(t).alias("t"))
         .agg(F.count("*").alias("lines"), total("amount").alias("revenue"))
     )
     history = months.where("t <= 0")
-    baselines = history.groupBy("category").agg(F.expr("sum(if(t > -12, revenue, 0)) / 12 AS baseline_revenue"))
+    months_ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))
+    forecasts = (
+        _with_level(_with_factor(_with_trend(_seasons(history))))
+        .withColumn("t", months_ahead)
+        .where("t % 12 = season")
+        .selectExpr("category", "t", "level * exp(factor + trend * t) AS forecast")
+    )
     return (
-        baselines.selectExpr("*", f"explode(sequence(1, {horizon_months})) AS t")
-        .join(_forecasts(history, horizon_months), ["category", "t"], "left")
+        history.groupBy("category")
+        .agg(F.expr("sum(if(t > -12, revenue, 0)) / 12 AS baseline_revenue"))
+        .withColumn("t", months_ahead)
+        .join(forecasts, ["category", "t"], "left")
         .join(months, ["category", "t"], "left")
         .selectExpr(
             "category",
@@ -50,45 +67,55 @@ def forecast_categories(
     )
 
 
-def _forecasts(history: DataFrame, horizon_months: int) -> DataFrame:
-    """The ``forecast`` per category and month ``t``, where the history allows one."""
-    regular = (
-        history.selectExpr("*", "sum(lines) OVER (PARTITION BY t) AS shop_lines")
-        .selectExpr("*", "max(shop_lines) OVER () AS busiest", "pmod(t, 12) AS season")
-        .where(f"shop_lines >= {REGULAR_MONTH_SHARE} * busiest AND revenue > 0")
-    )
-    # Log revenue is a line over time with one intercept per season, so growth compares like months.
-    seasons = regular.groupBy("category", "season").agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("avg(t) AS mean_t"),
-        F.expr("avg(ln(revenue)) AS mean_log"),
-        F.expr("regr_sxy(ln(revenue), t) AS sxy"),
-        F.expr("regr_sxx(ln(revenue), t) AS sxx"),
-        F.expr("max(t) AS last_t"),
-        F.expr("max_by(revenue, t) AS last_revenue"),
-    )
-    category, season = "OVER (PARTITION BY category)", "OVER (PARTITION BY season)"
+def _seasons(history: DataFrame) -> DataFrame:
+    """The regular months summed up per category and ``season``, the month of the year.
+
+    A typical month is the one that the median line falls in, which neither many stray months
+    nor one huge month can move.
+    """
     return (
-        seasons.selectExpr(
-            "*",
-            "coalesce(try_divide(sum(lines * sxy) OVER (), sum(lines * sxx) OVER ()), 0) AS shop_trend",
-            f"try_divide(sum(sxy) {category}, sum(sxx) {category}) AS own_trend",
-            f"sum(lines) {category} AS all_lines",
-        )
-        .withColumn("trend", _blend("own_trend", "shop_trend", "all_lines", TREND_PRIOR_LINES))
-        .selectExpr("*", f"mean_log - trend * mean_t - avg(mean_log - trend * mean_t) {category} AS own_factor")
-        .selectExpr("*", f"sum(all_lines * own_factor) {season} / sum(all_lines) {season} AS shop_factor")
-        .withColumn("factor", _blend("own_factor", "shop_factor", "lines", SEASON_PRIOR_LINES))
-        .selectExpr(
-            "*",
-            f"""try_divide(sum(if(last_t > -12, last_revenue, 0)) {category},
-                           sum(exp(factor + trend * (pmod(season - 1, 12) - 11))) {category}) AS level""",
+        history.selectExpr("*", "sum(lines) OVER (PARTITION BY t) AS shop_lines")
+        .selectExpr("*", "percentile(shop_lines, 0.5, lines) OVER () AS typical")
+        .where(f"shop_lines >= {REGULAR_MONTH_SHARE} * typical AND revenue > 0")
+        .groupBy("category", F.expr("pmod(t, 12) AS season"))
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("avg(t) AS mean_t"),
+            F.expr("avg(ln(revenue)) AS mean_log"),
+            F.expr("regr_sxy(ln(revenue), t) AS sxy"),
+            F.expr("regr_sxx(ln(revenue), t) AS sxx"),
+            F.expr("sum(if(t > -12, revenue, 0)) AS last_years_revenue"),
         )
-        .selectExpr("*", f"explode(sequence(1, {horizon_months})) AS t")
-        .where("t % 12 = season")
-        .selectExpr("category", "t", "level * exp(factor + trend * t) AS forecast")
+        .selectExpr("*", "sum(lines) OVER (PARTITION BY category) AS category_lines")
     )
 
 
-def _blend(own: str, shop: str, evidence: str, prior: int):
-    return F.expr(f"coalesce(({evidence} * {own} + {prior} * {shop}) / ({evidence} + {prior}), {shop})")
+def _with_trend(seasons: DataFrame) -> DataFrame:
+    """Add the monthly slope of log revenue, fitted within seasons so that like months compare."""
+    category = Window.partitionBy("category")
+    own = F.try_divide(F.sum("sxy").over(category), F.sum("sxx").over(category))
+    shop = F.zeroifnull(F.expr("try_divide(sum(lines * sxy) OVER (), sum(lines * sxx) OVER ())"))
+    return seasons.withColumn("trend", _blend(own, shop, "category_lines", TREND_PRIOR_LINES))
+
+
+def _with_factor(seasons: DataFrame) -> DataFrame:
+    """Add how far each season's log revenue lies above the category's trend line."""
+    intercept = F.expr("mean_log - trend * mean_t")
+    own = intercept - F.avg(intercept).over(Window.partitionBy("category"))
+    season, weight = Window.partitionBy("season"), F.col("category_lines")
+    shop = F.sum(weight * F.col("own_factor")).over(season) / F.sum(weight).over(season)
+    factor = _blend(F.col("own_factor"), shop, "lines", SEASON_PRIOR_LINES)
+    return seasons.withColumn("own_factor", own).withColumn("factor", factor)
+
+
+def _with_level(seasons: DataFrame) -> DataFrame:
+    """Add the level at which trend and factors reproduce the last twelve months' total."""
+    category = Window.partitionBy("category")
+    last_years_shape = F.expr("exp(factor - trend * pmod(-season, 12))")
+    level = F.sum("last_years_revenue").over(category) / F.sum(last_years_shape).over(category)
+    return seasons.withColumn("level", level)
+
+
+def _blend(own: Column, shop: Column, evidence: str, prior: int) -> Column:
+    trust = F.expr(f"{evidence} / ({evidence} + {prior})")
+    return shop + trust * F.zeroifnull(own - shop)

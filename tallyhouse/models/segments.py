@@ -14,27 +14,36 @@ from tallyhouse.reports.customers import buyer_measures
 _MEASURES = ("recency_days", "order_count", "revenue")
 
 
-def segment_buyers(lines: DataFrame, as_of: date = rules.SNAPSHOT_DATE, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_buyers(
+    lines: DataFrame, as_of: date = rules.SNAPSHOT_DATE, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Cluster buyers by k-means on their standardized log measures; segment 1 spends least."""
     buyers, moments = stage_measured(
         buyer_measures(lines, as_of),
-        **{name: F.expr(f"array(avg(log1p({name})), stddev_pop(log1p({name})))") for name in _MEASURES},
+        **{
+            name: F.expr(f"array(avg(log1p({name})), stddev_pop(log1p({name})))")
+            for name in _MEASURES
+        },
     )
     coordinates = [
         f"(log1p({name}) - {mean!r}D) / {spread!r}D AS z_{name}" if spread else f"0D AS z_{name}"
         for name, (mean, spread) in moments.items()
     ]
-    points = assembled(buyers.selectExpr("*", *coordinates), [f"z_{name}" for name in _MEASURES])
-
-    possible = buyers.select(*_MEASURES).distinct().limit(segments).count()
+    axes = [f"z_{name}" for name in _MEASURES]
+    points = assembled(buyers.selectExpr("*", *coordinates), axes)
+    possible = points.select(axes).distinct().limit(segments).count()
     if possible < 2:
         return buyers.withColumn("segment", F.lit(1))
-    # The randomized start can miss centers when there are few distinct points; more steps find them.
-    means = KMeans(k=possible, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
-    while len((model := means.fit(points)).clusterCenters()) < possible:
-        means.setInitSteps(2 * means.getInitSteps())
 
-    clustered = model.transform(points)
-    spending = clustered.groupBy("cluster").agg(F.avg("revenue").alias("revenue"))
-    rising = [row.cluster for row in spending.orderBy("revenue", "cluster").take(segments)]
-    return clustered.select(*buyers.columns, F.array_position(F.lit(rising), F.col("cluster")).cast("int").alias("segment"))
+    # With few distinct points the random start can leave a cluster empty; a longer one does not.
+    for steps in (2, 8, 32):
+        means = KMeans(k=possible, initSteps=steps, seed=seed, maxIter=100, tol=0.01)
+        clustered = means.fit(points).transform(points)
+        spending = clustered.groupBy("prediction").agg(F.avg("revenue").alias("revenue"))
+        rising = [
+            row.prediction for row in spending.orderBy("revenue", "prediction").take(segments)
+        ]
+        if len(rising) == possible:
+            break
+    segment = F.array_position(F.lit(rising), F.col("prediction")).cast("int")
+    return clustered.select(*buyers.columns, segment.alias("segment"))

@@ -1 +1 @@
-"""General DataFrame operators that stay distributed when one key holds a large share of the rows."""
+"""General DataFrame operators that stay distributed when one key holds many of the rows."""

@@ -8,7 +8,7 @@ from tallyhouse.operators.staging import stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``, named by its smallest node, and ``component_size``.
+    """Each linked ``node`` with its ``component`` (the smallest node) and ``component_size``.
 
     ``edges`` has columns ``a`` and ``b``. In every pass each node merges into the neighbor with
     the lowest hash, which removes a constant share of the nodes however long the chains are. No
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = lookup(merge, roots.toDF("target", "root"), "target")
         roots = followed.selectExpr("node", "coalesce(root, target) AS target")
     roots = stage(roots)
-    components = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    components = roots.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
     return lookup(roots, components, "target").drop("target")
 
 
@@ -42,7 +44,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``target`` it merges into, which may be itself."""
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower")
+        edges.selectExpr(
+            "explode(array(a, b)) AS node",
+            f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower",
+        )
         .groupBy("node")
         .agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS target"))
     )

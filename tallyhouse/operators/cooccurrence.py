@@ -54,9 +54,10 @@ class Baskets:
             counts = _pairs_in_small_baskets(contents)
 
         pairs = counts.where(f"baskets >= {min_baskets}")
+        items = self._items.selectExpr("id", "struct(item, baskets, id)")
         for side in ("a", "b"):
-            items = self._items.selectExpr(f"id AS {side}", f"struct(item, baskets, id) AS of_{side}")
-            pairs = pairs.join(items, side)
+            common_ids = contents.withColumnRenamed("id", side)
+            pairs = lookup(pairs, items.toDF(side, f"of_{side}"), side, keys_from=common_ids)
         return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "baskets")
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
@@ -104,7 +105,9 @@ def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
     )
 
 
-def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _add_large_baskets(
+    counts: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
     """Complete the counts of all pairs that can reach ``min_baskets``, by prefix filtering.
 
     Each item sits out its ``min_baskets - 1`` largest baskets. A frequent pair still meets in
@@ -118,7 +121,9 @@ def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int, bl
     candidates = stage(_add_up([counts, paired]))
 
     pairs = candidates.select("a", "b")
-    skipped = [lookup(pairs, sat_out.toDF(side, "basket"), side, how="inner") for side in ("a", "b")]
+    skipped = [
+        lookup(pairs, sat_out.toDF(side, "basket"), side, how="inner") for side in ("a", "b")
+    ]
     probes = union_all(skipped).distinct()
     for side in ("a", "b"):
         probes = probes.join(large.withColumnRenamed("id", side), ["basket", side], "semi")
@@ -126,7 +131,7 @@ def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int, bl
 
 
 def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
-    """Pairs from baskets cut into blocks, with every two blocks meeting under a key of their own."""
+    """Pairs from baskets cut into blocks; every two blocks meet under a key of their own."""
     blocks = (
         contents.selectExpr("*", f"size div {block_size} AS last")
         .groupBy("basket", "last", F.expr("pmod(xxhash64(id), last + 1) AS block"))
@@ -150,7 +155,7 @@ def _add_up(counts: list[DataFrame]) -> DataFrame:
 
 
 def _extensions(frequent: DataFrame, followers: DataFrame) -> DataFrame:
-    """Each frequent set's ``ids`` with every ``next`` that may leave it frequent, and all ``items``."""
+    """Each set's ``ids`` with every ``next`` that may leave it frequent, and the ``items`` then."""
     return (
         frequent.selectExpr("ids", "items", "element_at(ids, -1) AS last")
         .join(followers, "last")

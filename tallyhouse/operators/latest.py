@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def latest_per_key(
     records: DataFrame, /, keys: Sequence[str], order_by: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
-    """The greatest whole record of each key; records with a null in the key are dropped.
+    """The greatest whole record of each key. Null is a key like any other.
 
     Records compare by ``order_by`` and then by their other columns in order, nulls losing, so
     the winner does not depend on row order. Named ``aggregates`` over all of a key's records
@@ -18,9 +18,6 @@ def latest_per_key(
     """
     ranking = [*order_by, *(name for name in records.columns if name not in (*keys, *order_by))]
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return (
-        records.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*ranking)).alias("_winner"), *extras)
-        .select(*(name if name in keys else f"_winner.{name}" for name in records.columns), *aggregates)
-    )
+    columns = [name if name in keys else f"_winner.{name}" for name in records.columns]
+    winners = records.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"), *extras)
+    return winners.select(*columns, *aggregates)

@@ -1,44 +1,70 @@
-"""Running totals and row numbers over more rows than one task can sort."""
+"""Running totals and row numbers over more rows than one task can sort.
 
-from collections.abc import Sequence
+A plain window sorts each group in one task. Here a group is cut into bands of consecutive rows,
+each band is summed up on its own, and only the bands' totals meet in one task.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.staging import stage
 
+#: A histogram is cut into bands of this many consecutive integers.
+BAND_WIDTH = 4096
+
 
 def running_totals(
-    rows: DataFrame, /, order_by: Sequence[Column | str], within: Sequence[str] = (), **measures: Column
+    rows: DataFrame,
+    /,
+    order_by: Sequence[Column | str],
+    within: Sequence[str] = (),
+    **measures: Column,
 ) -> DataFrame:
     """For each named measure add ``running_<name>``, its sum up to this row, and ``total_<name>``.
 
     The running total of ``lit(1)`` is a row number. ``order_by`` must tell all rows of a
     ``within`` group apart, and the ``within`` columns and measures must not be null.
+    """
+    ranges = rows.repartitionByRange(*within, *order_by)
+    # Range bounds come from a sample, so the bands are staged before they are used twice.
+    banded = stage(ranges.withColumn("_band", F.spark_partition_id()))
+    return _sum_up_bands(banded, order_by, within, measures)
+
+
+def cumulative_histogram(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
+    """Each distinct integer ``value`` of a group, with its exact place among the group's rows.
 
-    A plain window would sort each group in one task. Here the rows are cut into ranges of about
-    equal size, each range is summed up on its own, and only the ranges' totals meet in one task.
+    ``rows_at`` counts the rows with that value, ``rows_up_to`` those with it or a smaller one,
+    and ``rows_in_all`` the whole group. No column may be null. Ties are counted before the
+    shuffle, so they cost nothing however many there are.
     """
-    # Range bounds come from a sample, so the ranges are staged before they are used twice.
-    ranged = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = stage(ranged)
-    one_range = [*within, "_range"]
-
-    ranges = Window.partitionBy(*within).orderBy("_range")
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = ranged.groupBy(one_range).agg(*[F.sum(value).alias(name) for name, value in measures.items()])
-    carried = sums.select(
-        *one_range,
-        *[(F.sum(name).over(ranges) - F.col(name)).alias(f"_before_{name}") for name in measures],
-        *[F.sum(name).over(all_ranges).alias(f"total_{name}") for name in measures],
-    )
-
-    so_far = Window.partitionBy(one_range).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(carried, one_range).select(
-        *rows.columns,
-        *[
-            (F.col(f"_before_{name}") + F.sum(value).over(so_far)).alias(f"running_{name}")
-            for name, value in measures.items()
-        ],
-        *[f"total_{name}" for name in measures],
-    )
+    counts = rows.groupBy(*within, value).agg(F.count("*").alias("rows_at"))
+    banded = counts.withColumn("_band", F.expr(f"{value} div {BAND_WIDTH}"))
+    summed = _sum_up_bands(banded, [value], within, {"rows": F.col("rows_at")})
+    return summed.withColumnsRenamed({"running_rows": "rows_up_to", "total_rows": "rows_in_all"})
+
+
+def _sum_up_bands(
+    banded: DataFrame,
+    order_by: Sequence[Column | str],
+    within: Sequence[str],
+    measures: Mapping[str, Column],
+) -> DataFrame:
+    band = [*within, "_band"]
+    in_group = Window.partitionBy(*within).orderBy("_band")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_band = Window.partitionBy(band).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+
+    sums, carried, running = [], [], []
+    for name, measure in measures.items():
+        sums.append(F.sum(measure).alias(name))
+        carried.append((F.sum(name).over(in_group) - F.col(name)).alias(f"_before_{name}"))
+        carried.append(F.sum(name).over(whole_group).alias(f"total_{name}"))
+        so_far = F.col(f"_before_{name}") + F.sum(measure).over(in_band)
+        running.append(so_far.alias(f"running_{name}"))
+
+    bands = banded.groupBy(band).agg(*sums).select(*band, *carried)
+    totals = [f"total_{name}" for name in measures]
+    return banded.join(bands, band).select(*banded.columns, *running, *totals).drop("_band")

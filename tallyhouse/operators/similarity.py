@@ -10,7 +10,9 @@ from tallyhouse.operators.staging import spread, stage_counted
 DIRECT_LIMIT = 128
 
 
-def similar_texts(texts: DataFrame, max_distance: int, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, max_distance: int, direct_limit: int = DIRECT_LIMIT
+) -> DataFrame:
     """All ``text_a`` < ``text_b`` of one ``block`` whose Levenshtein ``distance`` is small enough.
 
     ``texts`` has distinct rows of ``block`` and ``text``; it is read several times, so stage it.
@@ -19,7 +21,9 @@ def similar_texts(texts: DataFrame, max_distance: int, direct_limit: int = DIREC
     Crowded blocks are joined on these deletion variants, so the work grows with the number of
     texts and of near matches, not with the square of a block's size.
     """
-    crowded, any_crowded = stage_counted(texts.groupBy("block").count().where(f"count > {direct_limit}"))
+    crowded, any_crowded = stage_counted(
+        texts.groupBy("block").count().where(f"count > {direct_limit}")
+    )
     if not any_crowded:
         return _verified_pairs(texts, ["block"], max_distance)
 
@@ -33,8 +37,12 @@ def _deletion_variants(texts: DataFrame, deletions: int) -> DataFrame:
     variants = spread(texts, "block", "text").selectExpr("*", "text AS variant", "1 AS position")
     for _ in range(deletions):
         # Positions only rise, and the one past the end deletes nothing.
-        variants = variants.withColumn("position", F.expr("explode(sequence(position, length(variant) + 1))"))
-        variants = variants.withColumn("variant", F.expr("overlay(variant PLACING '' FROM position FOR 1)"))
+        variants = variants.withColumn(
+            "position", F.expr("explode(sequence(position, length(variant) + 1))")
+        )
+        variants = variants.withColumn(
+            "variant", F.expr("overlay(variant PLACING '' FROM position FOR 1)")
+        )
     hashed = variants.selectExpr("block", "text", "xxhash64(variant) AS variant")
     return hashed.repartition("block", "variant").distinct()
 
@@ -44,6 +52,8 @@ def _verified_pairs(texts: DataFrame, on: list[str], max_distance: int) -> DataF
         texts.selectExpr(*on, "text AS text_a")
         .join(texts.selectExpr(*on, "text AS text_b").hint("merge"), on)
         .where("text_a < text_b")
-        .selectExpr("block", "text_a", "text_b", f"levenshtein(text_a, text_b, {max_distance}) AS distance")
+        .selectExpr(
+            "block", "text_a", "text_b", f"levenshtein(text_a, text_b, {max_distance}) AS distance"
+        )
         .where("distance >= 0")
     )

@@ -16,7 +16,7 @@ def subtotals(
     sums: Mapping[str, Column | str],
     distinct_counts: Mapping[str, str],
 ) -> DataFrame:
-    """What ``groupingSets`` gives: a ``grouping_id``, the attributes, ``sums`` and ``distinct_counts``.
+    """Per group, as in ``groupingSets``: attributes, ``grouping_id``, sums and distinct counts.
 
     The first grouping must hold all attributes; a combination of their values is a cell.
 

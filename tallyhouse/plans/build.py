@@ -3,16 +3,18 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from tallyhouse import rules
 from tallyhouse.plans import audit, bronze, gold, silver
-from tallyhouse.plans.ingest import bronze_table
+from tallyhouse.plans.star import StoredStar
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def build_warehouse(
-    warehouse: Warehouse, extract_root: str, as_of: date = rules.SNAPSHOT_DATE, *, resume: bool = False
+    warehouse: Warehouse,
+    extract_root: str,
+    as_of: date = rules.SNAPSHOT_DATE,
+    *,
+    resume: bool = False,
 ) -> bronze.LayerLoad:
     """Run all layers in order, each from the stored tables of the one before, and audit each.
 
@@ -27,24 +29,21 @@ def build_warehouse(
 
 def rebuild_from_bronze(warehouse: Warehouse, as_of: date = rules.SNAPSHOT_DATE) -> None:
     """Replace silver and gold from the stored bronze tables."""
+    stored = StoredStar(warehouse)
 
-    def load_silver() -> DataFrame:
-        accounts = silver.load_layer(warehouse, lambda feed: bronze_table(warehouse, feed).read(), as_of)
-        return accounts.selectExpr("sum(rows_written)", "sum(rows_without_key)")
-
-    def load_gold() -> DataFrame:
-        totals = gold.load_layer(warehouse, lambda table: warehouse.table("silver", table.name).read())
-        return totals.selectExpr("sum(row_count)", "0")
+    def load_silver() -> tuple[int, int]:
+        accounts = silver.load_layer(warehouse, stored.raw, as_of)
+        return accounts.selectExpr("sum(rows_written)", "sum(rows_without_key)").first()
 
     _audited(warehouse, "silver", load_silver)
-    _audited(warehouse, "gold", load_gold)
+    _audited(warehouse, "gold", lambda: (gold.load_layer(warehouse, stored.silver), 0))
 
 
-def _audited(warehouse: Warehouse, layer: str, load: Callable[[], DataFrame]) -> None:
+def _audited(warehouse: Warehouse, layer: str, load: Callable[[], tuple[int, int]]) -> None:
     """Run a load that returns its loaded and dropped rows, and record how it ended."""
     run, step = audit.LoadRun(warehouse, layer), audit.Step(1, status="loaded")
     try:
-        step.rows_loaded, step.rows_rejected = load().first()
+        step.rows_loaded, step.rows_rejected = load()
     except (*audit.LOAD_ERRORS, gold.IntegrityError) as error:
         step.status, step.error = "failed", error
     run.record(step)

@@ -1,6 +1,6 @@
 """Keeping stored customer tables up to date without rebuilding them from the history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -18,9 +18,10 @@ _ACTION = """
          ELSE 'updated' END AS action"""
 
 
-def current_records(raw_customers: DataFrame, **aggregates) -> DataFrame:
-    """Each customer id's latest raw record, uncleaned, with any named aggregates over all of them."""
-    return latest_per_key(raw_customers, ["cst_id"], ["cst_create_date"], **aggregates)
+def current_records(raw_customers: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each customer id's latest raw record, with any named aggregates over all its records."""
+    identified = raw_customers.where("cst_id IS NOT NULL")
+    return latest_per_key(identified, ["cst_id"], ["cst_create_date"], **aggregates)
 
 
 class CurrentCustomers:
@@ -71,15 +72,17 @@ class CustomerTotals:
         )
 
     def refresh(self, drops: Drops) -> None:
-        """Add the accepted files that have not been applied yet; their lines count as ``new_lines``."""
+        """Add the accepted files that are not applied yet; their lines count as ``new_lines``."""
         version = self.table.version()
         applied = self.ledger.read().where(f"version <= {version}")
         fresh = drops.files.where("is_accepted").join(applied, "file_name", "anti")
         self.ledger.replace(applied.union(fresh.select("file_name", F.lit(version + 1))))
         pending = self.ledger.read().where(f"version > {version}").select("file_name")
         if not pending.isEmpty():
-            additions = _as_totals(lookup(drops.rows, pending, "file_name", how="semi"), is_new=True)
-            self.table.replace(_add_up(self.table.read().unionByName(additions)))
+            new_rows = lookup(drops.rows, pending, "file_name", how="semi")
+            additions = _add_up(_as_totals(new_rows, is_new=True))
+            affected = self.table.read().join(additions, "customer_id", "semi")
+            self.table.upsert(_add_up(affected.unionByName(additions)), ["customer_id"])
 
 
 def _as_totals(raw_sales: DataFrame, is_new: bool) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The sales mart: every sales line with its customer and product, as flat CSV files for dashboards."""
+"""The sales mart: every line with its customer and product, as flat CSV files for dashboards."""
 
 from pyspark.sql import DataFrame
 
@@ -47,12 +47,16 @@ def sales_mart(star: Star) -> DataFrame:
 
 def write_mart(warehouse: Warehouse, mart: DataFrame) -> None:
     """Replace the export, one folder per order year."""
-    writer = mart.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer = mart.write.options(
+        **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"
+    )
     writer.partitionBy("order_year").csv(mart_folder(warehouse), mode="overwrite")
 
 
 def read_mart(warehouse: Warehouse) -> DataFrame:
     """The exported rows, with their types."""
     schema = ", ".join(f"{name} {kind}" for name, kind in MART_COLUMNS.items())
-    reader = warehouse.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = warehouse.spark.read.schema(schema).options(
+        **_DIALECT, multiLine=True, mode="FAILFAST"
+    )
     return reader.csv(mart_folder(warehouse)).select(*MART_COLUMNS)

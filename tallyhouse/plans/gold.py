@@ -1,4 +1,4 @@
-"""The gold layer: CRM and ERP silver tables combined into a star of customers, products and sales."""
+"""The gold layer: CRM and ERP data combined into a star of customers, products and sales."""
 
 from collections.abc import Callable
 
@@ -22,10 +22,16 @@ def with_demographics(customers: DataFrame, demographics: DataFrame) -> DataFram
     """Silver customers with the ERP's ``birth_date``, and its gender where the CRM has none."""
     erp = demographics.withColumnRenamed("gender", "erp_gender")
     gender = f"coalesce(nullif(gender, '{rules.UNKNOWN}'), erp_gender, '{rules.UNKNOWN}')"
-    return lookup(customers, erp, "customer_number").withColumn("gender", F.expr(gender)).drop("erp_gender")
+    return (
+        lookup(customers, erp, "customer_number")
+        .withColumn("gender", F.expr(gender))
+        .drop("erp_gender")
+    )
 
 
-def with_country(customers: DataFrame, locations: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def with_country(
+    customers: DataFrame, locations: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Silver customers with the ERP's ``country``."""
     located = lookup(customers, locations, "customer_number", keys_from=keys_from)
     return located.fillna(rules.UNKNOWN, "country")
@@ -33,7 +39,8 @@ def with_country(customers: DataFrame, locations: DataFrame, keys_from: DataFram
 
 def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per CRM customer, whether or not the ERP knows them."""
-    return with_country(with_demographics(customers, demographics), locations, customers).selectExpr(
+    people = with_demographics(customers, demographics)
+    return with_country(people, locations, keys_from=customers).selectExpr(
         "customer_id AS customer_key",
         "customer_number",
         "first_name",
@@ -70,8 +77,8 @@ def fact_sales(sales: DataFrame, customer_keys: DataFrame, product_keys: DataFra
     """
     customers = customer_keys.selectExpr("customer_key AS customer_id", "customer_key")
     products = product_keys.select("product_number", "product_key")
-    keyed = lookup(lookup(sales, products, "product_number"), customers, "customer_id", keys_from=sales)
-    return keyed.select(
+    with_product = lookup(sales, products, "product_number")
+    return lookup(with_product, customers, "customer_id", keys_from=sales).select(
         "order_number",
         "product_number",
         "customer_id",
@@ -91,8 +98,8 @@ def fact_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "fact_sales", partition_by="order_year")
 
 
-def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], DataFrame]) -> DataFrame:
-    """Replace the star and return its control totals.
+def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], DataFrame]) -> int:
+    """Replace the star and return the number of rows in it.
 
     All three tables are written and validated before the first is published.
     """
@@ -110,7 +117,9 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
         return fact_table(warehouse).draft(with_order_year(lines))
 
     spark, sales = warehouse.spark, read_silver(silver.SALES)
-    customers, products, line_count = side_by_side(spark, [draft_customers, draft_products, sales.count])
+    customers, products, line_count = side_by_side(
+        spark, [draft_customers, draft_products, sales.count]
+    )
     fact, *_ = side_by_side(
         spark,
         [
@@ -123,7 +132,7 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
         raise IntegrityError(f"The fact has {fact.row_count} rows for {line_count} sales lines.")
     for draft in (customers, products, fact):
         draft.publish()
-    return control_totals(warehouse)
+    return customers.row_count + products.row_count + fact.row_count
 
 
 def with_order_year(lines: DataFrame) -> DataFrame:

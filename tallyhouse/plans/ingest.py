@@ -89,7 +89,10 @@ def read_feed(spark: SparkSession, feed: Feed, extract_root: str) -> DataFrame:
 
 
 def receive(
-    warehouse: Warehouse, feed: Feed, extract_root: str, max_rejects: int = rules.MAX_REJECTS_PER_FILE
+    warehouse: Warehouse,
+    feed: Feed,
+    extract_root: str,
+    max_rejects: int = rules.MAX_REJECTS_PER_FILE,
 ) -> Delivery:
     """Read and validate a feed, changing no table. Each file is held against ``max_rejects``."""
     table = bronze_table(warehouse, feed)
@@ -98,26 +101,51 @@ def receive(
     except FeedMissing as missing:
         return Delivery(feed, table, fault=missing)
 
-    rows, malformed = table.sift(csv_files.for_storage(parsed), "reason IS NULL", list(feed.columns))
+    rows, malformed = table.sift(
+        csv_files.for_storage(parsed), "reason IS NULL", list(feed.columns)
+    )
     rejects = quarantine_table(warehouse, feed).draft(csv_files.rejected_lines(malformed))
     fault = None
     if rejects.row_count > max_rejects:
         per_file = rejects.read().groupBy("file_name").count()
         if broken := per_file.where(f"count > {max_rejects}").orderBy("file_name").first():
             name, count = broken
-            fault = TooManyRejects(f"{name} has {count} malformed lines; the limit is {max_rejects}.")
+            fault = TooManyRejects(
+                f"{name} has {count} malformed lines; the limit is {max_rejects}."
+            )
     return Delivery(feed, table, rows, rejects, fault)
 
 
 def refresh(
-    warehouse: Warehouse, feed: Feed, extract_root: str, max_rejects: int = rules.MAX_REJECTS_PER_FILE
+    warehouse: Warehouse,
+    feed: Feed,
+    extract_root: str,
+    max_rejects: int = rules.MAX_REJECTS_PER_FILE,
 ) -> Delivery:
-    """Replace a bronze table's rows by its feed's; a missing or broken feed empties it and raises."""
+    """Replace a bronze table's rows; a missing or broken feed empties it and raises."""
     delivery = receive(warehouse, feed, extract_root, max_rejects)
     delivery.replace_table()
     return delivery
 
 
+def append(
+    warehouse: Warehouse,
+    feed: Feed,
+    extract_root: str,
+    max_rejects: int = rules.MAX_REJECTS_PER_FILE,
+) -> Delivery:
+    """Add a feed's rows to its bronze table; a missing or broken feed adds nothing and raises."""
+    delivery = receive(warehouse, feed, extract_root, max_rejects)
+    delivery.quarantine()
+    if delivery.fault:
+        raise delivery.fault
+    if delivery.table.exists():
+        delivery.table.append(delivery.rows.read())
+    else:
+        delivery.rows.publish()
+    return delivery
+
+
 @dataclass(frozen=True)
 class GuardedRefresh:
     """What :func:`refresh_if_sound` found and did."""
@@ -161,4 +189,6 @@ def refresh_if_sound(
         outcome = "replaced"
         delivery.rows.publish()
     after = table.read().count()
-    return GuardedRefresh(feed.table, outcome, before, delivery.rows_offered, delivery.rows_rejected, after)
+    return GuardedRefresh(
+        feed.table, outcome, before, delivery.rows_offered, delivery.rows_rejected, after
+    )

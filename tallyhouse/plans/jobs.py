@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import stage
-from tallyhouse.plans import bronze, drops, export, gold, ingest, silver, versions
+from tallyhouse.plans import bronze, drops, export, gold, ingest, marts, silver, versions
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.customer_updates import CurrentCustomers, CustomerTotals
 from tallyhouse.plans.monthly_sales import MonthlySales
@@ -19,7 +19,6 @@ from tallyhouse.reports import trends
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources import csv_files, feeds
 from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
 #: The orders that the sales feed of an extract restates.
@@ -28,30 +27,30 @@ RESTATED_PERIOD = (date(2024, 7, 1), date(2024, 12, 31))
 
 def bronze_redefine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze columns after a half-built layer is redefined twice: six empty, typed tables."""
-    warehouse = Warehouse.sandbox(spark)
-    bronze.import_tables(warehouse, Snapshot(spark, data_dir).raw, feeds.CRM_FEEDS)
-    bronze.define_layer(warehouse)
-    bronze.define_layer(warehouse)
-    return bronze.describe_layer(warehouse)
+    rehearsal = Rehearsal(spark, data_dir)
+    rehearsal.start_from_snapshot(feeds.CRM_FEEDS)
+    bronze.define_layer(rehearsal.warehouse)
+    bronze.define_layer(rehearsal.warehouse)
+    return bronze.describe_layer(rehearsal.warehouse)
 
 
 def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, row counts and duration of loading each of the six feeds, and of the whole batch."""
-    rehearsal = Rehearsal(spark, data_dir).prepare()
-    return bronze.load_layer(rehearsal.warehouse, rehearsal.extract_root).steps.select(
-        "step", "source_system", "table_name", "status", "rows_loaded", "rows_rejected", "duration_s"
-    )
+    rehearsal = Rehearsal(spark, data_dir)
+    return bronze.load_layer(rehearsal.warehouse, rehearsal.land_extract()).summary()
 
 
-def _refreshed(rehearsal: Rehearsal, feed: Feed) -> DataFrame:
+def _refreshed(warehouse: Warehouse, feed: Feed, extract_root: str) -> DataFrame:
     """A bronze table after a refresh, which leaves it empty if the feed is missing or broken."""
     with suppress(ingest.FeedError):
-        ingest.refresh(rehearsal.warehouse, feed, rehearsal.extract_root)
-    return ingest.bronze_table(rehearsal.warehouse, feed).read()
+        ingest.refresh(warehouse, feed, extract_root)
+    return ingest.bronze_table(warehouse, feed).read()
 
 
 def _reloaded_over_snapshot(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _refreshed(Rehearsal(spark, data_dir).prepare(delivered=[feed], stored=[feed]), feed)
+    rehearsal = Rehearsal(spark, data_dir)
+    rehearsal.start_from_snapshot([feed])
+    return _refreshed(rehearsal.warehouse, feed, rehearsal.land_extract([feed]))
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,28 +70,31 @@ def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_erp_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three raw ERP tables, each reloaded on its own, under their table's name."""
-    rehearsal = Rehearsal(spark, data_dir).prepare(delivered=feeds.ERP_FEEDS)
+    rehearsal = Rehearsal(spark, data_dir)
+    extract_root = rehearsal.land_extract(feeds.ERP_FEEDS)
 
     def reload(feed: Feed) -> DataFrame:
-        return _refreshed(rehearsal, feed).select(F.lit(feed.table).alias("table_name"), "*")
+        rows = _refreshed(rehearsal.warehouse, feed, extract_root)
+        return rows.select(F.lit(feed.table).alias("table_name"), "*")
 
     return union_all(side_by_side(spark, [partial(reload, feed) for feed in feeds.ERP_FEEDS]))
 
 
 def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshot tables the extract may replace, and why the others keep their rows."""
-    rehearsal = Rehearsal(spark, data_dir).prepare(stored=feeds.FEEDS)
-    return bronze.refresh_sound_tables(rehearsal.warehouse, rehearsal.extract_root)
+    rehearsal = Rehearsal(spark, data_dir)
+    rehearsal.start_from_snapshot()
+    return bronze.refresh_sound_tables(rehearsal.warehouse, rehearsal.land_extract())
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the extract and the drops, from quarantine, with file and reason."""
     rehearsal = Rehearsal(spark, data_dir)
-    side_by_side(spark, [rehearsal.prepare, rehearsal.land_drops])
-    parsed = {"sales_drop": drops.read_drops(spark, rehearsal.drop_folder)}
+    extract_root, drop_folder = side_by_side(spark, [rehearsal.land_extract, rehearsal.land_drops])
+    parsed = {"sales_drop": drops.read_drops(spark, drop_folder)}
     for feed in feeds.FEEDS:
         with suppress(ingest.FeedMissing):
-            parsed[feed.name] = ingest.read_feed(spark, feed, rehearsal.extract_root)
+            parsed[feed.name] = ingest.read_feed(spark, feed, extract_root)
     rejects = [
         csv_files.rejected_lines(lines).select(F.lit(name).alias("feed"), "*")
         for name, lines in parsed.items()
@@ -111,22 +113,12 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.append(table, dropped)
 
 
-def _well_formed_rows(rehearsal: Rehearsal, feed: Feed) -> DataFrame:
-    """A feed's rows in the extract, however many other lines are malformed; none if it is missing."""
-    spark = rehearsal.warehouse.spark
-    rehearsal.prepare(delivered=[feed])
-    try:
-        return csv_files.accepted_rows(ingest.read_feed(spark, feed, rehearsal.extract_root), feed)
-    except ingest.FeedMissing:
-        return small_frame(spark, [], feed.schema)
-
-
 def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's record and what merging the extract into the stored table did to it."""
     rehearsal = Rehearsal(spark, data_dir)
     customers = CurrentCustomers(rehearsal.warehouse)
     start = partial(customers.initialize, rehearsal.snapshot.raw(feeds.CUSTOMERS))
-    _, extract = side_by_side(spark, [start, partial(_well_formed_rows, rehearsal, feeds.CUSTOMERS)])
+    _, extract = side_by_side(spark, [start, partial(rehearsal.well_formed_rows, feeds.CUSTOMERS)])
     return customers.merge(extract)
 
 
@@ -145,12 +137,14 @@ def sales_window_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     sales = MonthlySales(rehearsal.warehouse)
     start = partial(sales.initialize, rehearsal.snapshot.raw(feeds.SALES))
-    _, restated = side_by_side(spark, [start, partial(_well_formed_rows, rehearsal, feeds.SALES)])
+    _, restated = side_by_side(spark, [start, partial(rehearsal.well_formed_rows, feeds.SALES)])
     before = stage(sales.totals().toDF("order_month", "lines_before", "revenue_before"))
     sales.reload_months(restated, *RESTATED_PERIOD)
     after = sales.totals().toDF("order_month", "lines_after", "revenue_after")
     months = before.join(after, "order_month", "full").fillna(0)
-    return months.select("order_month", "lines_before", "lines_after", "revenue_before", "revenue_after")
+    return months.select(
+        "order_month", "lines_before", "lines_after", "revenue_before", "revenue_after"
+    )
 
 
 def customer_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,19 +159,21 @@ def customer_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw table's rows went when the silver layer was stored."""
-    return silver.load_layer(Warehouse.sandbox(spark), Snapshot(spark, data_dir).raw)
+    return silver.load_layer(Warehouse.sandbox(spark), Star.at(spark, data_dir).raw)
 
 
 def gold_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the star schema, after it is validated and stored."""
-    return gold.load_layer(Warehouse.sandbox(spark), Star.at(spark, data_dir).silver)
+    warehouse = Warehouse.sandbox(spark)
+    gold.load_layer(warehouse, Star.at(spark, data_dir).silver)
+    return gold.control_totals(warehouse)
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by country and category, from CSV files through all three stored layers."""
-    rehearsal = Rehearsal(spark, data_dir).prepare()
+    rehearsal = Rehearsal(spark, data_dir)
     warehouse = rehearsal.warehouse
-    if build_warehouse(warehouse, rehearsal.extract_root).error is not None:
+    if build_warehouse(warehouse, rehearsal.land_extract()).error is not None:
         return small_frame(spark, [], trends.MONTHLY_MARKETS_SCHEMA)
     star = StoredStar(warehouse)
     return trends.monthly_markets(star.lines(), star.dim_customer(), star.dim_product())
@@ -235,6 +231,16 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.at(spark, data_dir).fact_sales()
 
 
+def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order, with its totals and whether it is open, partly shipped or shipped."""
+    return marts.orders(Star.at(spark, data_dir).lines())
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension, for every year that a sales line refers to."""
+    return marts.calendar(Star.at(spark, data_dir).lines())
+
+
 def product_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free validity ranges of product versions, with a verdict on each recorded end."""
     raw_products = Star.at(spark, data_dir).raw(feeds.PRODUCTS)

@@ -1,13 +1,13 @@
-"""Trying loads out: a throwaway warehouse, with a data folder's archived deliveries as real files."""
+"""Trying loads out: a throwaway warehouse, with archived deliveries landed as real files."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import bronze, drops
-from tallyhouse.session import side_by_side
-from tallyhouse.sources import archive
+from tallyhouse.plans import drops, ingest
+from tallyhouse.session import small_frame
+from tallyhouse.sources import archive, csv_files
 from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
@@ -19,27 +19,36 @@ class Rehearsal:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.snapshot = Snapshot(spark, data_dir)
         self.warehouse = Warehouse.sandbox(spark)
-        self.extract_root = f"{self.warehouse.root}/landing/extract"
-        self.drop_folder = f"{self.warehouse.root}/landing/drops"
-
-    def prepare(self, delivered: Sequence[Feed] = FEEDS, stored: Sequence[Feed] = ()) -> "Rehearsal":
-        """Land the ``delivered`` feeds' files, and start the ``stored`` tables at the snapshot."""
-        side_by_side(
-            self.warehouse.spark,
-            [
-                lambda: archive.restore_extract(self.snapshot.extract_archive(), self.extract_root, delivered),
-                lambda: bronze.import_tables(self.warehouse, self.snapshot.raw, stored),
-            ],
-        )
-        return self
-
-    def land_drops(self) -> None:
-        """Put the archived sales files into ``drop_folder``."""
-        archive.restore_files(self.snapshot.drop_archive(), self.drop_folder)
+
+    def start_from_snapshot(self, feeds: Sequence[Feed] = FEEDS) -> None:
+        """Let the feeds' bronze tables hold the snapshot's rows."""
+        for feed in feeds:
+            table = ingest.bronze_table(self.warehouse, feed)
+            table.borrow(self.snapshot.path(feed.table), feed.schema)
+
+    def land_extract(self, feeds: Sequence[Feed] = FEEDS) -> str:
+        """Put the feeds' archived files into the extract's folders, and return its root."""
+        root = f"{self.warehouse.root}/landing/extract"
+        archive.restore_extract(self.snapshot.extract_archive(), root, feeds)
+        return root
+
+    def land_drops(self) -> str:
+        """Put the archived sales files into a folder, and return it."""
+        folder = f"{self.warehouse.root}/landing/drops"
+        archive.restore_files(self.snapshot.drop_archive(), folder)
+        return folder
+
+    def well_formed_rows(self, feed: Feed) -> DataFrame:
+        """Land a feed and read its rows, however many other lines are malformed."""
+        spark = self.warehouse.spark
+        try:
+            parsed = ingest.read_feed(spark, feed, self.land_extract([feed]))
+        except ingest.FeedMissing:
+            return small_frame(spark, [], feed.schema)
+        return csv_files.accepted_rows(parsed, feed)
 
     def validated_drops(self) -> drops.Drops:
         """Land the archived sales files and validate them, with their recorded arrival times."""
-        self.land_drops()
         lines = self.snapshot.drop_archive()
         arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        return drops.validate(self.warehouse, self.drop_folder, arrivals)
+        return drops.validate(self.warehouse, self.land_drops(), arrivals)

@@ -9,13 +9,19 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import bound_date, int_to_date
-from tallyhouse.functions.text import clean_code, clean_text, customer_number, split_key, standardize
+from tallyhouse.functions.text import (
+    clean_code,
+    clean_text,
+    customer_number,
+    split_key,
+    standardize,
+)
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources import feeds
@@ -42,13 +48,29 @@ class Cleansing:
         """Every raw row cleansed, with null for unlisted codes."""
         return raw.select(_named_columns(self.columns, as_of))
 
-    def __call__(self, raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-        """The silver table for a raw table."""
+    def __call__(
+        self, raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE, account: Observation | None = None
+    ) -> DataFrame:
+        """The silver table for a raw table.
+
+        ``account`` observes how many raw rows were ``read`` and how many were ``without_key``.
+        """
         records = self.records(raw, as_of)
         if self.key is None:
-            return records
-        current = latest_per_key(records, [self.key], self.recency)
-        return current.fillna(rules.UNKNOWN, self.unknown_if_null)
+            return _observed(records, account, "count(*) AS read", "0 AS without_key")
+        # Counted after the shuffle, because rows before it count again when an executor is lost.
+        current = _observed(
+            latest_per_key(records, [self.key], self.recency, records=F.count("*")),
+            account,
+            "coalesce(sum(records), 0) AS read",
+            f"coalesce(sum(if({self.key} IS NULL, records, 0)), 0) AS without_key",
+        )
+        keyed = current.where(f"{self.key} IS NOT NULL").drop("records")
+        return keyed.fillna(rules.UNKNOWN, self.unknown_if_null)
+
+
+def _observed(rows: DataFrame, observation: Observation | None, *metrics: str) -> DataFrame:
+    return rows if observation is None else rows.observe(observation, *map(F.expr, metrics))
 
 
 @cache
@@ -171,14 +193,14 @@ _ACCOUNT_SCHEMA = """
 def load_layer(
     warehouse: Warehouse, read_raw: Callable[[Feed], DataFrame], as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
-    """Replace the six silver tables, and account for every raw row: keyless, superseded or written."""
+    """Replace the silver tables, and count each raw row as keyless, superseded or written."""
 
     def load(cleansing: Cleansing) -> tuple:
-        raw = read_raw(cleansing.feed)
-        written = warehouse.table("silver", cleansing.name).replace(cleansing(raw, as_of))
-        counts = cleansing.records(raw, as_of).agg(F.count("*"), F.count(cleansing.key or "*"))
-        read, with_key = counts.first()
-        return cleansing.feed.table, read, read - with_key, with_key - written, written
+        account = Observation()
+        rows = cleansing(read_raw(cleansing.feed), as_of, account)
+        written = warehouse.table("silver", cleansing.name).replace(rows)
+        read, without_key = account.get["read"], account.get["without_key"]
+        return cleansing.feed.table, read, without_key, read - without_key - written, written
 
     accounts = side_by_side(warehouse.spark, [partial(load, cleansing) for cleansing in TABLES])
     return small_frame(warehouse.spark, accounts, _ACCOUNT_SCHEMA)

@@ -1,4 +1,4 @@
-"""What reports read: the warehouse's tables, stored or computed on the fly, and ways to join them."""
+"""What reports read: the warehouse's tables, stored or computed, and ways to join them."""
 
 from __future__ import annotations
 

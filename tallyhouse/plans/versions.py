@@ -1,4 +1,4 @@
-"""Validity ranges of product versions, rebuilt from their starts because the ends are unreliable."""
+"""Validity ranges of product versions, rebuilt from their starts as the ends are unreliable."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def product_versions(raw_products: DataFrame) -> DataFrame:
         "prd_cost AS cost",
         "prd_end_dt AS recorded_end",
     )
-    return latest_per_key(records, ["product_number", "valid_from"])
+    key = ["product_number", "valid_from"]
+    return latest_per_key(records.dropna(subset=key), key)
 
 
 def validity_ranges(versions: DataFrame) -> DataFrame:

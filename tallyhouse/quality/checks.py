@@ -15,7 +15,9 @@ from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import Feed
 
 
-def count_failures(rows: DataFrame, checks: Mapping[str, Column], unique_key: str | None = None) -> DataFrame:
+def count_failures(
+    rows: DataFrame, checks: Mapping[str, Column], unique_key: str | None = None
+) -> DataFrame:
     """One row per check with ``rows_checked`` and ``rows_failed``, from one scan.
 
     A check is a condition that is true for a failing row. ``unique_key`` adds the check
@@ -24,7 +26,9 @@ def count_failures(rows: DataFrame, checks: Mapping[str, Column], unique_key: st
     failures = {name: F.count_if(condition) for name, condition in checks.items()}
     if unique_key is not None:
         failures["repeated_key"] = F.count(unique_key) - F.count_distinct(unique_key)
-    counts = rows.agg(F.count("*").alias("rows_checked"), *[count.alias(name) for name, count in failures.items()])
+    counts = rows.agg(
+        F.count("*").alias("rows_checked"), *[count.alias(name) for name, count in failures.items()]
+    )
     by_check = counts.unpivot("rows_checked", list(failures), "check_name", "rows_failed")
     return by_check.select("check_name", "rows_checked", "rows_failed")
 
@@ -37,7 +41,9 @@ def standard_checks(feed: Feed, as_of: date = rules.SNAPSHOT_DATE) -> dict[str,
     }
     if feed == feeds.SALES:
         dates = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
-        checks["invalid_date"] = reduce(or_, (F.isnotnull(name) & F.isnull(int_to_date(name)) for name in dates))
+        checks["invalid_date"] = reduce(
+            or_, (F.isnotnull(name) & F.isnull(int_to_date(name)) for name in dates)
+        )
         checks["amount_mismatch"] = F.expr("sls_sales <> bigint(sls_quantity) * sls_price")
     elif feed == feeds.PRODUCTS:
         checks["invalid_date"] = F.expr("prd_end_dt < prd_start_dt")
@@ -48,4 +54,6 @@ def standard_checks(feed: Feed, as_of: date = rules.SNAPSHOT_DATE) -> dict[str,
 
 def check_table(raw: DataFrame, feed: Feed, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """The failures of a raw table's standard checks. Only in sales is the key meant to repeat."""
-    return count_failures(raw, standard_checks(feed, as_of), None if feed == feeds.SALES else feed.key)
+    return count_failures(
+        raw, standard_checks(feed, as_of), None if feed == feeds.SALES else feed.key
+    )

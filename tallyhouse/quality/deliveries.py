@@ -19,7 +19,8 @@ def compare_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Rows are compared whole, and a repeated row counts as often as it occurs.
     """
-    both = stored.withColumn("_is_new", F.lit(False)).unionByName(delivered.withColumn("_is_new", F.lit(True)))
+    old = stored.withColumn("_is_new", F.lit(False))
+    both = old.unionByName(delivered.withColumn("_is_new", F.lit(True)))
     copies = both.groupBy(stored.columns).agg(
         F.expr("count_if(NOT _is_new) AS _old"), F.expr("count_if(_is_new) AS _new")
     )
@@ -32,6 +33,30 @@ def compare_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     ).fillna(0)
 
 
+def column_drift(stored: DataFrame, delivered: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Each column's share of nulls and mean width as text, stored and delivered.
+
+    A source that stops filling a column, swaps two or changes a format still loads without an
+    error. ``has_drifted`` marks a share that moved by over ``tolerance``, or a width that moved
+    by over that part of itself.
+    """
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        columns = [
+            f"""struct('{name}' AS column_name,
+                avg(int({name} IS NULL)) AS {side}_null_share,
+                avg(length(string({name}))) AS {side}_width)"""
+            for name in rows.columns
+        ]
+        return rows.selectExpr(f"inline(array({', '.join(columns)}))")
+
+    has_drifted = f"""
+        abs(delivered_null_share - stored_null_share) > {tolerance}D
+        OR abs(delivered_width - stored_width) > {tolerance}D * stored_width"""
+    both = summary(stored, "stored").join(summary(delivered, "delivered"), "column_name")
+    return both.selectExpr("*", f"coalesce({has_drifted}, false) AS has_drifted")
+
+
 def audit_files(archive: DataFrame, feed: Feed) -> DataFrame:
     """Each archived file with whether its header is the feed's, and which file it is a copy of.
 
@@ -42,8 +67,10 @@ def audit_files(archive: DataFrame, feed: Feed) -> DataFrame:
     expected = re.sub(_HEADER_NOISE, "", ",".join(feed.columns)).lower()
     header = f"lower(regexp_replace(line_text, '{_HEADER_NOISE}', ''))"
     hash_sums = [
-        f"sum(CAST(xxhash64({seed}, line_text) AS decimal(38, 0))) FILTER (WHERE is_data)" for seed in (1, 2)
+        f"sum(CAST(xxhash64({seed}, line_text) AS decimal(38, 0))) FILTER (WHERE is_data)"
+        for seed in (1, 2)
     ]
+    fingerprint = " || ' ' || ".join(["count_if(is_data)", *hash_sums])
     files = stage(
         without_line_ends(archive)
         .withColumn("is_data", F.expr(IS_DATA_LINE))
@@ -52,10 +79,16 @@ def audit_files(archive: DataFrame, feed: Feed) -> DataFrame:
             F.expr("min(arrived_at) AS arrived_at"),
             F.expr("count_if(is_data) AS data_lines"),
             F.expr(f"bool_or(line_no = 1 AND {header} = '{expected}') AS header_ok"),
-            F.expr(f"concat(count_if(is_data), ' ', {hash_sums[0]}, ' ', {hash_sums[1]}) AS fingerprint"),
+            F.expr(fingerprint).alias("fingerprint"),
         )
     )
-    originals = files.groupBy("fingerprint").agg(F.expr("min(struct(arrived_at, file_name)).file_name AS original"))
+    originals = files.groupBy("fingerprint").agg(
+        F.expr("min(struct(arrived_at, file_name)).file_name AS original")
+    )
     return lookup(files, originals, "fingerprint").selectExpr(
-        "file_name", "arrived_at", "data_lines", "header_ok", "nullif(original, file_name) AS copy_of"
+        "file_name",
+        "arrived_at",
+        "data_lines",
+        "header_ok",
+        "nullif(original, file_name) AS copy_of",
     )

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans import silver
 from tallyhouse.plans.star import Star
-from tallyhouse.quality import checks, deliveries, profiles, sales_lines, systems
+from tallyhouse.quality import checks, cleansing, deliveries, profiles, sales_lines, systems
 from tallyhouse.sources import archive, csv_files, feeds
 from tallyhouse.sources.snapshot import Snapshot
 
 
 def _for_every_table(report: Callable[[feeds.Feed], DataFrame]) -> DataFrame:
-    return union_all([report(feed).selectExpr(f"'{feed.table}' AS table_name", "*") for feed in feeds.FEEDS])
+    return union_all(
+        [report(feed).selectExpr(f"'{feed.table}' AS table_name", "*") for feed in feeds.FEEDS]
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +34,32 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code that the sources use with its standard value, to show which lack a mapping."""
     raw = Star.at(spark, data_dir).raw
-    return union_all([profiles.count_codes(raw(feed), lists) for feed, lists in profiles.CODE_COLUMNS.items()])
+    return union_all(
+        [profiles.count_codes(raw(feed), lists) for feed, lists in profiles.CODE_COLUMNS.items()]
+    )
+
+
+def cleansing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each raw column the silver layer rewrites, clears or fills in."""
+    raw = Star.at(spark, data_dir).raw
+    by_feed = {table.feed: table for table in silver.TABLES}
+    return _for_every_table(lambda feed: cleansing.count_changes(raw(feed), by_feed[feed]))
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines that refer to no known customer or no known product."""
     star = Star.at(spark, data_dir)
-    return sales_lines.orphan_lines(star.raw(feeds.SALES), star.customer_keys(), star.product_numbers())
+    return sales_lines.orphan_lines(
+        star.raw(feeds.SALES), star.customer_keys(), star.product_numbers()
+    )
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between raw amounts and reported revenue, by repairs, undated lines and orphans."""
     star = Star.at(spark, data_dir)
-    return sales_lines.reconcile_revenue(star.raw(feeds.SALES), star.customer_keys(), star.product_numbers())
+    return sales_lines.reconcile_revenue(
+        star.raw(feeds.SALES), star.customer_keys(), star.product_numbers()
+    )
 
 
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +67,11 @@ def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_lines.conflicting_orders(Star.at(spark, data_dir).raw(feeds.SALES))
 
 
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of order numbers that no sales line has, which point to lost files or orders."""
+    return sales_lines.missing_order_numbers(Star.at(spark, data_dir).lines())
+
+
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose unit price is far from their product's median."""
     return sales_lines.price_outliers(Star.at(spark, data_dir).raw(feeds.SALES))
@@ -59,19 +80,31 @@ def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_erp_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who are missing, repeated or contradictory between the CRM and the ERP."""
     raw = Star.at(spark, data_dir).raw
-    return systems.reconcile_customers(raw(feeds.CUSTOMERS), raw(feeds.DEMOGRAPHICS), raw(feeds.LOCATIONS))
+    return systems.reconcile_customers(
+        raw(feeds.CUSTOMERS), raw(feeds.DEMOGRAPHICS), raw(feeds.LOCATIONS)
+    )
 
 
-def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each raw table a reload from the extract would keep, add and remove."""
-    snapshot = Snapshot(spark, data_dir)
+def _stored_against_delivered(
+    snapshot: Snapshot, compare: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     lines = archive.data_lines(snapshot.extract_archive())
 
-    def compare(feed: feeds.Feed) -> DataFrame:
+    def compare_feed(feed: feeds.Feed) -> DataFrame:
         parsed = csv_files.parse_lines(lines.where(F.col("feed") == feed.name), feed)
-        return deliveries.compare_rows(snapshot.raw(feed), csv_files.accepted_rows(parsed, feed))
+        return compare(snapshot.raw(feed), csv_files.accepted_rows(parsed, feed))
+
+    return _for_every_table(compare_feed)
+
+
+def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each raw table a reload from the extract would keep, add and remove."""
+    return _stored_against_delivered(Snapshot(spark, data_dir), deliveries.compare_rows)
+
 
-    return _for_every_table(compare)
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the extract are emptier, fuller, wider or narrower than the stored ones."""
+    return _stored_against_delivered(Snapshot(spark, data_dir), deliveries.column_drift)
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

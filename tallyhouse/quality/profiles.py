@@ -22,7 +22,13 @@ CODE_COLUMNS = {
 
 #: Values of all columns share one aggregation, each in the slot that keeps its type's order.
 _SLOT_TYPES = {"number": "bigint", "text": "string", "moment": "timestamp_ntz"}
-_SLOTS = {"int": "number", "bigint": "number", "string": "text", "date": "moment", "timestamp_ntz": "moment"}
+_SLOTS = {
+    "int": "number",
+    "bigint": "number",
+    "string": "text",
+    "date": "moment",
+    "timestamp_ntz": "moment",
+}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,7 +54,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         union_all(cells)
         .groupBy("column_no", *_SLOT_TYPES)
         .count()
-        .selectExpr("column_no", "count", f"if({is_null}, NULL, struct({', '.join(_SLOT_TYPES)})) AS value")
+        .selectExpr(
+            "column_no", "count", f"if({is_null}, NULL, struct({', '.join(_SLOT_TYPES)})) AS value"
+        )
         .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -64,7 +72,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         moment = f"split_part(string({value}.moment), if(kind = 'date', ' ', '.'), 1)"
         return f"coalesce(string({value}.number), {value}.text, {moment})"
 
-    listed = small_frame(spark, columns, "column_no int, table_name string, column_name string, kind string")
+    listed = small_frame(
+        spark, columns, "column_no int, table_name string, column_name string, kind string"
+    )
     profiles = listed.join(statistics, "column_no", "left").selectExpr(
         "table_name",
         "column_name",
@@ -85,8 +95,14 @@ def count_codes(raw: DataFrame, code_lists: Mapping[str, Mapping[str, str]]) ->
     Null and blank values count as the empty code, which stands for Unknown.
     """
     codes = raw.select([F.coalesce(clean_code(name), F.lit("")).alias(name) for name in code_lists])
-    counts = codes.unpivot([], list(code_lists), "column_name", "code").groupBy("column_name", "code").count()
+    counts = (
+        codes.unpivot([], list(code_lists), "column_name", "code")
+        .groupBy("column_name", "code")
+        .count()
+    )
     standard = F.when(F.col("code") == "", rules.UNKNOWN)
     for name, code_list in code_lists.items():
         standard = standard.when(F.col("column_name") == name, standardize("code", code_list))
-    return counts.select("column_name", "code", standard.alias("standard_value"), F.expr("count AS row_count"))
+    return counts.select(
+        "column_name", "code", standard.alias("standard_value"), F.expr("count AS row_count")
+    )

@@ -1,24 +1,29 @@
 """Sales lines and orders that need a second look."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import int_to_date
 from tallyhouse.functions.money import repair_amount, total
 from tallyhouse.functions.text import clean_code
 from tallyhouse.operators.joins import flag_known, lookup
+from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.staging import stage
 
 
 def _with_clean_keys(raw_sales: DataFrame) -> DataFrame:
     """Raw sales with the three keys as silver has them, and everything else as it came."""
-    cleaned = raw_sales.withColumns({name: clean_code(name) for name in ("sls_ord_num", "sls_prd_key")})
-    return cleaned.withColumnsRenamed(
-        {"sls_ord_num": "order_number", "sls_prd_key": "product_number", "sls_cust_id": "customer_id"}
+    return raw_sales.select(
+        clean_code("sls_ord_num").alias("order_number"),
+        clean_code("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"),
+        F.expr("* EXCEPT (sls_ord_num, sls_prd_key, sls_cust_id)"),
     )
 
 
-def _with_known_parents(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _with_known_parents(
+    raw_sales: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     lines = _with_clean_keys(raw_sales)
     flagged = flag_known(lines, products, "product_number", "known_product")
     ids = customers.selectExpr("customer_key AS customer_id")
@@ -67,7 +72,11 @@ def conflicting_orders(raw_sales: DataFrame) -> DataFrame:
     # One pass counts all three. Lines that occur once, which is nearly all, are not shuffled again.
     counts = (
         lines.groupingSets([whole_line, by_customer, by_date], *whole_line)
-        .agg(F.expr("count(*) AS lines"), F.expr("grouping(customer_id) = 1 AS by_date"), F.expr("grouping(sls_order_dt) = 1 AS by_customer"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("grouping(customer_id) = 1 AS by_date"),
+            F.expr("grouping(sls_order_dt) = 1 AS by_customer"),
+        )
         .where("by_customer OR by_date OR lines > 1")
     )
     orders = counts.groupBy("order_number").agg(
@@ -79,6 +88,32 @@ def conflicting_orders(raw_sales: DataFrame) -> DataFrame:
     return orders.where("customer_count > 1 OR date_count > 1 OR surplus_lines > 0")
 
 
+def missing_order_numbers(lines: DataFrame) -> DataFrame:
+    """The runs of serial numbers that no order has, between the lowest and the highest that do.
+
+    An order's serial number is the digits that its number ends in. Only the edges of runs are
+    ever ordered: a serial counts +1 at itself and -1 at the next, and all but edges cancel out.
+    """
+    serial = r"try_cast(regexp_extract(order_number, r'(?<![0-9])([0-9]{1,18})\z') AS bigint)"
+    edges = (
+        lines.selectExpr(f"{serial} AS serial")
+        .distinct()
+        .selectExpr("stack(2, serial, 1, serial + 1, -1) AS (edge, change)")
+        .groupBy("edge")
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+    )
+    gaps = (
+        running_totals(edges, ["edge"], gaps=F.expr("int(change < 0)"))
+        .where("running_gaps > 0 AND running_gaps < total_gaps")
+        .groupBy("running_gaps")
+        .agg(F.expr("min(edge) AS first_missing"), F.expr("max(edge) - 1 AS last_missing"))
+    )
+    return gaps.selectExpr(
+        "first_missing", "last_missing", "last_missing - first_missing + 1 AS missing_count"
+    )
+
+
 def price_outliers(raw_sales: DataFrame, factor: int = 3) -> DataFrame:
     """Lines priced over ``factor`` times above or below their product's exact median price.
 
@@ -90,15 +125,9 @@ def price_outliers(raw_sales: DataFrame, factor: int = 3) -> DataFrame:
         .where("product_number IS NOT NULL AND sls_price > 0")
         .selectExpr("order_number", "product_number", "customer_id", "sls_price AS price")
     )
-    one_product = Window.partitionBy("product_number")
-    histogram = lines.groupBy("product_number", "price").count().withColumns(
-        {
-            "up_to_here": F.sum("count").over(one_product.orderBy("price")),
-            "in_all": F.sum("count").over(one_product),
-        }
-    )
-    lower_middle = "min(price) FILTER (WHERE 2 * up_to_here >= in_all)"
-    upper_middle = "min(price) FILTER (WHERE 2 * up_to_here > in_all)"
+    histogram = cumulative_histogram(lines, "price", within=["product_number"])
+    lower_middle = "min(price) FILTER (WHERE 2 * rows_up_to >= rows_in_all)"
+    upper_middle = "min(price) FILTER (WHERE 2 * rows_up_to > rows_in_all)"
     medians = histogram.groupBy("product_number").agg(
         F.expr(f"(double({lower_middle}) + {upper_middle}) / 2 AS median_price")
     )

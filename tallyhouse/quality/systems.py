@@ -7,7 +7,9 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import silver
 
 
-def reconcile_customers(raw_customers: DataFrame, raw_demographics: DataFrame, raw_locations: DataFrame) -> DataFrame:
+def reconcile_customers(
+    raw_customers: DataFrame, raw_demographics: DataFrame, raw_locations: DataFrame
+) -> DataFrame:
     """Customer numbers that are not exactly once in each table, or whose genders contradict."""
     sources = {
         "crm": silver.CUSTOMERS.records(raw_customers),
@@ -21,12 +23,14 @@ def reconcile_customers(raw_customers: DataFrame, raw_demographics: DataFrame, r
             bool_or(source = 'crm' AND gender <=> '{in_crm}')
             AND bool_or(source = 'demographic' AND gender <=> '{in_erp}')""")
 
+    conflict = genders_are("Female", "Male") | genders_are("Male", "Female")
     numbers = (
         records.where("customer_number IS NOT NULL")
         .groupBy("customer_number")
         .agg(
             *[F.expr(f"count_if(source = '{name}') AS {name}_rows") for name in sources],
-            (genders_are("Female", "Male") | genders_are("Male", "Female")).alias("gender_conflict"),
+            conflict.alias("gender_conflict"),
         )
     )
-    return numbers.where(" OR ".join(["gender_conflict", *(f"{name}_rows <> 1" for name in sources)]))
+    not_once = [f"{name}_rows <> 1" for name in sources]
+    return numbers.where(" OR ".join([*not_once, "gender_conflict"]))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.dates import completed_years
 from tallyhouse.functions.money import total
-from tallyhouse.operators.running import running_totals
+from tallyhouse.operators.running import cumulative_histogram
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated, enrich, purchases
 
 
-def customer_summaries(lines: DataFrame, customers: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+def customer_summaries(
+    lines: DataFrame, customers: DataFrame, as_of: date = rules.SNAPSHOT_DATE
+) -> DataFrame:
     """Each customer's orders, products, units, revenue, order value and recency, buyer or not."""
     bought = lines.groupBy(F.col("customer_id").alias("customer_key")).agg(
         F.count_distinct("order_number").alias("order_count"),
@@ -24,7 +26,9 @@ def customer_summaries(lines: DataFrame, customers: DataFrame, as_of: date = rul
         F.max("order_date").alias("last_order_date"),
     )
     totals = ["order_count", "product_count", "units", "revenue"]
-    everyone = customers.select("customer_key").join(bought, "customer_key", "left").fillna(0, totals)
+    everyone = (
+        customers.select("customer_key").join(bought, "customer_key", "left").fillna(0, totals)
+    )
     return everyone.select(
         "customer_key",
         *totals,
@@ -76,12 +80,11 @@ def rfm_scores(lines: DataFrame, as_of: date = rules.SNAPSHOT_DATE, levels: int
     """
     buyers = stage(buyer_measures(lines, as_of))
     merits = ", ".join(f"'{score}', {merit}" for score, merit in _MERITS.items())
-    histogram = buyers.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)")
-    histogram = histogram.groupBy("score", "merit").count()
-    cumulative = running_totals(histogram, ["merit"], within=["score"], buyers=F.col("count"))
-    level_above = f"{levels} * least(running_buyers, total_buyers - 1) div total_buyers"
-    level_here = f"{levels} * (running_buyers - count) div total_buyers"
-    steps = cumulative.selectExpr("score", "merit", f"{level_above} - {level_here} AS rise")
+    measured = buyers.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)")
+    histogram = cumulative_histogram(measured, "merit", within=["score"])
+    level_above = f"{levels} * least(rows_up_to, rows_in_all - 1) div rows_in_all"
+    level_here = f"{levels} * (rows_up_to - rows_at) div rows_in_all"
+    steps = histogram.selectExpr("score", "merit", f"{level_above} - {level_here} AS rise")
 
     formulas = dict.fromkeys(_MERITS, "1")
     for score, merit, rise in steps.where("rise > 0").collect():
@@ -89,7 +92,9 @@ def rfm_scores(lines: DataFrame, as_of: date = rules.SNAPSHOT_DATE, levels: int
     return buyers.selectExpr("*", *[f"{formula} AS {score}" for score, formula in formulas.items()])
 
 
-def sales_by_age_band(lines: DataFrame, customers: DataFrame, products: DataFrame, width: int = 10) -> DataFrame:
+def sales_by_age_band(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, width: int = 10
+) -> DataFrame:
     """What each age band buys per category, by age on the order date; band -1 is of unknown age."""
     enriched = enrich(
         dated(lines),

@@ -9,8 +9,8 @@ from tallyhouse.functions.dates import periods_of
 from tallyhouse.functions.money import total
 from tallyhouse.plans.star import dated, enrich
 
-#: Sketches have 2^15 registers: at most 32 KiB each, with a standard error of 0.6%.
-SKETCH_BITS = 15
+#: Sketches have 2^14 registers: at most 16 KiB each, with a standard error of 0.8%.
+SKETCH_BITS = 14
 
 #: Frequent-item sketches are merged in this many groups before the last merge.
 MERGE_GROUPS = 256
@@ -45,7 +45,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     lines: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Percentiles of order value per year, each within ``1 / accuracy`` of the orders of its rank."""
+    """Percentiles of order value per year; a rank is off by at most one order in ``accuracy``."""
     orders = (
         dated(lines)
         .where("order_number IS NOT NULL")
@@ -53,13 +53,17 @@ def order_value_quantiles(
         .agg(F.year(F.min("order_date")).alias("order_year"), total("amount").alias("value"))
     )
     values = F.percentile_approx("value", [percent / 100 for percent in percentiles], accuracy)
-    years = orders.groupBy("order_year").agg(F.count("*").alias("order_count"), values.alias("values"))
+    years = orders.groupBy("order_year").agg(
+        F.count("*").alias("order_count"), values.alias("values")
+    )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
     rows = years.select("*", F.explode(by_percentile).alias("percentile_no", "order_value"))
     return rows.select("order_year", "percentile_no", "order_count", "order_value")
 
 
-def heavy_hitters(lines: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
+def heavy_hitters(
+    lines: DataFrame, min_share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
     """The products and customers on at least ``min_share`` of the lines, with estimated counts.
 
     No such key is missed, and none is listed that falls short by more than ``tolerance``. Only
@@ -74,14 +78,20 @@ def heavy_hitters(lines: DataFrame, min_share: float = 0.005, tolerance: float =
     groups = (
         keys.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("kind", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.expr("count(*) AS lines"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"),
+            F.expr("count(*) AS lines"),
+        )
     )
     kinds = groups.groupBy("kind").agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(lines) AS total_lines")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.expr("sum(lines) AS total_lines"),
     )
     return (
         kinds.selectExpr(
-            "kind", f"inline(approx_top_k_estimate(sketch, {listed})) AS (key_value, lines_estimate)", "total_lines"
+            "kind",
+            f"inline(approx_top_k_estimate(sketch, {listed})) AS (key_value, lines_estimate)",
+            "total_lines",
         )
         .where(f"lines_estimate >= {min_share - tolerance / 2}D * total_lines")
     )

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.star import Star
 from tallyhouse.plans.versions import product_versions
-from tallyhouse.reports import baskets, customers, estimates, margins, products, retention, shipping, trends
+from tallyhouse.reports import (
+    baskets,
+    customers,
+    estimates,
+    margins,
+    products,
+    retention,
+    shipping,
+    trends,
+)
 from tallyhouse.sources import feeds
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -52,7 +52,7 @@ def historical_margins(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Split each category's yearly revenue change into products gained and lost, volume and price."""
+    """Split each category's yearly change into products gained and lost, volume and price."""
     sold = (
         dated(lines)
         .where("quantity IS NOT NULL AND product_number IS NOT NULL")
@@ -83,7 +83,9 @@ def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.expr("sum(units) AS units"),
         )
     )
-    price = "revenue - previous_revenue - gained_effect - lost_effect - volume_effect AS price_effect"
+    price = (
+        "revenue - previous_revenue - gained_effect - lost_effect - volume_effect AS price_effect"
+    )
     return (
         effects.selectExpr("*", price, "sum(units) OVER (PARTITION BY order_year) AS units_in_year")
         .where("units_in_year > 0")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.running import running_totals
+from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated
 
@@ -48,7 +48,9 @@ def best_per_category(lines: DataFrame, products: DataFrame, k: int = 5) -> Data
     )
 
 
-def abc_classes(lines: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def abc_classes(
+    lines: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Rank all products by revenue, and class each by the share that better products hold."""
     ranked = running_totals(
         _with_revenue(products.select("product_number"), lines),
@@ -72,7 +74,7 @@ def abc_classes(lines: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
 
 
 def yearly_performance(lines: DataFrame) -> DataFrame:
-    """Each product's yearly revenue against its previous year, its average and all other products."""
+    """Each product's yearly revenue against its previous year, its average and the others."""
     one_product = Window.partitionBy("product_number")
     year_before = one_product.orderBy("order_year").rangeBetween(-1, -1)
     previous = F.coalesce(F.sum("revenue").over(year_before), F.lit(0))
@@ -81,18 +83,17 @@ def yearly_performance(lines: DataFrame) -> DataFrame:
         .where("product_number IS NOT NULL")
         .groupBy("product_number", F.year("order_date").alias("order_year"))
         .agg(total("amount").alias("revenue"))
-        .withColumns({"previous_revenue": previous, "average_revenue": F.avg("revenue").over(one_product)})
+        .withColumns(
+            {"previous_revenue": previous, "average_revenue": F.avg("revenue").over(one_product)}
+        )
     )
-    # Ranking distinct revenues instead of products keeps a mass of ties out of any single task.
-    ties = years.groupBy("order_year", "revenue").count()
-    ranks = running_totals(ties, [F.desc("revenue")], within=["order_year"], products=F.col("count"))
-    ranks = ranks.selectExpr("order_year", "revenue", "running_products - count + 1 AS rank_in_year")
-    return lookup(years, ranks, ["order_year", "revenue"]).selectExpr(
+    histogram = cumulative_histogram(years, "revenue", within=["order_year"])
+    return lookup(years, histogram, ["order_year", "revenue"]).selectExpr(
         "product_number",
         "order_year",
         "revenue",
         "previous_revenue",
         "revenue - previous_revenue AS revenue_change",
         "average_revenue",
-        "rank_in_year",
+        "rows_in_all - rows_up_to + 1 AS rank_in_year",
     )

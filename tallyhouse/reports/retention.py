@@ -33,7 +33,9 @@ def monthly_cohorts(lines: DataFrame) -> DataFrame:
     cells = (
         _customer_months(lines)
         .withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", F.expr("int(months_between(order_month, cohort_month)) AS months_since"))
+        .groupBy(
+            "cohort_month", F.expr("int(months_between(order_month, cohort_month)) AS months_since")
+        )
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
     )
     so_far = Window.partitionBy("cohort_month").orderBy("months_since")
@@ -76,7 +78,7 @@ def monthly_lifecycle(lines: DataFrame) -> DataFrame:
 
 
 def purchase_gaps(lines: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    """The days between each repeat buyer's purchases; overdue is a silence longer than any of them."""
+    """The days between each repeat buyer's purchases; overdue is a silence longer than all."""
     silence = F.datediff(F.lit(as_of), F.max("order_date"))
     gaps = _purchase_days(lines).groupBy("customer_id").agg(
         F.count("*").alias("purchase_days"),
@@ -96,7 +98,9 @@ def rolling_customers(lines: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
     So a count is a running sum of purchases less expiries, and no purchase is copied per day.
     """
     longest = max(spans)
-    starts = _purchase_days(lines).groupBy("order_date", F.expr(f"least(gap, {longest}) AS gap")).count()
+    starts = (
+        _purchase_days(lines).groupBy("order_date", F.expr(f"least(gap, {longest}) AS gap")).count()
+    )
     changes = (
         starts.withColumn("span", F.explode(F.lit([0, *spans])))
         .groupBy(F.expr("date_add(order_date, least(gap, span)) AS order_date"))
@@ -108,7 +112,10 @@ def rolling_customers(lines: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
     counts = changes.selectExpr(
         "order_date",
         "started",
-        *[f"sum(started - expired_{span}) OVER (ORDER BY order_date) AS customers_{span}d" for span in spans],
+        *[
+            f"sum(started - expired_{span}) OVER (ORDER BY order_date) AS customers_{span}d"
+            for span in spans
+        ],
     )
     stickiness = F.expr(f"customers_{min(spans)}d / customers_{longest}d")
     return counts.where("started > 0").drop("started").withColumn("stickiness", stickiness)

@@ -37,7 +37,9 @@ def shipping_times(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
     def days_at(percent: int) -> Column:
-        return F.expr(f"min(days) FILTER (WHERE 100 * shipped_by_then >= {percent} * shipped_in_all)")
+        return F.expr(
+            f"min(days) FILTER (WHERE 100 * shipped_by_then >= {percent} * shipped_in_all)"
+        )
 
     return histogram.groupBy(month).agg(
         F.expr("sum(lines) AS line_count"),
@@ -51,7 +53,7 @@ def shipping_times(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def daily_backlog(raw_sales: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    """For every day: the lines ordered but not shipped, their revenue, and those past their due date.
+    """For every day: the lines ordered but not shipped, their revenue, and the overdue ones.
 
     This needs raw sales, to tell a line that never shipped from one whose ship date is broken;
     the latter is left out. A line changes the backlog on at most three days, and the backlog is
@@ -72,5 +74,6 @@ def daily_backlog(raw_sales: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> Da
     measures = ["open_lines", "open_revenue", "overdue_lines"]
     daily = changes.groupBy("backlog_date").agg(*[F.sum(name).alias(name) for name in measures])
     return fill_gaps(daily, "backlog_date", "1 DAY", through=as_of).selectExpr(
-        "backlog_date", *[f"sum({name}) OVER (ORDER BY backlog_date) AS {name}" for name in measures]
+        "backlog_date",
+        *[f"sum({name}) OVER (ORDER BY backlog_date) AS {name}" for name in measures],
     )

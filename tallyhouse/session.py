@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the command line and tests. The library itself works in any session."""
     builder = (
         SparkSession.builder.appName("tallyhouse")
@@ -31,7 +33,9 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def started_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+def started_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]]
+) -> Iterator[list[Future[T]]]:
     """Start independent Spark actions at once, so that small ones do not idle the cluster.
 
     Jobs that are still running when the block ends are no longer wanted, and are cancelled.
@@ -43,7 +47,9 @@ def started_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return action()
 
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run_tagged), action) for action in actions]
+        futures = [
+            pool.submit(inheritable_thread_target(spark)(run_tagged), action) for action in actions
+        ]
         try:
             yield futures
         finally:

@@ -13,7 +13,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.feeds import FEEDS, Feed
 
 #: A longer file is restored in parts, so that no task has to write a huge file alone.
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 500_000
 
 #: True for the archived lines that carry data, once their line ends are dropped.
 IS_DATA_LINE = "line_no > 1 AND trim(line_text) <> ''"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources import files
 from tallyhouse.sources.feeds import Feed
 
-#: The files in a folder ``file_name=x.csv`` are parts of the one file ``x.csv``, each with a header.
+#: The files in a folder ``file_name=x.csv`` are parts of one file ``x.csv``, each with a header.
 PARTS_FOLDER_PREFIX = "file_name="
 
 # No line holds a line feed or a carriage return, so nothing is split or unquoted.

@@ -28,5 +28,9 @@ class Snapshot:
         schema = "file_name string, arrived_at timestamp_ntz, line_no bigint, line_text string"
         return self._read("sales_drop_lines", schema)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, table: str) -> str:
+        """Where a table lies: one Parquet file, or a folder of them."""
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))

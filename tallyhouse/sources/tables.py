@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.staging import stage
 from tallyhouse.session import small_frame
 from tallyhouse.sources import files
 
@@ -45,6 +46,12 @@ class Table:
         if not self.exists():
             self.truncate(schema)
 
+    def borrow(self, location: str, schema: str) -> None:
+        """Start a new table at Parquet rows that lie elsewhere, never copying or changing them."""
+        if self.exists() or self.version() or self.partition_by:
+            raise ValueError(f"{self.full_name} must be new and unpartitioned to borrow rows.")
+        self._register(files.qualified(self.spark, location), StructType.fromDDL(schema))
+
     def truncate(self, schema: StructType | str | None = None) -> None:
         """Leave the table without rows, and with the given columns or else those it has."""
         self.replace(small_frame(self.spark, [], schema or self.read().schema))
@@ -81,7 +88,7 @@ class Table:
         """Make drafted contents the ones that readers see."""
         description = {"schema": contents.schema.jsonValue(), "partition_by": self.partition_by}
         self._mark(contents.version, description)
-        self._register(contents)
+        self._register(contents.location, contents.schema)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's contents, creating it if need be, and return their number."""
@@ -90,19 +97,20 @@ class Table:
         return draft.row_count
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name and creating the table if need be."""
-        if self.exists():
-            rows.selectExpr(self.read().columns).write.insertInto(self.full_name)
-        else:
+        """Add rows by column name. A missing table is created, and borrowed rows are copied."""
+        if not self.exists():
             self.replace(rows)
+        elif not self.version():
+            self.replace(self.read().unionByName(rows))
+        else:
+            rows.selectExpr(self.read().columns).write.insertInto(self.full_name)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, each replacing the stored row with its key. No key may come twice."""
-        values = f"struct({', '.join(name for name in rows.columns if name not in keys)}) AS values"
-        stored = self.read().selectExpr(*keys, values, "false AS is_new")
-        both = rows.selectExpr(*keys, values, "true AS is_new").union(stored)
-        merged = both.groupBy(*keys).agg(F.expr("max_by(values, is_new) AS values"))
-        self.replace(merged.selectExpr(*keys, "values.*").selectExpr(rows.columns))
+        # Staged, a small set of changes is broadcast and the stored rows are copied unshuffled.
+        stored, changes = self.read(), stage(rows)
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+        self.replace(stored.join(changes, same_key, "anti").unionByName(changes))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the contents of the given partitions, in place, and leave the others.
@@ -137,7 +145,9 @@ class Table:
         description = json.loads(files.read_text(self.spark, f"{self._slot(version)}/_table.json"))
         if not description:
             return None
-        table = Table(self.spark, self.database, self.name, self.folder, description["partition_by"])
+        table = Table(
+            self.spark, self.database, self.name, self.folder, description["partition_by"]
+        )
         return Contents(table, version, StructType.fromJson(description["schema"]))
 
     def attach(self) -> None:
@@ -149,7 +159,7 @@ class Table:
             entry = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").first()[0]
             if files.qualified(self.spark, json.loads(entry)["location"]) == contents.location:
                 return
-        contents.table._register(contents)
+        contents.table._register(contents.location, contents.schema)
 
     def _slot(self, version: int) -> str:
         return f"{self.folder}/{'blue' if version % 2 else 'green'}"
@@ -162,9 +172,9 @@ class Table:
         else:
             files.move(self.spark, f"{marker}{version - 1}", f"{marker}{version}")
 
-    def _register(self, contents: Contents) -> None:
-        sql, at = self.spark.sql, {"location": contents.location}
-        columns = [(field.name, field.dataType.simpleString()) for field in contents.schema]
+    def _register(self, location: str, schema: StructType) -> None:
+        sql, at = self.spark.sql, {"location": location}
+        columns = [(field.name, field.dataType.simpleString()) for field in schema]
         if not self.exists():
             home = {"location": self.folder.rpartition("/")[0]}
             sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location", home)

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import Table
 
-#: By default Spark ignores a file that lands with a modification time over a week old.
-LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+#: A backlog is worked off in batches of this much input per core, each committed on its own.
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
-_STATE_SETTINGS = {
+#: Used for a stream unless the session says otherwise.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,16 +27,26 @@ _STARTING = Lock()
 Sink = Callable[[DataFrame, int], None]
 
 
+def landing_options(spark: SparkSession) -> dict[str, str]:
+    """How a landing folder is watched."""
+    return {
+        "recursiveFileLookup": "true",
+        # By default Spark ignores a file that lands with a modification time over a week old.
+        "maxFileAge": "36500d",
+        "maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
+    }
+
+
 def stream_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).options(**LANDING_OPTIONS).parquet(folder)
+    return spark.readStream.schema(schema).options(**landing_options(spark)).parquet(folder)
 
 
 def catch_up(stream: DataFrame, sink: Sink, target: Table, output_mode: str) -> None:
     """Process everything that has landed since the last run for ``target``, then stop.
 
-    Progress and state are kept beside the target table, so a scheduler can call this as often
-    as the table has to be current.
+    Progress and state are kept beside the target table, so this can be called as often as the
+    table has to be current.
     """
     spark = stream.sparkSession
     writer = (
@@ -44,9 +55,10 @@ def catch_up(stream: DataFrame, sink: Sink, target: Table, output_mode: str) ->
         .option("checkpointLocation", f"{target.folder}/_stream")
         .trigger(availableNow=True)
     )
-    # A stream keeps its first number of state partitions for good, and none are merged at run time.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _STARTING, _session_defaults(spark, _STATE_SETTINGS | partitions):
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    # Every state partition is committed in every batch, and none are merged at run time.
+    settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, _temporarily(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -62,13 +74,16 @@ def keep_upserted(table: Table, aggregate: DataFrame, keys: Sequence[str]) -> Ta
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves unset. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,9 +1,10 @@
 """Streams that keep sales figures current. ``lines`` is a stream of silver sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated, purchases
 from tallyhouse.reports.trends import with_market
 from tallyhouse.sources.tables import Table
@@ -15,6 +16,10 @@ _WEEKLY_SCHEMA = f"""
     week_start date, country string, category string,
     line_count bigint, revenue bigint, {sinks.BATCH_ID} bigint"""
 
+_SPELLS_SCHEMA = f"""
+    customer_id bigint, spell_start date, spell_end date,
+    line_count bigint, revenue bigint, {sinks.BATCH_ID} bigint"""
+
 
 def update_daily_revenue(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Keep lines, units and revenue per order date; a late line corrects its own day."""
@@ -26,7 +31,9 @@ def update_daily_revenue(warehouse: Warehouse, lines: DataFrame) -> Table:
     return keep_upserted(warehouse.table("gold", "daily_revenue"), days, ["order_date"])
 
 
-def update_weekly_markets(warehouse: Warehouse, lines: DataFrame, customers: DataFrame, products: DataFrame) -> Table:
+def update_weekly_markets(
+    warehouse: Warehouse, lines: DataFrame, customers: DataFrame, products: DataFrame
+) -> Table:
     """Keep lines and revenue per week, country and category. Pass stored dimensions.
 
     The dimensions are joined batch by batch, because only a batch can be sampled for the
@@ -41,7 +48,9 @@ def update_weekly_markets(warehouse: Warehouse, lines: DataFrame, customers: Dat
         sums = weeks.agg(F.count("*").alias("line_count"), total("amount").alias("revenue"))
         sinks.add_batch(table, sums, keys, batch_id)
 
-    needed = dated(lines).selectExpr("trunc(order_date, 'week') AS week_start", "customer_id", "product_number", "amount")
+    needed = dated(lines).selectExpr(
+        "trunc(order_date, 'week') AS week_start", "customer_id", "product_number", "amount"
+    )
     catch_up(needed, add, table, "append")
     return table
 
@@ -49,23 +58,41 @@ def update_weekly_markets(warehouse: Warehouse, lines: DataFrame, customers: Dat
 def update_buying_spells(warehouse: Warehouse, lines: DataFrame, quiet_days: int = 30) -> Table:
     """Keep each customer's spells: runs of order dates that are at most ``quiet_days`` apart.
 
-    A late line may extend a spell or join two, so no spell is ever final.
+    A late line may extend a spell or join two, so no spell is ever final, and a session window
+    would have to emit all of them for every batch. Instead the table is the state, and a batch
+    is merged with the spells of its own customers only.
     """
-    # Days become instants without passing through a time zone; the extra hour includes the last day.
-    spell = F.session_window("ordered_at", f"{quiet_days * 24 + 1} hours")
-    spells = (
-        purchases(lines)
-        .withColumn("ordered_at", F.expr("timestamp_seconds(unix_date(order_date) * 86400L)"))
-        .groupBy("customer_id", spell)
+    table = warehouse.table("gold", "buying_spells")
+    table.create(_SPELLS_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if sinks.has_batch(table, batch_id):
+            return
+        days = batch.groupBy("customer_id", F.col("order_date").alias("spell_start"))
+        days = stage(days.agg(F.count("*").alias("line_count"), total("amount").alias("revenue")))
+        stored, buyers = table.read(), days.select("customer_id")
+        affected = stored.join(buyers, "customer_id", "semi").drop(sinks.BATCH_ID)
+        pieces = affected.unionByName(days.selectExpr("*", "spell_start AS spell_end"))
+        merged = sinks.with_batch_id(_merge_spells(pieces, quiet_days), batch_id)
+        table.replace(stored.join(buyers, "customer_id", "anti").unionByName(merged))
+
+    catch_up(purchases(lines).select("customer_id", "order_date", "amount"), merge, table, "append")
+    return table
+
+
+def _merge_spells(spells: DataFrame, quiet_days: int) -> DataFrame:
+    """Join each customer's spells that overlap or lie at most ``quiet_days`` apart."""
+    in_time = Window.partitionBy("customer_id").orderBy("spell_start", "spell_end")
+    reach = F.max("spell_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("quiet", F.datediff("spell_start", reach))
+        .withColumn("spell", F.count_if(F.col("quiet") > quiet_days).over(in_time))
+        .groupBy("customer_id", "spell")
         .agg(
-            F.min("order_date").alias("spell_start"),
-            F.max("order_date").alias("spell_end"),
-            F.count("*").alias("line_count"),
-            total("amount").alias("revenue"),
+            F.expr("min(spell_start) AS spell_start"),
+            F.expr("max(spell_end) AS spell_end"),
+            F.expr("sum(line_count) AS line_count"),
+            F.expr("sum(revenue) AS revenue"),
         )
-        .drop("session_window")
+        .drop("spell")
     )
-    table = warehouse.table("gold", "buying_spells")
-    table.create(spells.schema)
-    catch_up(spells, lambda everything, _: table.replace(everything), table, "complete")
-    return table

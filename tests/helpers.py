@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -27,11 +28,12 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{parts}'")
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        types = [_SPARK_TYPES.get(kind, kind) for kind in types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _sort_key(row: tuple) -> list:
@@ -39,15 +41,20 @@ def _sort_key(row: tuple) -> list:
     return [repr(exact), [value for value in row if isinstance(value, float)]]
 
 
+def _same(found, wanted) -> bool:
+    if isinstance(found, float) and wanted is not None:
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return found == wanted
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows are the same in any order, floats to nine digits."""
-    found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found = sorted(map(tuple, rows), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
-    for found_row, wanted_row in zip(found, wanted):
-        for a, b in zip(found_row, wanted_row, strict=True):
-            close = isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-            assert a == b or close, f"found {found_row}, expected {wanted_row}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    for one, other in zip_longest(found, wanted, fillvalue=()):
+        is_same = len(one) == len(other) and all(map(_same, one, other))
+        assert is_same, f"found {one}, expected {other}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

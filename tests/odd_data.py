@@ -32,7 +32,22 @@ _IDS = [None, -1, 0, 2**40, *range(1, 25)]
 _NUMBERS = [None, "", " ", "ERP", "erp_", "_ERPC1", "ERP C2"] + [
     form.format(number) for number in range(12) for form in ("C{}", " c_{} ", "ERPC{}", "ERP_C{}")
 ]
-_NAMES = [None, "", "  ", "Ana", " Ana", "ana", "Zoë", "東京", "𝒜na", "ｚ", 'A "B"', "NULL", "a\\", "x" * 50]
+_NAMES = [
+    None,
+    "",
+    "  ",
+    "Ana",
+    " Ana",
+    "ana",
+    "Zoë",
+    "東京",
+    "𝒜na",
+    "ｚ",
+    'A "B"',
+    "NULL",
+    "a\\",
+    "x" * 50,
+]
 _GENDERS = [None, " ", "F", "m", " Female", "MALE ", "X"]
 _DAYS = [
     *(None, date(1899, 12, 31), date(1900, 1, 1), date(1984, 2, 29), date(2004, 3, 1)),
@@ -40,7 +55,11 @@ _DAYS = [
 ]
 _MOMENTS = [
     *(None, datetime(2023, 1, 1), datetime(2023, 12, 31), datetime(2024, 1, 1)),
-    *(datetime(2024, 1, 1, 23, 59, 59, 997000), datetime(2024, 2, 29, 12), datetime(2024, 9, 29, 2, 30)),
+    *(
+        datetime(2024, 1, 1, 23, 59, 59, 997000),
+        datetime(2024, 2, 29, 12),
+        datetime(2024, 9, 29, 2, 30),
+    ),
 ]
 _INT_DATES = [
     *(None, 0, -20240101, 2024011, 20230229, 21000229, 20241301, 20240100, 20240431, 120240101),
@@ -56,13 +75,23 @@ _VALUES = {
     "cst_gndr": _GENDERS,
     "cst_create_date": _DAYS[::3],
     "prd_id": _IDS[:6],
-    "prd_key": [None, "", "P1", "A:", ":P2", "a : p3 ", "A:B:P4"] + [f"{c}:P{n}" for c in "ABX" for n in range(9)],
+    "prd_key": [None, "", "P1", "A:", ":P2", "a : p3 ", "A:B:P4"] + [
+        f"{c}:P{n}" for c in "ABX" for n in range(9)
+    ],
     "prd_nm": _NAMES,
     "prd_cost": [None, 0, -4, 3, 700],
     "prd_line": [None, " ", "B", "p ", "L", "X"],
     "prd_start_dt": _MOMENTS,
     "prd_end_dt": _MOMENTS,
-    "sls_ord_num": [None, "", "  ", " o1 ", *(f"O{number}" for number in range(30))],
+    "sls_ord_num": [
+        None,
+        "",
+        "  ",
+        " o1 ",
+        "O",
+        "O" + "9" * 19,
+        *(f"O{number * 3 // 2}" for number in range(30)),
+    ],
     "sls_prd_key": [None, " ", " p1", "B:P4", *(f"P{number}" for number in (1, 2, 3, 4, 5, 6, 99))],
     "sls_cust_id": [*_IDS, 99, *[1] * 12],
     "sls_order_dt": _INT_DATES,
@@ -80,7 +109,18 @@ _VALUES = {
     "subcat": [None, "Tents", "tents"],
     "maintenance": [None, "y", "No ", "tbd"],
 }
-_BAD_FIELDS = ["1.5", "x", " ", "2020", "2147483648", "9" * 20, "2024-02-30", "2024-01-01T00:00:00", "y" * 51, '"a,b"']
+_BAD_FIELDS = [
+    "1.5",
+    "x",
+    " ",
+    "2020",
+    "2147483648",
+    "9" * 20,
+    "2024-02-30",
+    "2024-01-01T00:00:00",
+    "y" * 51,
+    '"a,b"',
+]
 _FILE_NAMES = ["a.csv", "007", "b c+d%41.csv", "é=1:#.csv", "_hidden.csv.gz"]
 
 
@@ -98,7 +138,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             position = rng.randrange(len(row))
             lines.append(csv_line((*row[:position], rng.choice(_BAD_FIELDS), *row[position + 1 :])))
         rng.shuffle(lines)
-        header = rng.choice(["﻿" + ",".join(feeds.SALES.columns), "ID; Name", "", lines[0]])
+        header = rng.choice(["\ufeff" + ",".join(feeds.SALES.columns), "ID; Name", "", lines[0]])
         line_end = rng.choice(["", "\r"])
         return [(number, line + line_end) for number, line in enumerate([header, *lines], start=1)]
 
@@ -108,16 +148,25 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         (feed.name, name, *line)
         for feed in feeds.FEEDS
         for name in _FILE_NAMES
-        for line in file(rng.sample(tables[feed.table], 6) + rows(feed, 6), damaged=rng.choice([0, 3, 10]))
+        for line in file(
+            rng.sample(tables[feed.table], 6) + rows(feed, 6), damaged=rng.choice([0, 3, 10])
+        )
     ]
 
     drops = {name: file(rows(feeds.SALES, 12), damaged=4) for name in _FILE_NAMES}
     drops["again.csv"] = drops["a.csv"]
     drops["header only.csv"] = [(1, "header")]
     drops["broken.csv"] = file(rows(feeds.SALES, 30), damaged=30)
-    arrivals = [datetime(2025, 1, 2, 23, 59), datetime(2025, 1, 8), datetime(2025, 1, 8), datetime(2025, 1, 9)]
+    arrivals = [
+        datetime(2025, 1, 2, 23, 59),
+        datetime(2025, 1, 8),
+        datetime(2025, 1, 8),
+        datetime(2025, 1, 9),
+    ]
     tables["sales_drop_lines"] = [
-        (name, arrivals[index % 4], *line) for index, (name, lines) in enumerate(drops.items()) for line in lines
+        (name, arrivals[index % 4], *line)
+        for index, (name, lines) in enumerate(drops.items())
+        for line in lines
     ]
     return tables
 

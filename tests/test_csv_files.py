@@ -14,17 +14,43 @@ WELL_FORMED = {
     "1, a ,2020-01-02,2020-01-02": (1, " a ", date(2020, 1, 2), datetime(2020, 1, 2)),
     ",,,": (None, None, None, None),
     '+007,"q",,': (7, '"q"', None, None),
-    " -9 ,NULL, 2024-02-29 , 2024-03-31 02:30:00 ": (-9, "NULL", date(2024, 2, 29), datetime(2024, 3, 31, 2, 30)),
-    "2147483647,  ,,2020-01-02 23:59:59.997": (2**31 - 1, "  ", None, datetime(2020, 1, 2, 23, 59, 59, 997000)),
+    " -9 ,NULL, 2024-02-29 , 2024-03-31 02:30:00 ": (
+        -9,
+        "NULL",
+        date(2024, 2, 29),
+        datetime(2024, 3, 31, 2, 30),
+    ),
+    "2147483647,  ,,2020-01-02 23:59:59.997": (
+        2**31 - 1,
+        "  ",
+        None,
+        datetime(2020, 1, 2, 23, 59, 59, 997000),
+    ),
     "-2147483648,#Zoë\\ 東京,,": (-(2**31), "#Zoë\\ 東京", None, None),
     f"0,{'𝒜' * 50},,": (0, "𝒜" * 50, None, None),
 }
 MALFORMED = {
     "field_count": ["1,a,", "1,a,,,", '1,"a,b",,', "1;a;;", f"x,{'a' * 51},"],
     "bad_value": [
-        *(f"{number},a,," for number in ("x", "1.5", "1.0", "1e3", "2147483648", " ", "1\t", "- 1", "١", "0x1")),
-        *(f"1,a,{day}," for day in ("2020", "2020-1-2", "20200102", "2023-02-29", "0000-01-01", "2020-01-02 00:00:00")),
-        *(f"1,a,,2020-01-02{time}" for time in ("T10:00:00", " 24:00:00", " 10:00", " 10:00:00.5", " 10:00:00Z")),
+        *(
+            f"{number},a,,"
+            for number in ("x", "1.5", "1.0", "1e3", "2147483648", " ", "1\t", "- 1", "١", "0x1")
+        ),
+        *(
+            f"1,a,{day},"
+            for day in (
+                "2020",
+                "2020-1-2",
+                "20200102",
+                "2023-02-29",
+                "0000-01-01",
+                "2020-01-02 00:00:00",
+            )
+        ),
+        *(
+            f"1,a,,2020-01-02{time}"
+            for time in ("T10:00:00", " 24:00:00", " 10:00", " 10:00:00.5", " 10:00:00Z")
+        ),
         f"x,{'a' * 51},,",
     ],
     "too_long": [f"1,{'a' * 51},,", f"1,{'a' * 50} ,,", f"1,{'a' * 100_000},,"],
@@ -36,7 +62,10 @@ def read(spark, folder):
 
 
 def test_every_data_line_is_typed_or_rejected_with_its_first_reason(spark, tmp_path):
-    write_csv(tmp_path / "items.csv", [*WELL_FORMED, *(line for lines in MALFORMED.values() for line in lines)])
+    write_csv(
+        tmp_path / "items.csv",
+        [*WELL_FORMED, *(line for lines in MALFORMED.values() for line in lines)],
+    )
     parsed = csv_files.parse_lines(read(spark, tmp_path), FEED)
     assert_rows(csv_files.accepted_rows(parsed, FEED), WELL_FORMED.values())
     rejects = [("items.csv", reason, line) for reason, lines in MALFORMED.items() for line in lines]
@@ -45,12 +74,17 @@ def test_every_data_line_is_typed_or_rejected_with_its_first_reason(spark, tmp_p
 
 
 def test_headers_line_ends_and_blank_lines_are_not_data(spark, tmp_path):
-    (tmp_path / "crlf.csv").write_bytes("﻿a,b\r\n1\r\n\r\n  \r\n2".encode())
+    (tmp_path / "crlf.csv").write_bytes("\ufeffa,b\r\n1\r\n\r\n  \r\n2".encode())
     (tmp_path / "no header.csv").write_text("3\n3\n3\n")
     (tmp_path / "header only.csv").write_text("a,b\n")
     (tmp_path / "nothing.csv").touch()
     (tmp_path / "packed+50%.csv.gz").write_bytes(gzip.compress(b"a,b\n4\n"))
-    expected = [("crlf.csv", "1"), ("crlf.csv", "2"), *[("no header.csv", "3")] * 2, ("packed+50%.csv.gz", "4")]
+    expected = [
+        ("crlf.csv", "1"),
+        ("crlf.csv", "2"),
+        *[("no header.csv", "3")] * 2,
+        ("packed+50%.csv.gz", "4"),
+    ]
     assert_rows(read(spark, tmp_path), expected)
 
 
@@ -62,22 +96,36 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
 
 
 def test_a_feed_is_one_file_numbered_files_or_a_folder(spark, tmp_path):
-    for name in ("items.csv", "items_2.csv", "items/deep/any.txt", "items.txt", "itemsold.csv", "other.csv"):
+    for name in (
+        "items.csv",
+        "items_2.csv",
+        "items/deep/any.txt",
+        "items.txt",
+        "itemsold.csv",
+        "other.csv",
+    ):
         write_csv(tmp_path / "source_crm" / name, [name])
     lines = csv_files.read_lines(spark, csv_files.feed_paths(spark, FEED, str(tmp_path)))
     assert_rows(lines.select("file_name"), [("items.csv",), ("items_2.csv",), ("any.txt",)])
 
 
 def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
-    lines = ["﻿a, B\r", ' 1,"x \r', "", "é"]
+    lines = ["\ufeffa, B\r", ' 1,"x \r', "", "é"]
     rows = [("f.csv", number, line) for number, line in reversed(list(enumerate(lines, start=1)))]
-    archive.restore_files(small_frame(spark, rows, "file_name string, line_no bigint, line_text string"), f"{tmp_path}/out")
+    archive.restore_files(
+        small_frame(spark, rows, "file_name string, line_no bigint, line_text string"),
+        f"{tmp_path}/out",
+    )
     (restored,) = tmp_path.rglob("part-*")
     assert restored.read_bytes().decode() == "".join(f"{line}\n" for line in lines)
 
 
 def test_a_long_archived_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
-    rows = [(name, number, f"line {number}") for name in ("a/b:%.csv", "c.csv") for number in range(1, 12)]
+    rows = [
+        (name, number, f"line {number}")
+        for name in ("a/b:%.csv", "c.csv")
+        for number in range(1, 12)
+    ]
     lines = small_frame(spark, rows, "file_name string, line_no bigint, line_text string")
     archive.restore_files(lines, f"{tmp_path}/out", lines_per_part=5)
     assert len(list(tmp_path.rglob("part-*"))) == 6

@@ -36,7 +36,9 @@ def test_order_value_quantiles_are_near_their_rank(spark, data_dir):
 
 def assert_heavy_hitters(found, counts: dict[tuple, int], totals: dict[str, int]) -> None:
     listed = {(kind, key): (estimate, total) for kind, key, estimate, total in found.collect()}
-    assert listed.keys() >= {(kind, key) for (kind, key), count in counts.items() if count >= 0.005 * totals[kind]}
+    assert listed.keys() >= {
+        (kind, key) for (kind, key), count in counts.items() if count >= 0.005 * totals[kind]
+    }
     for (kind, key), (estimate, total) in listed.items():
         assert total == totals[kind] and counts[kind, key] >= 0.004 * total
         assert abs(estimate - counts[kind, key]) <= 0.001 * total
@@ -44,12 +46,22 @@ def assert_heavy_hitters(found, counts: dict[tuple, int], totals: dict[str, int]
 
 def test_heavy_hitters_miss_nothing_and_list_nothing_light(spark, data_dir):
     rows = run_sql(spec("key_line_counts"), data_dir)[1]
-    counts, totals = {(kind, key): n for kind, key, n, _ in rows}, {kind: total for kind, _, _, total in rows}
+    counts, totals = (
+        {(kind, key): n for kind, key, n, _ in rows}, {kind: total for kind, _, _, total in rows}
+    )
     assert_heavy_hitters(jobs.approx_heavy_hitters(spark, data_dir), counts, totals)
 
 
 def test_heavy_hitters_hold_with_far_more_keys_than_a_sketch_tracks(spark):
-    customer = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 256 = 1 THEN -2 WHEN id < 100000 THEN -3 ELSE id END"
-    lines = spark.range(600_000, numPartitions=5).selectExpr(f"{customer} AS customer_id", "string(NULL) AS product_number")
-    counts = {("customer", str(key)): n for key, n in lines.where("customer_id < 0").groupBy("customer_id").count().collect()}
+    customer = (
+        "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 256 = 1 THEN -2"
+        " WHEN id < 100000 THEN -3 ELSE id END"
+    )
+    lines = spark.range(600_000, numPartitions=5).selectExpr(
+        f"{customer} AS customer_id", "string(NULL) AS product_number"
+    )
+    counts = {
+        ("customer", str(key)): n
+        for key, n in lines.where("customer_id < 0").groupBy("customer_id").count().collect()
+    }
     assert_heavy_hitters(estimates.heavy_hitters(lines), counts, {"customer": 600_000})

@@ -24,7 +24,11 @@ def check(spark):
 
 
 def test_clean_text_trims_only_spaces(check):
-    check(text.clean_text("v"), "v string", {" a b ": "a b", "  ": None, "": None, None: None, "\ta": "\ta"})
+    check(
+        text.clean_text("v"),
+        "v string",
+        {" a b ": "a b", "  ": None, "": None, None: None, "\ta": "\ta"},
+    )
 
 
 def test_standardize_ignores_case_and_padding(check):
@@ -38,12 +42,25 @@ def test_standardize_can_keep_unlisted_codes(check):
 
 
 def test_customer_number_loses_the_prefix_before_the_underscores(check):
-    cases = {" erp_c_1 ": "C1", "ERPERP1": "ERP1", "E_RP1": "ERP1", "CERP": "CERP", "ERP_": None, None: None}
+    cases = {
+        " erp_c_1 ": "C1",
+        "ERPERP1": "ERP1",
+        "E_RP1": "ERP1",
+        "CERP": "CERP",
+        "ERP_": None,
+        None: None,
+    }
     check(text.customer_number("v"), "v string", cases)
 
 
 def test_split_key_splits_at_the_first_separator(check):
-    cases = {"a : p1 ": ["A", "P1"], "A:B:C": ["A", "B:C"], ":p": [None, "P"], "A:": ["A", None], "A": ["A", None]}
+    cases = {
+        "a : p1 ": ["A", "P1"],
+        "A:B:C": ["A", "B:C"],
+        ":p": [None, "P"],
+        "A:": ["A", None],
+        "A": ["A", None],
+    }
     check(F.array(*text.split_key("v", ":")), "v string", cases)
 
 
@@ -53,7 +70,10 @@ def test_int_to_date_accepts_exactly_the_days_of_a_four_digit_year(spark, year):
     found = dict(numbers.select("n", dates.int_to_date("n")).dropna().collect())
     days = []
     if 1000 <= year <= 9999:
-        days = map(date.fromordinal, range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1))
+        days = map(
+            date.fromordinal,
+            range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1),
+        )
     assert found == {int(day.strftime("%Y%m%d")): day for day in days}
 
 
@@ -62,13 +82,28 @@ def test_int_to_date_takes_any_integer(check):
 
 
 def test_bound_date_is_inclusive_and_ignores_null_bounds(check):
-    cases = {(1, 1, 1): 1, (0, 1, 2): None, (3, 1, 2): None, (0, None, 2): 0, (3, None, 2): None, (5, None, None): 5}
-    check(dates.bound_date(F.col("v"), F.col("low"), F.col("high")), "v int, low int, high int", cases)
+    cases = {
+        (1, 1, 1): 1,
+        (0, 1, 2): None,
+        (3, 1, 2): None,
+        (0, None, 2): 0,
+        (3, None, 2): None,
+        (5, None, None): 5,
+    }
+    check(
+        dates.bound_date(F.col("v"), F.col("low"), F.col("high")), "v int, low int, high int", cases
+    )
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(check):
     born = date(2000, 2, 29)
-    cases = {date(2001, 2, 28): 0, date(2001, 3, 1): 1, date(2004, 2, 29): 4, born: 0, date(2000, 2, 28): -1}
+    cases = {
+        date(2001, 2, 28): 0,
+        date(2001, 3, 1): 1,
+        date(2004, 2, 29): 4,
+        born: 0,
+        date(2000, 2, 28): -1,
+    }
     check(dates.completed_years(F.lit(born), "v"), "v date", cases)
 
 
@@ -77,11 +112,17 @@ def test_seconds_between_counts_changes_of_the_second(check):
         return datetime(2024, 1, 1, 0, 0, int(seconds), int(seconds % 1 * 1e6))
 
     cases = {(at(0.9), at(1.1)): 1, (at(0.1), at(0.9)): 0, (at(1), at(59.5)): 58}
-    check(dates.seconds_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", cases)
+    check(dates.seconds_between("a", "b"), "a timestamp, b timestamp", cases)
 
 
 def test_repair_amount_keeps_derives_or_clears(check):
-    cases = {(5, 2, 9): 5, (0, 2, 9): 18, (None, 99_999, 99_999): 9_999_800_001, (-1, -2, -9): None, (None, 2, 0): None}
+    cases = {
+        (5, 2, 9): 5,
+        (0, 2, 9): 18,
+        (None, 99_999, 99_999): 9_999_800_001,
+        (-1, -2, -9): None,
+        (None, 2, 0): None,
+    }
     check(money.repair_amount("a", "q", "p"), "a int, q int, p int", cases)
 
 

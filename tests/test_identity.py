@@ -33,13 +33,24 @@ def all_namesakes(people: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_duplicate_pairs_equal_comparing_everyone(spark, data_dirs, data):
     people = f"SELECT customer_key, first_name, last_name, birth_date FROM ({spec('dim_customer')})"
-    assert_rows(jobs.duplicate_customer_pairs(spark, data_dirs[data]), all_namesakes(run_sql(people, data_dirs[data])[1]))
+    assert_rows(
+        jobs.duplicate_customer_pairs(spark, data_dirs[data]),
+        all_namesakes(run_sql(people, data_dirs[data])[1]),
+    )
 
 
 def test_a_crowd_of_identical_names_is_paired_across_shards(spark):
-    names = [("Ana", "Lund")] * 20 + [("ANA", "lunt")] * 7 + [("An", "aLund"), ("Bo", "Lund"), (None, "Lund")]
-    people = [(key * 7 % 31, *name, BORN) for key, name in enumerate(names)] + [(99, "Ana", "Lund", None)]
-    customers = small_frame(spark, people, "customer_key bigint, first_name string, last_name string, birth_date date")
+    names = [("Ana", "Lund")] * 20 + [("ANA", "lunt")] * 7 + [
+        ("An", "aLund"),
+        ("Bo", "Lund"),
+        (None, "Lund"),
+    ]
+    people = [(key * 7 % 31, *name, BORN) for key, name in enumerate(names)] + [
+        (99, "Ana", "Lund", None)
+    ]
+    customers = small_frame(
+        spark, people, "customer_key bigint, first_name string, last_name string, birth_date date"
+    )
     assert_rows(namesakes.namesake_pairs(customers, shard_size=3), all_namesakes(people))
 
 
@@ -58,7 +69,10 @@ def test_master_records_weigh_all_evidence(spark):
         7: ("Cy", "Dahl", date(1970, 1, 1), "Peru"),
         8: ("Eve", "Moss", date(1999, 9, 9), "Peru"),
     }
-    records = [(n, f"C{n}", first, last, None, None, date(2020, 1, n)) for n, (first, last, *_) in accounts.items()]
+    records = [
+        (n, f"C{n}", first, last, None, None, date(2020, 1, n))
+        for n, (first, last, *_) in accounts.items()
+    ]
     records += [(n, f"c{n - 1}", None, None, None, None, date(2019, 1, 1)) for n in (3, 8)]
     tables = {
         feeds.CUSTOMERS: records,
@@ -71,6 +85,19 @@ def test_master_records_weigh_all_evidence(spark):
     assert_rows(crosswalk, [(1, 1, 3), (2, 1, 3), (3, 1, 3), *((n, n, 1) for n in range(4, 9))])
 
     masters = golden.master_records(known, crosswalk)
-    merged = (1, 3, 3, "C3", "Anna", "Okafor", "Unknown", "Female", BORN, "France", date(2020, 1, 1), date(2020, 1, 3))
+    merged = (
+        1,
+        3,
+        3,
+        "C3",
+        "Anna",
+        "Okafor",
+        "Unknown",
+        "Female",
+        BORN,
+        "France",
+        date(2020, 1, 1),
+        date(2020, 1, 3),
+    )
     assert_rows(masters.where("master_id = 1"), [merged])
     assert masters.count() == 6

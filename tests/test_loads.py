@@ -1,4 +1,4 @@
-"""Loading extracts: refreshes, failures, resuming, guards and the full build. All rows are made up."""
+"""Loading extracts: refreshes, failures, resuming, guards and builds. All rows are made up."""
 
 from datetime import date
 from pathlib import Path
@@ -36,7 +36,9 @@ def write_sales(root: Path, **files: list) -> str:
 
 
 def test_a_refresh_replaces_all_rows_and_can_be_repeated(warehouse, tmp_path):
-    ingest.refresh(warehouse, feeds.SALES, write_sales(tmp_path / "old", a=[sale("old")] * 3 + ["bad"]))
+    ingest.refresh(
+        warehouse, feeds.SALES, write_sales(tmp_path / "old", a=[sale("old")] * 3 + ["bad"])
+    )
     new = write_sales(tmp_path / "new", a=[sale(" new")], b=[sale(" new")], c=[])
     for _ in range(2):
         ingest.refresh(warehouse, feeds.SALES, new)
@@ -44,13 +46,24 @@ def test_a_refresh_replaces_all_rows_and_can_be_repeated(warehouse, tmp_path):
     assert ingest.quarantine_table(warehouse, feeds.SALES).read().isEmpty()
 
 
+def test_appending_keeps_old_rows_and_repeats(warehouse, tmp_path):
+    root = write_sales(tmp_path / "good", a=[sale(), "bad"])
+    for _ in range(2):
+        ingest.append(warehouse, feeds.SALES, root)
+    with pytest.raises(ingest.TooManyRejects):
+        ingest.append(warehouse, feeds.SALES, root, max_rejects=0)
+    assert_rows(stored(warehouse, feeds.SALES), [sale()] * 2)
+
+
 def test_the_reject_limit_holds_per_file(warehouse, tmp_path):
     tolerable = write_sales(tmp_path / "ten", a=[sale()] + ["bad"] * 10, b=["bad"] * 10)
     delivery = ingest.refresh(warehouse, feeds.SALES, tolerable)
     assert (delivery.rows_offered, delivery.rows_rejected) == (1, 20)
 
     with pytest.raises(ingest.TooManyRejects, match="sales_details_b.csv has 11"):
-        ingest.refresh(warehouse, feeds.SALES, write_sales(tmp_path / "eleven", a=[sale()], b=["bad"] * 11))
+        ingest.refresh(
+            warehouse, feeds.SALES, write_sales(tmp_path / "eleven", a=[sale()], b=["bad"] * 11)
+        )
     assert stored(warehouse, feeds.SALES).isEmpty()
     rejects = ingest.quarantine_table(warehouse, feeds.SALES).read()
     assert_rows(rejects, [("sales_details_b.csv", "field_count", "bad")] * 11)
@@ -65,10 +78,22 @@ def test_a_header_is_a_delivery_but_an_empty_folder_is_not(warehouse, tmp_path):
 
 
 def test_a_load_stops_at_its_first_error_and_resumes_from_the_stored_audit(warehouse, tmp_path):
-    assert statuses(bronze.load_layer(warehouse, write_extract(tmp_path / "old", copies=1))) == ["loaded"] * 7
-
-    failed = bronze.load_layer(warehouse, write_extract(tmp_path / "new", copies=2, without=feeds.SALES), resume=True)
-    assert statuses(failed) == ["loaded", "loaded", "failed", "skipped", "skipped", "skipped", "failed"]
+    assert statuses(bronze.load_layer(warehouse, write_extract(tmp_path / "old", copies=1))) == [
+        "loaded"
+    ] * 7
+
+    failed = bronze.load_layer(
+        warehouse, write_extract(tmp_path / "new", copies=2, without=feeds.SALES), resume=True
+    )
+    assert statuses(failed) == [
+        "loaded",
+        "loaded",
+        "failed",
+        "skipped",
+        "skipped",
+        "skipped",
+        "failed",
+    ]
     assert row_counts(warehouse) == [2, 2, 0, 1, 1, 1]
     error = failed.steps.where("step = 3").first()
     assert (error.error_condition, error.error_state) == ("FEED_NOT_FOUND", "42K03")
@@ -109,18 +134,31 @@ def test_the_layer_load_accounts_for_every_line(spark, data_dirs, data):
     ],
 )
 def test_a_guarded_refresh_keeps_good_data(warehouse, tmp_path, files, outcome, offered, after):
-    ingest.bronze_table(warehouse, feeds.SALES).replace(small_frame(warehouse.spark, [sale("old")] * 4, feeds.SALES.schema))
+    ingest.bronze_table(warehouse, feeds.SALES).replace(
+        small_frame(warehouse.spark, [sale("old")] * 4, feeds.SALES.schema)
+    )
     result = ingest.refresh_if_sound(warehouse, feeds.SALES, write_sales(tmp_path, **files))
-    assert (result.outcome, result.rows_before, result.rows_offered, result.rows_after) == (outcome, 4, offered, after)
+    assert (result.outcome, result.rows_before, result.rows_offered, result.rows_after) == (
+        outcome,
+        4,
+        offered,
+        after,
+    )
 
 
 def test_a_build_can_be_repeated_and_a_failed_one_leaves_the_star(warehouse, tmp_path):
     root = write_extract(tmp_path / "whole", copies=2)
     for _ in range(2):
         build_warehouse(warehouse, root).raise_if_failed()
-    assert build_warehouse(warehouse, write_extract(tmp_path / "cut", without=feeds.CUSTOMERS)).error
-
-    totals = [("dim_customer", 0, 1, 0, 0, 0), ("dim_product", 0, 1, 0, 0, 0), ("fact_sales", 2024, 2, 0, 0, 20)]
+    assert build_warehouse(
+        warehouse, write_extract(tmp_path / "cut", without=feeds.CUSTOMERS)
+    ).error
+
+    totals = [
+        ("dim_customer", 0, 1, 0, 0, 0),
+        ("dim_product", 0, 1, 0, 0, 0),
+        ("fact_sales", 2024, 2, 0, 0, 20),
+    ]
     assert_rows(gold.control_totals(warehouse), totals)
     runs = audit.audit_table(warehouse).read().where("table_name = 'ALL' AND step > 0")
     expected = [(layer, run, "loaded") for layer in ("bronze", "silver", "gold") for run in (1, 2)]
@@ -136,21 +174,46 @@ def test_a_star_with_a_repeated_key_is_not_published(warehouse, data_dirs):
 
     with pytest.raises(gold.IntegrityError, match="dim_product repeats"):
         gold.load_layer(warehouse, with_products_twice)
-    assert not any(warehouse.table("gold", name).exists() for name in ("dim_customer", "dim_product", "fact_sales"))
+    assert not any(
+        warehouse.table("gold", name).exists()
+        for name in ("dim_customer", "dim_product", "fact_sales")
+    )
 
 
 def test_reports_from_a_built_warehouse_equal_those_from_its_snapshot(warehouse, data_dirs):
     bronze.import_tables(warehouse, Snapshot(warehouse.spark, data_dirs["odd"]).raw)
     rebuild_from_bronze(warehouse)
     assert isinstance(Star.at(warehouse.spark, warehouse.root), StoredStar)
-    for job in (reports.sales_cube, reports.customer_report, reports.age_band_sales, reports.open_line_backlog):
-        assert_matches_sql(job(warehouse.spark, warehouse.root), spec(job.__name__), data_dirs["odd"])
+    for job in (
+        reports.sales_cube,
+        reports.customer_report,
+        reports.age_band_sales,
+        reports.open_line_backlog,
+    ):
+        assert_matches_sql(
+            job(warehouse.spark, warehouse.root), spec(job.__name__), data_dirs["odd"]
+        )
 
 
 def test_the_export_loses_nothing_and_replaces_earlier_years(warehouse):
     schema = ", ".join(f"{name} {kind}" for name, kind in export.MART_COLUMNS.items())
-    texts = [None, 'say "hi", twice', '"', "a\\", '\\"', "two\nlines", "cr\r\nlf", "\ttab ", "NULL", "#1", "東京𝒜"]
-    rows = [(2024, text, date(2024, 1, 2), 2**40, text, "Male", text, text, text, text, None, 7) for text in texts]
+    texts = [
+        None,
+        'say "hi", twice',
+        '"',
+        "a\\",
+        '\\"',
+        "two\nlines",
+        "cr\r\nlf",
+        "\ttab ",
+        "NULL",
+        "#1",
+        "東京𝒜",
+    ]
+    rows = [
+        (2024, text, date(2024, 1, 2), 2**40, text, "Male", text, text, text, text, None, 7)
+        for text in texts
+    ]
     rows.append((0, *[None] * 11))
     export.write_mart(warehouse, small_frame(warehouse.spark, [(1999, *rows[1][1:])], schema))
     export.write_mart(warehouse, small_frame(warehouse.spark, rows, schema))

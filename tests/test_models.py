@@ -9,13 +9,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
-from tallyhouse.models import elasticity, jobs, lateness, outlook, recommendations, revenue, segments
+from tallyhouse.models import (
+    elasticity,
+    jobs,
+    lateness,
+    outlook,
+    recommendations,
+    revenue,
+    segments,
+)
 from tallyhouse.plans import silver
 from tallyhouse.plans.star import Star
 from tallyhouse.session import small_frame
 from tallyhouse.sources import feeds
 from tallyhouse.specs import spec
-from tests.helpers import assert_matches_sql, assert_rows, raw_table, run_sql, sale, sales_lines, sample_data
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    raw_table,
+    run_sql,
+    sale,
+    sales_lines,
+    sample_data,
+)
 
 
 @pytest.fixture
@@ -24,7 +40,7 @@ def data_dir():
 
 
 def checked(result, learned: str, facts: str, data_dir: str) -> pd.DataFrame:
-    """A model's result, once all columns but the learned one are found to equal the SQL for them."""
+    """A model's result, once all columns but the learned one are found to equal their SQL."""
     exact = result.drop(learned)
     assert_matches_sql(exact, f"SELECT {', '.join(exact.columns)} FROM ({spec(facts)})", data_dir)
     return result.toPandas()
@@ -59,22 +75,37 @@ def test_segments_are_tight_and_numbered_by_revenue(spark, data_dir):
 
 @pytest.mark.parametrize("amounts", [[7, 7], [7, 7, 9], [1] * 40 + [1000, 1001, 1002, 10**9]])
 def test_few_distinct_buyers_each_get_a_segment(spark, amounts):
-    lines = sales_lines(spark, [sale(customer=number, amount=amount) for number, amount in enumerate(amounts)])
+    lines = sales_lines(
+        spark, [sale(customer=number, amount=amount) for number, amount in enumerate(amounts)]
+    )
     found = segments.segment_buyers(lines).select("segment", "revenue").distinct()
     assert_rows(found, enumerate(sorted(set(amounts)), start=1))
 
 
 def test_churn_is_ranked_better_than_by_recency(spark, data_dir):
-    buyers = checked(jobs.churn_prediction(spark, data_dir), "churn_probability", "customer_outcomes", data_dir)
-    assert area_under_roc(buyers.churn_probability, buyers.churned) > area_under_roc(buyers.recency_days, buyers.churned)
+    buyers = checked(
+        jobs.churn_prediction(spark, data_dir), "churn_probability", "customer_outcomes", data_dir
+    )
+    assert area_under_roc(buyers.churn_probability, buyers.churned) > area_under_roc(
+        buyers.recency_days, buyers.churned
+    )
     assert error_relative_to_constant(buyers.churn_probability, buyers.churned) < 0.8
 
 
 def test_predicted_value_adds_up_and_finds_the_best_customers(spark, data_dir):
-    buyers = checked(jobs.customer_value_forecast(spark, data_dir), "predicted_revenue", "customer_outcomes", data_dir)
+    buyers = checked(
+        jobs.customer_value_forecast(spark, data_dir),
+        "predicted_revenue",
+        "customer_outcomes",
+        data_dir,
+    )
 
     def held_by_top_fifth(by: str) -> int:
-        return buyers.sort_values([by, "customer_id"], ascending=[False, True]).actual_revenue[: len(buyers) // 5].sum()
+        return (
+            buyers.sort_values([by, "customer_id"], ascending=[False, True])
+            .actual_revenue[: len(buyers) // 5]
+            .sum()
+        )
 
     assert (buyers.predicted_revenue >= 0).all()
     assert buyers.predicted_revenue.sum() == pytest.approx(buyers.actual_revenue.sum(), rel=0.2)
@@ -82,8 +113,15 @@ def test_predicted_value_adds_up_and_finds_the_best_customers(spark, data_dir):
 
 
 def test_the_revenue_forecast_beats_the_flat_baseline(spark, data_dir):
-    months = checked(jobs.revenue_forecast(spark, data_dir), "forecast_revenue", "category_outcomes", data_dir)
-    errors = months[["forecast_revenue", "baseline_revenue"]].sub(months.actual_revenue, axis=0).abs().sum()
+    months = checked(
+        jobs.revenue_forecast(spark, data_dir), "forecast_revenue", "category_outcomes", data_dir
+    )
+    errors = (
+        months[["forecast_revenue", "baseline_revenue"]]
+        .sub(months.actual_revenue, axis=0)
+        .abs()
+        .sum()
+    )
     assert (months.forecast_revenue >= 0).all()
     assert errors.forecast_revenue < 0.9 * errors.baseline_revenue
 
@@ -93,14 +131,24 @@ def test_the_revenue_forecast_continues_a_clean_trend_and_season(spark):
         return int(1e6 * 1.01 ** ((year - 2021) * 12 + month) * (3 if month == 12 else 1))
 
     months = [(year, month) for year in range(2021, 2025) for month in range(1, 13)]
-    sales = [sale(ordered=year * 10000 + month * 100 + 1, amount=amount(year, month)) for year, month in months] * 30
+    sales = [
+        sale(ordered=year * 10000 + month * 100 + 1, amount=amount(year, month))
+        for year, month in months
+    ] * 30
     products = small_frame(spark, [("P1", "Audio")], "product_number string, category string")
-    forecast = revenue.forecast_categories(sales_lines(spark, [*sales, sale(ordered=20110701)]), products).toPandas()
+    forecast = revenue.forecast_categories(
+        sales_lines(spark, [*sales, sale(ordered=20110701)]), products
+    ).toPandas()
     assert list(forecast.forecast_revenue) == pytest.approx(list(forecast.actual_revenue), rel=1e-4)
 
 
 def test_late_orders_are_predicted_better_than_by_a_constant(spark, data_dir):
-    orders = checked(jobs.late_shipment_prediction(spark, data_dir), "late_probability", "order_outcomes", data_dir)
+    orders = checked(
+        jobs.late_shipment_prediction(spark, data_dir),
+        "late_probability",
+        "order_outcomes",
+        data_dir,
+    )
     assert error_relative_to_constant(orders.late_probability, orders.is_late) < 0.85
 
 
@@ -117,7 +165,9 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, data_dir, dat
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     offers = defaultdict(list)
-    for row in jobs.product_recommendations(spark, folder).orderBy(F.desc("score"), "product_number").collect():
+    for row in jobs.product_recommendations(spark, folder).orderBy(
+        F.desc("score"), "product_number"
+    ).collect():
         offers[row.customer_id].append(row.product_number)
         assert row.rank_no == len(offers[row.customer_id])
         assert row.bought_later == ((row.customer_id, row.product_number) in later)
@@ -125,7 +175,9 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, data_dir, dat
     hits = popular_hits = 0
     for customer, products in owned.items():
         unbought = list(islice((product for product in popular if product not in products), 5))
-        assert len(offers[customer]) == len((set(offers[customer]) - products) & buyers.keys()) == len(unbought)
+        assert len(offers[customer]) == len(
+            (set(offers[customer]) - products) & buyers.keys()
+        ) == len(unbought)
         hits += sum((customer, product) in later for product in offers[customer])
         popular_hits += sum((customer, product) in later for product in unbought)
     assert offers.keys() == owned.keys()
@@ -135,19 +187,27 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, data_dir, dat
 def test_elasticity_is_not_misled_by_differences_between_products(spark):
     prices = {"P1": (10, 8), "P2": (1000, 80)}
     sales = [
-        sale(product=product, price=price * step, quantity=quantity // step, amount=price * quantity)
+        sale(
+            product=product, price=price * step, quantity=quantity // step, amount=price * quantity
+        )
         for product, (price, quantity) in prices.items()
         for step in (1, 2, 4)
     ]
     products = small_frame(spark, [], "product_number string, category string")
-    found = elasticity.category_elasticities(raw_table(spark, feeds.SALES, [*sales, sale(price=999)]), products)
+    found = elasticity.category_elasticities(
+        raw_table(spark, feeds.SALES, [*sales, sale(price=999)]), products
+    )
     assert_rows(found, [("Unknown", 6, 2, -1.0)])
 
 
 PREDICTIONS = {
-    "value": lambda lines, star: outlook.predict_value(lines).select("customer_id", "predicted_revenue"),
+    "value": lambda lines, star: outlook.predict_value(lines).select(
+        "customer_id", "predicted_revenue"
+    ),
     "products": lambda lines, star: recommendations.recommend(lines).drop("bought_later"),
-    "revenue": lambda lines, star: revenue.forecast_categories(lines, star.categories()).drop("actual_revenue"),
+    "revenue": lambda lines, star: revenue.forecast_categories(lines, star.categories()).drop(
+        "actual_revenue"
+    ),
 }
 
 
@@ -162,7 +222,12 @@ def test_ship_dates_after_the_cutoff_change_no_late_probability(spark, data_dirs
     star = Star.at(spark, data_dirs["sample"])
     delay = F.when(F.col("ship_date") > rules.MODEL_CUTOFF, 30).otherwise(0)
     actual, delayed = (
-        lateness.predict_late_orders(lines, star.countries(), star.silver(silver.PRODUCTS)).drop("is_late")
-        for lines in (star.lines(), star.lines().withColumn("ship_date", F.date_add("ship_date", delay)))
+        lateness.predict_late_orders(lines, star.countries(), star.silver(silver.PRODUCTS)).drop(
+            "is_late"
+        )
+        for lines in (
+            star.lines(),
+            star.lines().withColumn("ship_date", F.date_add("ship_date", delay)),
+        )
     )
     assert_rows(actual, delayed.collect())

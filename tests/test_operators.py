@@ -32,7 +32,9 @@ def skewed(shuffling_spark):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_equals_a_plain_join(skewed, how):
     rows, dimension = skewed
-    assert_rows(joins.lookup(rows, dimension, "key", how), rows.join(dimension, "key", how).collect())
+    assert_rows(
+        joins.lookup(rows, dimension, "key", how), rows.join(dimension, "key", how).collect()
+    )
 
 
 def test_lookup_spreads_frequent_and_null_keys(shuffling_spark):
@@ -41,7 +43,11 @@ def test_lookup_spreads_frequent_and_null_keys(shuffling_spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(30_000, numPartitions=32).selectExpr("if(id % 2 = 0, 7, NULL) AS key")
     joined = joins.lookup(rows, session.range(10).toDF("key"), "key")
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
+    tasks = (
+        joined.withColumn("task", F.spark_partition_id())
+        .groupBy("key")
+        .agg(F.count_distinct("task"))
+    )
     assert all(count >= 4 for _, count in tasks.collect())
 
 
@@ -57,48 +63,68 @@ def test_null_keys_are_orphans_and_repeated_parents_multiply_nothing(spark):
     child = small_frame(spark, [(1,), (1,), (2,), (None,)], "key int")
     parent = small_frame(spark, [(1,), (1,), (None,)], "key int")
     assert_rows(joins.orphans(child, parent, "key"), [(2,), (None,)])
-    assert_rows(joins.flag_known(child, parent, "key", "known"), [(1, True), (1, True), (2, False), (None, False)])
+    assert_rows(
+        joins.flag_known(child, parent, "key", "known"),
+        [(1, True), (1, True), (2, False), (None, False)],
+    )
 
 
 def test_latest_per_key_keeps_one_whole_record(spark):
     rows = [(1, "z", 1), (1, None, 2), (1, "a", 2), (1, "a", 2), (2, None, None), (None, "x", 9)]
     records = small_frame(spark, rows, "key int, name string, version int").repartition(3)
     latest = latest_per_key(records, ["key"], ["version"], records=F.count("*"))
-    assert_rows(latest, [(1, "a", 2, 4), (2, None, None, 1)])
+    assert_rows(latest, [(1, "a", 2, 4), (2, None, None, 1), (None, "x", 9, 1)])
 
 
 def test_running_totals_carry_over_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
-    rows = [(rng.choice("aaab"), number, rng.choice([0, 0, 0, 5, rng.randrange(99)])) for number in range(500)]
+    rows = [
+        (rng.choice("aaab"), number, rng.choice([0, 0, 0, 5, rng.randrange(99)]))
+        for number in range(500)
+    ]
     frame = small_frame(session, rows, "part string, number int, value int")
-    found = running_totals(frame, [F.desc("value"), "number"], ["part"], rows=F.lit(1), value=F.col("value"))
+    found = running_totals(
+        frame, [F.desc("value"), "number"], ["part"], rows=F.lit(1), value=F.col("value")
+    )
 
     expected = []
     for part in "ab":
         ordered = sorted((row for row in rows if row[0] == part), key=lambda row: (-row[2], row[1]))
         sums = list(accumulate(row[2] for row in ordered))
-        expected += [(*row, index + 1, sums[index], len(ordered), sums[-1]) for index, row in enumerate(ordered)]
+        expected += [
+            (*row, index + 1, sums[index], len(ordered), sums[-1])
+            for index, row in enumerate(ordered)
+        ]
     assert_rows(found, expected)
 
 
 def test_subtotals_equal_a_cube_with_distinct_counts(spark):
     rng = random.Random(2)
-    rows = [tuple(rng.choice([None, *range(size)]) for size in (2, 3, 3, 20, 6, 9)) for _ in range(600)]
+    rows = [
+        tuple(rng.choice([None, *range(size)]) for size in (2, 3, 3, 20, 6, 9)) for _ in range(600)
+    ]
     frame = small_frame(spark, rows, "a int, b int, c int, x int, y int, amount int")
     groupings = [subset for size in (3, 2, 1, 0) for subset in combinations("abc", size)]
     found = subtotals(frame, groupings, {"total": "amount"}, {"xs": "x", "ys": "y"})
     expected = frame.cube("a", "b", "c").agg(
-        F.grouping_id(), F.expr("coalesce(sum(amount), 0)"), F.count_distinct("x"), F.count_distinct("y")
+        F.grouping_id(),
+        F.expr("coalesce(sum(amount), 0)"),
+        F.count_distinct("x"),
+        F.count_distinct("y"),
     )
     assert_rows(found, expected.collect())
 
 
 def test_fill_gaps_runs_through_the_given_day(spark):
-    series = small_frame(spark, [(date(2024, 2, day), day) for day in (1, 3, 9)], "day date, value int")
+    series = small_frame(
+        spark, [(date(2024, 2, day), day) for day in (1, 3, 9)], "day date, value int"
+    )
     filled = fill_gaps(series, "day", "1 DAY", through=date(2024, 2, 4))
-    assert_rows(filled, [(date(2024, 2, day), value) for day, value in [(1, 1), (2, 0), (3, 3), (4, 0)]])
+    assert_rows(
+        filled, [(date(2024, 2, day), value) for day, value in [(1, 1), (2, 0), (3, 3), (4, 0)]]
+    )
 
 
 def test_components_of_chains_hubs_and_cycles(spark):
@@ -110,29 +136,52 @@ def test_components_of_chains_hubs_and_cycles(spark):
         *[(1, 0), (7777, 7777), (None, 3)],
     ]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
-    assert_rows(found, [(node, nodes[0], len(nodes)) for nodes in (chain, hub, cycle) for node in nodes])
+    assert_rows(
+        found, [(node, nodes[0], len(nodes)) for nodes in (chain, hub, cycle) for node in nodes]
+    )
 
 
 @pytest.mark.parametrize("direct_limit", [0, 50, 1000])
 def test_similar_texts_equal_comparing_all_pairs(spark, direct_limit):
     rng = random.Random(3)
-    texts = {(rng.choice([1, 1, 1, 1, 1, 2]), "".join(rng.choices("ab é𝒜", k=rng.randrange(8)))) for _ in range(250)}
-    found = similar_texts(small_frame(spark, list(texts), "block int, text string"), 2, direct_limit)
-    pairs = [(one, a, b, edit_distance(a, b)) for (one, a), (other, b) in combinations(sorted(texts), 2) if one == other]
+    texts = {
+        (rng.choice([1, 1, 1, 1, 1, 2]), "".join(rng.choices("ab é𝒜", k=rng.randrange(8))))
+        for _ in range(250)
+    }
+    found = similar_texts(
+        small_frame(spark, list(texts), "block int, text string"), 2, direct_limit
+    )
+    pairs = [
+        (one, a, b, edit_distance(a, b))
+        for (one, a), (other, b) in combinations(sorted(texts), 2)
+        if one == other
+    ]
     assert_rows(found, [pair for pair in pairs if pair[3] <= 2])
 
 
 @pytest.mark.parametrize("block_size", [4, 256])
 def test_frequent_pairs_and_sets_equal_counting_all_subsets(spark, block_size):
     rng = random.Random(4)
-    rows = [(basket, item) for basket in range(30) for item in rng.choices("abcdefghijkl", k=rng.choice([1, 2, 3, 9]))]
+    rows = [
+        (basket, item)
+        for basket in range(30)
+        for item in rng.choices("abcdefghijkl", k=rng.choice([1, 2, 3, 9]))
+    ]
     rows += [(99, item) for item in "abcdefghijklm"] + [(None, "a"), (1, None)]
     contents = defaultdict(set)
     for basket, item in rows:
         if basket is not None and item is not None:
             contents[basket].add(item)
-    subsets = (combinations(sorted(items), size) for items in contents.values() for size in range(2, len(items) + 1))
-    frequent = {items: count for items, count in Counter(s for of_size in subsets for s in of_size).items() if count >= 3}
+    subsets = (
+        combinations(sorted(items), size)
+        for items in contents.values()
+        for size in range(2, len(items) + 1)
+    )
+    frequent = {
+        items: count
+        for items, count in Counter(s for of_size in subsets for s in of_size).items()
+        if count >= 3
+    }
 
     baskets = Baskets(small_frame(spark, rows, "basket int, item string"), block_size)
     assert baskets.count == len(contents)
@@ -145,6 +194,10 @@ def test_frequent_pairs_and_sets_equal_counting_all_subsets(spark, block_size):
 
 def test_a_huge_basket_is_not_paired_with_itself(spark):
     huge = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
-    small = small_frame(spark, [(basket, item) for basket in (1, 2) for item in (5, 6)], "basket bigint, item bigint")
+    small = small_frame(
+        spark,
+        [(basket, item) for basket in (1, 2) for item in (5, 6)],
+        "basket bigint, item bigint",
+    )
     pairs = Baskets(huge.union(huge.withColumn("basket", F.lit(9))).union(small)).frequent_pairs(3)
     assert_rows(pairs.select("a.item", "b.item", "baskets"), [(5, 6, 4)])

@@ -56,6 +56,18 @@ def test_create_append_truncate_and_drop(warehouse, rows):
     assert not table.exists() and not reopened(warehouse).table("bronze", "t").exists()
 
 
+def test_borrowed_rows_are_never_changed(warehouse, rows, tmp_path):
+    rows((1, "a")).write.parquet(str(tmp_path / "lent"))
+    lent = sorted(tmp_path.rglob("*"))
+    appended, dropped = warehouse.table("bronze", "appended"), warehouse.table("bronze", "dropped")
+    for table in (appended, dropped):
+        table.borrow(str(tmp_path / "lent"), "value int, part string")
+    appended.append(rows((2, "b")))
+    dropped.drop()
+    assert_rows(appended.read(), [(1, "a"), (2, "b")])
+    assert sorted(tmp_path.rglob("*")) == lent
+
+
 def test_replacing_may_change_the_columns(warehouse, rows):
     table = warehouse.table("gold", "t")
     table.replace(rows((1, "a")))
@@ -73,13 +85,17 @@ def test_upsert_replaces_rows_by_key_null_included(warehouse, rows):
 def test_replacing_partitions_adds_replaces_and_empties(warehouse, rows):
     table = warehouse.table("gold", "t", partition_by="part")
     table.replace(rows((1, "kept"), (2, "replaced"), (3, "emptied")))
-    table.replace_partitions(rows((4, "replaced"), (5, "007")), ["replaced", "emptied", "007", "never"])
+    table.replace_partitions(
+        rows((4, "replaced"), (5, "007")), ["replaced", "emptied", "007", "never"]
+    )
     expected = [(1, "kept"), (4, "replaced"), (5, "007")]
     assert_rows(table.read(), expected)
     assert_rows(reopened(warehouse).table("gold", "t").read(), expected)
 
 
-def test_opening_finishes_a_publication_that_stopped_before_the_catalog(warehouse, rows, monkeypatch):
+def test_opening_finishes_a_publication_that_stopped_before_the_catalog(
+    warehouse, rows, monkeypatch
+):
     table = warehouse.table("gold", "t")
     table.replace(rows((1, "a")))
     with monkeypatch.context() as crashed:

@@ -1,4 +1,4 @@
-"""Incremental updates: what they touch, and that reruns and crashes do no harm. All rows are made up."""
+"""Incremental updates: what they touch, and reruns and crashes. All rows are made up."""
 
 import os
 from datetime import date
@@ -36,7 +36,11 @@ def test_append_judges_each_file_on_its_own(warehouse, dropped):
     table = warehouse.table("bronze", "sales")
     files = dropped({1: [sale()] + ["bad"] * 10, 2: [sale()] + ["bad"] * 11, 3: []})
     drops.append(table, files)
-    expected = [("1.csv", "appended", 11, 10, 1, 2), ("2.csv", "refused", 12, 11, 0, 2), ("3.csv", "appended", 0, 0, 0, 2)]
+    expected = [
+        ("1.csv", "appended", 11, 10, 1, 2),
+        ("2.csv", "refused", 12, 11, 0, 2),
+        ("3.csv", "appended", 0, 0, 0, 2),
+    ]
     assert_rows(drops.append(table, files), expected)
     assert drops.quarantine_table(warehouse).read().count() == 21
 
@@ -44,11 +48,18 @@ def test_append_judges_each_file_on_its_own(warehouse, dropped):
 def test_an_order_is_replaced_whole_by_its_last_delivery(warehouse, dropped):
     sales = MonthlySales(warehouse)
     history, keyless = sale("OLD", ordered=20230505), sale(" ", ordered=0)
-    sales.initialize(raw_table(warehouse.spark, feeds.SALES, [history, keyless, sale("O1"), sale("O1", "P2")]))
+    sales.initialize(
+        raw_table(warehouse.spark, feeds.SALES, [history, keyless, sale("O1"), sale("O1", "P2")])
+    )
     untouched = files_of(sales, "2023-05")
 
     first, last = [sale(" o1", ordered=20240202), keyless], [sale("O1 ", ordered=20240303)] * 2
-    expected = [(*history, None), (*keyless, None), (*keyless, "9.csv"), *[(*last[0], "10.csv")] * 2]
+    expected = [
+        (*history, None),
+        (*keyless, None),
+        (*keyless, "9.csv"),
+        *[(*last[0], "10.csv")] * 2,
+    ]
     for files in ({9: first, 10: last}, {9: first, 10: last}, {9: first}):
         sales.upsert_orders(dropped(files))
         assert_rows(sales.table.read().select(*feeds.SALES.columns, "source_file"), expected)
@@ -60,10 +71,17 @@ def test_reloading_months_leaves_the_others_unwritten(warehouse):
     stored = [sale(ordered=day) for day in (20231130, 20231201, 20240131, 20240201, 0)]
     sales.initialize(raw_table(warehouse.spark, feeds.SALES, stored))
     untouched = files_of(sales, "2023-11")
-    restated = raw_table(warehouse.spark, feeds.SALES, [sale(ordered=day, amount=7) for day in (20240101, 20240201, 0)])
+    restated = raw_table(
+        warehouse.spark,
+        feeds.SALES,
+        [sale(ordered=day, amount=7) for day in (20240101, 20240201, 0)],
+    )
     for _ in range(2):
         sales.reload_months(restated, date(2023, 12, 1), date(2024, 1, 31))
-        assert_rows(sales.totals(), [("2023-11", 1, 10), ("2024-01", 1, 7), ("2024-02", 1, 10), ("undated", 1, 10)])
+        assert_rows(
+            sales.totals(),
+            [("2023-11", 1, 10), ("2024-01", 1, 7), ("2024-02", 1, 10), ("undated", 1, 10)],
+        )
     assert files_of(sales, "2023-11") == untouched != []
 
 
@@ -72,9 +90,17 @@ def test_merging_an_extract_twice_changes_nothing(warehouse):
         return number, None, name, None, None, None, date(year, 1, 1)
 
     customers = CurrentCustomers(warehouse)
-    customers.initialize(raw_table(warehouse.spark, feeds.CUSTOMERS, [customer(1, None), customer(2, "a"), customer(3, "c")]))
+    customers.initialize(
+        raw_table(
+            warehouse.spark,
+            feeds.CUSTOMERS,
+            [customer(1, None), customer(2, "a"), customer(3, "c")],
+        )
+    )
     current = [customer(1, None), customer(2, "A", 2019), customer(4, "d")]
-    extract = raw_table(warehouse.spark, feeds.CUSTOMERS, [*current, customer(4, "z", 2018), customer(None, "x")])
+    extract = raw_table(
+        warehouse.spark, feeds.CUSTOMERS, [*current, customer(4, "z", 2018), customer(None, "x")]
+    )
     actions = customers.merge(extract).select("cst_id", "action")
     assert_rows(actions, [(1, "unchanged"), (2, "updated"), (3, "deleted"), (4, "inserted")])
     assert_rows(customers.merge(extract), [(*record, "unchanged") for record in current])
@@ -84,7 +110,9 @@ def test_merging_an_extract_twice_changes_nothing(warehouse):
 def test_totals_take_each_file_once_even_after_a_crash(warehouse, dropped, monkeypatch):
     totals = CustomerTotals(warehouse)
     totals.initialize(raw_table(warehouse.spark, feeds.SALES, [sale(), sale(customer=None)]))
-    first, second = [sale(ordered=20250101, amount=5)], [sale(customer=2, ordered=0, amount=None, price=None)]
+    first, second = (
+        [sale(ordered=20250101, amount=5)], [sale(customer=2, ordered=0, amount=None, price=None)]
+    )
     totals.refresh(dropped({1: first}))
 
     def publish_all_but_totals(table: Table, contents, publish=Table.publish) -> None:
