@@ -42,10 +42,12 @@ def rebuild_from_bronze(warehouse: Warehouse, as_of: date = rules.SNAPSHOT_DATE)
 def _audited(warehouse: Warehouse, layer: str, load: Callable[[], tuple[int, int]]) -> None:
     """Run a load that returns its loaded and dropped rows, and record how it ended."""
     run, step = audit.LoadRun(warehouse, layer), audit.Step(1, status="loaded")
+    run.store()
     try:
         step.rows_loaded, step.rows_rejected = load()
     except (*audit.LOAD_ERRORS, gold.IntegrityError) as error:
         step.status, step.error = "failed", error
-    run.record(step)
+    run.note(step)
+    run.store()
     if step.error:
         raise step.error

@@ -1,6 +1,7 @@
 """The gold layer: CRM and ERP data combined into a star of customers, products and sales."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.staging import computed_once
 from tallyhouse.plans import silver
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
 
+_DIMENSIONS = ("dim_customer", "dim_product")
+
 
 class IntegrityError(Exception):
     """A newly built star breaks one of its guarantees, and was not published."""
@@ -135,6 +139,20 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
     return customers.row_count + products.row_count + fact.row_count
 
 
+def restate_period(warehouse: Warehouse, sales: DataFrame, first: date, last: date) -> None:
+    """Replace the stored fact rows ordered from ``first`` to ``last`` by those silver ``sales``.
+
+    Only the years of that period are rewritten. The stored dimensions give the new rows their keys.
+    """
+    fact, years = fact_table(warehouse), range(first.year, last.year + 1)
+    in_period = F.col("order_date").between(first, last)
+    dimensions = [warehouse.table("gold", name).read() for name in _DIMENSIONS]
+    lines = computed_once(sales, *sales.columns).where(in_period)
+    restated = with_order_year(fact_sales(lines, *dimensions))
+    others = fact.read().where(F.col("order_year").isin(*years) & ~in_period)
+    fact.replace_partitions(others.unionByName(restated), years)
+
+
 def with_order_year(lines: DataFrame) -> DataFrame:
     """Sales lines with their ``order_year``, which is 0 if they are undated."""
     return lines.selectExpr("*", "coalesce(year(order_date), 0) AS order_year")
@@ -152,7 +170,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         warehouse.table("gold", name).read().selectExpr(
             f"'{name}' AS table_name", "0 AS order_year", "count(*) AS row_count"
         )
-        for name in ("dim_customer", "dim_product")
+        for name in _DIMENSIONS
     ]
     fact = fact_table(warehouse).read()
     years = fact.groupBy(F.lit("fact_sales").alias("table_name"), "order_year").agg(

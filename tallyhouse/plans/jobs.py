@@ -169,6 +169,15 @@ def gold_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.control_totals(warehouse)
 
 
+def gold_window_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the stored star after the restated months alone are reloaded into it."""
+    rehearsal = Rehearsal(spark, data_dir)
+    start = partial(gold.load_layer, rehearsal.warehouse, Star(rehearsal.snapshot.raw).silver)
+    _, restated = side_by_side(spark, [start, partial(rehearsal.well_formed_rows, feeds.SALES)])
+    gold.restate_period(rehearsal.warehouse, silver.SALES(restated), *RESTATED_PERIOD)
+    return gold.control_totals(rehearsal.warehouse)
+
+
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by country and category, from CSV files through all three stored layers."""
     rehearsal = Rehearsal(spark, data_dir)

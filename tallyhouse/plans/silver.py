@@ -196,9 +196,9 @@ def load_layer(
     """Replace the silver tables, and count each raw row as keyless, superseded or written."""
 
     def load(cleansing: Cleansing) -> tuple:
-        account = Observation()
-        rows = cleansing(read_raw(cleansing.feed), as_of, account)
-        written = warehouse.table("silver", cleansing.name).replace(rows)
+        table, account = warehouse.table("silver", cleansing.name), Observation()
+        table.replace(cleansing(read_raw(cleansing.feed), as_of, account))
+        written = table.read().count()
         read, without_key = account.get["read"], account.get["without_key"]
         return cleansing.feed.table, read, without_key, read - without_key - written, written
 

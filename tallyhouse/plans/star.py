@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import rules
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans import gold, silver
+from tallyhouse.plans import gold, ingest, silver
 from tallyhouse.sources import feeds
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,10 +24,12 @@ class Star:
 
     @staticmethod
     def at(spark: SparkSession, folder: str) -> Star:
-        """The stored star if the folder is a built warehouse, else views over its snapshot."""
+        """A warehouse's stored star, or else views over its bronze tables or over a snapshot."""
         warehouse = Warehouse(spark, folder)
         if gold.fact_table(warehouse).version():
             return StoredStar(warehouse)
+        if any(ingest.bronze_table(warehouse, feed).version() for feed in feeds.FEEDS):
+            return Star(StoredStar(warehouse).raw)
         return Star(Snapshot(spark, folder).raw)
 
     def silver(self, cleansing: silver.Cleansing) -> DataFrame:

@@ -182,6 +182,9 @@ def test_a_star_with_a_repeated_key_is_not_published(warehouse, data_dirs):
 
 def test_reports_from_a_built_warehouse_equal_those_from_its_snapshot(warehouse, data_dirs):
     bronze.import_tables(warehouse, Snapshot(warehouse.spark, data_dirs["odd"]).raw)
+    from_bronze = reports.top_products(warehouse.spark, warehouse.root)
+    assert_matches_sql(from_bronze, spec("top_products"), data_dirs["odd"])
+
     rebuild_from_bronze(warehouse)
     assert isinstance(Star.at(warehouse.spark, warehouse.root), StoredStar)
     for job in (
