@@ -26,8 +26,11 @@ def int_to_date(name: str) -> Column:
 
 def bound_date(value: Column, earliest: Column, latest: Column | None = None) -> Column:
     """A date or timestamp, or null outside inclusive bounds. A null bound does not constrain."""
-    outside = value < earliest if latest is None else (value < earliest) | (value > latest)
-    return F.when(outside, None).otherwise(value)
+    # In this form Spark computes an expensive value once, and not again for the result.
+    clamped = F.greatest(value, earliest)
+    if latest is not None:
+        clamped = F.least(clamped, latest)
+    return F.when(clamped == value, value)
 
 
 def completed_years(start: Column | str, end: Column | str) -> Column:

@@ -17,11 +17,14 @@ from tallyhouse.plans.star import dated, enrich
 #: A month with under this share of a typical month's lines holds only mistyped dates.
 REGULAR_MONTH_SHARE = 0.2
 
-#: A category's own seasons weigh as much as the shop's once it has this many lines per season.
-SEASON_PRIOR_LINES = 300
+#: A category's own seasons weigh as much as the shop's once it has this many orders per season.
+SEASON_PRIOR_ORDERS = 50
 
-#: Likewise for its own growth, with this many lines in all.
-TREND_PRIOR_LINES = 5000
+#: Likewise for its own growth, with this many orders in all.
+TREND_PRIOR_ORDERS = 5000
+
+#: A month's weight in the current level halves with every so many months of age.
+LEVEL_HALF_LIFE = 12
 
 
 def forecast_categories(
@@ -32,24 +35,29 @@ def forecast_categories(
 ) -> DataFrame:
     """Forecast, baseline and actual revenue per category for the months after ``cutoff``.
 
-    ``cutoff`` is the last day of a month. The forecast is the level of the twelve months up to
-    it, grown by a trend and shaped by a seasonal factor. A small category's own trend and
-    seasons are mostly noise, so both are drawn towards those of the whole shop. The baseline is
-    the plain mean of those twelve months, and stands in where the history allows no forecast.
+    ``cutoff`` is the last day of a month. The forecast is the category's recent level, grown by
+    a trend and shaped by a seasonal factor. A small category's own trend and seasons are mostly
+    noise, so both are drawn towards those of the whole shop. The baseline is the plain mean of
+    the last twelve months, and stands in where the history allows no forecast.
     """
     t = f"(year(order_date) - {cutoff.year}) * 12 + month(order_date) - {cutoff.month}"
     months = stage(
         enrich(dated(lines), products=products.select("product_number", "category"))
         .groupBy("category", F.expr(t).alias("t"))
-        .agg(F.count("*").alias("lines"), total("amount").alias("revenue"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("greatest(count(DISTINCT order_number), 1) AS orders"),
+            total("amount").alias("revenue"),
+        )
     )
     history = months.where("t <= 0")
     months_ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))
+    regular = _regular_months(history)
     forecasts = (
-        _with_level(_with_factor(_with_trend(_seasons(history))))
+        _with_level(_with_factor(_with_trend(_seasons(regular, _value_reliability(regular)))))
         .withColumn("t", months_ahead)
         .where("t % 12 = season")
-        .selectExpr("category", "t", "level * exp(factor + trend * t) AS forecast")
+        .selectExpr("category", "t", "exp(level + factor + trend * t) AS forecast")
     )
     return (
         history.groupBy("category")
@@ -67,8 +75,8 @@ def forecast_categories(
     )
 
 
-def _seasons(history: DataFrame) -> DataFrame:
-    """The regular months summed up per category and ``season``, the month of the year.
+def _regular_months(history: DataFrame) -> DataFrame:
+    """The months with real sales, each with its ``log_value`` per order.
 
     A typical month is the one that the median line falls in, which neither many stray months
     nor one huge month can move.
@@ -77,42 +85,71 @@ def _seasons(history: DataFrame) -> DataFrame:
         history.selectExpr("*", "sum(lines) OVER (PARTITION BY t) AS shop_lines")
         .selectExpr("*", "percentile(shop_lines, 0.5, lines) OVER () AS typical")
         .where(f"shop_lines >= {REGULAR_MONTH_SHARE} * typical AND revenue > 0")
-        .groupBy("category", F.expr("pmod(t, 12) AS season"))
+        .selectExpr("*", "pmod(t, 12) AS season", "ln(revenue / orders) AS log_value")
+    )
+
+
+def _value_reliability(regular: DataFrame) -> float:
+    """The share of the variance in order value that trend and seasons explain, from 0 to 1.
+
+    In a small shop a few huge orders decide a month's order value, and learning seasons from it
+    would only repeat that chance. The number of orders is much steadier.
+    """
+    seasons = (
+        regular.selectExpr("*", "var_samp(log_value) OVER (PARTITION BY category) AS variance")
+        .groupBy("category", "season")
+        .agg(
+            F.expr("regr_syy(log_value, t) * (1 - regr_r2(log_value, t)) AS unexplained"),
+            F.expr("(count(*) - 2) * max(variance) AS by_chance"),
+        )
+        .where("by_chance > 0")
+    )
+    return seasons.selectExpr("greatest(1 - sum(unexplained) / sum(by_chance), 0D)").first()[0]
+
+
+def _seasons(regular: DataFrame, value_reliability: float) -> DataFrame:
+    """Log demand, which is orders times the reliable part of their value, summed up by season."""
+    demand = f"ln(orders) + {value_reliability!r}D * log_value"
+    recency = f"pow(2, t / {LEVEL_HALF_LIFE})"
+    return (
+        regular.groupBy("category", "season")
         .agg(
-            F.expr("sum(lines) AS lines"),
+            F.expr("sum(orders) AS orders"),
             F.expr("avg(t) AS mean_t"),
-            F.expr("avg(ln(revenue)) AS mean_log"),
-            F.expr("regr_sxy(ln(revenue), t) AS sxy"),
-            F.expr("regr_sxx(ln(revenue), t) AS sxx"),
-            F.expr("sum(if(t > -12, revenue, 0)) AS last_years_revenue"),
+            F.expr(f"avg({demand}) AS mean_demand"),
+            F.expr(f"regr_sxy({demand}, t) AS sxy"),
+            F.expr(f"regr_sxx({demand}, t) AS sxx"),
+            F.expr(f"sum({recency}) AS recency"),
+            F.expr(f"sum({recency} * t) AS recent_t"),
+            F.expr(f"sum({recency} * ln(revenue)) AS recent_log_revenue"),
         )
-        .selectExpr("*", "sum(lines) OVER (PARTITION BY category) AS category_lines")
+        .selectExpr("*", "sum(orders) OVER (PARTITION BY category) AS category_orders")
     )
 
 
 def _with_trend(seasons: DataFrame) -> DataFrame:
-    """Add the monthly slope of log revenue, fitted within seasons so that like months compare."""
+    """Add the monthly slope of log demand, fitted within seasons so that like months compare."""
     category = Window.partitionBy("category")
     own = F.try_divide(F.sum("sxy").over(category), F.sum("sxx").over(category))
-    shop = F.zeroifnull(F.expr("try_divide(sum(lines * sxy) OVER (), sum(lines * sxx) OVER ())"))
-    return seasons.withColumn("trend", _blend(own, shop, "category_lines", TREND_PRIOR_LINES))
+    shop = F.zeroifnull(F.expr("try_divide(sum(orders * sxy) OVER (), sum(orders * sxx) OVER ())"))
+    return seasons.withColumn("trend", _blend(own, shop, "category_orders", TREND_PRIOR_ORDERS))
 
 
 def _with_factor(seasons: DataFrame) -> DataFrame:
-    """Add how far each season's log revenue lies above the category's trend line."""
-    intercept = F.expr("mean_log - trend * mean_t")
+    """Add how far each season's log demand lies above the category's trend line."""
+    intercept = F.expr("mean_demand - trend * mean_t")
     own = intercept - F.avg(intercept).over(Window.partitionBy("category"))
-    season, weight = Window.partitionBy("season"), F.col("category_lines")
+    season, weight = Window.partitionBy("season"), F.col("category_orders")
     shop = F.sum(weight * F.col("own_factor")).over(season) / F.sum(weight).over(season)
-    factor = _blend(F.col("own_factor"), shop, "lines", SEASON_PRIOR_LINES)
+    factor = _blend(F.col("own_factor"), shop, "orders", SEASON_PRIOR_ORDERS)
     return seasons.withColumn("own_factor", own).withColumn("factor", factor)
 
 
 def _with_level(seasons: DataFrame) -> DataFrame:
-    """Add the level at which trend and factors reproduce the last twelve months' total."""
+    """Add the mean log revenue that trend and factors leave, with recent months weighing most."""
     category = Window.partitionBy("category")
-    last_years_shape = F.expr("exp(factor - trend * pmod(-season, 12))")
-    level = F.sum("last_years_revenue").over(category) / F.sum(last_years_shape).over(category)
+    left = F.expr("recent_log_revenue - recency * factor - recent_t * trend")
+    level = F.try_divide(F.sum(left).over(category), F.sum("recency").over(category))
     return seasons.withColumn("level", level)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.operators.calendar import fill_gaps
+from tallyhouse.operators.staging import computed_once
 from tallyhouse.plans import silver
 from tallyhouse.plans.star import dated, enrich
 
@@ -59,9 +60,11 @@ def daily_backlog(raw_sales: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> Da
     the latter is left out. A line changes the backlog on at most three days, and the backlog is
     the running sum of those changes.
     """
-    lines = dated(raw_sales.withColumns(silver.SALES.columns(as_of)))
+    cleansed = raw_sales.withColumns(silver.SALES.columns(as_of))
+    lines = computed_once(cleansed, "sls_ship_dt", "order_date", "ship_date", "due_date", "amount")
     alike = (
-        lines.where("sls_ship_dt IS NULL OR ship_date IS NOT NULL")
+        dated(lines)
+        .where("sls_ship_dt IS NULL OR ship_date IS NOT NULL")
         .groupBy("order_date", "ship_date", "due_date")
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(amount), 0) AS amount"))
         .selectExpr("*", "if(due_date IS NULL OR ship_date <= due_date, 0, n) AS late")

@@ -142,6 +142,15 @@ def test_the_revenue_forecast_continues_a_clean_trend_and_season(spark):
     assert list(forecast.forecast_revenue) == pytest.approx(list(forecast.actual_revenue), rel=1e-4)
 
 
+def test_one_huge_order_does_not_become_a_season(spark):
+    days = [year * 10000 + month * 100 + 1 for year in range(2021, 2025) for month in range(1, 13)]
+    sales = [sale(f"{day}-{number}", ordered=day) for day in days for number in range(20)]
+    sales.append(sale("huge", ordered=20220801, amount=2000))
+    products = small_frame(spark, [("P1", "Audio")], "product_number string, category string")
+    forecast = revenue.forecast_categories(sales_lines(spark, sales), products).toPandas()
+    assert list(forecast.forecast_revenue) == pytest.approx([200] * 6, rel=0.1)
+
+
 def test_late_orders_are_predicted_better_than_by_a_constant(spark, data_dir):
     orders = checked(
         jobs.late_shipment_prediction(spark, data_dir),
