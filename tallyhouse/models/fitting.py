@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import total
+
 
 def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rows with the given columns as the vector ``features``."""
@@ -21,17 +23,12 @@ def fit_probability(
 
     Without examples of both outcomes it is Laplace's rule of succession, the same for all rows.
     """
-    examples = examples.selectExpr(
-        *features, f"double({label}) AS label", f"double({weight}) AS weight"
-    )
-    positives, everything = (
-        examples.selectExpr("sum(label * weight)", "sum(weight)").fillna(0).first()
-    )
+    labelled = _labelled(examples, features, label, weight)
+    weights = labelled.select(total(F.expr("label * weight")), total("weight"))
+    positives, everything = weights.first()
     if not 0 < positives < everything:
         return F.lit((positives + 1) / (everything + 2))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(
-        assembled(examples, features)
-    )
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(labelled)
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
@@ -39,11 +36,14 @@ def fit_proportional(
     examples: DataFrame, features: Sequence[str], label: str, weight: str
 ) -> Column:
     """The weighted least-squares estimate of ``label`` that is 0 where all features are."""
-    examples = examples.selectExpr(
-        *features, f"double({label}) AS label", f"double({weight}) AS weight"
-    )
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    return _linear(0, regression.fit(assembled(examples, features)).coefficients, features)
+    model = regression.fit(_labelled(examples, features, label, weight))
+    return _linear(0, model.coefficients, features)
+
+
+def _labelled(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
+    outcome = [f"double({label}) AS label", f"double({weight}) AS weight"]
+    return assembled(examples.selectExpr(*features, *outcome), features)
 
 
 def _linear(intercept: float, coefficients: Sequence[float], features: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ Both models learn by going back in time: they describe the customers as of two e
 whose following months are already known at the cutoff.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ _VALUE_FEATURES = {
 
 def customer_snapshots(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
     """Each buyer's past and future, as seen from the cutoff and from ``months_back`` earlier."""
-    same_season = -(-horizon_months // 12) * 12
+    same_season = math.ceil(horizon_months / 12) * 12
     months_back = sorted({0, horizon_months, same_season})
     recent_from = f"add_months(tomorrow, -{horizon_months})"
     ahead_until = f"add_months(tomorrow, {horizon_months})"
@@ -73,12 +74,10 @@ def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
 
 
 def _with_churn_probability(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
-    snapshots = _with_features(
-        stage(customer_snapshots(lines, cutoff, horizon_months)), _CHURN_FEATURES
-    )
-    probability = fit_probability(
-        snapshots.where("months_back > 0"), list(_CHURN_FEATURES), "churned"
-    )
+    snapshots = stage(customer_snapshots(lines, cutoff, horizon_months))
+    snapshots = _with_features(snapshots, _CHURN_FEATURES)
+    examples = snapshots.where("months_back > 0")
+    probability = fit_probability(examples, list(_CHURN_FEATURES), "churned")
     return snapshots.withColumn("churn_probability", probability)
 
 
@@ -99,9 +98,8 @@ def predict_value(
     recent spending. It is linear in spending, so it holds for accounts of any size. With too
     short a history to learn from, it repeats the recent revenue.
     """
-    snapshots = _with_features(
-        _with_churn_probability(lines, cutoff, horizon_months), _VALUE_FEATURES
-    )
+    snapshots = _with_churn_probability(lines, cutoff, horizon_months)
+    snapshots = _with_features(snapshots, _VALUE_FEATURES)
     examples = snapshots.where("months_back > 0")
     if examples.isEmpty():
         prediction = F.col("recent_revenue")

@@ -1,59 +1,92 @@
-"""An exact self-join on edit distance that does not compare everything with everything."""
+"""An exact self-join on edit distance that does not compare everything with everything.
+
+Cut a text into segments. Then k edits touch at most k of them, and all others reappear in the
+edited text, shifted by at most k places (the pigeonhole filter of Pass-Join; Li et al., VLDB 2012).
+Texts are therefore joined on signatures that leave out k segments, and only matches are verified.
+"""
+
+from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.staging import spread, stage_counted
+from tallyhouse.operators.staging import spread
+from tallyhouse.session import small_frame
+
+#: More segments mean more signatures but fewer chance matches. Texts get one more segment each
+#: time their block is this many times larger.
+GROWTH_PER_SEGMENT = 8
+
+#: However large its block, a text's signatures leave out k of at most k plus this many segments.
+MAX_KEPT_SEGMENTS = 6
+
+#: The kept segments from ``first`` up to ``end``, and how far earlier edits ``shift`` them.
+_Run = tuple[int, int, int]
 
-#: Up to this many texts in a block, comparing them directly is cheaper than indexing them.
-DIRECT_LIMIT = 128
+_PATTERN_SCHEMA = """
+    segments int, left_out array<int>, growth int, is_unshifted boolean,
+    runs array<struct<first: int, end: int, shift: int>>"""
 
 
 def similar_texts(
-    texts: DataFrame, max_distance: int, direct_limit: int = DIRECT_LIMIT
+    texts: DataFrame, max_distance: int, growth_per_segment: float = GROWTH_PER_SEGMENT
 ) -> DataFrame:
     """All ``text_a`` < ``text_b`` of one ``block`` whose Levenshtein ``distance`` is small enough.
 
     ``texts`` has distinct rows of ``block`` and ``text``; it is read several times, so stage it.
-
-    Two texts within distance k become equal when at most k characters are deleted from each.
-    Crowded blocks are joined on these deletion variants, so the work grows with the number of
-    texts and of near matches, not with the square of a block's size.
     """
-    crowded, any_crowded = stage_counted(
-        texts.groupBy("block").count().where(f"count > {direct_limit}")
+    fewest, most = max_distance, max_distance + MAX_KEPT_SEGMENTS
+    segments = f"least(greatest(int(log({growth_per_segment}, count(*))), {fewest}), {most})"
+    blocks = texts.groupBy("block").agg(F.expr(segments).alias("segments"))
+    patterns = [row for count in range(fewest, most + 1) for row in _patterns(count, max_distance)]
+    signed = (
+        spread(lookup(texts, blocks, "block"), "block", "text")
+        .join(F.broadcast(small_frame(texts.sparkSession, patterns, _PATTERN_SCHEMA)), "segments")
+        .withColumn("signature", F.expr(_signature(run_count=max_distance + 1)))
+    )
+    shorter = signed.where("is_unshifted").selectExpr("block", "signature", "text AS one")
+    longer = signed.selectExpr("block", "signature", "text AS other", "growth")
+    return (
+        shorter.join(longer.hint("merge"), ["signature", "block"])
+        .where("growth > 0 OR one < other")
+        .selectExpr(
+            "block",
+            "least(one, other) AS text_a",
+            "greatest(one, other) AS text_b",
+            f"levenshtein(one, other, {max_distance}) AS distance",
+        )
+        .where("distance > 0")
+        .distinct()
     )
-    if not any_crowded:
-        return _verified_pairs(texts, ["block"], max_distance)
 
-    direct = _verified_pairs(lookup(texts, crowded, "block", how="anti"), ["block"], max_distance)
-    variants = _deletion_variants(lookup(texts, crowded, "block", how="semi"), max_distance)
-    return direct.union(_verified_pairs(variants, ["block", "variant"], max_distance).distinct())
 
+def _patterns(segments: int, edits: int) -> list[tuple]:
+    """Every way in which edits can fall on the segments of a text without making it shorter."""
+    patterns = set()
+    for left_out in combinations(range(segments), edits):
+        for changes in product(range(-edits, edits + 1), repeat=edits):
+            if sum(map(abs, changes)) <= edits and (growth := sum(changes)) >= 0:
+                runs = _kept_runs(segments, left_out, changes)
+                is_unshifted = growth == 0 and not any(shift for _, _, shift in runs)
+                patterns.add((segments, left_out, growth, is_unshifted, runs))
+    return sorted(patterns)
 
-def _deletion_variants(texts: DataFrame, deletions: int) -> DataFrame:
-    # A text has over a hundred variants, so the texts are spread evenly before they multiply.
-    variants = spread(texts, "block", "text").selectExpr("*", "text AS variant", "1 AS position")
-    for _ in range(deletions):
-        # Positions only rise, and the one past the end deletes nothing.
-        variants = variants.withColumn(
-            "position", F.expr("explode(sequence(position, length(variant) + 1))")
-        )
-        variants = variants.withColumn(
-            "variant", F.expr("overlay(variant PLACING '' FROM position FOR 1)")
-        )
-    hashed = variants.selectExpr("block", "text", "xxhash64(variant) AS variant")
-    return hashed.repartition("block", "variant").distinct()
 
+def _kept_runs(
+    segments: int, left_out: tuple[int, ...], changes: tuple[int, ...]
+) -> tuple[_Run, ...]:
+    """The runs between the segments left out, when those change their lengths by ``changes``."""
+    firsts, ends = [0, *(segment + 1 for segment in left_out)], [*left_out, segments]
+    runs = zip(firsts, ends, accumulate(changes, initial=0))
+    return tuple((first, end, shift if first < end else 0) for first, end, shift in runs)
 
-def _verified_pairs(texts: DataFrame, on: list[str], max_distance: int) -> DataFrame:
-    return (
-        texts.selectExpr(*on, "text AS text_a")
-        .join(texts.selectExpr(*on, "text AS text_b").hint("merge"), on)
-        .where("text_a < text_b")
-        .selectExpr(
-            "block", "text_a", "text_b", f"levenshtein(text_a, text_b, {max_distance}) AS distance"
-        )
-        .where("distance >= 0")
-    )
+
+def _signature(run_count: int) -> str:
+    """A hash of the length that the shorter text would have, and of the runs it would keep."""
+    length = "(length(text) - growth)"
+    kept = []
+    for run in (f"runs[{number}]" for number in range(run_count)):
+        start, stop = (f"int({run}.{edge} * {length} div segments)" for edge in ("first", "end"))
+        kept.append(f"substr(text, {start} + {run}.shift + 1, {stop} - {start})")
+    return f"xxhash64({length}, left_out, {', '.join(kept)})"

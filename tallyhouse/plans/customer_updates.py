@@ -7,7 +7,6 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans import silver
 from tallyhouse.plans.drops import Drops
-from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -32,6 +31,7 @@ class CurrentCustomers:
         self.changes = warehouse.table("audit", "customer_changes")
 
     def initialize(self, raw_customers: DataFrame) -> None:
+        """Replace the table by the current ones among the given records."""
         self.table.replace(current_records(raw_customers))
 
     def merge(self, extract: DataFrame) -> DataFrame:
@@ -61,15 +61,9 @@ class CustomerTotals:
 
     def initialize(self, raw_sales: DataFrame) -> None:
         """Compute the totals from the sales history, and forget all applied files."""
-        spark = self.table.spark
-        no_files = small_frame(spark, [], "file_name string, version int")
-        side_by_side(
-            spark,
-            [
-                lambda: self.table.replace(_add_up(_as_totals(raw_sales, is_new=False))),
-                lambda: self.ledger.replace(no_files),
-            ],
-        )
+        totals = self.table.draft(_add_up(_as_totals(raw_sales, is_new=False)))
+        self.ledger.truncate("file_name string, version int")
+        totals.publish()
 
     def refresh(self, drops: Drops) -> None:
         """Add the accepted files that are not applied yet; their lines count as ``new_lines``."""

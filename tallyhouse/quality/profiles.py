@@ -36,27 +36,43 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once, and everything is derived from one count of rows per value.
     """
-    spark = next(iter(tables.values())).sparkSession
     columns, cells = [], []
     for table_name, table in tables.items():
-        values = []
+        row = []
         for name, kind in table.dtypes:
-            slots = [
-                f"CAST({f'`{name}`' if slot == _SLOTS[kind] else 'NULL'} AS {slot_type}) AS {slot}"
-                for slot, slot_type in _SLOT_TYPES.items()
-            ]
-            values.append(f"struct({len(columns)} AS column_no, {', '.join(slots)})")
+            row.append(_cell(len(columns), name, kind))
             columns.append((len(columns), table_name, name, kind))
-        cells.append(table.selectExpr(f"inline(array({', '.join(values)}))"))
+        cells.append(table.selectExpr(f"inline(array({', '.join(row)}))"))
 
+    schema = "column_no int, table_name string, column_name string, kind string"
+    listed = small_frame(cells[0].sparkSession, columns, schema)
+    profiles = listed.join(_statistics(union_all(cells)), "column_no", "left").selectExpr(
+        "table_name",
+        "column_name",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        f"{_as_text('smallest')} AS min_value",
+        f"{_as_text('greatest')} AS max_value",
+        f"{_as_text('top.value')} AS top_value",
+        "-top.minus_count AS top_count",
+    )
+    return profiles.fillna(0)
+
+
+def _cell(column_no: int, name: str, kind: str) -> str:
+    """A column's number and its value, in its type's slot."""
+    values = dict.fromkeys(_SLOT_TYPES, "NULL") | {_SLOTS[kind]: f"`{name}`"}
+    slots = [f"CAST({value} AS {_SLOT_TYPES[slot]}) AS {slot}" for slot, value in values.items()]
+    return f"struct({column_no} AS column_no, {', '.join(slots)})"
+
+
+def _statistics(cells: DataFrame) -> DataFrame:
     is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOT_TYPES)
-    statistics = (
-        union_all(cells)
-        .groupBy("column_no", *_SLOT_TYPES)
+    return (
+        cells.groupBy("column_no", *_SLOT_TYPES)
         .count()
-        .selectExpr(
-            "column_no", "count", f"if({is_null}, NULL, struct({', '.join(_SLOT_TYPES)})) AS value"
-        )
+        .withColumn("value", F.expr(f"if({is_null}, NULL, struct({', '.join(_SLOT_TYPES)}))"))
         .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -68,25 +84,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
 
-    def as_text(value: str) -> str:
-        moment = f"split_part(string({value}.moment), if(kind = 'date', ' ', '.'), 1)"
-        return f"coalesce(string({value}.number), {value}.text, {moment})"
 
-    listed = small_frame(
-        spark, columns, "column_no int, table_name string, column_name string, kind string"
-    )
-    profiles = listed.join(statistics, "column_no", "left").selectExpr(
-        "table_name",
-        "column_name",
-        "row_count",
-        "null_count",
-        "distinct_count",
-        f"{as_text('smallest')} AS min_value",
-        f"{as_text('greatest')} AS max_value",
-        f"{as_text('top.value')} AS top_value",
-        "-top.minus_count AS top_count",
-    )
-    return profiles.fillna(0)
+def _as_text(value: str) -> str:
+    """A value as text: dates without a time, and timestamps without fractions."""
+    moment = f"split_part(string({value}.moment), if(kind = 'date', ' ', '.'), 1)"
+    return f"coalesce(string({value}.number), {value}.text, {moment})"
 
 
 def count_codes(raw: DataFrame, code_lists: Mapping[str, Mapping[str, str]]) -> DataFrame:

@@ -50,16 +50,23 @@ _NAMES = [
 ]
 _GENDERS = [None, " ", "F", "m", " Female", "MALE ", "X"]
 _DAYS = [
-    *(None, date(1899, 12, 31), date(1900, 1, 1), date(1984, 2, 29), date(2004, 3, 1)),
-    *(date(2024, 7, 1), date(2024, 12, 31), date(2025, 1, 1)),
+    None,
+    date(1899, 12, 31),
+    date(1900, 1, 1),
+    date(1984, 2, 29),
+    date(2004, 3, 1),
+    date(2024, 7, 1),
+    date(2024, 12, 31),
+    date(2025, 1, 1),
 ]
 _MOMENTS = [
-    *(None, datetime(2023, 1, 1), datetime(2023, 12, 31), datetime(2024, 1, 1)),
-    *(
-        datetime(2024, 1, 1, 23, 59, 59, 997000),
-        datetime(2024, 2, 29, 12),
-        datetime(2024, 9, 29, 2, 30),
-    ),
+    None,
+    datetime(2023, 1, 1),
+    datetime(2023, 12, 31),
+    datetime(2024, 1, 1),
+    datetime(2024, 1, 1, 23, 59, 59, 997000),
+    datetime(2024, 2, 29, 12),
+    datetime(2024, 9, 29, 2, 30),
 ]
 _INT_DATES = [
     *(None, 0, -20240101, 2024011, 20230229, 21000229, 20241301, 20240100, 20240431, 120240101),

@@ -141,15 +141,15 @@ def test_components_of_chains_hubs_and_cycles(spark):
     )
 
 
-@pytest.mark.parametrize("direct_limit", [0, 50, 1000])
-def test_similar_texts_equal_comparing_all_pairs(spark, direct_limit):
+@pytest.mark.parametrize("growth_per_segment", [1.1, 2.2, 3.2, 1000])
+def test_similar_texts_equal_comparing_all_pairs(spark, growth_per_segment):
     rng = random.Random(3)
     texts = {
         (rng.choice([1, 1, 1, 1, 1, 2]), "".join(rng.choices("ab é𝒜", k=rng.randrange(8))))
         for _ in range(250)
     }
     found = similar_texts(
-        small_frame(spark, list(texts), "block int, text string"), 2, direct_limit
+        small_frame(spark, list(texts), "block int, text string"), 2, growth_per_segment
     )
     pairs = [
         (one, a, b, edit_distance(a, b))
@@ -159,6 +159,20 @@ def test_similar_texts_equal_comparing_all_pairs(spark, direct_limit):
     assert_rows(found, [pair for pair in pairs if pair[3] <= 2])
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_similar_texts_find_edits_anywhere_in_long_texts(spark, max_distance):
+    rng = random.Random(5)
+    texts = {"".join(rng.choices("abcdefgh", k=23))}
+    while len(texts) < 60:
+        text = rng.choice(sorted(texts))
+        at = rng.randrange(len(text) + 1)
+        texts.add(text[:at] + rng.choice(["", "x", "y"]) + text[at + rng.choice([0, 1]) :])
+    frame = small_frame(spark, [(1, text) for text in texts], "block int, text string")
+    pairs = [(1, a, b, edit_distance(a, b)) for a, b in combinations(sorted(texts), 2)]
+    found = similar_texts(frame, max_distance, growth_per_segment=2)
+    assert_rows(found, [pair for pair in pairs if pair[3] <= max_distance])
+
+
 @pytest.mark.parametrize("block_size", [4, 256])
 def test_frequent_pairs_and_sets_equal_counting_all_subsets(spark, block_size):
     rng = random.Random(4)
