@@ -41,7 +41,8 @@ def cumulative_histogram(rows: DataFrame, value: str, within: Sequence[str]) ->
     shuffle, so they cost nothing however many there are.
     """
     counts = rows.groupBy(*within, value).agg(F.count("*").alias("rows_at"))
-    banded = counts.withColumn("_band", F.expr(f"{value} div {BAND_WIDTH}"))
+    # A nullable band would get a filter on one side of the join, and the rows two scans.
+    banded = counts.withColumn("_band", F.expr(f"coalesce({value} div {BAND_WIDTH}, 0)"))
     summed = _sum_up_bands(banded, [value], within, {"rows": F.col("rows_at")})
     return summed.withColumnsRenamed({"running_rows": "rows_up_to", "total_rows": "rows_in_all"})
 

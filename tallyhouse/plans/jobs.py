@@ -27,11 +27,11 @@ RESTATED_PERIOD = (date(2024, 7, 1), date(2024, 12, 31))
 
 def bronze_redefine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze columns after a half-built layer is redefined twice: six empty, typed tables."""
-    rehearsal = Rehearsal(spark, data_dir)
-    rehearsal.start_from_snapshot(feeds.CRM_FEEDS)
-    bronze.define_layer(rehearsal.warehouse)
-    bronze.define_layer(rehearsal.warehouse)
-    return bronze.describe_layer(rehearsal.warehouse)
+    warehouse = Warehouse.sandbox(spark)
+    bronze.import_tables(warehouse, Star.at(spark, data_dir).raw, feeds.CRM_FEEDS)
+    bronze.define_layer(warehouse)
+    bronze.define_layer(warehouse)
+    return bronze.describe_layer(warehouse)
 
 
 def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:

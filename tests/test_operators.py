@@ -1,6 +1,7 @@
 """The general operators against brute force, on random rows with skew, ties and nulls."""
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import accumulate, combinations
@@ -13,7 +14,7 @@ from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.running import running_totals
+from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.operators.staging import stage
 from tallyhouse.operators.subtotals import subtotals
@@ -100,6 +101,17 @@ def test_running_totals_carry_over_ranges(spark):
     assert_rows(found, expected)
 
 
+def test_a_cumulative_histogram_carries_over_bands(spark):
+    values = [-(2**40), -4097, -4096, -1, 0, 0, 0, 4095, 4096, 4096, 10**6, 2**62]
+    rows = small_frame(
+        spark, [("a", value) for value in values] + [("b", 0)], "part string, value bigint"
+    )
+    expected = [
+        ("a", value, values.count(value), bisect_right(values, value), 12) for value in set(values)
+    ]
+    assert_rows(cumulative_histogram(rows, "value", ["part"]), [*expected, ("b", 0, 1, 1, 1)])
+
+
 def test_subtotals_equal_a_cube_with_distinct_counts(spark):
     rng = random.Random(2)
     rows = [
