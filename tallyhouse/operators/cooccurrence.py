@@ -45,7 +45,7 @@ class Baskets:
 
         Each is a struct of its ``item``, the number of ``baskets`` it is in, and its ``id``.
         """
-        contents = self._with_items_in(min_baskets)
+        contents = self._numbered(self._items.where(f"baskets >= {min_baskets}"))
         if self._large_count:
             small = _pairs_in_small_baskets(lookup(contents, self._large, "basket", how="anti"))
             large = stage(lookup(contents, self._large, "basket", how="inner"))
@@ -72,23 +72,31 @@ class Baskets:
         )
         frequent = stage(pairs.selectExpr("pair.id AS ids", "pair.item AS items", "baskets"))
         followers = frequent.selectExpr("ids[0] AS last", "ids[1] AS next", "items[1] AS item")
-        singles = self._with_items_in(min_baskets).selectExpr("basket", "array(id) AS ids")
-        occurrences = _grow(singles, followers.selectExpr("array(last) AS ids", "next"))
 
-        found = [frequent]
+        found, occurrences = [frequent], None
         while True:
             extensions, any_left = stage_counted(_extensions(frequent, followers))
             if not any_left:
                 return union_all(found).drop("ids")
+            if occurrences is None:
+                occurrences = self._pair_occurrences(extensions)
             occurrences = _grow(occurrences, extensions)
             counts = occurrences.groupBy("ids").agg(F.count("*").alias("baskets"))
             grown = extensions.selectExpr("array_append(ids, next) AS ids", "items")
             frequent = stage(grown.join(counts.where(f"baskets >= {min_baskets}"), "ids"))
             found.append(frequent)
 
-    def _with_items_in(self, min_baskets: int) -> DataFrame:
-        """``basket`` and ``id`` of the items that are not too rare for anything frequent."""
-        items = self._items.where(f"baskets >= {min_baskets}")
+    def _pair_occurrences(self, extensions: DataFrame) -> DataFrame:
+        """``basket`` and ``ids`` of just those pairs that some set of three may grow from."""
+        pairs = extensions.selectExpr(
+            "array(ids[0]) AS ids", "explode(array(ids[1], next)) AS next"
+        )
+        wanted = extensions.selectExpr("explode(array_append(ids, next)) AS id")
+        singles = self._numbered(self._items.join(wanted, "id", "semi"))
+        return _grow(singles.selectExpr("basket", "array(id) AS ids"), pairs.distinct())
+
+    def _numbered(self, items: DataFrame) -> DataFrame:
+        """``basket`` and ``id`` of the contents that are among the given items."""
         return lookup(self._contents, items, "item", how="inner").select("basket", "id")
 
 

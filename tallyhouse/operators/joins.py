@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
+#: No dimension with more rows is broadcast, however small its files are.
+MAX_BROADCAST_ROWS = 2_000_000
+
 #: The share of the rows in which frequent keys are looked for.
 SAMPLE_FRACTION = 0.01
 
@@ -54,19 +57,24 @@ def lookup(
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether the files behind a DataFrame are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the Parquet files behind a DataFrame are small enough to broadcast all their rows.
 
-    That bounds a DataFrame with no more rows than its files; stage any other first. One that
-    reads no files is of unknown size, and does not fit.
+    They must be within ``spark.sql.autoBroadcastJoinThreshold`` and, because Parquet can pack a
+    row into a few bits, within ``MAX_BROADCAST_ROWS``. That bounds a DataFrame with no more rows
+    than its files; stage any other first. One from another source does not fit.
     """
     spark = dimension.sparkSession
-    allowance = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    max_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     paths = dimension.inputFiles()
+    if not paths or not all(path.endswith(".parquet") for path in paths):
+        return False
+    all_bytes = all_rows = 0
     for path in paths:
-        allowance -= files.size(spark, path)
-        if allowance < 0:
+        size, rows = files.parquet_size(spark, path)
+        all_bytes, all_rows = all_bytes + size, all_rows + rows
+        if all_bytes > max_bytes or all_rows > MAX_BROADCAST_ROWS:
             return False
-    return bool(paths)
+    return True
 
 
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:

@@ -29,7 +29,7 @@ def product_versions(raw_products: DataFrame) -> DataFrame:
 
 
 def validity_ranges(versions: DataFrame) -> DataFrame:
-    """Number each product's versions, end each where the next starts, and judge its recorded end.
+    """Number each product's versions, end each where the next starts, and check its recorded end.
 
     Versions are ordered within the day they start on, and only one row per day is ordered for
     the whole product, so a product with a flood of versions does not land in one task.

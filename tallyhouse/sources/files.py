@@ -26,10 +26,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, given as ``DataFrame.inputFiles`` names it."""
+def parquet_size(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The bytes and rows of a Parquet file, given as ``DataFrame.inputFiles`` names it."""
     file_system, located = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(located).getLen()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(file_system.getConf(), located)) as footer:
+        return file_system.getFileStatus(located).getLen(), footer.getRecordCount()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,8 @@
 """Reading and checking CSV lines. The corrupted lines are made up for the tests."""
 
 import gzip
+import random
+import re
 from datetime import date, datetime
 
 from tallyhouse.session import small_frame
@@ -73,6 +75,47 @@ def test_every_data_line_is_typed_or_rejected_with_its_first_reason(spark, tmp_p
     assert csv_files.accepted_rows(parsed, FEED).count() == len(WELL_FORMED)
 
 
+def parse_plainly(line: str) -> tuple:
+    """A line's values, or just its reason, by the format's rules in plain Python."""
+    fields = line.split(",")
+    if len(fields) != 4:
+        return ("field_count",)
+    day = r"\d{4}-\d\d-\d\d"
+    formats = {
+        0: (r"[+-]?\d+", int),
+        2: (day, date.fromisoformat),
+        3: (day + r"( ([01]\d|2[0-3]):\d\d:\d\d(\.\d{3})?)?", datetime.fromisoformat),
+    }
+    values = [field or None for field in fields]
+    for position, (pattern, convert) in formats.items():
+        if fields[position]:
+            written = re.fullmatch(pattern, fields[position].strip(" "), re.ASCII)
+            try:
+                values[position] = convert(written[0] if written else "?")
+            except ValueError:
+                return ("bad_value",)
+    if not -(2**31) <= (values[0] or 0) < 2**31:
+        return ("bad_value",)
+    return ("too_long",) if len(fields[1]) > 50 else tuple(values)
+
+
+def test_randomly_damaged_lines_are_parsed_as_in_plain_python(spark, tmp_path):
+    rng, lines = random.Random(1), set()
+    while len(lines) < 20_000:
+        line = rng.choice(list(WELL_FORMED))
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(line) + 1)
+            typo = rng.choice(["", *"0123456789 \t\0\x85,.:+-eTZ'\"\\٣"])
+            line = line[:at] + typo + line[at + rng.choice([0, 1]) :]
+        if "," in line:
+            lines.add(line)
+    write_csv(tmp_path / "damaged.csv", lines)
+    parsed = csv_files.parse_lines(read(spark, tmp_path), FEED)
+    accepted = csv_files.accepted_rows(parsed, FEED, "line_text").collect()
+    rejected = csv_files.rejected_lines(parsed).select("line_text", "reason").collect()
+    assert_rows(accepted + rejected, [(line, *parse_plainly(line)) for line in lines])
+
+
 def test_headers_line_ends_and_blank_lines_are_not_data(spark, tmp_path):
     (tmp_path / "crlf.csv").write_bytes("\ufeffa,b\r\n1\r\n\r\n  \r\n2".encode())
     (tmp_path / "no header.csv").write_text("3\n3\n3\n")

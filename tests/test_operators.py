@@ -60,6 +60,11 @@ def test_only_a_dimension_with_small_files_is_broadcast(spark):
     assert not joins.fits_broadcast(session.range(10))
 
 
+def test_many_rows_in_a_tiny_file_are_not_broadcast(spark):
+    rows = spark.range(joins.MAX_BROADCAST_ROWS + 1, numPartitions=1).selectExpr("'same' AS key")
+    assert not joins.fits_broadcast(stage(rows))
+
+
 def test_null_keys_are_orphans_and_repeated_parents_multiply_nothing(spark):
     child = small_frame(spark, [(1,), (1,), (2,), (None,)], "key int")
     parent = small_frame(spark, [(1,), (1,), (None,)], "key int")

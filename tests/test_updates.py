@@ -32,7 +32,7 @@ def files_of(sales: MonthlySales, month: str) -> list[str]:
     return [path for path in sales.table.read().inputFiles() if f"order_month={month}" in path]
 
 
-def test_append_judges_each_file_on_its_own(warehouse, dropped):
+def test_append_checks_each_file_on_its_own(warehouse, dropped):
     table = warehouse.table("bronze", "sales")
     files = dropped({1: [sale()] + ["bad"] * 10, 2: [sale()] + ["bad"] * 11, 3: []})
     drops.append(table, files)
