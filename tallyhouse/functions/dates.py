@@ -24,6 +24,11 @@ def int_to_date(name: str) -> Column:
         END""")
 
 
+def month_label(name: str) -> Column:
+    """The month of a yyyyMMdd integer column as ``yyyy-MM``, or ``undated``."""
+    return F.coalesce(F.substring(int_to_date(name).cast("string"), 1, 7), F.lit("undated"))
+
+
 def bound_date(value: Column, earliest: Column, latest: Column | None = None) -> Column:
     """A date or timestamp, or null outside inclusive bounds. A null bound does not constrain."""
     # In this form Spark computes an expensive value once, and not again for the result.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
+from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import stage
 from tallyhouse.session import side_by_side
@@ -27,6 +28,11 @@ class Drops:
     files: DataFrame
     rows: DataFrame
 
+    def traceable_rows(self) -> DataFrame:
+        """The rows with their ``source_file``, ``arrived_at`` and ``order_month``."""
+        named = self.rows.withColumnRenamed("file_name", "source_file")
+        return named.withColumn("order_month", month_label("sls_order_dt"))
+
 
 def quarantine_table(warehouse: Warehouse) -> Table:
     """The table that holds the malformed lines of the drops validated last."""
@@ -71,7 +77,8 @@ def validate(
 
 def append(table: Table, drops: Drops) -> DataFrame:
     """Add the accepted files' rows to a raw sales table as they are, and report on every file."""
-    table.append(drops.rows.select(*SALES.columns))
+    table.create(SALES.schema)
+    table.append(drops.traceable_rows())
     return drops.files.selectExpr(
         "file_name",
         "if(is_accepted, 'appended', 'refused') AS status",

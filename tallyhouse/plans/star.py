@@ -80,7 +80,7 @@ class StoredStar(Star):
     """The published tables of a built warehouse, so that nothing is cleansed a second time."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(lambda feed: self._read("bronze", feed.table))
+        super().__init__(lambda feed: self._read("bronze", feed.table).selectExpr(*feed.columns))
         self._warehouse = warehouse
 
     def silver(self, cleansing: silver.Cleansing) -> DataFrame:

@@ -97,13 +97,16 @@ class Table:
         return draft.row_count
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows by column name. A missing table is created, and borrowed rows are copied."""
+        """Add rows, taking the table's columns from them by name, or create the table with them."""
         if not self.exists():
             self.replace(rows)
-        elif not self.version():
-            self.replace(self.read().unionByName(rows))
+            return
+        added = rows.selectExpr(self.read().columns)
+        if self.version():
+            added.write.insertInto(self.full_name)
         else:
-            rows.selectExpr(self.read().columns).write.insertInto(self.full_name)
+            # Borrowed rows must not be written to, so the table gets its own copy now.
+            self.replace(self.read().union(added))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, each replacing the stored row with its key. No key may come twice."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -12,6 +14,9 @@ from tallyhouse.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 
+#: The sandboxes that this process has made and not yet dropped.
+_sandboxes: list[Warehouse] = []
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -37,7 +42,9 @@ class Warehouse:
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application, for trying loads out."""
-        return cls(spark, files.scratch_folder(spark), f"sandbox_{files.unique_name()}_")
+        sandbox = cls(spark, files.scratch_folder(spark), f"sandbox_{files.unique_name()}_")
+        _sandboxes.append(sandbox)
+        return sandbox
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         """A table of this warehouse, which need not exist yet."""
@@ -51,3 +58,16 @@ class Warehouse:
             location = files.qualified(self.spark, unquote(catalog.getDatabase(name).locationUri))
             if location != f"{self.root}/{layer}":
                 raise ValueError(f"Database {name} lies at {location}; choose another prefix.")
+
+
+@contextmanager
+def dropping_sandboxes() -> Iterator[None]:
+    """Drop the databases of the sandboxes made in this block, which a metastore would keep."""
+    earlier = len(_sandboxes)
+    try:
+        yield
+    finally:
+        while len(_sandboxes) > earlier:
+            sandbox = _sandboxes.pop()
+            for layer in LAYERS:
+                sandbox.spark.sql(f"DROP DATABASE IF EXISTS `{sandbox.prefix}{layer}` CASCADE")
