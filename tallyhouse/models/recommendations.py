@@ -29,9 +29,11 @@ COMPANIONS = 8
 #: Pull is damped as if this many more purchases had shown no preference.
 PRIOR_PURCHASES = 30
 
-#: A longer history is split into strands of about this many products, each ordered on its own.
+#: A longer history is split into strands of about this many products, each handled on its own.
 STRAND_LENGTH = 1000
 
+_STRAND = f"pmod(xxhash64(place), owned div {STRAND_LENGTH} + 1)"
+
 
 def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int = 5) -> DataFrame:
     """Each past buyer's ``count`` best unbought products, and whether they bought them later."""
@@ -53,21 +55,17 @@ def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int =
     history = lookup(placed, customers, "customer_id", keys_from=past)
     history = stage(history.select("customer_id", "owned", "place", "first_date"))
 
-    candidates = _candidates(history, customers, stage(_companions(history, products)), count)
-    scored = lookup(candidates, products, "place", how="inner")
-    best = _best(scored.withColumn("score", F.expr("share + pull")), count)
+    companions = stage(_companions(history, products))
+    offers = union_all(
+        [_pulled(history, companions), _popular(history, customers, products, count)]
+    )
+    best = _best(_scores(offers, history), history, products, count)
     later = bought.where(F.col("first_date") > cutoff)
     return best.join(later, ["customer_id", "product_number"], "left").selectExpr(
         "customer_id", "rank_no", "product_number", "score", "isnotnull(first_date) AS bought_later"
     )
 
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
-    ranked = scored.withColumn("rank_no", F.row_number().over(best_first))
-    return ranked.where(f"rank_no <= {count}")
-
-
 def _by_popularity(past: DataFrame) -> DataFrame:
     """Each product's ``buyers``, ``share`` and ``place`` by buyers, which also serves as its id."""
     counts = past.groupBy("product_number").agg(F.count("*").alias("buyers"))
@@ -79,9 +77,8 @@ def _by_popularity(past: DataFrame) -> DataFrame:
 
 def _close_purchases(history: DataFrame) -> DataFrame:
     """Places ``a`` < ``b`` with the number of ``times`` they were first bought close together."""
-    strand = F.expr(f"pmod(xxhash64(place), owned div {STRAND_LENGTH} + 1)")
     tie_break = F.xxhash64("customer_id", "place")
-    in_time = Window.partitionBy("customer_id", strand).orderBy("first_date", tie_break)
+    in_time = Window.partitionBy("customer_id", F.expr(_STRAND)).orderBy("first_date", tie_break)
     following = [F.lead("place", step + 1).over(in_time) for step in range(CLOSE_PURCHASES)]
     return (
         history.select("place", F.array(following).alias("following"))
@@ -102,7 +99,7 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
     strongest_first = Window.partitionBy("place").orderBy(F.desc("pull"), "companion")
     return (
         lookup(lookup(pairs, occasions, "place"), shares, "companion", keys_from=pairs)
-        .selectExpr("place", "companion", f"{pull} AS pull")
+        .selectExpr("place", "companion", "share", f"{pull} AS pull")
         .where("pull > 0")
         .withColumn("rank", F.row_number().over(strongest_first))
         .where(f"rank <= {COMPANIONS}")
@@ -110,22 +107,52 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    history: DataFrame, customers: DataFrame, companions: DataFrame, count: int
-) -> DataFrame:
-    """Each customer's unbought places that can be among the best, with their mean ``pull``."""
-    pulled = lookup(history, companions, "place", how="inner").selectExpr(
-        "customer_id", "companion AS place", "pull / owned AS pull"
+def _pulled(history: DataFrame, companions: DataFrame) -> DataFrame:
+    """Offers of the companions of each customer's products, with their part of the mean pull."""
+    return lookup(history, companions, "place", how="inner").selectExpr(
+        "customer_id", "owned", "companion AS place", "share", "pull / owned AS pull"
     )
-    # The most popular places that a customer lacks are the very first, or follow one they own.
-    first = customers.selectExpr("customer_id", f"explode(sequence(1L, {count})) AS place")
-    following = history.where(f"place < owned + {count}").selectExpr(
-        "customer_id", f"explode(sequence(place + 1, place + {count})) AS place"
+
+
+def _popular(
+    history: DataFrame, customers: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
+    """Offers that include the ``count`` most popular places that each customer lacks.
+
+    Those are the very first places, or closely follow one that the customer owns.
+    """
+    owned = history.where(f"place < owned + {count}").select("customer_id", "owned", "place")
+    following = owned.union(customers.withColumn("place", F.lit(0))).withColumn(
+        "place", F.expr(f"explode(sequence(place + 1, place + {count}))")
     )
-    owned = history.selectExpr("customer_id", "place", "true AS is_owned")
+    return lookup(following, products.select("place", "share"), "place", how="inner")
+
+
+def _scores(offers: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``score`` of each offered place that the customer does not own."""
+    owned = history.selectExpr("customer_id", "owned", "place", "true AS is_owned")
+    # With a strand's offers in one task, that task can pass on just the best of them.
     return (
-        union_all([pulled, first, following, owned])
-        .groupBy("customer_id", "place")
-        .agg(F.expr("coalesce(sum(pull), 0) AS pull"), F.expr("count(is_owned) = 0 AS is_new"))
+        union_all([offers, owned])
+        .withColumn("strand", F.expr(_STRAND))
+        .repartition("customer_id", "strand")
+        .groupBy("customer_id", "strand", "place")
+        .agg(
+            F.expr("max(share) + coalesce(sum(pull), 0) AS score"),
+            F.expr("count(is_owned) = 0 AS is_new"),
+        )
         .where("is_new")
     )
+
+
+def _best(scores: DataFrame, history: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best. Only finalists get the product numbers that break ties."""
+    customer = Window.partitionBy("customer_id")
+    ranked = scores.withColumn("rank", F.rank().over(customer.orderBy(F.desc("score"))))
+    finalists = ranked.where(f"rank <= {count}").select("customer_id", "place", "score")
+    rank_no = F.row_number().over(customer.orderBy(F.desc("score"), "product_number"))
+    return (
+        lookup(finalists, products, "place", keys_from=history)
+        .withColumn("rank_no", rank_no)
+        .where(f"rank_no <= {count}")
+    )

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import flag_known, lookup
 from tallyhouse.operators.staging import stage
 from tallyhouse.sources.archive import IS_DATA_LINE, without_line_ends
 from tallyhouse.sources.feeds import Feed
@@ -14,14 +14,24 @@ from tallyhouse.sources.feeds import Feed
 _HEADER_NOISE = "[^A-Za-z,]"
 
 
-def compare_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def compare_rows(stored: DataFrame, delivered: DataFrame, period: str | None = None) -> DataFrame:
     """How many rows replacing ``stored`` by ``delivered`` would keep, add and remove.
 
-    Rows are compared whole, and a repeated row counts as often as it occurs.
+    Rows are compared whole, and a repeated row counts as often as it occurs. If the delivery
+    covers few values of one column, such as recent dates, name it as ``period``: stored rows with
+    other values are then counted without being shuffled.
     """
-    old = stored.withColumn("_is_new", F.lit(False))
-    both = old.unionByName(delivered.withColumn("_is_new", F.lit(True)))
-    copies = both.groupBy(stored.columns).agg(
+    columns = stored.columns
+    if period is None:
+        old = stored.selectExpr("*", "true AS _can_match")
+    else:
+        marker = f"xxhash64({period}) AS _period"
+        covered = stage(delivered.selectExpr(marker).distinct())
+        old = flag_known(stored.selectExpr("*", marker), covered, "_period", "_can_match")
+    blanked = [f"if(_can_match, {name}, NULL) AS {name}" for name in columns]
+    old = old.selectExpr(*blanked, "_can_match", "false AS _is_new")
+    new = delivered.selectExpr(*columns, "true AS _can_match", "true AS _is_new")
+    copies = old.union(new).groupBy(*columns, "_can_match").agg(
         F.expr("count_if(NOT _is_new) AS _old"), F.expr("count_if(_is_new) AS _new")
     )
     return copies.selectExpr(

@@ -85,26 +85,28 @@ def crm_erp_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_against_delivered(
-    snapshot: Snapshot, compare: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    lines = archive.data_lines(snapshot.extract_archive())
-
-    def compare_feed(feed: feeds.Feed) -> DataFrame:
-        parsed = csv_files.parse_lines(lines.where(F.col("feed") == feed.name), feed)
-        return compare(snapshot.raw(feed), csv_files.accepted_rows(parsed, feed))
-
-    return _for_every_table(compare_feed)
+def _stored_and_delivered(snapshot: Snapshot, feed: feeds.Feed) -> tuple[DataFrame, DataFrame]:
+    lines = archive.data_lines(snapshot.extract_archive()).where(F.col("feed") == feed.name)
+    return snapshot.raw(feed), csv_files.accepted_rows(csv_files.parse_lines(lines, feed), feed)
 
 
 def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table a reload from the extract would keep, add and remove."""
-    return _stored_against_delivered(Snapshot(spark, data_dir), deliveries.compare_rows)
+    snapshot = Snapshot(spark, data_dir)
+
+    def compare(feed: feeds.Feed) -> DataFrame:
+        period = "sls_order_dt" if feed == feeds.SALES else None
+        return deliveries.compare_rows(*_stored_and_delivered(snapshot, feed), period)
+
+    return _for_every_table(compare)
 
 
 def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the extract are emptier, fuller, wider or narrower than the stored ones."""
-    return _stored_against_delivered(Snapshot(spark, data_dir), deliveries.column_drift)
+    snapshot = Snapshot(spark, data_dir)
+    return _for_every_table(
+        lambda feed: deliveries.column_drift(*_stored_and_delivered(snapshot, feed))
+    )
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

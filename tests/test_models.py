@@ -193,6 +193,15 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, data_dir, dat
     assert data == "odd" or hits > popular_hits
 
 
+def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "STRAND_LENGTH", 7)
+    sales = [sale(product=f"P{number:02}", customer=1) for number in range(50)]
+    sales += [sale(product=f"P{number:02}", customer=2) for number in range(53)]
+    found = recommendations.recommend(sales_lines(spark, sales))
+    expected = [(1, 1, "P50"), (1, 2, "P51"), (1, 3, "P52")]
+    assert_rows(found.select("customer_id", "rank_no", "product_number"), expected)
+
+
 def test_elasticity_is_not_misled_by_differences_between_products(spark):
     prices = {"P1": (10, 8), "P2": (1000, 80)}
     sales = [
