@@ -32,7 +32,7 @@ PRIOR_PURCHASES = 30
 #: A longer history is split into strands of about this many products, each handled on its own.
 STRAND_LENGTH = 1000
 
-_STRAND = f"pmod(xxhash64(place), owned div {STRAND_LENGTH} + 1)"
+_STRAND = f"pmod(xxhash64(product_number), owned div {STRAND_LENGTH} + 1)"
 
 
 def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int = 5) -> DataFrame:
@@ -53,13 +53,15 @@ def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int =
     )
     placed = lookup(past, products, "product_number")
     history = lookup(placed, customers, "customer_id", keys_from=past)
-    history = stage(history.select("customer_id", "owned", "place", "first_date"))
+    history = stage(history.select("customer_id", "owned", "product_number", "place", "first_date"))
 
     companions = stage(_companions(history, products))
     offers = union_all(
         [_pulled(history, companions), _popular(history, customers, products, count)]
     )
-    best = _best(_scores(offers, history), history, products, count)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
+    ranked = _scores(offers, history).withColumn("rank_no", F.row_number().over(best_first))
+    best = ranked.where(f"rank_no <= {count}")
     later = bought.where(F.col("first_date") > cutoff)
     return best.join(later, ["customer_id", "product_number"], "left").selectExpr(
         "customer_id", "rank_no", "product_number", "score", "isnotnull(first_date) AS bought_later"
@@ -94,12 +96,12 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
     repeated = stage(_close_purchases(history).where("times > 1"))
     pairs = repeated.selectExpr("stack(2, a, b, b, a) AS (place, companion)", "times")
     occasions = products.selectExpr("place", f"{2 * CLOSE_PURCHASES} * buyers AS occasions")
-    shares = products.selectExpr("place AS companion", "share")
+    shares = products.selectExpr("place AS companion", "product_number", "share")
     pull = f"(times - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES})"
     strongest_first = Window.partitionBy("place").orderBy(F.desc("pull"), "companion")
     return (
         lookup(lookup(pairs, occasions, "place"), shares, "companion", keys_from=pairs)
-        .selectExpr("place", "companion", "share", f"{pull} AS pull")
+        .selectExpr("place", "companion", "product_number", "share", f"{pull} AS pull")
         .where("pull > 0")
         .withColumn("rank", F.row_number().over(strongest_first))
         .where(f"rank <= {COMPANIONS}")
@@ -109,8 +111,8 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
 
 def _pulled(history: DataFrame, companions: DataFrame) -> DataFrame:
     """Offers of the companions of each customer's products, with their part of the mean pull."""
-    return lookup(history, companions, "place", how="inner").selectExpr(
-        "customer_id", "owned", "companion AS place", "share", "pull / owned AS pull"
+    return lookup(history.drop("product_number"), companions, "place", how="inner").selectExpr(
+        "customer_id", "owned", "product_number", "share", "pull / owned AS pull"
     )
 
 
@@ -125,34 +127,21 @@ def _popular(
     following = owned.union(customers.withColumn("place", F.lit(0))).withColumn(
         "place", F.expr(f"explode(sequence(place + 1, place + {count}))")
     )
-    return lookup(following, products.select("place", "share"), "place", how="inner")
+    return lookup(following, products, "place", how="inner")
 
 
 def _scores(offers: DataFrame, history: DataFrame) -> DataFrame:
-    """The ``score`` of each offered place that the customer does not own."""
-    owned = history.selectExpr("customer_id", "owned", "place", "true AS is_owned")
+    """The ``score`` of each offered product that the customer does not own."""
+    owned = history.selectExpr("customer_id", "owned", "product_number", "true AS is_owned")
     # With a strand's offers in one task, that task can pass on just the best of them.
     return (
         union_all([offers, owned])
         .withColumn("strand", F.expr(_STRAND))
         .repartition("customer_id", "strand")
-        .groupBy("customer_id", "strand", "place")
+        .groupBy("customer_id", "strand", "product_number")
         .agg(
             F.expr("max(share) + coalesce(sum(pull), 0) AS score"),
             F.expr("count(is_owned) = 0 AS is_new"),
         )
         .where("is_new")
     )
-
-
-def _best(scores: DataFrame, history: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``count`` best. Only finalists get the product numbers that break ties."""
-    customer = Window.partitionBy("customer_id")
-    ranked = scores.withColumn("rank", F.rank().over(customer.orderBy(F.desc("score"))))
-    finalists = ranked.where(f"rank <= {count}").select("customer_id", "place", "score")
-    rank_no = F.row_number().over(customer.orderBy(F.desc("score"), "product_number"))
-    return (
-        lookup(finalists, products, "place", keys_from=history)
-        .withColumn("rank_no", rank_no)
-        .where(f"rank_no <= {count}")
-    )
