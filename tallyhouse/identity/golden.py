@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.identity import numbers
 from tallyhouse.identity.namesakes import FULL_NAME, MAX_NAME_DISTANCE, matching_names
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.staging import stage
 
 
@@ -56,12 +56,12 @@ def crosswalk(
     """
     by_number = numbers.number_links(records).withColumn("shared_number", F.lit(True))
     candidates = stage(union_all([by_number, _namesake_links(accounts)]))
-    compared = candidates
+    compared, sample = candidates, KeySample(candidates, "a", "b")
     for side in ("a", "b"):
         facts = accounts.selectExpr(
             f"customer_id AS {side}", f"struct(name, birth_date, country) AS of_{side}"
         )
-        compared = lookup(compared, facts, side, keys_from=candidates)
+        compared = lookup(compared, facts, side, sample=sample)
     matches = compared.where(_score(weights) >= weights.threshold).select("a", "b")
     people = numbers.clusters(accounts.select("customer_id"), matches)
     return people.toDF("customer_id", "master_id", "account_count")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.models.fitting import fit_probability
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import KeySample, lookup
 from tallyhouse.operators.staging import computed_once, stage, stage_measured
+from tallyhouse.plans.gold import sales_keys
 from tallyhouse.plans.star import enrich
 
 #: A trait's value is taken to be ordinary until about this many orders show otherwise.
@@ -57,8 +58,9 @@ def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
     used = computed_once(lines, *required, "customer_id", "product_number", "quantity")
     product_lines = products.select("product_number", "product_line")
     has_line = [f"int(bool_or(product_line = '{line}'))" for line in rules.PRODUCT_LINES.values()]
+    sample = sales_keys(lines)
     orders = (
-        enrich(used.dropna(subset=required), products=product_lines, keys_from=lines)
+        enrich(used.dropna(subset=required), products=product_lines, sample=sample)
         .groupBy("order_number")
         .agg(
             F.expr("max(customer_id) AS customer_id"),
@@ -73,14 +75,15 @@ def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
             F.expr("bool_or(ship_date > due_date) AS is_late"),
         )
     )
-    return enrich(orders, customers.select("customer_key", "country"), keys_from=lines)
+    return enrich(orders, customers.select("customer_key", "country"), sample=sample)
 
 
 def _with_features(orders: DataFrame, delays: DataFrame) -> DataFrame:
     described = orders.selectExpr(
         "*", "log1p(promised_days) AS log_promised_days", "ln(lines) AS log_lines"
     )
+    sample = KeySample(orders, *_TRAITS)
     for trait in _TRAITS:
         of_trait = delays.where(f"trait = '{trait}'").select("value", "delay")
-        described = lookup(described, of_trait.toDF(trait, f"{trait}_delay"), trait, "left", orders)
+        described = lookup(described, of_trait.toDF(trait, f"{trait}_delay"), trait, "left", sample)
     return described.fillna(0)

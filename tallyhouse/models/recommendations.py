@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.running import running_totals
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import purchases
@@ -52,7 +52,7 @@ def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int =
         ],
     )
     placed = lookup(past, products, "product_number")
-    history = lookup(placed, customers, "customer_id", keys_from=past)
+    history = lookup(placed, customers, "customer_id", sample=KeySample(past, "customer_id"))
     history = stage(history.select("customer_id", "owned", "product_number", "place", "first_date"))
 
     companions = stage(_companions(history, products))
@@ -100,7 +100,7 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
     pull = f"(times - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES})"
     strongest_first = Window.partitionBy("place").orderBy(F.desc("pull"), "companion")
     return (
-        lookup(lookup(pairs, occasions, "place"), shares, "companion", keys_from=pairs)
+        lookup(lookup(pairs, occasions, "place"), shares, "companion")
         .selectExpr("place", "companion", "product_number", "share", f"{pull} AS pull")
         .where("pull > 0")
         .withColumn("rank", F.row_number().over(strongest_first))

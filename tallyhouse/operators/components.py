@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.staging import stage, stage_counted
+from tallyhouse.operators.joins import KeySample, lookup
+from tallyhouse.operators.staging import release, stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,18 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = stage_counted(_simple(edges))
     while remaining or not merges:
         # Keeping a seed for two passes lets a hub swallow all its neighbors in the second.
-        merge = _lowest_neighbors(edges, seed=len(merges) // 2)
+        merge = stage(_lowest_neighbors(edges, seed=len(merges) // 2))
         merges.append(merge)
-        contracted = edges
+        contracted, ends = edges, KeySample(edges, "a", "b")
         for end in ("a", "b"):
-            contracted = lookup(contracted, merge.toDF(end, f"new_{end}"), end, keys_from=edges)
-        edges, remaining = stage_counted(_simple(contracted.selectExpr("new_a AS a", "new_b AS b")))
+            contracted = lookup(contracted, merge.toDF(end, f"new_{end}"), end, sample=ends)
+        fewer, remaining = stage_counted(_simple(contracted.selectExpr("new_a AS a", "new_b AS b")))
+        release(edges)
+        edges = fewer
 
-    roots = merges.pop()
-    for merge in reversed(merges):
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
         followed = lookup(merge, roots.toDF("target", "root"), "target")
         roots = followed.selectExpr("node", "coalesce(root, target) AS target")
     roots = stage(roots)
+    release(edges, *merges)
     components = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

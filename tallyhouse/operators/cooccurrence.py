@@ -6,7 +6,7 @@ Results are exact for baskets of any size, and no task holds a whole basket unle
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.staging import spread, stage, stage_counted
 from tallyhouse.session import side_by_side
 
@@ -55,9 +55,9 @@ class Baskets:
 
         pairs = counts.where(f"baskets >= {min_baskets}")
         items = self._items.selectExpr("id", "struct(item, baskets, id)")
+        common_ids = KeySample(contents.selectExpr("id AS a", "id AS b"), "a", "b")
         for side in ("a", "b"):
-            common_ids = contents.withColumnRenamed("id", side)
-            pairs = lookup(pairs, items.toDF(side, f"of_{side}"), side, keys_from=common_ids)
+            pairs = lookup(pairs, items.toDF(side, f"of_{side}"), side, sample=common_ids)
         return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "baskets")
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:

@@ -1,32 +1,66 @@
 """Joining many rows to a dimension, whatever the dimension's size and the skew of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
-#: No dimension with more rows is broadcast, however small its files are.
+#: No dimension with more rows or files is broadcast, however small they are.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_FILES = 1000
+
+#: A dimension of this size is worth broadcasting to spare wide rows, such as texts, a shuffle.
+WIDE_ROWS_BROADCAST_BYTES = 8 << 20
 
 #: The share of the rows in which frequent keys are looked for.
 SAMPLE_FRACTION = 0.01
 
-#: A key counts as frequent from this many sampled rows on.
+#: A key is frequent if it would fill this share of a shuffle partition on its own ...
+MIN_PARTITION_SHARE = 0.1
+
+#: ... and the sample has at least this many of its rows.
 MIN_SAMPLED_ROWS = 20
 
-#: The most keys that are spread. Any other key has under a thousandth of the rows.
+#: The most keys that are spread. Any other key has a few thousandths of the rows at most.
 MAX_SPREAD_KEYS = 1000
 
+Key = str | Sequence[str]
+
+
+class KeySample:
+    """The frequent values of one or more join keys, found in one pass and only if asked for."""
+
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self._rows = rows
+        self._hashes = [_key_hash(key) for key in keys]
+
+    def frequent(self, key: Key) -> list[int]:
+        """The hashes of the key's frequent values."""
+        place = self._hashes.index(_key_hash(key)) + 1
+        return [row.value for row in self._frequent if row.place == place]
+
+    @cached_property
+    def _frequent(self) -> list[Row]:
+        # The constant in place 0 counts the whole sample, so no count is higher.
+        keys = self._rows.selectExpr(f"array(0L, {', '.join(self._hashes)}) AS keys")
+        sampled = keys.sample(SAMPLE_FRACTION, seed=1).selectExpr("posexplode(keys) AS (place, value)")
+        counts = sampled.groupBy("place", "value").agg(F.count("*").alias("rows"))
+        ranked = counts.where(f"rows >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("rows"))
+        top = ranked.take(MAX_SPREAD_KEYS + 1)
+        share = MIN_PARTITION_SHARE / _shuffle_partitions(self._rows)
+        return [row for row in top if row.rows >= share * top[0].rows]
+
 
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
-    on: str | Sequence[str],
+    on: Key,
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    sample: KeySample | None = None,
+    wide_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one or a few rows per key.
 
@@ -34,21 +68,19 @@ def lookup(
     shuffled, the rows of frequent keys (null among them) are spread over all tasks, and their
     dimension rows are copied to each. The result is that of a plain join either way.
 
-    ``how`` is left, inner, semi or anti. ``keys_from`` is sampled in place of ``rows``; pass
-    it when a cheaper DataFrame has the same keys.
+    ``how`` is left, inner, semi or anti. Pass a ``sample`` to share it between the joins of one
+    table, or to take it from a cheaper DataFrame with the same keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    keys = _columns(on)
+    if fits_broadcast(dimension, wide_rows):
         return rows.join(F.broadcast(dimension), keys, how)
 
-    # Hashing the text gives the same value on both sides even if their integer types differ.
-    key_hash = "xxhash64({})".format(", ".join(f"string(`{key}`)" for key in keys))
-    frequent = _frequent_values(rows if keys_from is None else keys_from, key_hash)
+    frequent = (sample or KeySample(rows, on)).frequent(on)
     if not frequent:
         return rows.join(dimension, keys, how)
 
-    is_frequent = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_frequent = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in frequent)})"
+    salts = _shuffle_partitions(rows)
     # The partition id spreads identical rows too, and is the same when a task is retried.
     salt = f"if({is_frequent}, spark_partition_id() % {salts}, 0) AS _salt"
     every_salt = f"explode(sequence(0, if({is_frequent}, {salts - 1}, 0))) AS _salt"
@@ -56,39 +88,57 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether the Parquet files behind a DataFrame are small enough to broadcast all their rows.
+def fits_broadcast(dimension: DataFrame, wide_rows: bool = False) -> bool:
+    """Whether the Parquet columns that a DataFrame reads are small enough to broadcast whole.
 
     They must be within ``spark.sql.autoBroadcastJoinThreshold`` and, because Parquet can pack a
     row into a few bits, within ``MAX_BROADCAST_ROWS``. That bounds a DataFrame with no more rows
-    than its files; stage any other first. One from another source does not fit.
+    than its files; stage any other first. One from another source does not fit. For ``wide_rows``
+    on the other side, ``WIDE_ROWS_BROADCAST_BYTES`` fit too, unless broadcasts are switched off.
     """
     spark = dimension.sparkSession
     max_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    paths = dimension.inputFiles()
-    if not paths or not all(path.endswith(".parquet") for path in paths):
+    if max_bytes <= 0:
         return False
+    if wide_rows:
+        max_bytes = max(max_bytes, WIDE_ROWS_BROADCAST_BYTES)
+
     all_bytes = all_rows = 0
-    for path in paths:
-        size, rows = files.parquet_size(spark, path)
-        all_bytes, all_rows = all_bytes + size, all_rows + rows
-        if all_bytes > max_bytes or all_rows > MAX_BROADCAST_ROWS:
+    scans = dimension._jdf.queryExecution().sparkPlan().collectLeaves()
+    for scan in map(scans.apply, range(scans.size())):
+        if not scan.nodeName().startswith("Scan parquet"):
             return False
+        paths = scan.relation().inputFiles()
+        if len(paths) > MAX_BROADCAST_FILES:
+            return False
+        columns = {name.lower() for name in scan.requiredSchema().fieldNames()}
+        for path in paths:
+            size, rows = files.parquet_size(spark, path, columns)
+            all_bytes, all_rows = all_bytes + size, all_rows + rows
+            if all_bytes > max_bytes or all_rows > MAX_BROADCAST_ROWS:
+                return False
     return True
 
 
-def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    counts = rows.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=1)
-    counts = counts.groupBy("value").count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    return [row.value for row in counts.orderBy(F.desc("count")).take(MAX_SPREAD_KEYS)]
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _key_hash(key: Key) -> str:
+    # Hashing the text gives the same value on both sides even if their integer types differ.
+    return "xxhash64({})".format(", ".join(f"string(`{name}`)" for name in _columns(key)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def flag_known(
-    rows: DataFrame, parent: DataFrame, on: str, flag: str, keys_from: DataFrame | None = None
+    rows: DataFrame, parent: DataFrame, on: str, flag: str, sample: KeySample | None = None
 ) -> DataFrame:
     """Add a boolean ``flag``: does ``parent`` hold the row's key? A null key is never known."""
     known = parent.select(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, on, keys_from=keys_from).fillna({flag: False})
+    return lookup(rows, known, on, sample=sample).fillna({flag: False})
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:

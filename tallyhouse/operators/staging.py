@@ -1,19 +1,59 @@
 """Controlling where and how often an intermediate result is computed."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
+#: The folder behind each staged DataFrame that has not been released.
+_folders: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
+
+#: The stages of the innermost :func:`temporary_stages` block of this thread.
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary stages")
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and read back from Parquet.
 
-    Unlike a cache, the result survives lost executors, and the planner knows its true size.
+    Unlike a cache, the result survives lost executors, and the planner knows its true size. It
+    lasts until it is released or the application ends.
     """
-    folder = f"{files.scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = files.ScratchFolder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[staged] = folder
+    _temporary.get([]).append(staged)
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free the storage of results of :func:`stage`. Any other DataFrame is left alone."""
+    for rows in staged:
+        if folder := _folders.pop(rows, None):
+            folder.remove()
+
+
+@contextmanager
+def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release what this thread stages in the block. Yields a function that exempts a stage."""
+    outer, made = _temporary.get([]), []
+
+    def keep(staged: DataFrame) -> DataFrame:
+        made.remove(staged)
+        outer.append(staged)
+        return staged
+
+    token = _temporary.set(made)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        release(*made)
 
 
 def stage_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.staging import computed_once
 from tallyhouse.plans import silver
 from tallyhouse.session import side_by_side
@@ -22,29 +22,32 @@ class IntegrityError(Exception):
     """A newly built star breaks one of its guarantees, and was not published."""
 
 
-def with_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+def with_demographics(
+    customers: DataFrame, demographics: DataFrame, sample: KeySample | None = None
+) -> DataFrame:
     """Silver customers with the ERP's ``birth_date``, and its gender where the CRM has none."""
     erp = demographics.withColumnRenamed("gender", "erp_gender")
     gender = f"coalesce(nullif(gender, '{rules.UNKNOWN}'), erp_gender, '{rules.UNKNOWN}')"
     return (
-        lookup(customers, erp, "customer_number")
+        lookup(customers, erp, "customer_number", sample=sample)
         .withColumn("gender", F.expr(gender))
         .drop("erp_gender")
     )
 
 
 def with_country(
-    customers: DataFrame, locations: DataFrame, keys_from: DataFrame | None = None
+    customers: DataFrame, locations: DataFrame, sample: KeySample | None = None
 ) -> DataFrame:
     """Silver customers with the ERP's ``country``."""
-    located = lookup(customers, locations, "customer_number", keys_from=keys_from)
+    located = lookup(customers, locations, "customer_number", sample=sample)
     return located.fillna(rules.UNKNOWN, "country")
 
 
 def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per CRM customer, whether or not the ERP knows them."""
-    people = with_demographics(customers, demographics)
-    return with_country(people, locations, keys_from=customers).selectExpr(
+    sample = KeySample(customers, "customer_number")
+    people = with_demographics(customers, demographics, sample)
+    return with_country(people, locations, sample).selectExpr(
         "customer_id AS customer_key",
         "customer_number",
         "first_name",
@@ -74,6 +77,12 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def sales_keys(lines: DataFrame) -> KeySample:
+    """One sample of sales lines that serves their joins to both dimensions."""
+    keys = [key for key in ("product_number", "customer_id") if key in lines.columns]
+    return KeySample(lines, *keys)
+
+
 def fact_sales(sales: DataFrame, customer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
     """Every silver sales line with its dimension keys, which are null for orphans.
 
@@ -81,8 +90,9 @@ def fact_sales(sales: DataFrame, customer_keys: DataFrame, product_keys: DataFra
     """
     customers = customer_keys.selectExpr("customer_key AS customer_id", "customer_key")
     products = product_keys.select("product_number", "product_key")
-    with_product = lookup(sales, products, "product_number")
-    return lookup(with_product, customers, "customer_id", keys_from=sales).select(
+    sample = sales_keys(sales)
+    with_product = lookup(sales, products, "product_number", sample=sample)
+    return lookup(with_product, customers, "customer_id", sample=sample).select(
         "order_number",
         "product_number",
         "customer_id",

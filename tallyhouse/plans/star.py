@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import rules
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import KeySample, lookup
 from tallyhouse.plans import gold, ingest, silver
 from tallyhouse.sources import feeds
 from tallyhouse.sources.snapshot import Snapshot
@@ -121,19 +121,18 @@ def enrich(
     lines: DataFrame,
     customers: DataFrame | None = None,
     products: DataFrame | None = None,
-    keys_from: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Sales lines with the given columns of either dimension; an orphan's codes are Unknown.
 
-    If ``lines`` is an aggregate, pass the lines behind it as ``keys_from``; see :func:`lookup`.
+    If ``lines`` is an aggregate, pass the :func:`gold.sales_keys` of the lines behind it.
     """
-    enriched = lines
-    keys_from = lines if keys_from is None else keys_from
+    enriched, sample = lines, sample or gold.sales_keys(lines)
     if products is not None:
-        enriched = lookup(enriched, products, "product_number", keys_from=keys_from)
+        enriched = lookup(enriched, products, "product_number", sample=sample)
     if customers is not None:
         by_id = customers.withColumnRenamed("customer_key", "customer_id")
-        enriched = lookup(enriched, by_id, "customer_id", keys_from=keys_from)
+        enriched = lookup(enriched, by_id, "customer_id", sample=sample)
     codes = {name for table in silver.TABLES for name in table.unknown_if_null}
     return enriched.fillna(rules.UNKNOWN, [name for name in enriched.columns if name in codes])
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import clean_code
 from tallyhouse.operators.joins import flag_known, lookup
 from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.staging import stage
+from tallyhouse.plans.gold import sales_keys
 
 
 def _with_clean_keys(raw_sales: DataFrame) -> DataFrame:
@@ -25,9 +26,10 @@ def _with_known_parents(
     raw_sales: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     lines = _with_clean_keys(raw_sales)
-    flagged = flag_known(lines, products, "product_number", "known_product")
+    sample = sales_keys(lines)
+    flagged = flag_known(lines, products, "product_number", "known_product", sample)
     ids = customers.selectExpr("customer_key AS customer_id")
-    return flag_known(flagged, ids, "customer_id", "known_customer", keys_from=lines)
+    return flag_known(flagged, ids, "customer_id", "known_customer", sample)
 
 
 def orphan_lines(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Folder housekeeping through Hadoop's file system API, so that any shared storage works."""
 
+import io
 import tempfile
 import uuid
+from collections.abc import Container
 from contextlib import closing
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +29,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def parquet_size(spark: SparkSession, uri: str) -> tuple[int, int]:
-    """The bytes and rows of a Parquet file, given as ``DataFrame.inputFiles`` names it."""
+def parquet_size(spark: SparkSession, uri: str, columns: Container[str]) -> tuple[int, int]:
+    """The bytes of some columns, and the rows, of a file that ``DataFrame.inputFiles`` names."""
     file_system, located = _locate(spark, unquote(uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(reader.open(file_system.getConf(), located)) as footer:
-        return file_system.getFileStatus(located).getLen(), footer.getRecordCount()
+    end = file_system.getFileStatus(located).getLen()
+    with closing(file_system.open(located)) as stream:
+        # A Parquet file ends in its footer, the footer's length and a four-byte mark.
+        stream.seek(end - 8)
+        stream.seek(end - 8 - int.from_bytes(stream.readNBytes(4), "little"))
+        footer = pq.read_metadata(io.BytesIO(stream.readAllBytes()))
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    chunks = [group.column(index) for group in groups for index in range(footer.num_columns)]
+    wanted = [chunk for chunk in chunks if chunk.path_in_schema.split(".")[0].lower() in columns]
+    return sum(chunk.total_compressed_size for chunk in wanted), footer.num_rows
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -43,9 +53,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Write a small file."""
     file_system, located = _locate(spark, path)
     with closing(file_system.create(located)) as stream:
-        stream.write(text.encode())
+        stream.write(contents)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -68,18 +83,30 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
-def scratch_folder(spark: SparkSession) -> str:
+class ScratchFolder:
     """A new, empty folder that all executors can reach and that goes when the application ends.
 
     It lies in ``spark.checkpoint.dir``. Only a local session may leave that setting out.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.gettempdir()
-    folder = qualified(spark, f"{shared}/tallyhouse-{unique_name()}")
-    make_folder(spark, folder)
-    file_system, located = _locate(spark, folder)
-    file_system.deleteOnExit(located)
-    return folder
+
+    def __init__(self, spark: SparkSession):
+        context = spark.sparkContext
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            shared = tempfile.gettempdir()
+        self.path = qualified(spark, f"{shared}/tallyhouse-{unique_name()}")
+        make_folder(spark, self.path)
+        self._file_system, self._located = _locate(spark, self.path)
+        self._file_system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._file_system.delete(self._located, True)
+        self._file_system.cancelDeleteOnExit(self._located)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new :class:`ScratchFolder` that lasts as long as the application."""
+    return ScratchFolder(spark).path

@@ -5,6 +5,8 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import accumulate, combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.similarity import similar_texts
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import release, stage, temporary_stages
 from tallyhouse.operators.subtotals import subtotals
 from tallyhouse.session import small_frame
 from tests.helpers import assert_rows, edit_distance
@@ -60,6 +62,34 @@ def test_only_a_dimension_with_small_files_is_broadcast(spark):
     assert not joins.fits_broadcast(session.range(10))
 
 
+def test_only_the_columns_that_are_read_count_towards_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    wide = stage(session.range(1000).selectExpr("id", "sha2(string(id), 512) AS filler"))
+    assert joins.fits_broadcast(wide.select("id"))
+    assert not joins.fits_broadcast(wide)
+    assert joins.fits_broadcast(wide, wide_rows=True)
+
+
+def test_a_key_is_frequent_only_relative_to_the_rows_of_a_partition(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 500 AS even", "if(id % 3 = 0, 7, id) AS skewed")
+    sample = joins.KeySample(rows, "even", "skewed")
+    assert [len(sample.frequent(key)) for key in ("even", "skewed")] == [0, 1]
+
+
+def test_stages_are_released_unless_they_are_kept(spark):
+    def folder(staged) -> Path:
+        return Path(urlparse(staged.inputFiles()[0]).path).parent
+
+    earlier = stage(spark.range(1))
+    with temporary_stages() as keep:
+        passing, kept = stage(earlier), keep(stage(earlier))
+    release(earlier.select("id"))
+    assert [folder(rows).exists() for rows in (earlier, passing, kept)] == [True, False, True]
+    release(kept)
+    assert not folder(kept).exists()
+
+
 def test_many_rows_in_a_tiny_file_are_not_broadcast(spark):
     rows = spark.range(joins.MAX_BROADCAST_ROWS + 1, numPartitions=1).selectExpr("'same' AS key")
     assert not joins.fits_broadcast(stage(rows))

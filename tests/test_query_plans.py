@@ -68,6 +68,23 @@ def test_sales_are_scanned_once(spark, explain, data_dir, job):
     assert len(sales_scans(explain(job(spark, data_dir)))) == 1
 
 
+@pytest.mark.parametrize(
+    "job", [loads.fact_sales, reports.sales_cube, quality.orphan_sales], ids=lambda job: job.__name__
+)
+def test_without_broadcasts_sales_are_sampled_once_and_scanned_once(shuffling_spark, data_dir, job):
+    history = shuffling_spark._jsparkSession.sharedState().statusStore()
+    listeners = shuffling_spark.sparkContext._jsc.sc().listenerBus()
+    name = f"scans of {job.__name__}"
+    shuffling_spark.sparkContext.setJobDescription(name)
+    job(shuffling_spark, data_dir).write.format("noop").mode("overwrite").save()
+    shuffling_spark.sparkContext.setJobDescription(None)
+    listeners.waitUntilEmpty()
+
+    recent = history.executionsList().takeRight(20)
+    actions = [run for run in map(recent.apply, range(recent.size())) if run.description() == name]
+    assert sum(len(sales_scans(run.physicalPlanDescription())) for run in actions) == 2
+
+
 def test_each_task_passes_on_only_its_best_products(spark, explain, data_dir):
     assert "row_number(), 5, Partial" in explain(reports.top_products(spark, data_dir))
 
