@@ -11,13 +11,14 @@ from itertools import product
 
 import numpy as np
 
-GAP_DECAY = 0.6
+GAP_DECAY = 0.5
 #: The most letters that a subsequence skips in one place.
 MAX_GAP = 1
-DEGREE = 3
+DEGREE = 2
 
 _LETTER_BITS = 21
-_FEATURES_AT_ONCE = 1 << 13
+_FEATURES_AT_ONCE = 1 << 14
+_ROWS_GATHERED = 600
 
 
 class LandmarkKernel:
@@ -52,13 +53,14 @@ class LandmarkKernel:
             found = np.searchsorted(self._keys, keys)
             found[self._keys[found] != keys] = len(self._keys) - 1
             cosines = np.zeros((len(rows), len(self.landmarks)), np.float32)
-            for at in range(0, keys.shape[1], _FEATURES_AT_ONCE):
-                part = slice(at, at + _FEATURES_AT_ONCE)
-                cosines += (weights[:, None, part] @ self._table.take(found[:, part], axis=0))[:, 0]
-            powers = cosines.copy()
-            for _ in range(DEGREE - 1):
-                powers *= cosines
-            yield rows, powers
+            # Small gathers stay in the processor's cache, however many or long the words are.
+            step = max(1, _ROWS_GATHERED // keys.shape[1])
+            starts = product(range(0, len(rows), step), range(0, keys.shape[1], _ROWS_GATHERED))
+            for word, at in starts:
+                part = slice(word, word + step), slice(at, at + _ROWS_GATHERED)
+                gathered = self._table.take(found[part], axis=0)
+                cosines[part[0]] += (weights[part][:, None] @ gathered)[:, 0]
+            yield rows, cosines**DEGREE
 
 
 def _features(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -2,7 +2,7 @@
 
 Two sentences are compared by summing :mod:`~tallyhouse.llm.string_kernel` over their words. The
 Nyström method replaces that kernel by similarities to a few hundred landmark words, so a sentence's
-margin is a sum of one number per word. A text is as toxic as its worst sentence.
+margin is a sum of one number per word. A text is judged by its two worst sentences, wherever they are.
 
 Labels are given per document. All sentences of a clean document are clean examples, and those
 sentences of a toxic one that hold its telltale words are toxic examples.
@@ -30,6 +30,10 @@ SENTENCE_WORDS = 24
 #: This many single letters in a row are read as one word that has been spaced out.
 SPACED_LETTERS = 4
 
+#: The machine puts toxic sentences this far above neutral ones. More than that counts no extra, so
+#: that a disguised insult which clears the margin weighs as much as a plain one.
+CLEAR_MARGIN = 2.0
+
 #: Words that share a run of this many characters lend each other suspicion.
 CUE_LENGTH = 6
 
@@ -65,10 +69,11 @@ class Sentences:
         return np.add.reduceat(by_word[self.codes], self.offsets[:-1])
 
     def worst(self, by_word: np.ndarray) -> np.ndarray:
-        """For each text, the highest of its sentences' :meth:`sums` and zero."""
-        highest = np.zeros(self.text_count)
-        np.maximum.at(highest, self.owners, self.sums(by_word))
-        return highest
+        """For each text, the total of its two highest :meth:`sums`, each from 0 to ``CLEAR_MARGIN``."""
+        sums = np.clip(self.sums(by_word), 0, CLEAR_MARGIN)
+        order = np.lexsort([-sums, self.owners])
+        _, ranks = expand(np.bincount(self.owners))
+        return np.bincount(self.owners, sums[order] * (ranks < 2), self.text_count)
 
     def words(self, sentence: int) -> list[str]:
         codes = self.codes[self.offsets[sentence] : self.offsets[sentence + 1]]
@@ -130,7 +135,7 @@ def fit_machine(
     labels: np.ndarray,
     landmarks: int = 320,
     examples: int = 4000,
-    cost: float = 10.0,
+    cost: float = 30.0,
     seed: int = 0,
 ) -> ToxicityMachine:
     """Fit the machine to at most ``examples`` toxic sentences and the hardest clean ones.
@@ -152,7 +157,7 @@ def fit_machine(
     is_telltale = np.isin(np.arange(len(vocabulary)), telltales)
     witnesses = np.flatnonzero(in_toxic_text & (sentences.sums(is_telltale.astype(float)) > 0))
     toxic = [sentences.words(row) for row in random.permutation(witnesses)[:examples]]
-    toxic += [[_with_insertion(word, random)] for word in vocabulary[telltales] for _ in range(4)]
+    toxic += [[variant] for word in vocabulary[telltales] for variant in _with_insertions(word)]
 
     clean_rows = np.flatnonzero(~in_toxic_text)
     in_clean_text = np.repeat(~in_toxic_text, np.diff(sentences.offsets))
@@ -235,9 +240,10 @@ def _suspicion(vocabulary: list[str], toxic_uses: np.ndarray, clean_uses: np.nda
     return suspicion * is_plausible
 
 
-def _with_insertion(word: str, random: np.random.Generator) -> str:
-    place = random.integers(1, max(2, len(word)))
-    return word[:place] + random.choice([word[place - 1], "*"]) + word[place:]
+def _with_insertions(word: str, most: int = 12) -> list[str]:
+    """Disguises of a word, each with a foreign character in another place."""
+    places = range(1, len(word), len(word) // most + 1)
+    return [f"{word[:place]}*{word[place:]}" for place in places]
 
 
 def _fit_svm(
@@ -270,12 +276,12 @@ def _fit_svm(
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt's logistic curve from a text's margin to its probability."""
-    toxic = labels.sum()
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+    """The slope and intercept of Platt's logistic curve, with both labels weighing the same."""
+    counts = np.bincount(labels)[labels]
+    targets = (1 + labels * counts) / (counts + 2)
     inputs, fitted = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     for _ in range(50):
         chances = sigmoid(inputs @ fitted)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-3 * np.eye(2)
-        fitted -= np.linalg.solve(curvature, inputs.T @ (chances - targets))
+        curvature = (inputs.T * chances * (1 - chances) / counts) @ inputs + 1e-5 * np.eye(2)
+        fitted -= np.linalg.solve(curvature, inputs.T @ ((chances - targets) / counts))
     return float(fitted[0]), float(fitted[1])
