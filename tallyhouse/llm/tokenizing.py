@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tallyhouse.llm.tasks import expand, map_texts, offsets_of
 from tallyhouse.llm.words import WordMemo, split_words
 
 _ID = np.dtype("<u4")
-_TEXTS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 64
+
+#: Gives the ids of all texts end to end, and the offsets at which the texts begin and end.
+_Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def token_pieces(
@@ -40,14 +43,15 @@ def token_pieces(
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             rows, pieces = expand(-(-totals // max_length))
             lengths = np.minimum(totals[rows] - pieces * max_length, max_length)
-            bounds = pa.py_buffer((offsets_of(lengths) * _ID.itemsize).astype(np.int32))
+            bounds = (offsets_of(lengths) * _ID.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * max_length,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, bounds, pa.py_buffer(ids)]),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
                 }
             )
 
@@ -56,33 +60,47 @@ def token_pieces(
 
 
 @lru_cache(maxsize=1)
-def _encoder(
-    definition: str, word_by_word: bool
-) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to all their ids and each text's offset. It outlives a task."""
+def _encoder(definition: str, word_by_word: bool) -> _Encoder:
+    """One encoder per worker process, so that the words it remembers outlive a task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
+
+
+def _text_encoder(tokenizer: Tokenizer) -> _Encoder:
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [_ids(tokenizer, text) for text in texts.fill_null("").to_pylist()]
+        return np.concatenate(ids), offsets_of(list(map(len, ids)))
+
+    return encode
 
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            encoded = tokenizer.encode_batch_fast(texts[at : at + _TEXTS_AT_ONCE], add_special_tokens=False)
-            ids += [encoding.ids for encoding in encoded]
-        return np.fromiter(chain.from_iterable(ids), _ID), offsets_of(list(map(len, ids)))
 
-    def packed(words: list[str]) -> list[bytes]:
-        ids, offsets = encode(words)
-        data, bounds = ids.tobytes(), (offsets * _ID.itemsize).tolist()
-        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
+    # No word holds a line feed, so as a token it keeps apart the many words of one call.
+    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+    separator = tokenizer.token_to_id("\n")
 
-    remembered = WordMemo(packed)
+    def encode_new(words: list[str]) -> list[bytes]:
+        encoded = []
+        for some in batched(words, _WORDS_AT_ONCE):
+            ids = _ids(tokenizer, "\n".join(some) + "\n")
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == separator) * _ID.itemsize).tolist()
+            starts = [0, *(end + _ID.itemsize for end in ends)]
+            encoded += [data[start:end] for start, end in zip(starts, ends)]
+        return encoded
 
-    def encode_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    remembered = WordMemo(encode_new)
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         in_order = pa.array(remembered(words.distinct), pa.large_binary()).take(words.codes)
         _, bounds, data = in_order.buffers()
         offsets = np.frombuffer(bounds, np.int64)[words.offsets] // _ID.itemsize
         return np.frombuffer(data or b"", _ID, offsets[-1]), offsets
 
-    return encode_words if word_by_word else lambda texts: encode(texts.fill_null("").to_pylist())
+    return encode
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
