@@ -8,18 +8,17 @@ Markup informs both passes. Where a page marks out its article, the article's ed
 neighbors, and a block in it that has few stop words, such as a table or code, is left open.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.llm.html_blocks import Block, split_blocks
 from tallyhouse.llm.stop_words import STOP_WORDS
-from tallyhouse.llm.tasks import map_texts
+from tallyhouse.llm.tasks import text_function
 
 
 @dataclass(frozen=True)
@@ -52,14 +51,11 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     but one that is already called ``text`` is replaced.
     """
 
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [main_text(html or "", rules) for html in batch["html"].to_pylist()]
-            yield batch.append_column("text", pa.array(texts, batch["html"].type)).drop_columns("html")
+    def extract(htmls: pa.Array) -> list[str]:
+        return [main_text(html or "", rules) for html in htmls.to_pylist()]
 
-    pages = pages.drop("text")
-    schema = StructType([*pages.drop("html").schema, StructField("text", StringType())])
-    return map_texts(pages, extract, schema, text="html")
+    text_of = text_function(pages.sparkSession, lambda: extract, "string")
+    return pages.drop("text").withColumn("text", text_of("html")).drop("html")
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

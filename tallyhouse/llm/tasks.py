@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
@@ -40,20 +40,36 @@ def ship_library(spark: SparkSession) -> None:
 def map_texts(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    schema: StructType | str,
-    text: str = "text",
+    schema: str,
 ) -> DataFrame:
     """``mapInArrow`` over slices with about ``SLICE_BYTES`` of ``text``, or with one longer text."""
 
     def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
-            yield from (batch[part] for part in runs_of(sizes, SLICE_BYTES))
+            yield from (batch[part] for part in _slices(batch["text"]))
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(sliced(batches)), schema)
 
 
+def text_function(
+    spark: SparkSession, prepare: Callable[[], Callable[[pa.Array], Sequence]], returns: str
+) -> Callable[[str], Column]:
+    """A function of a text column. Each task calls ``prepare`` once, and its result on each slice."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = prepare()
+        for texts in batches:
+            yield pa.concat_arrays([pa.array(compute(texts[part])) for part in _slices(texts)])
+
+    ship_library(spark)
+    return F.arrow_udf(apply, returns)
+
+
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    return runs_of(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of consecutive items whose sizes add up to at most ``limit``, or of one larger item."""
     ends, first = np.cumsum(sizes, dtype=np.int64), 0

@@ -1,15 +1,14 @@
 """What the text classifiers share: a bounded training sample, and scoring a whole table."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyhouse.llm.tasks import map_texts
+from tallyhouse.llm.tasks import text_function
 from tallyhouse.operators.joins import union_all
 
 
@@ -58,15 +57,9 @@ def with_scores(docs: DataFrame, model: Classifier, name: str = "score") -> Data
     A null text scores as an empty one, repeated rows score alike, and other columns pass through
     whatever they hold. A column that is already called ``name`` is replaced.
     """
-    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value.scorer()
-        for batch in batches:
-            yield batch.append_column(name, pa.array(scorer(batch["text"]), pa.float64()))
-
-    return map_texts(docs, score, StructType([*docs.schema, StructField(name, DoubleType())]))
+    score = text_function(docs.sparkSession, lambda: shared.value.scorer(), "double")
+    return docs.withColumn(name, score("text"))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
