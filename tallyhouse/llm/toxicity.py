@@ -10,6 +10,7 @@ sentences of a toxic one that hold its telltale words are toxic examples.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -157,9 +158,11 @@ def fit_machine(
     is_telltale = np.isin(np.arange(len(vocabulary)), telltales)
     witnesses = np.flatnonzero(in_toxic_text & (sentences.sums(is_telltale.astype(float)) > 0))
     toxic = [sentences.words(row) for row in random.permutation(witnesses)[:examples]]
-    toxic += [[variant] for word in vocabulary[telltales] for variant in _with_insertions(word)]
-
     clean_rows = np.flatnonzero(~in_toxic_text)
+    disguises = [variant for word in vocabulary[telltales] for variant in _with_insertions(word)]
+    settings = cycle(random.permutation(clean_rows))
+    toxic += [[disguise, *sentences.words(row)] for disguise, row in zip(disguises, settings)]
+
     in_clean_text = np.repeat(~in_toxic_text, np.diff(sentences.offsets))
     clean_uses = np.bincount(sentences.codes[in_clean_text], minlength=len(vocabulary))
     chosen = set(random.permutation(clean_rows)[: examples // 2])
