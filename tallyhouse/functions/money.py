@@ -17,9 +17,9 @@ def repair_amount(amount: str, quantity: str, price: str) -> Column:
 
 
 def repair_price(amount: str, quantity: str, price: str) -> Column:
-    """A positive price as it is, else amount over quantity to the cent if that is positive."""
+    """A positive price as it is, else amount over quantity to the cent if both are positive."""
     derived = (positive(amount).cast(PRICE_TYPE) / positive(quantity)).cast(PRICE_TYPE)
-    return F.coalesce(positive(price).cast(PRICE_TYPE), F.nullifzero(derived))
+    return F.coalesce(positive(price).cast(PRICE_TYPE), derived)
 
 
 def total(measure: Column | str) -> Column:

@@ -19,7 +19,7 @@ SELECT * EXCLUDE dates,
     if(sls_quantity > 0, sls_quantity, NULL) AS quantity,
     CASE WHEN sls_price > 0 THEN sls_price
          WHEN sls_sales > 0 AND sls_quantity > 0 THEN 0.01 *
-             nullif((200 * sls_sales::bigint + sls_quantity) // (2 * sls_quantity::bigint), 0)
+             ((200 * sls_sales::bigint + sls_quantity) // (2 * sls_quantity::bigint))
          END::decimal(12, 2) AS price,
     coalesce(amount, 0) AS revenue
 FROM decoded

@@ -126,13 +126,13 @@ def test_repair_amount_keeps_derives_or_clears(check):
     check(money.repair_amount("a", "q", "p"), "a int, q int, p int", cases)
 
 
-def test_repair_price_is_taken_half_up_and_never_zero(check):
+def test_repair_price_is_taken_half_up(check):
     cases = {
         (5, 2, 9): Decimal("9.00"),
         (1, 8, None): Decimal("0.13"),
         (10, 3, -1): Decimal("3.33"),
         (1, 200, 0): Decimal("0.01"),
-        (1, 201, 0): None,
+        (1, 201, 0): Decimal("0.00"),
         (2**31 - 1, 1, 0): Decimal(2**31 - 1),
         (5, 0, 0): None,
     }
