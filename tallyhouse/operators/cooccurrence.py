@@ -3,11 +3,12 @@
 Results are exact for baskets of any size, and no task holds a whole basket unless it is small.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import KeySample, lookup, union_all
-from tallyhouse.operators.staging import spread, stage, stage_counted
+from tallyhouse.operators.running import running_totals
+from tallyhouse.operators.staging import release, spread, stage, stage_counted
 from tallyhouse.session import side_by_side
 
 #: A basket with more items than this is large, and is cut into blocks of about this size.
@@ -48,7 +49,9 @@ class Baskets:
         contents = self._numbered(self._items.where(f"baskets >= {min_baskets}"))
         if self._large_count:
             small = _pairs_in_small_baskets(lookup(contents, self._large, "basket", how="anti"))
-            large = stage(lookup(contents, self._large, "basket", how="inner"))
+            by_size = running_totals(self._large, [F.desc("size"), "basket"], baskets=F.lit(1))
+            numbered = stage(by_size.selectExpr("basket", "size", "running_baskets - 1 AS number"))
+            large = stage(lookup(contents, numbered, "basket", how="inner"))
             counts = _add_large_baskets(small, large, min_baskets, self._block_size)
         else:
             counts = _pairs_in_small_baskets(contents)
@@ -73,18 +76,20 @@ class Baskets:
         frequent = stage(pairs.selectExpr("pair.id AS ids", "pair.item AS items", "baskets"))
         followers = frequent.selectExpr("ids[0] AS last", "ids[1] AS next", "items[1] AS item")
 
-        found, occurrences = [frequent], None
+        found, occurrences, spent = [frequent], None, []
         while True:
             extensions, any_left = stage_counted(_extensions(frequent, followers))
             if not any_left:
+                release(extensions, *spent)
                 return union_all(found).drop("ids")
-            if occurrences is None:
-                occurrences = self._pair_occurrences(extensions)
-            occurrences = _grow(occurrences, extensions)
+            smaller = self._pair_occurrences(extensions) if occurrences is None else occurrences
+            occurrences = _grow(smaller, extensions)
             counts = occurrences.groupBy("ids").agg(F.count("*").alias("baskets"))
             grown = extensions.selectExpr("array_append(ids, next) AS ids", "items")
             frequent = stage(grown.join(counts.where(f"baskets >= {min_baskets}"), "ids"))
             found.append(frequent)
+            release(extensions, smaller)
+            spent = [occurrences]
 
     def _pair_occurrences(self, extensions: DataFrame) -> DataFrame:
         """``basket`` and ``ids`` of just those pairs that some set of three may grow from."""
@@ -122,20 +127,35 @@ def _add_large_baskets(
     the smallest basket it shares, and the baskets it sat out are then only probed for it. So a
     few huge baskets cost time in proportion to their size and not to its square.
     """
-    largest_first = Window.partitionBy("id").orderBy(F.desc("size"), "basket")
-    placed = large.withColumn("place", F.row_number().over(largest_first))
-    sat_out = stage(placed.where(f"place < {min_baskets}").select("id", "basket"))
-    paired = _pairs_by_blocks(large.join(sat_out, ["id", "basket"], "anti"), block_size)
-    candidates = stage(_add_up([counts, paired]))
-
-    pairs = candidates.select("a", "b")
-    skipped = [
-        lookup(pairs, sat_out.toDF(side, "basket"), side, how="inner") for side in ("a", "b")
-    ]
-    probes = union_all(skipped).distinct()
+    placed = running_totals(large, ["number"], ["id"], places=F.lit(1))
+    placed = stage(placed.selectExpr(*large.columns, f"running_places < {min_baskets} AS sits_out"))
+    counts = stage(_add_up([counts, _pairs_by_blocks(placed.where("NOT sits_out"), block_size)]))
+
+    bit = "shiftleft(1L, int(number % 64))"
+    masks = stage(
+        placed.groupBy("id", F.expr("number div 64 AS word")).agg(
+            F.expr(f"bit_or({bit}) AS held"), F.expr(f"bit_or(if(sits_out, {bit}, 0)) AS sat_out")
+        )
+    )
+    of_other = masks.toDF("other", "word", "other_held", "other_sat_out")
+    # A basket that both items sat out is counted from the first one's side only.
+    missed = "sat_out & other_held & ~if(id = a, 0, other_sat_out)"
+    found = lookup(_probes(counts, masks, min_baskets), of_other, ["other", "word"], "inner")
+    return _add_up([counts, found.selectExpr("a", "b", f"bit_count({missed}) AS baskets")])
+
+
+def _probes(counts: DataFrame, masks: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that large baskets may still make frequent, each with what its items sat out.
+
+    A row has one item's ``id``, the ``other``, and the masks of 64 baskets.
+    """
+    reach = stage(masks.groupBy("id").agg(F.sum(F.bit_count("held")).alias("large")))
+    pairs, sample = counts, KeySample(counts, "a", "b")
     for side in ("a", "b"):
-        probes = probes.join(large.withColumnRenamed("id", side), ["basket", side], "semi")
-    return _add_up([candidates, probes.selectExpr("a", "b", "1L AS baskets")])
+        pairs = lookup(pairs, reach.toDF(side, f"large_{side}"), side, "inner", sample)
+    hopeful = pairs.where(f"baskets + least(large_a, large_b) >= {min_baskets}")
+    sides = stage(hopeful.selectExpr("a", "b", "stack(2, a, b, b, a) AS (id, other)"))
+    return lookup(sides, masks.where("sat_out <> 0"), "id", how="inner")
 
 
 def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
@@ -164,9 +184,9 @@ def _add_up(counts: list[DataFrame]) -> DataFrame:
 
 def _extensions(frequent: DataFrame, followers: DataFrame) -> DataFrame:
     """Each set's ``ids`` with every ``next`` that may leave it frequent, and the ``items`` then."""
+    ends = frequent.selectExpr("ids", "items", "element_at(ids, -1) AS last")
     return (
-        frequent.selectExpr("ids", "items", "element_at(ids, -1) AS last")
-        .join(followers, "last")
+        lookup(ends, followers, "last", how="inner")
         .selectExpr("ids", "next", "array_append(items, item) AS items", _SIBLING)
         .join(frequent.selectExpr("ids AS sibling"), "sibling", "semi")
         .drop("sibling")

@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import accumulate, combinations
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import cooccurrence, joins
 from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import Baskets
@@ -262,3 +263,14 @@ def test_a_huge_basket_is_not_paired_with_itself(spark):
     )
     pairs = Baskets(huge.union(huge.withColumn("basket", F.lit(9))).union(small)).frequent_pairs(3)
     assert_rows(pairs.select("a.item", "b.item", "baskets"), [(5, 6, 4)])
+
+
+def test_large_baskets_of_popular_items_are_probed_only_for_their_own_pairs(spark):
+    large = [(basket, item) for basket in range(70) for item in range(12)]
+    small = [(basket, item) for basket in range(100, 2100) for item in (basket % 12, basket)]
+    baskets = Baskets(small_frame(spark, large + small, "basket int, item int"), block_size=8)
+    with patch.object(cooccurrence, "_probes", wraps=cooccurrence._probes) as probes:
+        pairs = baskets.frequent_pairs(68).select("a.item", "b.item", "baskets")
+    assert_rows(pairs, [(a, b, 70) for a, b in combinations(range(12), 2)])
+    # Two items in each of the 66 pairs, and two masks for the 67 baskets that each item sat out.
+    assert cooccurrence._probes(*probes.call_args.args).count() == 66 * 2 * 2
