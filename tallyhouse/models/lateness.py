@@ -15,7 +15,8 @@ from tallyhouse.plans.star import enrich
 #: A trait's value is taken to be ordinary until about this many orders show otherwise.
 PRIOR_ORDERS = 20
 
-#: What is known about an order when it is placed, and may bear on how long it takes.
+#: What is known about an order when it is placed, and may bear on how long it takes. Quantities
+#: fall into three buckets per doubling.
 _TRAITS = ("country", "month", "product_lines", "largest_quantity")
 
 _FEATURES = ("log_promised_days", "log_lines", *(f"{trait}_delay" for trait in _TRAITS))
@@ -69,7 +70,7 @@ def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
             F.expr("count(*) AS lines"),
             F.expr("string(month(min(order_date))) AS month"),
             F.expr(f"concat({', '.join(has_line)}) AS product_lines"),
-            F.expr("string(least(coalesce(max(quantity), 1), 10)) AS largest_quantity"),
+            F.expr("string(round(3 * log2(coalesce(max(quantity), 1)))) AS largest_quantity"),
             F.expr("max(ship_date) AS shipped_on"),
             F.expr("max(datediff(ship_date, order_date)) AS days_taken"),
             F.expr("bool_or(ship_date > due_date) AS is_late"),

@@ -21,7 +21,7 @@ _SPAN = "(active_days + 90)"
 
 _CHURN_FEATURES = {
     "log_recency": "log1p(recency_days)",
-    "recency_years": "least(recency_days / 365, 4)",
+    "recency_years": "recency_days / 365",
     "log_tenure": "log1p(recency_days + active_days)",
     "log_purchases": "ln(purchase_days)",
     "log_recent_purchases": "log1p(recent_purchase_days)",

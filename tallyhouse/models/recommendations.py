@@ -2,7 +2,7 @@
 
 A product's score for a customer is its share of all purchases, plus the pull that each of the
 customer's own products has towards it. Pull is learned from products that customers first bought
-close together, as the excess over chance, and the model gives a product a few such companions.
+on the same day, as the excess over chance. Every product with any excess is a companion.
 
 The top products under this score are found exactly without scoring every product: any that is
 not a companion has only its share, and so cannot beat the most popular ones the customer lacks.
@@ -14,28 +14,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
+from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.running import running_totals
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import stage, temporary_stages
 from tallyhouse.plans.star import purchases
 from tallyhouse.session import side_by_side
 
-#: A first purchase is close to this many that follow it.
-CLOSE_PURCHASES = 3
-
-#: The size of the model: how many products one product pulls towards.
-COMPANIONS = 8
-
 #: Pull is damped as if this many more purchases had shown no preference.
 PRIOR_PURCHASES = 30
 
-#: A longer history is split into strands of about this many products, each handled on its own.
+#: The offers to a customer with a longer history are split over tasks. Scores do not depend on it.
 STRAND_LENGTH = 1000
 
-_STRAND = f"pmod(xxhash64(product_number), owned div {STRAND_LENGTH} + 1)"
-
 
-def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int = 5) -> DataFrame:
+def recommend(
+    lines: DataFrame,
+    cutoff: date = rules.MODEL_CUTOFF,
+    count: int = 5,
+    strand_length: int = STRAND_LENGTH,
+) -> DataFrame:
     """Each past buyer's ``count`` best unbought products, and whether they bought them later."""
     bought = stage(
         purchases(lines)
@@ -55,12 +53,14 @@ def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int =
     history = lookup(placed, customers, "customer_id", sample=KeySample(past, "customer_id"))
     history = stage(history.select("customer_id", "owned", "product_number", "place", "first_date"))
 
-    companions = stage(_companions(history, products))
+    with temporary_stages() as keep:
+        companions = keep(stage(_companions(history, products)))
     offers = union_all(
         [_pulled(history, companions), _popular(history, customers, products, count)]
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
-    ranked = _scores(offers, history).withColumn("rank_no", F.row_number().over(best_first))
+    scores = _scores(offers, history, strand_length)
+    ranked = scores.withColumn("rank_no", F.row_number().over(best_first))
     best = ranked.where(f"rank_no <= {count}")
     later = bought.where(F.col("first_date") > cutoff)
     return best.join(later, ["customer_id", "product_number"], "left").selectExpr(
@@ -77,35 +77,26 @@ def _by_popularity(past: DataFrame) -> DataFrame:
     )
 
 
-def _close_purchases(history: DataFrame) -> DataFrame:
-    """Places ``a`` < ``b`` with the number of ``times`` they were first bought close together."""
-    tie_break = F.xxhash64("customer_id", "place")
-    in_time = Window.partitionBy("customer_id", F.expr(_STRAND)).orderBy("first_date", tie_break)
-    following = [F.lead("place", step + 1).over(in_time) for step in range(CLOSE_PURCHASES)]
-    return (
-        history.select("place", F.array(following).alias("following"))
-        .selectExpr("place", "explode(following) AS other")
-        .where("other IS NOT NULL")
-        .groupBy(F.expr("least(place, other) AS a"), F.expr("greatest(place, other) AS b"))
-        .agg(F.count("*").alias("times"))
-    )
-
-
 def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
-    """For each ``place``, the ``companion`` places that it has the strongest ``pull`` to."""
-    repeated = stage(_close_purchases(history).where("times > 1"))
-    pairs = repeated.selectExpr("stack(2, a, b, b, a) AS (place, companion)", "times")
-    occasions = products.selectExpr("place", f"{2 * CLOSE_PURCHASES} * buyers AS occasions")
+    """For each ``place``, every product that it has a ``pull`` to, with that product's ``share``.
+
+    A product has one occasion for every other that a customer first bought on the same day. The
+    first meeting of two products is put down to chance, so only pairs that met twice can have pull.
+    """
+    days = history.selectExpr("struct(customer_id, first_date) AS basket", "place AS item")
+    sizes = stage(days.groupBy("basket").agg(F.expr("count(*) - 1 AS others")).where("others > 0"))
+    occasions = lookup(days, sizes, "basket", how="inner").groupBy(F.col("item").alias("place"))
+    occasions = stage(occasions.agg(F.sum("others").alias("occasions")))
+    both_ways = "stack(2, a.item, b.item, b.item, a.item) AS (place, companion)"
+    pairs = stage(Baskets(days).frequent_pairs(2).selectExpr(both_ways, "baskets AS times"))
+
+    sample = KeySample(pairs, "place", "companion")
     shares = products.selectExpr("place AS companion", "product_number", "share")
     pull = f"(times - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES})"
-    strongest_first = Window.partitionBy("place").orderBy(F.desc("pull"), "companion")
     return (
-        lookup(lookup(pairs, occasions, "place"), shares, "companion")
-        .selectExpr("place", "companion", "product_number", "share", f"{pull} AS pull")
+        lookup(lookup(pairs, occasions, "place", sample=sample), shares, "companion", sample=sample)
+        .selectExpr("place", "product_number", "share", f"{pull} AS pull")
         .where("pull > 0")
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .where(f"rank <= {COMPANIONS}")
-        .drop("rank")
     )
 
 
@@ -119,24 +110,30 @@ def _pulled(history: DataFrame, companions: DataFrame) -> DataFrame:
 def _popular(
     history: DataFrame, customers: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
-    """Offers that include the ``count`` most popular places that each customer lacks.
+    """Offers of the ``count`` most popular places that each customer lacks.
 
-    Those are the very first places, or closely follow one that the customer owns.
+    Those lie in the first gaps between the places that the customer owns.
     """
     owned = history.where(f"place < owned + {count}").select("customer_id", "owned", "place")
-    following = owned.union(customers.withColumn("place", F.lit(0))).withColumn(
-        "place", F.expr(f"explode(sequence(place + 1, place + {count}))")
+    by_place = Window.partitionBy("customer_id").orderBy("place")
+    # Up to this place, the customer would lack just enough if they owned nothing further.
+    enough = F.row_number().over(by_place) + count - 1
+    lacking = (
+        owned.union(customers.withColumn("place", F.lit(0)))
+        .withColumn("gap_end", F.least(F.lead("place").over(by_place) - 1, enough))
+        .where("gap_end > place")
+        .withColumn("place", F.expr("explode(sequence(place + 1, gap_end))"))
     )
-    return lookup(following, products, "place", how="inner")
+    return lookup(lacking.drop("gap_end"), products, "place", how="inner")
 
 
-def _scores(offers: DataFrame, history: DataFrame) -> DataFrame:
+def _scores(offers: DataFrame, history: DataFrame, strand_length: int) -> DataFrame:
     """The ``score`` of each offered product that the customer does not own."""
     owned = history.selectExpr("customer_id", "owned", "product_number", "true AS is_owned")
     # With a strand's offers in one task, that task can pass on just the best of them.
     return (
         union_all([offers, owned])
-        .withColumn("strand", F.expr(_STRAND))
+        .withColumn("strand", F.expr(f"pmod(xxhash64(product_number), owned div {strand_length} + 1)"))
         .repartition("customer_id", "strand")
         .groupBy("customer_id", "strand", "product_number")
         .agg(

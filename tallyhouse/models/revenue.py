@@ -14,9 +14,13 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated, enrich
 
-#: A month with under this share of a typical month's lines holds only mistyped dates.
+#: Regular sales begin once months reach this share of a typical recent month's lines. What lies
+#: before is mistyped dates.
 REGULAR_MONTH_SHARE = 0.2
 
+#: A month with this many times more or fewer lines than the months around it has half the weight.
+FREAK_RATIO = 4
+
 #: A category's own seasons weigh as much as the shop's once it has this many orders per season.
 SEASON_PRIOR_ORDERS = 50
 
@@ -37,8 +41,9 @@ def forecast_categories(
 
     ``cutoff`` is the last day of a month. The forecast is the category's recent level, grown by
     a trend and shaped by a seasonal factor. A small category's own trend and seasons are mostly
-    noise, so both are drawn towards those of the whole shop. The baseline is the plain mean of
-    the last twelve months, and stands in where the history allows no forecast.
+    noise, so both are drawn towards those of the whole shop. A season that the history lacks is
+    neutral. The baseline is the plain mean of the last twelve months, and stands in for a
+    category without revenue since regular sales began.
     """
     t = f"(year(order_date) - {cutoff.year}) * 12 + month(order_date) - {cutoff.month}"
     months = stage(
@@ -52,12 +57,12 @@ def forecast_categories(
     )
     history = months.where("t <= 0")
     months_ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))
-    regular = _regular_months(history)
+    regular = stage(_regular_months(history))
     forecasts = (
         _with_level(_with_factor(_with_trend(_seasons(regular, _value_reliability(regular)))))
         .withColumn("t", months_ahead)
-        .where("t % 12 = season")
-        .selectExpr("category", "t", "exp(level + factor + trend * t) AS forecast")
+        .groupBy("category", "t")
+        .agg(F.expr("exp(max(level + trend * t) + sum(if(t % 12 = season, factor, 0))) AS forecast"))
     )
     return (
         history.groupBy("category")
@@ -76,17 +81,25 @@ def forecast_categories(
 
 
 def _regular_months(history: DataFrame) -> DataFrame:
-    """The months with real sales, each with its ``log_value`` per order.
+    """Every month since regular sales began, with its ``weight`` and ``log_value`` per order.
 
-    A typical month is the one that the median line falls in, which neither many stray months
-    nor one huge month can move.
+    They begin with the first sizable month that the next one keeps up. Typical sizes are medians
+    over months, which neither stray months nor one huge month can move.
     """
-    return (
-        history.selectExpr("*", "sum(lines) OVER (PARTITION BY t) AS shop_lines")
-        .selectExpr("*", "percentile(shop_lines, 0.5, lines) OVER () AS typical")
-        .where(f"shop_lines >= {REGULAR_MONTH_SHARE} * typical AND revenue > 0")
-        .selectExpr("*", "pmod(t, 12) AS season", "ln(revenue / orders) AS log_value")
+    is_sizable = f"lines >= {REGULAR_MONTH_SHARE} * typical"
+    around = "OVER (ORDER BY t RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING)"
+    weights = (
+        history.groupBy("t")
+        .agg(F.sum("lines").alias("lines"))
+        .selectExpr("*", "percentile_approx(if(t > -12, lines, NULL), 0.5) OVER () AS typical")
+        .selectExpr("*", f"t = 0 OR lead(if({is_sizable}, t, NULL)) OVER (ORDER BY t) < t + 12 AS lasts")
+        .selectExpr("*", f"min(if({is_sizable} AND lasts, t, NULL)) OVER () AS first")
+        .where("t >= coalesce(first, -11)")
+        .selectExpr("t", f"ln(lines / percentile_approx(lines, 0.5) {around}) AS excess")
+        .selectExpr("t", f"1 / (1 + pow(excess / ln({FREAK_RATIO}), 8)) AS weight")
     )
+    regular = history.join(weights, "t").where("revenue > 0")
+    return regular.selectExpr("*", "pmod(t, 12) AS season", "ln(revenue / orders) AS log_value")
 
 
 def _value_reliability(regular: DataFrame) -> float:
@@ -110,15 +123,18 @@ def _value_reliability(regular: DataFrame) -> float:
 def _seasons(regular: DataFrame, value_reliability: float) -> DataFrame:
     """Log demand, which is orders times the reliable part of their value, summed up by season."""
     demand = f"ln(orders) + {value_reliability!r}D * log_value"
-    recency = f"pow(2, t / {LEVEL_HALF_LIFE})"
+    recency = f"weight * pow(2, t / {LEVEL_HALF_LIFE})"
+    season = "OVER (PARTITION BY category, season)"
     return (
-        regular.groupBy("category", "season")
+        regular.selectExpr("*", f"sum(weight * t) {season} / sum(weight) {season} AS mean_t")
+        .selectExpr("*", "round(t - mean_t, 9) AS offset")
+        .groupBy("category", "season", "mean_t")
         .agg(
-            F.expr("sum(orders) AS orders"),
-            F.expr("avg(t) AS mean_t"),
-            F.expr(f"avg({demand}) AS mean_demand"),
-            F.expr(f"regr_sxy({demand}, t) AS sxy"),
-            F.expr(f"regr_sxx({demand}, t) AS sxx"),
+            F.expr("sum(weight * orders) AS orders"),
+            F.expr("sum(weight) AS weight"),
+            F.expr(f"sum(weight * ({demand})) / sum(weight) AS mean_demand"),
+            F.expr(f"sum(weight * offset * ({demand})) AS sxy"),
+            F.expr("sum(weight * offset * offset) AS sxx"),
             F.expr(f"sum({recency}) AS recency"),
             F.expr(f"sum({recency} * t) AS recent_t"),
             F.expr(f"sum({recency} * ln(revenue)) AS recent_log_revenue"),
@@ -128,11 +144,21 @@ def _seasons(regular: DataFrame, value_reliability: float) -> DataFrame:
 
 
 def _with_trend(seasons: DataFrame) -> DataFrame:
-    """Add the monthly slope of log demand, fitted within seasons so that like months compare."""
+    """Add the monthly slope of log demand, fitted within seasons so that like months compare.
+
+    If no season repeats it is fitted across the ordinary months. It may then be a season in
+    disguise, and so counts only as far as a straight line explains them.
+    """
     category = Window.partitionBy("category")
     own = F.try_divide(F.sum("sxy").over(category), F.sum("sxx").over(category))
-    shop = F.zeroifnull(F.expr("try_divide(sum(orders * sxy) OVER (), sum(orders * sxx) OVER ())"))
-    return seasons.withColumn("trend", _blend(own, shop, "category_orders", TREND_PRIOR_ORDERS))
+    line = "(if(weight > 0.5, mean_demand, NULL), mean_t) OVER (PARTITION BY category)"
+    shop = F.coalesce(
+        F.expr("try_divide(sum(orders * sxy) OVER (), sum(orders * sxx) OVER ())"),
+        F.expr("try_divide(sum(orders * across) OVER (), sum(orders) OVER ())"),
+        F.lit(0),
+    )
+    sloped = seasons.withColumn("across", F.expr(f"regr_slope{line} * regr_r2{line}"))
+    return sloped.withColumn("trend", _blend(own, shop, "category_orders", TREND_PRIOR_ORDERS))
 
 
 def _with_factor(seasons: DataFrame) -> DataFrame:

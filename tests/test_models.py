@@ -1,7 +1,8 @@
 """Models against held-out months: the facts they report are exact, and they beat simple rules."""
 
+import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -151,6 +152,17 @@ def test_one_huge_order_does_not_become_a_season(spark):
     assert list(forecast.forecast_revenue) == pytest.approx([200] * 6, rel=0.1)
 
 
+@pytest.mark.parametrize(("first_year", "dominant"), [(2024, None), (2021, 20220901), (2021, 20240601)])
+def test_a_short_history_or_one_dominant_month_still_beats_the_baseline(spark, first_year, dominant):
+    days = [year * 10000 + month * 100 + 1 for year in range(first_year, 2025) for month in range(1, 13)]
+    orders = {day: 9000 if day == dominant else int(50 * 1.03**age) for age, day in enumerate(days)}
+    sales = [sale(f"{day}-{number}", ordered=day) for day in days for number in range(orders[day])]
+    products = small_frame(spark, [("P1", "Audio")], "product_number string, category string")
+    months = revenue.forecast_categories(sales_lines(spark, sales), products).toPandas()
+    errors = months[["forecast_revenue", "baseline_revenue"]].sub(months.actual_revenue, axis=0).abs()
+    assert errors.forecast_revenue.sum() < 0.2 * errors.baseline_revenue.sum()
+
+
 def test_late_orders_are_predicted_better_than_by_a_constant(spark, data_dir):
     orders = checked(
         jobs.late_shipment_prediction(spark, data_dir),
@@ -193,11 +205,37 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, data_dir, dat
     assert data == "odd" or hits > popular_hits
 
 
-def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_LENGTH", 7)
+@pytest.mark.parametrize("strand_length", [3, 1000])
+def test_recommendations_equal_scoring_every_product(spark, strand_length):
+    rng, first_bought = random.Random(1), defaultdict(dict)
+    for customer, day in product(range(150), (20240101, 20240102)):
+        taste = rng.randrange(0, 60, 12)
+        for number in rng.sample(range(taste, taste + 12), rng.choice([1, 2, 7])):
+            first_bought[customer].setdefault(f"P{number}", day)
+    buyers = Counter(name for owned in first_bought.values() for name in owned)
+    meetings = [
+        (a, b) for owned in first_bought.values() for a, b in permutations(owned, 2) if owned[a] == owned[b]
+    ]
+    times, occasions = Counter(meetings), Counter(a for a, _ in meetings)
+
+    def score(owned: dict, offer: str) -> float:
+        share, prior = buyers[offer] / buyers.total(), recommendations.PRIOR_PURCHASES
+        pulls = [(times[a, offer] - 1 - occasions[a] * share) / (occasions[a] + prior) for a in owned]
+        return share + sum(max(pull, 0) for pull in pulls) / len(owned)
+
+    sales, expected = [], []
+    for customer, owned in first_bought.items():
+        sales += [sale(product=name, customer=customer, ordered=day) for name, day in owned.items()]
+        ranked = sorted((-score(owned, offer), offer) for offer in buyers if offer not in owned)
+        expected += [(customer, rank, name, -value) for rank, (value, name) in enumerate(ranked[:5], 1)]
+    found = recommendations.recommend(sales_lines(spark, sales), strand_length=strand_length)
+    assert_rows(found.drop("bought_later"), expected)
+
+
+def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark):
     sales = [sale(product=f"P{number:02}", customer=1) for number in range(50)]
     sales += [sale(product=f"P{number:02}", customer=2) for number in range(53)]
-    found = recommendations.recommend(sales_lines(spark, sales))
+    found = recommendations.recommend(sales_lines(spark, sales), strand_length=7)
     expected = [(1, 1, "P50"), (1, 2, "P51"), (1, 3, "P52")]
     assert_rows(found.select("customer_id", "rank_no", "product_number"), expected)
 
