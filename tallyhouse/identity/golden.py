@@ -16,19 +16,24 @@ from tallyhouse.identity.namesakes import FULL_NAME, MAX_NAME_DISTANCE, matching
 from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.staging import stage
 
+#: What two accounts are compared by.
+_FACTS = "birth_date, name, country, first_name, last_name, customer_number"
+
 
 @dataclass(frozen=True)
 class MatchWeights:
     """What each finding adds to a pair's score. A field that either account lacks adds nothing.
 
-    With the defaults, a shared number suffices unless both name and birth date contradict it,
-    and a birth date with a misspelt name suffices unless the countries differ.
+    With the defaults, a shared number suffices if the birth date agrees, or the name does, or
+    half the name does and the birth date is not against it. A birth date with a misspelt name
+    suffices unless the countries differ.
     """
 
     shared_number: int = 10
     same_name: int = 5
     near_name: int = 3
-    other_name: int = -2
+    half_name: int = -2
+    other_name: int = -6
     same_birth_date: int = 4
     other_birth_date: int = -4
     same_country: int = 1
@@ -54,34 +59,69 @@ def crosswalk(
 
     ``records`` are cleansed CRM records, superseded ones included.
     """
-    by_number = numbers.number_links(records).withColumn("shared_number", F.lit(True))
+    by_number = number_candidates(records, accounts).withColumn("shared_number", F.lit(True))
     candidates = stage(union_all([by_number, _namesake_links(accounts)]))
     compared, sample = candidates, KeySample(candidates, "a", "b")
     for side in ("a", "b"):
-        facts = accounts.selectExpr(
-            f"customer_id AS {side}", f"struct(name, birth_date, country) AS of_{side}"
-        )
+        facts = accounts.selectExpr(f"customer_id AS {side}", f"struct({_FACTS}) AS of_{side}")
         compared = lookup(compared, facts, side, sample=sample)
     matches = compared.where(_score(weights) >= weights.threshold).select("a", "b")
     people = numbers.clusters(accounts.select("customer_id"), matches)
     return people.toDF("customer_id", "master_id", "account_count")
 
 
+def number_candidates(records: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Candidate links ``a``, ``b`` among the holders of a number, a few for each holder.
+
+    The holders are grouped by the number alone, and again by the number and each field that could
+    carry a match. Each is linked to one account of its group, which is chosen by its facts, the
+    emptiest first, and not by its id. So renumbering accounts changes no match.
+    """
+    holders = records.select("customer_number", "customer_id").dropna().distinct()
+    shared = stage(holders.groupBy("customer_number").count().where("count > 1"))
+    sharing = lookup(holders, shared, "customer_number", how="semi").toDF("number", "customer_id")
+    fields = "array('', string(birth_date), name, lower(first_name), lower(last_name))"
+    members = stage(
+        sharing.join(accounts, "customer_id")
+        .selectExpr(
+            "number",
+            f"struct({_FACTS}, customer_id) AS account",
+            f"posexplode({fields}) AS (field, value)",
+        )
+        .where("value IS NOT NULL")
+    )
+    group = ["number", "field", "value"]
+    hubs = stage(members.groupBy(group).agg(F.expr("min(account).customer_id AS b")))
+    links = lookup(members, hubs, group).selectExpr("account.customer_id AS a", "b")
+    return links.where("a <> b").distinct()
+
+
 def _namesake_links(accounts: DataFrame) -> DataFrame:
     """Candidate links by birth date and name.
 
-    Accounts that agree in every compared field score alike against any other. They are linked
-    to their smallest id, and only that id is paired further.
+    Accounts that agree in birth date, name and country are linked to one of them, and only that
+    one is paired further. Equal names match in any two countries, so one account stands for all the
+    countries of a name. Near names match only within a country or where one lacks it.
     """
     people = accounts.where("birth_date IS NOT NULL AND name IS NOT NULL").fillna("", "country")
-    alike = ["birth_date", "name", "country"]
-    firsts = stage(people.groupBy(alike).agg(F.min("customer_id").alias("first_id")))
-    within = lookup(people, firsts, alike).selectExpr("customer_id AS a", "first_id AS b")
-    between = matching_names(firsts.select("birth_date", "name").distinct())
-    for side in ("a", "b"):
-        ids = firsts.selectExpr("birth_date", f"name AS name_{side}", f"first_id AS {side}")
-        between = between.join(ids, ["birth_date", f"name_{side}"])
-    return within.union(between.select("a", "b")).where("a <> b")
+    named, alike = ["birth_date", "name"], ["birth_date", "name", "country"]
+    first = "min(struct(customer_number, customer_id)).customer_id AS first_id"
+    firsts = stage(people.groupBy(alike).agg(F.expr(first)))
+    hubs = stage(firsts.groupBy(named).agg(F.expr("min_by(first_id, country) AS hub")))
+    near = stage(matching_names(hubs.select(named)))
+
+    def with_firsts(side: str, other: str) -> DataFrame:
+        turned = near.selectExpr("birth_date", f"name_{side} AS name", f"name_{other} AS other")
+        found = lookup(firsts, turned, named, how="inner")
+        return found.selectExpr("birth_date", "other AS name", "country", "first_id AS a")
+
+    forward = with_firsts("a", "b")
+    links = [
+        lookup(people, firsts, alike).selectExpr("customer_id AS a", "first_id AS b"),
+        forward.join(firsts, alike).selectExpr("a", "first_id AS b"),
+        lookup(forward.union(with_firsts("b", "a")), hubs, named).selectExpr("a", "hub AS b"),
+    ]
+    return union_all(links).where("a <> b")
 
 
 def _score(weights: MatchWeights) -> Column:
@@ -89,16 +129,18 @@ def _score(weights: MatchWeights) -> Column:
         is_same = f"of_a.{field} = of_b.{field}"
         return f"CASE {is_same} WHEN true THEN {same} WHEN false THEN {other} ELSE 0 END"
 
+    halves = [f"lower(of_a.{half}) = lower(of_b.{half})" for half in ("first_name", "last_name")]
     name = f"""
-        CASE WHEN of_a.name = of_b.name THEN {weights.same_name}
+        CASE WHEN of_a.name IS NULL OR of_b.name IS NULL THEN 0
+             WHEN of_a.name = of_b.name THEN {weights.same_name}
              WHEN levenshtein(of_a.name, of_b.name) <= {MAX_NAME_DISTANCE} THEN {weights.near_name}
-             WHEN of_a.name <> of_b.name THEN {weights.other_name}
-             ELSE 0 END"""
+             WHEN {" OR ".join(halves)} THEN {weights.half_name}
+             ELSE {weights.other_name} END"""
     birth_date = agreement("birth_date", weights.same_birth_date, weights.other_birth_date)
     country = agreement("country", weights.same_country, weights.other_country)
-    return F.expr(
-        f"if(shared_number, {weights.shared_number}, 0) + {name} + {birth_date} + {country}"
-    )
+    # Accounts with the same current number have these from one ERP row, so they prove nothing.
+    from_erp = f"if(of_a.customer_number = of_b.customer_number, 0, {birth_date} + {country})"
+    return F.expr(f"if(shared_number, {weights.shared_number}, 0) + {name} + {from_erp}")
 
 
 def master_records(accounts: DataFrame, crosswalk: DataFrame) -> DataFrame:

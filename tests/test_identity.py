@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -101,3 +101,33 @@ def test_master_records_weigh_all_evidence(spark):
     )
     assert_rows(masters.where("master_id = 1"), [merged])
     assert masters.count() == 6
+
+
+def numbered_accounts(spark, people: list[tuple]):
+    """Accounts given as id, current number, first name, last name and birth date, all in Peru."""
+    schema = "customer_key long, customer_number string, first_name string, last_name string, birth_date date"
+    codes = ["'Peru' AS country", "'Unknown' AS gender", "'Unknown' AS marital_status"]
+    return golden.accounts(small_frame(spark, people, schema).selectExpr("*", *codes))
+
+
+def test_matches_do_not_depend_on_who_has_the_smallest_id(spark):
+    people, numbers, expected = [], [], []
+    for case, ids in enumerate(permutations(range(3))):
+        lund, okafor, stranger = (10 * case + number for number in ids)
+        born = date(1980 + case, 1, 1)
+        people += [(lund, f"L{case}", "Ana", "Lund", born), (okafor, f"O{case}", "Ana", "Okafor", born)]
+        people.append((stranger, f"S{case}", "Cy", "Dahl", date(1950 + case, 1, 1)))
+        numbers += [(f"L{case}", holder) for holder in (lund, okafor, stranger)]
+        expected += [(lund, min(lund, okafor), 2), (okafor, min(lund, okafor), 2), (stranger, stranger, 1)]
+    # These two have their birth date and country from the same ERP row.
+    people += [(98, "SAME", "Bo", "Berg", BORN), (99, "SAME", "Eve", "Moss", BORN)]
+    numbers += [("SAME", 98), ("SAME", 99)]
+    records = small_frame(spark, numbers, "customer_number string, customer_id long")
+    found = golden.crosswalk(records, numbered_accounts(spark, people))
+    assert_rows(found, [*expected, (98, 98, 1), (99, 99, 1)])
+
+
+def test_a_number_held_by_very_many_gives_few_candidates_each(spark):
+    people = [(key, "SAME", f"F{key % 7}", f"L{key % 50}", BORN) for key in range(3000)]
+    accounts = numbered_accounts(spark, people)
+    assert golden.number_candidates(accounts, accounts).count() <= 5 * len(people)
