@@ -1,14 +1,27 @@
 """What a delivery would do if it were loaded."""
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyhouse.operators.joins import flag_known, lookup
 from tallyhouse.operators.staging import stage
 from tallyhouse.sources.archive import IS_DATA_LINE, without_line_ends
-from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources.feeds import PRODUCTS, SALES, Feed
+
+#: Conditions that most rows of a feed meet, and that swapping two of its columns would break.
+CROSS_CHECKS = {
+    SALES: {
+        "amount_is_quantity_times_price": "sls_sales = bigint(sls_quantity) * sls_price",
+        "ordered_before_shipped": "sls_order_dt <= sls_ship_dt",
+        "ordered_before_due": "sls_order_dt <= sls_due_dt",
+        "shipped_before_due": "sls_ship_dt <= sls_due_dt",
+    },
+    PRODUCTS: {"starts_before_it_ends": "prd_start_dt <= prd_end_dt"},
+}
 
 #: What does not count when a header is compared with the column names.
 _HEADER_NOISE = "[^A-Za-z,]"
@@ -43,28 +56,53 @@ def compare_rows(stored: DataFrame, delivered: DataFrame, period: str | None = N
     ).fillna(0)
 
 
-def column_drift(stored: DataFrame, delivered: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Each column's share of nulls and mean width as text, stored and delivered.
+def column_drift(
+    stored: DataFrame,
+    delivered: DataFrame,
+    cross_checks: Mapping[str, str] | None = None,
+    tolerance: float = 0.1,
+) -> DataFrame:
+    """Each column's share of nulls, mean width as text and level, stored and delivered.
 
     A source that stops filling a column, swaps two or changes a format still loads without an
-    error. ``has_drifted`` marks a share that moved by over ``tolerance``, or a width that moved
-    by over that part of itself.
+    error. A number's level is its mean logarithmic size. Each of the named ``cross_checks``, a
+    condition on several columns, gets a row too, with its pass rate as the level.
+
+    ``has_drifted`` marks a share or rate that moved by over ``tolerance``, a width or size that
+    moved by over that part of itself, and every row if nothing was delivered for stored rows.
     """
+    cross_checks = cross_checks or {}
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
-        columns = [
-            f"""struct('{name}' AS column_name,
-                avg(int({name} IS NULL)) AS {side}_null_share,
-                avg(length(string({name}))) AS {side}_width)"""
+        def measures(name: str, value: str, width: str, level: str) -> str:
+            return f"""struct('{name}' AS column_name,
+                avg(int(({value}) IS NULL)) AS {side}_null_share,
+                avg(double({width})) AS {side}_width, avg(double({level})) AS {side}_level)"""
+
+        sizes = {
+            field.name: f"log1p(abs(double({field.name})))"
+            for field in rows.schema
+            if isinstance(field.dataType, NumericType)
+        }
+        summaries = [
+            measures(name, name, f"length(string({name}))", sizes.get(name, "NULL"))
             for name in rows.columns
         ]
-        return rows.selectExpr(f"inline(array({', '.join(columns)}))")
+        summaries += [measures(name, test, "NULL", test) for name, test in cross_checks.items()]
+        return rows.selectExpr(f"inline(array({', '.join(summaries)}))")
 
-    has_drifted = f"""
-        abs(delivered_null_share - stored_null_share) > {tolerance}D
-        OR abs(delivered_width - stored_width) > {tolerance}D * stored_width"""
+    def moved(measure: str, unit: Column) -> Column:
+        return F.abs(F.col(f"delivered_{measure}") - F.col(f"stored_{measure}")) > tolerance * unit
+
+    is_check = F.col("column_name").isin(list(cross_checks))
+    has_drifted = (
+        F.expr("delivered_null_share IS NULL AND stored_null_share IS NOT NULL")
+        | moved("null_share", F.lit(1))
+        | moved("width", F.col("stored_width"))
+        | moved("level", F.when(is_check, 1).otherwise(F.col("stored_level")))
+    )
     both = summary(stored, "stored").join(summary(delivered, "delivered"), "column_name")
-    return both.selectExpr("*", f"coalesce({has_drifted}, false) AS has_drifted")
+    return both.withColumn("has_drifted", F.coalesce(has_drifted, F.lit(False)))
 
 
 def audit_files(archive: DataFrame, feed: Feed) -> DataFrame:

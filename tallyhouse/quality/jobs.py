@@ -72,6 +72,11 @@ def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_lines.missing_order_numbers(Star.at(spark, data_dir).lines())
 
 
+def order_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undated sales lines, each with the date that its own order or the orders beside it suggest."""
+    return sales_lines.recover_order_dates(Star.at(spark, data_dir).lines())
+
+
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose unit price is far from their product's median."""
     return sales_lines.price_outliers(Star.at(spark, data_dir).raw(feeds.SALES))
@@ -102,11 +107,14 @@ def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of the extract are emptier, fuller, wider or narrower than the stored ones."""
+    """Which columns and cross-checks of the extract are unlike those of the stored tables."""
     snapshot = Snapshot(spark, data_dir)
-    return _for_every_table(
-        lambda feed: deliveries.column_drift(*_stored_and_delivered(snapshot, feed))
-    )
+
+    def compare(feed: feeds.Feed) -> DataFrame:
+        cross_checks = deliveries.CROSS_CHECKS.get(feed)
+        return deliveries.column_drift(*_stored_and_delivered(snapshot, feed), cross_checks)
+
+    return _for_every_table(compare)
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import int_to_date
 from tallyhouse.functions.money import repair_amount, total
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.joins import flag_known, lookup
+from tallyhouse.operators.joins import flag_known, lookup, union_all
 from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.gold import sales_keys
@@ -91,28 +91,69 @@ def conflicting_orders(raw_sales: DataFrame) -> DataFrame:
 
 
 def missing_order_numbers(lines: DataFrame) -> DataFrame:
-    """The runs of serial numbers that no order has, between the lowest and the highest that do.
+    """For each ``prefix``, the runs of serial numbers between its lowest and highest that are unused.
 
-    An order's serial number is the digits that its number ends in. Only the edges of runs are
-    ever ordered: a serial counts +1 at itself and -1 at the next, and all but edges cancel out.
+    An order's serial number is the digits that its number ends in, and the prefix is the rest. Any
+    significant digits before the last 37 belong to the prefix. Only the edges of runs are ever
+    ordered: a serial counts +1 at itself and -1 at the next, and all but edges cancel out.
     """
-    serial = r"try_cast(regexp_extract(order_number, r'(?<![0-9])([0-9]{1,18})\z') AS bigint)"
+    part = r"regexp_extract(order_number, r'(?s)^(.*?)0*([0-9]{1,37})\z', %d)"
     edges = (
-        lines.selectExpr(f"{serial} AS serial")
+        lines.selectExpr(f"{part % 1} AS prefix", f"try_cast({part % 2} AS decimal(38, 0)) AS serial")
         .distinct()
-        .selectExpr("stack(2, serial, 1, serial + 1, -1) AS (edge, change)")
-        .groupBy("edge")
+        .selectExpr("prefix", "stack(2, serial, 1, serial + 1, -1) AS (edge, change)")
+        .groupBy("prefix", "edge")
         .agg(F.sum("change").alias("change"))
         .where("change <> 0")
     )
     gaps = (
-        running_totals(edges, ["edge"], gaps=F.expr("int(change < 0)"))
+        running_totals(edges, ["edge"], ["prefix"], gaps=F.expr("int(change < 0)"))
         .where("running_gaps > 0 AND running_gaps < total_gaps")
-        .groupBy("running_gaps")
+        .groupBy("prefix", "running_gaps")
         .agg(F.expr("min(edge) AS first_missing"), F.expr("max(edge) - 1 AS last_missing"))
     )
     return gaps.selectExpr(
-        "first_missing", "last_missing", "last_missing - first_missing + 1 AS missing_count"
+        "prefix", "first_missing", "last_missing", "last_missing - first_missing + 1 AS missing_count"
+    )
+
+
+def recover_order_dates(lines: DataFrame, max_gap_days: int = 7) -> DataFrame:
+    """Each undated line with a ``recovered_date`` and its ``basis``, or with the basis ``none``.
+
+    The basis is ``same_order`` if other lines of its order have dates, of which the commonest, and
+    then the earliest, counts. Orders are numbered as they come in, so otherwise the date lies between
+    those of the nearest dated orders by number. If these ``neighbours`` are at most ``max_gap_days``
+    apart, it is taken to be midway.
+    """
+    votes = lines.where("order_number IS NOT NULL").groupBy("order_number", "order_date")
+    orders = (
+        votes.agg(F.count("order_date").alias("votes"))
+        .groupBy("order_number")
+        .agg(F.expr("min_by(order_date, struct(-votes, order_date)) AS own_date"))
+    )
+    counted = running_totals(orders, ["order_number"], dated=F.expr("int(isnotnull(own_date))"))
+    orders = stage(counted.withColumnRenamed("running_dated", "gap"))
+    undated = orders.where("own_date IS NULL")
+    # A dated order opens the gap with its own count, and closes the one before.
+    sides = "stack(2, gap, own_date, NULL, gap - 1, NULL, own_date) AS (gap, before, after)"
+    midpoints = (
+        orders.where("own_date IS NOT NULL")
+        .selectExpr(sides)
+        .join(undated.select("gap").distinct(), "gap", "semi")
+        .groupBy("gap")
+        .agg(F.max("before").alias("before"), F.expr("datediff(max(after), max(before)) AS days"))
+        .where(f"days BETWEEN 0 AND {max_gap_days}")
+        .selectExpr("gap", "date_add(before, int(days div 2)) AS midway")
+    )
+    guessed = lookup(undated, stage(midpoints), "gap", how="inner")
+    dates = union_all([orders.where("own_date IS NOT NULL"), guessed])
+    return lookup(lines.where("order_date IS NULL"), dates, "order_number").selectExpr(
+        "order_number",
+        "product_number",
+        "customer_id",
+        "amount",
+        "coalesce(own_date, midway) AS recovered_date",
+        "nvl2(own_date, 'same_order', nvl2(midway, 'neighbours', 'none')) AS basis",
     )
 
 

@@ -1,9 +1,13 @@
 -- uses: sales_records
 WITH serials AS (
-    SELECT DISTINCT try_cast(digits AS bigint) AS serial
-    FROM (SELECT regexp_extract(order_number, '\d+$') AS digits FROM sales_records)
-    WHERE length(digits) BETWEEN 1 AND 18
+    SELECT DISTINCT parts.prefix, parts.digits::decimal(38, 0) AS serial
+    FROM (
+        SELECT regexp_extract(order_number, '(?s)^(.*?)0*(\d{1,37})$', ['prefix', 'digits']) AS parts
+        FROM sales_records
+    )
+    WHERE parts.digits <> ''
 )
-SELECT serial + 1 AS first_missing, lead(serial) OVER (ORDER BY serial) - 1 AS last_missing,
+SELECT prefix, serial + 1 AS first_missing,
+    lead(serial) OVER (PARTITION BY prefix ORDER BY serial) - 1 AS last_missing,
     last_missing - serial AS missing_count
 FROM serials QUALIFY missing_count > 0

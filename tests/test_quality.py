@@ -1,10 +1,17 @@
-"""Quality reports that have no SQL, on rows whose answer is known. All rows are made up."""
+"""Quality reports on rows whose answer is known. All rows are made up."""
+
+from datetime import date, datetime
+
+import pytest
 
 from tallyhouse.plans import silver
 from tallyhouse.quality.cleansing import count_changes
-from tallyhouse.quality.deliveries import column_drift
+from tallyhouse.quality.deliveries import CROSS_CHECKS, audit_files, column_drift
+from tallyhouse.quality.sales_lines import missing_order_numbers, recover_order_dates
+from tallyhouse.session import small_frame
 from tallyhouse.sources import feeds
-from tests.helpers import assert_rows, raw_table, sale
+from tallyhouse.sources.snapshot import Snapshot
+from tests.helpers import assert_rows, raw_table, sale, sales_lines, sample_data
 
 
 def test_cleansing_changes_are_counted_per_column(spark):
@@ -43,5 +50,52 @@ def test_swapped_and_emptied_columns_have_drifted(spark):
         ("subcat", 0.0, 7.0, 0.0, 5.0, True),
         ("maintenance", 0.5, 1.0, 1.0, None, True),
     ]
-    assert_rows(column_drift(stored, delivered), expected)
-    assert not any(row.has_drifted for row in column_drift(stored, delivered.limit(0)).collect())
+    assert_rows(column_drift(stored, delivered).drop("stored_level", "delivered_level"), expected)
+    assert all(row.has_drifted for row in column_drift(stored, delivered.limit(0)).collect())
+
+
+@pytest.mark.parametrize(
+    ("swapped", "flagged"),
+    [
+        ((), set()),
+        (("sls_sales", "sls_price"), {"amount_is_quantity_times_price"}),
+        (("sls_order_dt", "sls_due_dt"), {"ordered_before_shipped", "ordered_before_due", "shipped_before_due"}),
+    ],
+)
+def test_swapping_columns_of_like_width_breaks_a_cross_check(spark, swapped, flagged):
+    stored = Snapshot(spark, sample_data("sf0.01")).raw(feeds.SALES)
+    delivered = stored.where("sls_order_dt > 20240700").withColumns(
+        {name: stored[other] for name, other in zip(swapped, reversed(swapped))}
+    )
+    drift = column_drift(stored, delivered, CROSS_CHECKS[feeds.SALES])
+    assert {row.column_name for row in drift.collect() if row.has_drifted} == flagged
+
+
+def test_gaps_are_found_per_prefix_and_in_long_serials(spark):
+    numbers = ["A1", "a003 ", "A3", "A4", "A9", "B2", "NONE", None, f"L{10**20}", f"L{10**20 + 3}"]
+    gaps = missing_order_numbers(sales_lines(spark, [sale(number) for number in numbers]))
+    assert_rows(
+        [(prefix, *map(int, run)) for prefix, *run in gaps.collect()],
+        [("A", 2, 2, 1), ("A", 5, 8, 4), ("L", 10**20 + 1, 10**20 + 2, 2)],
+    )
+
+
+def test_a_date_is_recovered_from_the_same_order_or_close_neighbours(spark):
+    dated = [("B", 20240101), ("B", 20240102), ("B", 20240102), ("E", 20240109), ("G", 20240117)]
+    undated = [(number, 0) for number in ("A", " b", "C", "D", "D", "F", "H", None)]
+    lines = sales_lines(spark, [sale(number, ordered=day) for number, day in dated + undated])
+    expected = [
+        ("B", date(2024, 1, 2), "same_order"),
+        *((number, date(2024, 1, 5), "neighbours") for number in "CDD"),
+        *((number, None, "none") for number in ("A", "F", "H", None)),
+    ]
+    assert_rows(recover_order_dates(lines).select("order_number", "recovered_date", "basis"), expected)
+
+
+def test_a_file_is_a_copy_if_it_has_the_same_lines_in_any_order(spark):
+    header, at = ",".join(feeds.SALES.columns), datetime(2025, 1, 1)
+    contents = {"a": [header.upper(), "1", "2"], "b": ["other", "2\r", " ", "1"], "c": [header, "1", "1"]}
+    lines = [(name, at, *line) for name in contents for line in enumerate(contents[name], start=1)]
+    schema = "file_name string, arrived_at timestamp_ntz, line_no long, line_text string"
+    expected = [("a", at, 2, True, None), ("b", at, 2, False, "a"), ("c", at, 2, True, None)]
+    assert_rows(audit_files(small_frame(spark, lines, schema), feeds.SALES), expected)
