@@ -9,8 +9,10 @@ from tallyhouse.reports import (
     customers,
     estimates,
     margins,
+    prices,
     products,
     retention,
+    sequences,
     shipping,
     trends,
 )
@@ -106,6 +108,16 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_sets(Star.at(spark, data_dir).lines())
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of products that many customers buy one after another: leads for follow-up offers."""
+    return sequences.product_sequences(Star.at(spark, data_dir).lines())
+
+
+def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's yearly list price, its change, and the revenue given away below it."""
+    return prices.list_prices(Star.at(spark, data_dir).raw(feeds.SALES))
+
+
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, orders and customers per month, quarter and year."""
     return trends.period_totals(Star.at(spark, data_dir).lines())
