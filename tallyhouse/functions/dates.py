@@ -1,12 +1,15 @@
 """Decoding, bounding and comparing dates."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAINS = ("month", "quarter", "year")
 
+UNDATED = "undated"
+
 
 def int_to_date(name: str) -> Column:
     """The integer column ``name`` read as yyyyMMdd; null unless it is a real eight-digit date.
@@ -26,7 +29,18 @@ def int_to_date(name: str) -> Column:
 
 def month_label(name: str) -> Column:
     """The month of a yyyyMMdd integer column as ``yyyy-MM``, or ``undated``."""
-    return F.coalesce(F.substring(int_to_date(name).cast("string"), 1, 7), F.lit("undated"))
+    return month_label_of(int_to_date(name))
+
+
+def month_label_of(day: Column) -> Column:
+    """The month of a date as ``yyyy-MM``, or ``undated``."""
+    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit(UNDATED))
+
+
+def month_labels(first: date, last: date) -> list[str]:
+    """The months from that of ``first`` to that of ``last``, as ``yyyy-MM``."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [f"{number // 12}-{number % 12 + 1:02}" for number in numbers]
 
 
 def bound_date(value: Column, earliest: Column, latest: Column | None = None) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 
 from tallyhouse import rules
-from tallyhouse.plans import audit, bronze, gold, silver
+from tallyhouse.plans import audit, bronze, gold, ingest, silver
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def _audited(warehouse: Warehouse, layer: str, load: Callable[[], tuple[int, int
     run.store()
     try:
         step.rows_loaded, step.rows_rejected = load()
-    except (*audit.LOAD_ERRORS, gold.IntegrityError) as error:
+    except (*ingest.LOAD_ERRORS, gold.IntegrityError) as error:
         step.status, step.error = "failed", error
     run.note(step)
     run.store()

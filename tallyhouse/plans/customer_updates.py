@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.staging import release, stage
 from tallyhouse.plans import silver
 from tallyhouse.plans.drops import Drops
 from tallyhouse.sources.feeds import CUSTOMERS
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 _ACTION = """
@@ -50,33 +52,33 @@ class CurrentCustomers:
 class CustomerTotals:
     """Sales totals per customer that new files are added to, each file name once.
 
-    A ledger lists the applied files under the version of the totals that first included them.
-    It is written before that version is published and counts only from then on, so a refresh
-    that dies halfway neither loses files nor counts them twice.
+    A ledger lists the applied files under the batch of the totals that first included them. It is
+    written before that batch is and counts only from then on, so a refresh that dies halfway
+    neither loses files nor counts them twice. A batch holds only the customers that it changed.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("gold", "customer_totals")
+        self.table = KeyedTable(warehouse, "gold", "customer_totals", "customer_id")
         self.ledger = warehouse.table("audit", "customer_totals_files")
 
     def initialize(self, raw_sales: DataFrame) -> None:
         """Compute the totals from the sales history, and forget all applied files."""
-        totals = self.table.draft(_add_up(_as_totals(raw_sales, is_new=False)))
-        self.ledger.truncate("file_name string, version int")
-        totals.publish()
+        self.table.replace(_add_up(_as_totals(raw_sales, is_new=False)))
+        self.ledger.truncate("file_name string, batch int")
 
     def refresh(self, drops: Drops) -> None:
         """Add the accepted files that are not applied yet; their lines count as ``new_lines``."""
-        version = self.table.version()
-        applied = self.ledger.read().where(f"version <= {version}")
+        batch = max(self.table.batches(), default=0) + 1
+        applied = self.ledger.read().where(f"batch < {batch}")
         fresh = drops.files.where("is_accepted").join(applied, "file_name", "anti")
-        self.ledger.replace(applied.union(fresh.select("file_name", F.lit(version + 1))))
-        pending = self.ledger.read().where(f"version > {version}").select("file_name")
+        self.ledger.replace(applied.union(fresh.select("file_name", F.lit(batch))))
+        pending = self.ledger.read().where(f"batch = {batch}").select("file_name")
         if not pending.isEmpty():
             new_rows = lookup(drops.rows, pending, "file_name", how="semi")
-            additions = _add_up(_as_totals(new_rows, is_new=True))
-            affected = self.table.read().join(additions, "customer_id", "semi")
-            self.table.upsert(_add_up(affected.unionByName(additions)), ["customer_id"])
+            additions = stage(_add_up(_as_totals(new_rows, is_new=True)))
+            affected = self.table.read(before=batch, keys_of=additions)
+            self.table.update(_add_up(affected.unionByName(additions)), batch)
+            release(additions)
 
 
 def _as_totals(raw_sales: DataFrame, is_new: bool) -> DataFrame:

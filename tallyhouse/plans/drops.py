@@ -9,7 +9,7 @@ from tallyhouse import rules
 from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import stage
-from tallyhouse.session import side_by_side
+from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.feeds import SALES
 from tallyhouse.sources.tables import Table
@@ -53,23 +53,31 @@ def validate(
     """Parse a folder of sales files once, quarantine bad lines and refuse files with too many.
 
     ``arrivals`` gives each file's ``file_name`` and ``arrived_at``, for when modification times
-    do not tell.
+    do not tell. A file whose name hides it from Spark is refused unread.
     """
     spark = warehouse.spark
     parsed = stage(csv_files.for_storage(read_drops(spark, folder)))
-    tallies = parsed.groupBy("file_name").agg(
-        F.expr("count(*) AS data_lines"), F.expr("count(reason) AS rejected_lines")
-    )
     listed = csv_files.list_files(spark, folder) if arrivals is None else arrivals
-    verdicts = listed.join(tallies, "file_name", "full").fillna(0)
-    verdicts = verdicts.selectExpr("*", f"rejected_lines <= {max_rejects} AS is_accepted")
-    files, _ = side_by_side(
+    drops, _ = side_by_side(
         spark,
         [
-            lambda: stage(verdicts),
+            lambda: judge(parsed, listed, max_rejects),
             lambda: quarantine_table(warehouse).replace(csv_files.rejected_lines(parsed)),
         ],
     )
+    if hidden := csv_files.hidden_files(spark, [folder]):
+        unread = small_frame(spark, [(name, None, 0, 0, False) for name in hidden], drops.files.schema)
+        return Drops(drops.files.union(unread), drops.rows)
+    return drops
+
+
+def judge(parsed: DataFrame, arrivals: DataFrame, max_rejects: int) -> Drops:
+    """Accept or refuse each file of some staged, parsed lines."""
+    tallies = parsed.groupBy("file_name").agg(
+        F.expr("count(*) AS data_lines"), F.expr("count(reason) AS rejected_lines")
+    )
+    verdicts = arrivals.join(tallies, "file_name", "full").fillna(0)
+    files = stage(verdicts.selectExpr("*", f"rejected_lines <= {max_rejects} AS is_accepted"))
     accepted = files.where("is_accepted").select("file_name", "arrived_at")
     rows = csv_files.accepted_rows(parsed, SALES, "file_name")
     return Drops(files, lookup(rows, accepted, "file_name", how="inner"))

@@ -1,12 +1,12 @@
 """The gold layer: CRM and ERP data combined into a star of customers, products and sales."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
+from tallyhouse.functions.dates import UNDATED, month_label_of
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.staging import computed_once
@@ -128,7 +128,7 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
 
     def draft_fact() -> Draft:
         lines = fact_sales(sales, customers.read(), products.read())
-        return fact_table(warehouse).draft(with_order_year(lines))
+        return fact_table(warehouse).draft(_by_year(with_order_year(lines)))
 
     spark, sales = warehouse.spark, read_silver(silver.SALES)
     customers, products, line_count = side_by_side(
@@ -149,18 +149,32 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
     return customers.row_count + products.row_count + fact.row_count
 
 
-def restate_period(warehouse: Warehouse, sales: DataFrame, first: date, last: date) -> None:
-    """Replace the stored fact rows ordered from ``first`` to ``last`` by those silver ``sales``.
+def restate_months(warehouse: Warehouse, sales: DataFrame, months: Sequence[str]) -> None:
+    """Replace the stored fact rows of some months by the silver ``sales`` of those months.
 
-    Only the years of that period are rewritten. The stored dimensions give the new rows their keys.
+    Only the years of the months are rewritten. The stored dimensions give the new rows their keys.
     """
-    fact, years = fact_table(warehouse), range(first.year, last.year + 1)
-    in_period = F.col("order_date").between(first, last)
+    fact = fact_table(warehouse)
     dimensions = [warehouse.table("gold", name).read() for name in _DIMENSIONS]
-    lines = computed_once(sales, *sales.columns).where(in_period)
+    lines = computed_once(sales, *sales.columns).where(ordered_in(months))
     restated = with_order_year(fact_sales(lines, *dimensions))
-    others = fact.read().where(F.col("order_year").isin(*years) & ~in_period)
-    fact.replace_partitions(others.unionByName(restated), years)
+    others = fact.read().where(F.col("order_year").isin(years_of(months)) & ~ordered_in(months))
+    fact.replace_partitions(_by_year(others.unionByName(restated)), years_of(months))
+
+
+def ordered_in(months: Sequence[str]) -> Column:
+    """Whether a line's ``order_date`` is in one of the months, each ``yyyy-MM`` or ``undated``."""
+    return month_label_of(F.col("order_date")).isin(list(months))
+
+
+def years_of(months: Sequence[str]) -> list[int]:
+    """The fact's partitions that hold these months."""
+    return sorted({0 if month == UNDATED else int(month[:4]) for month in months})
+
+
+def _by_year(lines: DataFrame) -> DataFrame:
+    """Lines brought together by year to avoid tiny files; Spark splits a year that is large."""
+    return lines.hint("rebalance", "order_year")
 
 
 def with_order_year(lines: DataFrame) -> DataFrame:

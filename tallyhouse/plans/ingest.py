@@ -6,10 +6,12 @@ sets the malformed lines aside. Only then is it decided whether the draft is pub
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import rules
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_files, files
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,6 +36,16 @@ class TooManyRejects(FeedError):
     condition, sql_state = "TOO_MANY_REJECTS", "22000"
 
 
+class FileHidden(FeedError):
+    """One of the feed's files has a name that Spark does not read, so the feed is incomplete."""
+
+    condition, sql_state = "FILE_HIDDEN", "58030"
+
+
+#: What a load can fail with. Some failures inside tasks reach Python as bare Java errors.
+LOAD_ERRORS = (FeedError, PySparkException, Py4JJavaError)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A feed that is read and validated but not published; ``fault`` says why it must not be."""
@@ -42,7 +54,7 @@ class Delivery:
     table: Table
     rows: Draft | None = None
     rejects: Draft | None = None
-    fault: FeedError | None = None
+    fault: Exception | None = None
 
     @property
     def rows_offered(self) -> int:
@@ -83,9 +95,11 @@ def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
 def read_feed(spark: SparkSession, feed: Feed, extract_root: str) -> DataFrame:
     """Every data line that an extract holds for a feed, typed or with a ``reason``."""
     paths = csv_files.feed_paths(spark, feed, extract_root)
-    if not paths or not (lines := csv_files.read_lines(spark, paths)).inputFiles():
+    if not any(files.holds_files(spark, path) for path in paths):
         raise FeedMissing(f"No file for feed {feed.name} at {extract_root}/{feed.path}.")
-    return csv_files.parse_lines(lines, feed)
+    if hidden := csv_files.hidden_files(spark, paths):
+        raise FileHidden(f"{hidden[0]} of feed {feed.name} cannot be read under that name.")
+    return csv_files.parse_lines(csv_files.read_lines(spark, paths), feed)
 
 
 def receive(
@@ -97,13 +111,11 @@ def receive(
     """Read and validate a feed, changing no table. Each file is held against ``max_rejects``."""
     table = bronze_table(warehouse, feed)
     try:
-        parsed = read_feed(warehouse.spark, feed, extract_root)
-    except FeedMissing as missing:
-        return Delivery(feed, table, fault=missing)
+        parsed = csv_files.for_storage(read_feed(warehouse.spark, feed, extract_root))
+        rows, malformed = table.sift(parsed, "reason IS NULL", list(feed.columns))
+    except LOAD_ERRORS as error:
+        return Delivery(feed, table, fault=error)
 
-    rows, malformed = table.sift(
-        csv_files.for_storage(parsed), "reason IS NULL", list(feed.columns)
-    )
     rejects = quarantine_table(warehouse, feed).draft(csv_files.rejected_lines(malformed))
     fault = None
     if rejects.row_count > max_rejects:
@@ -171,8 +183,9 @@ def refresh_if_sound(
 ) -> GuardedRefresh:
     """Replace a bronze table only by a feed that looks whole; otherwise it keeps its rows.
 
-    The outcome is the first that applies: ``missing``, ``too_many_rejects``, ``too_few_rows``
-    (under ``min_share`` of the stored rows, as when a transfer was cut short) or ``replaced``.
+    The outcome is the first that applies: ``missing``, ``too_many_rejects``, ``unreadable``,
+    ``too_few_rows`` (under ``min_share`` of the stored rows, as when a transfer was cut short) or
+    ``replaced``.
     """
     table = bronze_table(warehouse, feed)
     table.create(feed.schema)
@@ -183,6 +196,8 @@ def refresh_if_sound(
         outcome = "missing"
     elif isinstance(delivery.fault, TooManyRejects):
         outcome = "too_many_rejects"
+    elif delivery.fault:
+        outcome = "unreadable"
     elif delivery.rows_offered < min_share * before:
         outcome = "too_few_rows"
     else:

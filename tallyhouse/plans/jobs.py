@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_labels
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import stage
-from tallyhouse.plans import bronze, drops, export, gold, ingest, marts, silver, versions
+from tallyhouse.plans import bronze, drops, export, gold, ingest, layouts, marts, silver, versions
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.customer_updates import CurrentCustomers, CustomerTotals
 from tallyhouse.plans.monthly_sales import MonthlySales
 from tallyhouse.plans.rehearsal import Rehearsal
+from tallyhouse.plans.standing import StandingWarehouse
 from tallyhouse.plans.star import Star, StoredStar
 from tallyhouse.reports import trends
 from tallyhouse.session import side_by_side, small_frame
@@ -113,6 +115,12 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.append(table, dropped)
 
 
+def drop_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the dropped files, each read in its own separator and column order."""
+    rehearsal = Rehearsal(spark, data_dir)
+    return layouts.load_any_layout(rehearsal.warehouse, rehearsal.land_drops()).read()
+
+
 def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's record and what merging the extract into the stored table did to it."""
     rehearsal = Rehearsal(spark, data_dir)
@@ -170,14 +178,28 @@ def gold_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_window_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the stored star after the restated months alone are reloaded into it."""
+    """Control totals of the stored star after a sales feed, if there is one, restated its months."""
     rehearsal = Rehearsal(spark, data_dir)
     start = partial(gold.load_layer, rehearsal.warehouse, Star(rehearsal.snapshot.raw).silver)
-    _, restated = side_by_side(spark, [start, partial(rehearsal.well_formed_rows, feeds.SALES)])
-    gold.restate_period(rehearsal.warehouse, silver.SALES(restated), *RESTATED_PERIOD)
+    _, extract_root = side_by_side(spark, [start, partial(rehearsal.land_extract, [feeds.SALES])])
+    with suppress(ingest.FeedMissing):
+        parsed = ingest.read_feed(spark, feeds.SALES, extract_root)
+        restated = silver.SALES(csv_files.accepted_rows(parsed, feeds.SALES))
+        gold.restate_months(rehearsal.warehouse, restated, month_labels(*RESTATED_PERIOD))
     return gold.control_totals(rehearsal.warehouse)
 
 
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star's totals by year and market, before and after an extract is applied to it."""
+    rehearsal = Rehearsal(spark, data_dir)
+    layers = StandingWarehouse(rehearsal.warehouse)
+    start = partial(layers.initialize, rehearsal.snapshot.raw)
+    _, extract_root = side_by_side(spark, [start, rehearsal.land_extract])
+    before = stage(layers.yearly_totals().selectExpr("'before' AS phase", "*"))
+    layers.apply_extract(extract_root, *RESTATED_PERIOD)
+    return before.union(layers.yearly_totals().selectExpr("'after' AS phase", "*"))
+
+
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by country and category, from CSV files through all three stored layers."""
     rehearsal = Rehearsal(spark, data_dir)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.plans import drops, ingest
 from tallyhouse.session import small_frame
@@ -49,6 +48,5 @@ class Rehearsal:
 
     def validated_drops(self) -> drops.Drops:
         """Land the archived sales files and validate them, with their recorded arrival times."""
-        lines = self.snapshot.drop_archive()
-        arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+        arrivals = archive.arrivals(self.snapshot.drop_archive())
         return drops.validate(self.warehouse, self.land_drops(), arrivals)

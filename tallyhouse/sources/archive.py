@@ -30,16 +30,18 @@ def data_lines(archive: DataFrame) -> DataFrame:
     return without_line_ends(archive).where(IS_DATA_LINE)
 
 
+def arrivals(archive: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the earliest ``arrived_at`` that is recorded for it."""
+    return archive.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+
+
 def restore_files(
     archive: DataFrame, folder: str, by: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> None:
     """Write the archived files into a new folder, with a subfolder per value of ``by``."""
-    header = "if(line_no = 1 AND line_text RLIKE r'[^\\x00-\\x20\\uFEFF]', line_text, 'header')"
-    # Readers skip the first line that has content, so every part must open with one to skip.
-    opened = f"""
-        CASE WHEN line_no = 1 THEN {header}
-             WHEN (line_no - 1) % {lines_per_part} = 0 THEN concat({header}, '\\n', line_text)
-             ELSE line_text END"""
+    # Readers skip the first line of every part, so each further part opens with an empty one.
+    opens_part = f"line_no > 1 AND (line_no - 1) % {lines_per_part} = 0"
+    opened = f"if({opens_part}, '\\n' || line_text, line_text)"
     layout = [*by, "part", "file_name"]
     parts = archive.withColumn("part", F.expr(f"(line_no - 1) div {lines_per_part}"))
     (

@@ -1,9 +1,9 @@
 """Reading CSV feeds so that every data line ends up either typed or rejected with a reason.
 
 The sources never quote: fields split at every comma and bind by position, and an empty field
-is null. Spark's CSV reader splits the files and skips their headers, but hands over whole
-lines. Its own field checks depend on which columns a query reads, and accept values that the
-tables must not hold.
+is null. Files are read as splittable text. Spark's CSV reader would silently skip lines of control
+characters, take the first line with content for the header, and accept values that the tables must
+not hold.
 """
 
 from collections.abc import Sequence
@@ -11,14 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import small_frame
 from tallyhouse.sources import files
 from tallyhouse.sources.feeds import Feed
 
 #: The files in a folder ``file_name=x.csv`` are parts of one file ``x.csv``, each with a header.
 PARTS_FOLDER_PREFIX = "file_name="
 
-# No line holds a line feed or a carriage return, so nothing is split or unquoted.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "recursiveFileLookup": True}
+#: The names of CSV files that Spark never lists, and so cannot read.
+_HIDDEN_NAMES = "[_.]*.{csv,csv.gz,csv.bz2,csv.zst}"
+
+#: The largest split. Each split is a task, and parsing is slow for its size.
+_MAX_SPLIT_BYTES = 32 << 20
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMATS = {
@@ -34,16 +38,61 @@ def feed_paths(spark: SparkSession, feed: Feed, extract_root: str) -> list[str]:
     return files.matching(spark, f"{extract_root}/{feed.path}{{,.csv*,_*.csv*}}")
 
 
+def hidden_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The names of the CSV files under ``paths`` that begin with ``_`` or ``.``, and go unread."""
+    found = [file for path in paths for file in files.matching_below(spark, path, _HIDDEN_NAMES)]
+    return [file.rpartition("/")[2] for file in found]
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line_text`` of all lines but headers and blank ones."""
-    scan = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(list(paths))
-    return scan.select(_file_name(), "line_text")
+    """``file_name`` and ``line_text`` of all lines but line 1 and those of nothing but spaces."""
+    return data_lines(scan_files(spark, paths))
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of the files, as :func:`data_lines` and :func:`all_lines` take them."""
+    scan = _split_by_split(spark).read.text(list(paths), recursiveFileLookup=True)
+    scanned = scan.select(*_scanned_columns())
+    # A union belongs to the session of its first part, while a scan keeps its own settings.
+    return small_frame(spark, [], scanned.schema).union(scanned)
+
+
+def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """:func:`scan_files` as a stream over a landing folder. Pass each batch on as it comes."""
+    scan = _split_by_split(spark).readStream.options(**options).text(folder)
+    return scan.select(*_scanned_columns())
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_lines` as a stream over the files that land in a folder."""
-    scan = spark.readStream.schema("line_text string").options(**_WHOLE_LINES | options).csv(folder)
-    return scan.select(_file_name(), "line_text")
+def all_lines(scanned: DataFrame) -> DataFrame:
+    """``file_name``, ``modified_at``, ``line_text``, and whether the line ``is_first`` in its file."""
+    # The low 33 bits of this id count the rows of the partition, which is one split.
+    is_first = f"opens_file AND monotonically_increasing_id() % {2**33} = 0"
+    return scanned.selectExpr("* EXCEPT (opens_file)", f"{is_first} AS is_first")
+
+
+def data_lines(scanned: DataFrame, *extra_columns: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the lines that carry data, and any extra columns."""
+    lines = all_lines(scanned).where("NOT is_first AND trim(line_text) <> ''")
+    return lines.select("file_name", "line_text", *extra_columns)
+
+
+def _split_by_split(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never pack several splits into one partition."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    usual_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", min(usual_bytes, _MAX_SPLIT_BYTES))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _scanned_columns() -> list[Column]:
+    return [
+        _file_name(),
+        F.expr("CAST(_metadata.file_modification_time AS timestamp_ntz) AS modified_at"),
+        F.col("value").alias("line_text"),
+        F.expr("_metadata.file_block_start = 0 AS opens_file"),
+    ]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +116,15 @@ def _file_name() -> Column:
     return F.expr(f"if({is_part}, {whole_file}, {own_name})").alias("file_name")
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, feed: Feed, split: str = "split(line_text, ',', -1)"
+) -> DataFrame:
     """Add the feed's typed columns and a ``reason`` to rows with a ``line_text``.
 
     ``reason`` is null for a well-formed line. Otherwise it is the first that applies:
     ``field_count``, ``bad_value`` (a number or date outside its format or range) or
-    ``too_long``. The typed columns of a malformed line mean nothing.
+    ``too_long``. The typed columns of a malformed line mean nothing. ``split`` is the
+    expression that gives a line's fields in the order of the feed's columns.
     """
     fields = {name: f"get(_fields, {position})" for position, name in enumerate(feed.columns)}
     values = [
@@ -92,7 +144,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     # One-row generators keep later filters from repeating these steps, and give each step a
     # generated method of its own that is small enough for the JVM to compile.
     return (
-        lines.selectExpr("*", "explode(array(split(line_text, ',', -1))) AS _fields")
+        lines.selectExpr("*", f"explode(array({split})) AS _fields")
         .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
         .selectExpr(*lines.columns, *feed.columns, f"explode(array({reason})) AS reason")
     )

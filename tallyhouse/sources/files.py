@@ -29,6 +29,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def matching_below(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The paths at any depth under a folder whose last part matches a glob pattern."""
+    found = []
+    while True:
+        file_system, children = _locate(spark, f"{folder}/*")
+        if not file_system.globStatus(children):
+            return found
+        found += matching(spark, f"{folder}/{name_pattern}")
+        folder += "/*"
+
+
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with a file at any depth."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getFileCount() > 0
+
+
 def parquet_size(spark: SparkSession, uri: str, columns: Container[str]) -> tuple[int, int]:
     """The bytes of some columns, and the rows, of a file that ``DataFrame.inputFiles`` names."""
     file_system, located = _locate(spark, unquote(uri))

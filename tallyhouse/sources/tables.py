@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import release, stage
 from tallyhouse.session import small_frame
 from tallyhouse.sources import files
 
@@ -53,14 +53,28 @@ class Table:
         self._register(files.qualified(self.spark, location), StructType.fromDDL(schema))
 
     def truncate(self, schema: StructType | str | None = None) -> None:
-        """Leave the table without rows, and with the given columns or else those it has."""
-        self.replace(small_frame(self.spark, [], schema or self.read().schema))
+        """Remove all rows, from storage too, and leave the given columns or else those there are."""
+        columns = schema or self.read().schema
+        empty = Contents(self, self.version() + 1, small_frame(self.spark, [], columns).schema)
+        self._clear(empty.version)
+        files.make_folder(self.spark, empty.location)
+        self.publish(empty)
+        self._clear(empty.version - 1)
 
     def drop(self) -> None:
-        """Remove the table, if it exists. Its folders stay for the next table of its name."""
-        if self.published() is not None:
-            self._mark(self.version() + 1, description={})
+        """Remove the table and its stored rows, if it exists. Borrowed rows are not its own."""
+        version = self.version()
+        self._clear(version + 1)
+        if version:
+            self._mark(version + 1, description={})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        self._clear(version)
+
+    def holds_data(self) -> bool:
+        """Whether storage has any row of the table: current, replaced or drafted."""
+        folders = files.matching(self.spark, f"{self.folder}/*/rows=kept")
+        reader = self.spark.read.schema("unread int").option("recursiveFileLookup", True)
+        return bool(folders) and not reader.parquet(*folders).isEmpty()
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write the next contents without publishing them."""
@@ -109,11 +123,12 @@ class Table:
             self.replace(self.read().union(added))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows, each replacing the stored row with its key. No key may come twice."""
+        """Rewrite a small table with rows that each replace the stored one with their key."""
         # Staged, a small set of changes is broadcast and the stored rows are copied unshuffled.
         stored, changes = self.read(), stage(rows)
         same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
         self.replace(stored.join(changes, same_key, "anti").unionByName(changes))
+        release(changes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the contents of the given partitions, in place, and leave the others.
@@ -132,6 +147,11 @@ class Table:
             )
         self.spark.catalog.refreshTable(self.full_name)
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column that the catalog knows, as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
+        return [row.partition.partition("=")[2] for row in listed]
+
     def version(self) -> int:
         """The number of the published contents; 0 if there never were any."""
         markers = files.matching(self.spark, f"{self.folder}/_version-*")
@@ -167,6 +187,12 @@ class Table:
     def _slot(self, version: int) -> str:
         return f"{self.folder}/{'blue' if version % 2 else 'green'}"
 
+    def _clear(self, version: int) -> None:
+        """Overwrite the folder of a version, if it holds anything, with no rows."""
+        if files.matching(self.spark, f"{self._slot(version)}/rows=*/*"):
+            nothing = small_frame(self.spark, [], "unused int, rows string")
+            _overwrite(nothing, self._slot(version), partition_by="rows")
+
     def _mark(self, version: int, description: dict) -> None:
         files.write_text(self.spark, f"{self._slot(version)}/_table.json", json.dumps(description))
         marker = f"{self.folder}/_version-"

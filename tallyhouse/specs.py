@@ -2,13 +2,15 @@
 
 Each package keeps its statements in a ``sql`` folder, one file per job or shared step. A file
 names the steps it builds on in a ``-- uses:`` line, and reads a data folder's tables by name.
-Using ``table=step`` puts a step in a table's place.
+Using ``table=step`` puts a step in a table's place, and ``{step}`` in the text stands for that step
+as a subquery, on whatever tables are in scope there.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\{([a-z_]+)\}")
 
 
 def spec_files() -> dict[str, Path]:
@@ -34,6 +36,7 @@ def with_steps(statement: str) -> str:
                 steps[name] = f"{name} AS (\n{step})"
 
     add_steps_of(statement)
+    statement = _SUBQUERY.sub(lambda step: f"(\n{spec(step[1])})", statement)
     if not steps:
         return statement
     return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(steps.values()), statement)

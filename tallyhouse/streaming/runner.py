@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.staging import temporary_stages
 from tallyhouse.sources.tables import Table
 
 #: A backlog is worked off in batches of this much input per core, each committed on its own.
@@ -46,11 +47,16 @@ def catch_up(stream: DataFrame, sink: Sink, target: Table, output_mode: str) ->
     """Process everything that has landed since the last run for ``target``, then stop.
 
     Progress and state are kept beside the target table, so this can be called as often as the
-    table has to be current.
+    table has to be current. What the sink stages is released after each batch.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages():
+            sink(batch, batch_id)
+
     spark = stream.sparkSession
     writer = (
-        stream.writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(write)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{target.folder}/_stream")
         .trigger(availableNow=True)
@@ -67,7 +73,7 @@ def catch_up(stream: DataFrame, sink: Sink, target: Table, output_mode: str) ->
 
 
 def keep_upserted(table: Table, aggregate: DataFrame, keys: Sequence[str]) -> Table:
-    """Bring a table up to date with a streaming aggregate, upserting the groups that changed."""
+    """Bring a small table, such as one of days, up to date with a streaming aggregate."""
     table.create(aggregate.schema)
     catch_up(aggregate, lambda changed, _: table.upsert(changed, keys), table, "update")
     return table

@@ -7,6 +7,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated, purchases
 from tallyhouse.reports.trends import with_market
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import sinks
@@ -16,9 +17,8 @@ _WEEKLY_SCHEMA = f"""
     week_start date, country string, category string,
     line_count bigint, revenue bigint, {sinks.BATCH_ID} bigint"""
 
-_SPELLS_SCHEMA = f"""
-    customer_id bigint, spell_start date, spell_end date,
-    line_count bigint, revenue bigint, {sinks.BATCH_ID} bigint"""
+_SPELLS_SCHEMA = """
+    customer_id bigint, spell_start date, spell_end date, line_count bigint, revenue bigint"""
 
 
 def update_daily_revenue(warehouse: Warehouse, lines: DataFrame) -> Table:
@@ -55,28 +55,27 @@ def update_weekly_markets(
     return table
 
 
-def update_buying_spells(warehouse: Warehouse, lines: DataFrame, quiet_days: int = 30) -> Table:
+def update_buying_spells(
+    warehouse: Warehouse, lines: DataFrame, quiet_days: int = 30
+) -> KeyedTable:
     """Keep each customer's spells: runs of order dates that are at most ``quiet_days`` apart.
 
     A late line may extend a spell or join two, so no spell is ever final, and a session window
     would have to emit all of them for every batch. Instead the table is the state, and a batch
     is merged with the spells of its own customers only.
     """
-    table = warehouse.table("gold", "buying_spells")
+    table = KeyedTable(warehouse, "gold", "buying_spells", "customer_id")
     table.create(_SPELLS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if sinks.has_batch(table, batch_id):
-            return
         days = batch.groupBy("customer_id", F.col("order_date").alias("spell_start"))
         days = stage(days.agg(F.count("*").alias("line_count"), total("amount").alias("revenue")))
-        stored, buyers = table.read(), days.select("customer_id")
-        affected = stored.join(buyers, "customer_id", "semi").drop(sinks.BATCH_ID)
+        affected = table.read(before=batch_id, keys_of=days)
         pieces = affected.unionByName(days.selectExpr("*", "spell_start AS spell_end"))
-        merged = sinks.with_batch_id(_merge_spells(pieces, quiet_days), batch_id)
-        table.replace(stored.join(buyers, "customer_id", "anti").unionByName(merged))
+        table.update(_merge_spells(pieces, quiet_days), batch_id)
 
-    catch_up(purchases(lines).select("customer_id", "order_date", "amount"), merge, table, "append")
+    needed = purchases(lines).select("customer_id", "order_date", "amount")
+    catch_up(needed, merge, table.versions, "append")
     return table
 
 

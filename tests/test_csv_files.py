@@ -131,6 +131,26 @@ def test_headers_line_ends_and_blank_lines_are_not_data(spark, tmp_path):
     assert_rows(read(spark, tmp_path), expected)
 
 
+def test_only_line_1_and_lines_of_spaces_are_skipped(spark, tmp_path):
+    write_csv(tmp_path / "controls.csv", ["\t", " \t ", "\x00", "\x1f", "header"])
+    write_csv(tmp_path / "blank first.csv", ["1", "2"], header="")
+    expected = [("controls.csv", line) for line in ("\t", " \t ", "\x00", "\x1f", "header")]
+    assert_rows(read(spark, tmp_path), [*expected, ("blank first.csv", "1"), ("blank first.csv", "2")])
+
+
+def test_many_small_files_each_lose_their_header_under_any_filter_or_union(spark, tmp_path):
+    for number in range(30):
+        write_csv(tmp_path / f"{number}.csv", ["a", "b"], header="b")
+    lines = read(spark, tmp_path)
+    assert lines.union(lines).where("line_text = 'b'").count() == 60
+
+
+def test_files_that_spark_hides_are_found(spark, tmp_path):
+    for name in ("_a.csv", "deep/er/.b.csv.gz", "c.csv", "_SUCCESS", ".c.csv.crc"):
+        write_csv(tmp_path / name, [])
+    assert csv_files.hidden_files(spark, [str(tmp_path)]) == ["_a.csv", ".b.csv.gz"]
+
+
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")

@@ -1,7 +1,9 @@
 """Loading extracts: refreshes, failures, resuming, guards and builds. All rows are made up."""
 
+import time
 from datetime import date
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -108,12 +110,40 @@ def test_a_load_stops_at_its_first_error_and_resumes_from_the_stored_audit(wareh
     assert stored(restarted, feeds.CUSTOMERS).dtypes == list(feeds.CUSTOMERS.columns.items())
 
 
-def test_an_error_inside_a_task_is_reported_too(warehouse, tmp_path):
+def test_lines_of_tabs_and_hidden_files_fail_a_feed(warehouse, tmp_path):
+    with pytest.raises(ingest.TooManyRejects, match="11 malformed"):
+        ingest.refresh(warehouse, feeds.SALES, write_sales(tmp_path, a=[sale()] + ["\t"] * 11))
+    write_csv(tmp_path / feeds.SALES.path / "_b.csv", [sale()])
+    with pytest.raises(ingest.FileHidden, match="_b.csv"):
+        ingest.refresh(warehouse, feeds.SALES, str(tmp_path))
+
+
+def test_waiting_for_a_slow_feed_is_not_part_of_the_next_ones_duration(warehouse, tmp_path, monkeypatch):
+    second_is_read = Event()
+
+    def receive_first_slowly(warehouse, feed, *arguments, receive=ingest.receive):
+        delivery = receive(warehouse, feed, *arguments)
+        if feed == feeds.CUSTOMERS:
+            second_is_read.wait()
+            time.sleep(4)
+        second_is_read.set()
+        return delivery
+
+    monkeypatch.setattr(ingest, "receive", receive_first_slowly)
+    run = bronze.load_layer(warehouse, write_extract(tmp_path), feeds.FEEDS[:2])
+    slow, second, _ = run.steps.orderBy("step").collect()
+    assert slow.duration_s >= 4
+    assert second.duration_s <= (second.ended_at - second.started_at).total_seconds() - 3
+
+
+def test_an_error_inside_a_task_is_reported_and_empties_the_table(warehouse, tmp_path):
     root = write_extract(tmp_path)
+    table = ingest.refresh(warehouse, feeds.CUSTOMERS, root).table
     (tmp_path / f"{feeds.CUSTOMERS.path}_2.csv.gz").write_bytes(b"not gzip")
     failure = bronze.load_layer(warehouse, root).steps.where("step = 1").first()
     assert failure.status == "failed"
     assert failure.error_condition.startswith("FAILED_READ_FILE") and failure.error_state
+    assert table.read().isEmpty() and not table.holds_data()
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.session import side_by_side, small_frame
-from tallyhouse.sources import files
+from tallyhouse.sources import files, keyed
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import assert_rows
@@ -56,6 +56,31 @@ def test_create_append_truncate_and_drop(warehouse, rows):
     assert not table.exists() and not reopened(warehouse).table("bronze", "t").exists()
 
 
+@pytest.mark.parametrize("remove", [Table.truncate, Table.drop])
+def test_no_version_of_the_rows_is_left_in_storage(warehouse, rows, remove):
+    table = warehouse.table("bronze", "t")
+    for value in (1, 2):
+        table.replace(rows((value, "a")))
+    assert table.holds_data()
+    remove(table)
+    assert not table.holds_data()
+    assert files.matching_below(warehouse.spark, table.folder, "*.parquet") == []
+
+
+def test_a_keyed_update_leaves_earlier_files_alone_until_they_are_compacted(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BATCHES", 2)
+    table = keyed.KeyedTable(warehouse, "gold", "t", key="part")
+    table.replace(rows((1, "a"), (2, "b"), (3, "b"), (4, "c")))
+    earlier = set(table.versions.read().inputFiles())
+    table.update(rows((5, "b")), batch_id=1)
+    assert earlier < set(table.versions.read().inputFiles())
+    for _ in range(2):
+        table.update(rows((6, "c"), (7, "d")), batch_id=2)
+        assert_rows(table.read(), [(1, "a"), (5, "b"), (6, "c"), (7, "d")])
+    assert table.batches() == [1, 2]
+    assert_rows(table.read(before=2), [(1, "a"), (5, "b"), (4, "c")])
+
+
 def test_borrowed_rows_are_never_changed(warehouse, rows, tmp_path):
     rows((1, "a")).write.parquet(str(tmp_path / "lent"))
     lent = sorted(tmp_path.rglob("*"))

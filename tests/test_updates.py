@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import drops
+from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.customer_updates import CurrentCustomers, CustomerTotals
 from tallyhouse.plans.monthly_sales import MonthlySales
+from tallyhouse.plans.standing import StandingWarehouse
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import Table
-from tests.helpers import assert_rows, raw_table, sale, write_csv
+from tests.helpers import assert_rows, raw_table, sale, write_csv, write_extract
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def files_of(sales: MonthlySales, month: str) -> list[str]:
 
 def test_append_checks_each_file_on_its_own(warehouse, dropped):
     table = warehouse.table("bronze", "sales")
-    files = dropped({1: [sale()] + ["bad"] * 10, 2: [sale()] + ["bad"] * 11, 3: []})
+    files = dropped({1: [sale()] + ["bad"] * 10, 2: [sale()] + ["\t"] * 11, 3: []})
     drops.append(table, files)
     expected = [
         ("1.csv", "appended", 11, 10, 1, 2),
@@ -45,6 +47,12 @@ def test_append_checks_each_file_on_its_own(warehouse, dropped):
     assert drops.quarantine_table(warehouse).read().count() == 21
 
 
+def test_a_hidden_file_is_refused_and_not_overlooked(warehouse, tmp_path):
+    write_csv(tmp_path / "_a.csv", [sale()])
+    report = drops.append(warehouse.table("bronze", "sales"), drops.validate(warehouse, str(tmp_path)))
+    assert_rows(report, [("_a.csv", "refused", 0, 0, 0, 0)])
+
+
 def test_an_order_is_replaced_whole_by_its_last_delivery(warehouse, dropped):
     sales = MonthlySales(warehouse)
     history, keyless = sale("OLD", ordered=20230505), sale(" ", ordered=0)
@@ -115,16 +123,43 @@ def test_totals_take_each_file_once_even_after_a_crash(warehouse, dropped, monke
     )
     totals.refresh(dropped({1: first}))
 
-    def publish_all_but_totals(table: Table, contents, publish=Table.publish) -> None:
-        if table == totals.table:
-            raise KeyboardInterrupt
-        publish(table, contents)
+    def crash(*_) -> None:
+        raise KeyboardInterrupt
 
     both = dropped({1: first, 2: second})
     with monkeypatch.context() as crashing, pytest.raises(KeyboardInterrupt):
-        crashing.setattr(Table, "publish", publish_all_but_totals)
+        crashing.setattr(Table, "replace_partitions", crash)
         totals.refresh(both)
     for _ in range(2):
         totals.refresh(both)
         expected = [(1, 2, 1, 15, date(2024, 1, 10), date(2025, 1, 1)), (2, 1, 1, 0, None, None)]
         assert_rows(totals.table.read(), expected)
+
+
+def test_changes_reach_every_layer_and_leave_other_years_unwritten(warehouse, dropped, tmp_path, monkeypatch):
+    write_csv(tmp_path / "full" / f"{feeds.SALES.path}_2.csv", [sale("OLD", ordered=20230505)])
+    build_warehouse(warehouse, write_extract(tmp_path / "full"))
+    layers = StandingWarehouse(warehouse)
+    layers.prepare()
+
+    def files_of_2023() -> set[str]:
+        names = [("bronze", feeds.SALES.table), ("silver", "sales"), ("gold", "fact_sales")]
+        paths = [path for name in names for path in warehouse.table(*name).read().inputFiles()]
+        return {path for path in paths if "=2023" in path}
+
+    def revenue_by_month() -> dict[str, int]:
+        return {f"{row.order_month:%y-%m}": row.revenue for row in layers.report.read().collect()}
+
+    untouched, moved = files_of_2023(), dropped({1: [sale(ordered=20240301, amount=7)]})
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(StandingWarehouse, "_carry", lambda *_, **__: 1 / 0)
+        layers.apply_drops(moved)
+    layers.apply_drops(moved)
+    assert revenue_by_month() == {"23-05": 10, "24-03": 7}
+
+    steps = layers.apply_extract(str(tmp_path / "nothing"), date(2024, 1, 1), date(2024, 12, 31))
+    assert {step.status for step in steps.collect()} == {"refused"}
+    write_csv(tmp_path / "later" / f"{feeds.SALES.path}.csv", [sale("O2", ordered=20240501), sale("O3")])
+    layers.apply_extract(str(tmp_path / "later"), date(2024, 5, 1), date(2024, 5, 31))
+    assert revenue_by_month() == {"23-05": 10, "24-03": 7, "24-05": 10}
+    assert files_of_2023() == untouched and len(untouched) == 3
