@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import text_function
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.staging import release, stage
 
 
 class Classifier(Protocol):
@@ -36,19 +37,21 @@ def labelled_sample(
     chosen = union_all(
         [agreed.where(f"label = {label}").orderBy("draw").limit(max_rows // 2) for label in (0, 1)]
     )
-    so_far = Window.partitionBy("label").orderBy("draw", "text")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sample = (
-        docs.select("doc_id", "text")
-        .where(f"octet_length(text) <= {max_bytes // 16}")
-        .join(F.broadcast(chosen), "doc_id")
-        .orderBy("draw", "text")
-        .limit(max_rows)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(f"bytes <= {max_bytes // 2}")
+    usable = docs.select("doc_id", "text").where(f"octet_length(text) <= {max_bytes // 16}")
+    texts = stage(
+        usable.join(F.broadcast(chosen), "doc_id").selectExpr(
+            "label", "draw", "xxhash64(text) AS key", "octet_length(text) AS bytes", "text"
+        )
     )
-    examples = dict(sample.select("text", "label").collect())
-    return list(examples), np.array(list(examples.values()), dtype=np.int64)
+    # The budget is spent on sizes alone, so no task holds more text than is returned.
+    so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw", "key"))
+    sizes = texts.groupBy("label", "key", "bytes").agg(F.min("draw").alias("draw"))
+    taken = sizes.orderBy("draw", "key").limit(max_rows).withColumn("bytes", so_far)
+    taken = F.broadcast(taken.where(f"bytes <= {max_bytes // 2}"))
+    sample = texts.join(taken, ["label", "draw", "key"], "semi").select("draw", "text", "label")
+    rows = sorted(sample.distinct().collect())
+    release(texts)
+    return [row.text for row in rows], np.array([row.label for row in rows], dtype=np.int64)
 
 
 def with_scores(docs: DataFrame, model: Classifier, name: str = "score") -> DataFrame:

@@ -121,4 +121,4 @@ def test_the_sample_is_bounded_and_leaves_out_what_is_unusable(spark):
     labels = [(number, int(number < 3)) for number in range(100)] * 2 + odd_labels
     texts, found = labelled_sample(docs, small_frame(spark, labels, "doc_id long, label int"), 400, 320)
     assert found.tolist() == [int(text) < 3 for text in texts]
-    assert np.bincount(found).tolist() == [8, 3]
+    assert np.bincount(found).tolist() == [16, 3]
