@@ -51,6 +51,9 @@ _DESCRIPTIVE = re.compile(r"(has|no|with|without|tag|category)[-_]", re.IGNORECA
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+#: Python refuses to read very long numbers. Eight digits are out of range just as well.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(frozen=True, slots=True)
 class Place:
@@ -83,7 +86,7 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is read as far as it makes sense."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -51,6 +51,7 @@ def test_an_article_keeps_its_title_and_what_is_not_prose():
         ('<p>un<b>bro</b>ken <a href="/">link</a><br>line<br> <br>next', "unbroken link line\nnext"),
         ("<p><b>open<p>1 < 2</i></div> <![if x]>end", "open\n1 < 2 end"),
         ('<p class="ad">buy<p>kept', "kept"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ('<p>cut <a href="/sho', "cut"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
