@@ -9,6 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Gives the part of a text between a start and an end.
+Slicer = Callable[[Column, Column], Column]
+
 _SCAN_BLOCK = 128
 
 
@@ -57,7 +60,7 @@ def _span(value: Column, end: Column) -> Column:
     return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
 
-def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slicer(text: Column, body: Callable[[Slicer], Column]) -> Column:
     """``body(between)``, where ``between(start, end)`` is a part of the text, clipped to its ends.
 
     Finding a position in UTF-8 means reading all that precedes it, so the parts come from UTF-32.
@@ -81,7 +84,7 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     Spans may overlap. One that lies wholly inside earlier ones adds nothing.
     """
 
-    def rewritten(between: Callable[[Column, Column], Column], covered: Column) -> Column:
+    def rewritten(between: Slicer, covered: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             replaced = F.concat(between(covered[at], span.start), replacement(span))
             return F.when(span.end > covered[at], replaced)

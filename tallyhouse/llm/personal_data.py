@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import find_all, let, replace_spans, with_slicer
+from tallyhouse.llm.expressions import Slicer, find_all, let, replace_spans, with_slicer
 from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.staging import stage, temporary_stages
 
@@ -102,11 +102,14 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _with_spans(docs.select("doc_id", "text"), policy).select("row.doc_id", "spans")
 
 
-def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def sanitize(
+    docs: DataFrame, policy: Policy = Policy(), length_column: str | None = None
+) -> DataFrame:
     """Every row with all its columns, and the spans of :func:`find_personal_data` replaced.
 
     An entity becomes a mark such as ``[EMAIL]``, a generalized term ``[NAME]``, ``[NUMBER]`` or
-    ``[WORD]``, and a removed term nothing. Texts without spans, null among them, stay as they are.
+    ``[WORD]``, and a removed term nothing. A ``length_column`` gets the new number of characters.
+    Rows without spans, those with a null text among them, stay exactly as they are.
     """
 
     def replacement(span: Column) -> Column:
@@ -118,9 +121,13 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             .otherwise("[WORD]")
         )
 
-    text = let(F.col("spans"), lambda spans: replace_spans(F.col("row.text"), spans, replacement))
-    cleaned = _with_spans(docs, policy).select(F.col("row").withField("text", text).alias("row"))
-    return cleaned.select("row.*")
+    text = replace_spans(F.col("row.text"), F.col("spans"), replacement)
+    row = F.col("row").withField("text", text)
+    if length_column:
+        kind = docs.schema[length_column].dataType
+        row = let(row, lambda row: row.withField(length_column, F.length(row.text).cast(kind)))
+    cleaned = F.when(F.size("spans") > 0, row).otherwise(F.col("row"))
+    return _with_spans(docs, policy).select(F.inline(F.array(cleaned)))
 
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -135,7 +142,8 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
         return F.when(F.size(kind) > 0, _of_kind(found, kind)).otherwise(F.array())
 
     spans = F.sort_array(F.concat(_entities(text), occurrences(GENERALIZED), occurrences(REMOVED)))
-    return matched.select("row", F.transform(spans, lambda span: span.dropFields("order")).alias("spans"))
+    spans = F.transform(spans, lambda span: span.dropFields("order"))
+    return matched.select("row", spans.alias("spans"))
 
 
 def _entities(text: Column) -> Column:
@@ -167,19 +175,22 @@ def _terms(text: Column) -> Column:
 def _mentions(docs: DataFrame, reach: int) -> DataFrame:
     """Each occurrence of an ``entity``, with the ``terms`` around it and the ``doc`` it is in."""
 
-    def described(between: Callable[[Column, Column], Column], span: Column) -> Column:
+    def described(between: Slicer, span: Column) -> Column:
         # With a space added at both ends of the text, a word at a passage's edge is a cut one.
         before = between(span.start - reach, span.start + 1)
         passage = F.concat_ws(" ", before, between(span.end + 1, span.end + reach + 2))
         whole_words = F.regexp_replace(passage, rf"\A{_TERM_CHARACTER}+|{_TERM_CHARACTER}+\z", "")
         is_number = span.kind.isin("card", "phone")
         identity = F.when(is_number, _digits(span.value)).otherwise(F.lower(span.value))
-        return F.struct(F.xxhash64(span.kind, identity).alias("entity"), _terms(whole_words).alias("terms"))
+        entity = F.xxhash64(span.kind, identity)
+        return F.struct(entity.alias("entity"), _terms(whole_words).alias("terms"))
 
     def in_context(spans: Column) -> Column:
+        def mentions(between: Slicer) -> Column:
+            return F.transform(spans, lambda span: described(between, span))
+
         padded = F.concat(F.lit(" "), "text", F.lit(" "))
-        mentions = with_slicer(padded, lambda cut: F.transform(spans, lambda span: described(cut, span)))
-        return F.when(F.size(spans) > 0, mentions)
+        return F.when(F.size(spans) > 0, with_slicer(padded, mentions))
 
     found = docs.select(
         F.monotonically_increasing_id().alias("doc"),
@@ -196,9 +207,15 @@ def _terms_to_hide(docs: DataFrame, policy: Policy) -> DataFrame:
         mentions = stage(_mentions(docs, policy.reach))
         disclosures = _disclosures(docs, mentions, policy.min_contexts)
         disclosing = stage(disclosures.where(F.col("disclosure") >= policy.generalize_from))
-        nearby = mentions.selectExpr("text_key", "entity", "explode(terms) AS term")
+        exposed = lookup(mentions, disclosing.select("entity").distinct(), "entity", "semi")
+        exposed = stage(exposed.select("text_key", "entity").distinct())
+        texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+        texts = lookup(texts, exposed.select("text_key"), "text_key", "semi", wide_rows=True)
+        uses = stage(texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term")))
         by_text = (
-            lookup(nearby, disclosing, ["entity", "term"], "inner")
+            lookup(uses, disclosing, "term", "inner")
+            .distinct()
+            .join(exposed, ["text_key", "entity"], "semi")
             .groupBy("text_key", "term")
             .agg((F.max("disclosure") >= policy.remove_from).alias("is_removed"))
             .groupBy("text_key")
