@@ -3,10 +3,12 @@
 Toxic documents go, one document of each group of near duplicates stays, personal data is hidden,
 sources are mixed to their weights, and the result is packed. Each stage's output is stored as
 Parquet in the shared checkpoint folder and read back as the next stage's input.
+
+Every stage takes nulls in any column and treats a null text as an empty one. A repeated row is a
+duplicate like any other. Extra columns, whatever their names, pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, minhash, mixing, personal_data, settings, toxicity
 from tallyhouse.llm.corpus import Corpus
@@ -25,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, sanitized, with ``n_chars`` counted anew. It is null for a null text."""
-    return personal_data.sanitize(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Every document, with its personal data hidden. One that has none stays exactly as it is."""
+    return personal_data.sanitize(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
