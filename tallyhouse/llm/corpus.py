@@ -39,7 +39,8 @@ class Corpus:
 
     def training_labels(self, name: str, holdout: Holdout) -> DataFrame:
         """``doc_id``, and the column ``name`` as ``label``, for what is not held out."""
-        return self._read("labels").where(~holdout.contains()).select("doc_id", F.col(name).alias("label"))
+        labels = self._read("labels").where(~holdout.contains())
+        return labels.select("doc_id", F.col(name).alias("label"))
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")

@@ -42,7 +42,9 @@ def quantize(units: np.ndarray) -> Quantized:
     return Quantized(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float, block_size: int = 4096) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, min_cosine: float, block_size: int = 4096
+) -> DataFrame:
     """For each row: ``vec_id``, ``n_links`` and ``component_id``, the smallest id it leads to.
 
     Two rows are linked if they have the same ``label`` and the cosine of their ``embedding`` is at
@@ -55,40 +57,50 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float, block_size: in
     two blocks fit a task's memory if labels are very large.
     """
     ship_library(vectors.sparkSession)
-    is_usable = is_finite_vector("embedding") & F.expr("isnotnull(label) AND exists(embedding, x -> x <> 0)")
+    has_direction = is_finite_vector("embedding") & F.exists("embedding", lambda value: value != 0)
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    rows = vectors.select("vec_id", "label", "embedding", F.when(is_usable, digest).alias("digest"))
+    digest = F.when(F.isnotnull("label") & has_direction, digest).alias("digest")
     with temporary_stages() as keep:
-        rows = stage(rows)
+        rows = stage(vectors.select("vec_id", "label", "embedding", digest))
         nodes = stage(
             rows.where("digest IS NOT NULL")
             .groupBy("digest", "label", F.size("embedding").alias("width"))
-            .agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+            .agg(
+                F.first("embedding").alias("embedding"),
+                F.min("vec_id").alias("first_id"),
+                F.count("*").alias("copies"),
+            )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        found = stage(_compare(nodes, min_cosine, block_size))
-        degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-        groups = clusters(found.selectExpr("node AS a", "root AS b").where("a <> b"))
-        linked = nodes.join(degrees, "node", "left").join(groups, "node", "left").selectExpr(
-            "digest", "first_id", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(cluster, node) AS cluster"
-        )
-        linked = stage(linked.where("n_links > 0"))
-        smallest = stage(linked.groupBy("cluster").agg(F.min("first_id").alias("smallest")))
-        result = lookup(rows, lookup(linked, smallest, "cluster"), "digest").selectExpr(
+        result = lookup(rows, _linked_nodes(nodes, min_cosine, block_size), "digest").selectExpr(
             "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(smallest, vec_id) AS component_id"
         )
         return keep(stage(result))
 
 
+def _linked_nodes(nodes: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """Each ``digest`` that has links, with their number and its component's ``smallest`` id."""
+    found = stage(_compare(nodes, min_cosine, block_size))
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = clusters(found.selectExpr("node AS a", "root AS b").where("a <> b"))
+    linked = nodes.join(degrees, "node", "left").join(groups, "node", "left").selectExpr(
+        "digest",
+        "first_id",
+        "copies - 1 + coalesce(links, 0) AS n_links",
+        "coalesce(cluster, node) AS cluster",
+    )
+    linked = stage(linked.where("n_links > 0"))
+    smallest = stage(linked.groupBy("cluster").agg(F.min("first_id").alias("smallest")))
+    return lookup(linked, smallest, "cluster")
+
+
 def _compare(nodes: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """For each tile's linked ``node``: its ``links`` there, copies counted, and its ``root`` there."""
+    """Each tile's linked ``node``, with its ``links``, copies counted, and its ``root`` there."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        is_low = tile["block"].to_numpy() == tile["low"].to_numpy()
-        is_high = tile["block"].to_numpy() == tile["high"].to_numpy()
-        sides = np.flatnonzero(is_low), np.flatnonzero(is_high)
-        links, roots = link_tile(matrix(tile["embedding"]), tile["copies"].to_numpy(), *sides, min_cosine)
-        ids = tile["node"].to_numpy()
+        ids, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        sides = (np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("low", "high"))
+        links, roots = link_tile(matrix(tile["embedding"]), copies, *sides, min_cosine)
         return pa.table({"node": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     group, tile = ["label", "width"], ["label", "width", "low", "high"]
@@ -96,10 +108,13 @@ def _compare(nodes: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     sizes = stage(sizes.selectExpr(*group, f"ceil(count / {block_size}) AS blocks"))
     dealt = (
         lookup(nodes, sizes, group, "inner")
-        .selectExpr("*", "pmod(xxhash64(digest), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(*group, "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "copies", "embedding")
+        .withColumn("block", F.expr("pmod(xxhash64(digest), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*tile, "block", "node", "copies", "embedding")
     )
-    return spread(dealt, *tile).groupBy(tile).applyInArrow(compare, "node long, links long, root long")
+    tiles = spread(dealt, *tile).groupBy(tile)
+    return tiles.applyInArrow(compare, "node long, links long, root long")
 
 
 def link_tile(
@@ -127,11 +142,12 @@ def link_tile(
         if is_diagonal:
             i, j = np.stack([i, j])[:, rows[i] < right[j]]
         ones, others = rows[i], right[j]
-        excess, bounds = products[i, j] * scales[ones] - min_cosine, _error_bound(errors[ones], errors[others])
+        excess = products[i, j] * scales[ones] - min_cosine
+        bounds = _error_bound(errors[ones], errors[others])
         is_link = excess > bounds
         undecided = np.flatnonzero(np.abs(excess) <= bounds)
         for pairs in np.array_split(undecided, len(undecided) * units.shape[1] // _CELLS + 1):
-            is_link[pairs] = np.einsum("pd,pd->p", units[ones[pairs]], units[others[pairs]]) >= min_cosine
+            is_link[pairs] = (units[ones[pairs]] * units[others[pairs]]).sum(axis=1) >= min_cosine
         ones, others = ones[is_link], others[is_link]
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])

@@ -42,7 +42,12 @@ class KDTree:
         return _Node(rows, corners, self._ids[rows].min(), children)
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, bar_scores: np.ndarray, bar_ids: np.ndarray
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        bar_scores: np.ndarray,
+        bar_ids: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, row id and score of each query's ``k`` best rows that beat its bar.
 
@@ -55,7 +60,9 @@ class KDTree:
         is_new = _beats(scores, ids, bar_scores[:, None], bar_ids[:, None])
         return np.repeat(query_ids, is_new.sum(axis=1)), ids[is_new], scores[is_new]
 
-    def _traverse(self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    def _traverse(
+        self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray
+    ) -> None:
         """Improve the results in place, visiting the box with the highest bound first.
 
         The queries travel together so that a leaf is one matrix product. Each leaves the group at
@@ -86,11 +93,15 @@ class KDTree:
                 self.scored += found.size
 
 
-def _beats(scores: np.ndarray, ids: np.ndarray, other_scores: np.ndarray, other_ids: np.ndarray) -> np.ndarray:
+def _beats(
+    scores: np.ndarray, ids: np.ndarray, other_scores: np.ndarray, other_ids: np.ndarray
+) -> np.ndarray:
     return (scores > other_scores) | ((scores == other_scores) & (ids < other_ids))
 
 
-def _merge(scores: np.ndarray, ids: np.ndarray, active: np.ndarray, found: np.ndarray, found_ids: np.ndarray) -> None:
+def _merge(
+    scores: np.ndarray, ids: np.ndarray, active: np.ndarray, found: np.ndarray, found_ids: np.ndarray
+) -> None:
     """Keep each active query's best of its results so far and its row of ``found``."""
     k = scores.shape[1]
     rows, columns = np.nonzero(_beats(found, found_ids, scores[active, -1:], ids[active, -1:]))

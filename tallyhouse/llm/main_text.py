@@ -117,8 +117,10 @@ def _good_blocks(blocks: Sequence[Block], rules: BlockRules, edge: Label) -> lis
 def _nearest(labels: Sequence[Label], edge: Label, *wanted: Label) -> list[tuple[Label, Label]]:
     """For each block, the nearest of the wanted labels before it and after it."""
 
+    def latest(last: Label, label: Label) -> Label:
+        return label if label in wanted else last
+
     def passed(labels: Iterable[Label]) -> list[Label]:
-        latest = accumulate(labels, lambda last, label: label if label in wanted else last, initial=edge)
-        return list(latest)[:-1]
+        return list(accumulate(labels, latest, initial=edge))[:-1]
 
     return list(zip(passed(labels), reversed(passed(reversed(labels)))))

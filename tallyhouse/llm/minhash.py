@@ -29,8 +29,13 @@ from tallyhouse.operators.staging import release, spread, stage, stage_measured,
 #: A bucket's members are handled in blocks of about this many.
 BLOCK_SIZE = 256
 
+_COARSE_WORDS = shingles.MIN_BITMAP_WORDS
+
+#: Stands for a null id, which so comes after all others.
+_NO_ID = 2**63 - 1
+
 #: What identifies a row, short of being an exact repeat. Neither part is ever null.
-_ROW_KEY = (f"coalesce(bigint(doc_id), {2**63 - 1}) AS id_key", "xxhash64(text) AS text_key")
+_ROW_KEY = (f"coalesce(bigint(doc_id), {_NO_ID}) AS id_key", "xxhash64(text) AS text_key")
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     other. Other columns are ignored, and an empty table gives no rows.
     """
     return _with_keepers(docs, similarity).selectExpr(
-        "doc_id", "n_shingles", f"nullif(keeper.id_key, {2**63 - 1}) AS component_id"
+        "doc_id", "n_shingles", f"nullif(keeper.id_key, {_NO_ID}) AS component_id"
     )
 
 
@@ -90,32 +95,37 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and key, and its component's lowest key, ``keeper``."""
     keyed = docs.selectExpr("bigint(doc_id) AS doc_id", *_ROW_KEY, "text")
+    own_key = F.struct("id_key", "text_key")
     with temporary_stages() as keep:
         sketches = stage(_sketch(keyed, similarity))
         nodes = stage(
             sketches.where("n_shingles > 0")
             .groupBy("digest")
-            .agg(F.expr("min(struct(id_key, text_key)) AS first"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+            .agg(
+                F.min(own_key).alias("first"),
+                F.count("*").alias("copies"),
+                F.first("buckets").alias("buckets"),
+            )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = stage(_shared_buckets(nodes))
-        texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), keyed)
-
-        stars = members.where("node <> center").select("center", "node", _block("size"))
-        groups = clusters(_confirm(stars, texts, similarity))
-        missed = _confirm(_screen_divided_buckets(members, groups, texts, similarity), texts, similarity)
-        groups = clusters(missed.union(groups.where("node <> cluster")))
-
-        placed = nodes.join(groups, "node", "left").selectExpr(
+        placed = nodes.join(_groups(nodes, keyed, similarity), "node", "left").selectExpr(
             "digest", "first", "coalesce(cluster, if(copies > 1, node, NULL)) AS cluster"
         )
         placed = stage(placed.where("cluster IS NOT NULL"))
         keepers = stage(placed.groupBy("cluster").agg(F.min("first").alias("keeper")))
         by_digest = lookup(placed, keepers, "cluster").select("digest", "keeper")
-        result = lookup(sketches, by_digest, "digest").selectExpr(
-            "doc_id", "n_shingles", "id_key", "text_key", "coalesce(keeper, struct(id_key, text_key)) AS keeper"
-        )
-        return keep(stage(result))
+        rows = lookup(sketches.drop("buckets"), by_digest, "digest").drop("digest")
+        return keep(stage(rows.withColumn("keeper", F.coalesce("keeper", own_key))))
+
+
+def _groups(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``cluster`` of each ``node`` that has a confirmed link."""
+    members = stage(_shared_buckets(nodes))
+    texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), keyed)
+    stars = members.where("node <> center").select("center", "node", _block("size"))
+    groups = clusters(_confirm(stars, texts, similarity))
+    remaining = _screen_divided_buckets(members, groups, texts, similarity)
+    return clusters(_confirm(remaining, texts, similarity).union(groups.where("node <> cluster")))
 
 
 def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,7 +245,8 @@ def _screen_divided_buckets(
         spread(strays, *tile)
         .alias("one")
         .join(spread(others, *tile).alias("other").hint("merge"), tile)
-        .where("one.cluster <> other.cluster AND (one.node < other.node OR other.cluster = other.largest)")
+        .where("one.cluster <> other.cluster")
+        .where("one.node < other.node OR other.cluster = other.largest")
         .where(_may_be_similar(similarity.percent))
         .selectExpr("other.node AS center", "one.node AS node", "block")
     )
@@ -248,8 +259,9 @@ def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             sets = shingles.shingle_sets(batch["text"], similarity.width)
             fine = list(map(shingles.parity_bitmap, sets))
-            coarse = [np.bitwise_xor.reduce(one.reshape(-1, shingles.MIN_BITMAP_WORDS)) for one in fine]
-            yield pa.record_batch({"node": batch["node"], "n": list(map(len, sets)), "coarse": coarse, "fine": fine})
+            coarse = [np.bitwise_xor.reduce(one.reshape(-1, _COARSE_WORDS)) for one in fine]
+            columns = [batch["node"], list(map(len, sets)), coarse, fine]
+            yield pa.record_batch(columns, names=["node", "n", "coarse", "fine"])
 
     return map_texts(texts, describe, "node long, n long, coarse array<long>, fine array<long>")
 
@@ -260,7 +272,7 @@ def _may_be_similar(percent: int) -> str:
     def allows(differences: str) -> str:
         return f"({differences}) * {100 + percent} <= (one.n + other.n) * {100 - percent}"
 
-    coarse = [f"bit_count(one.coarse[{at}] ^ other.coarse[{at}])" for at in range(shingles.MIN_BITMAP_WORDS)]
+    coarse = [f"bit_count(one.coarse[{at}] ^ other.coarse[{at}])" for at in range(_COARSE_WORDS)]
     width = "least(size(one.fine), size(other.fine))"
     upper_half = f"coalesce(get(one.fine, at + {width}), get(other.fine, at + {width}), 0)"
     differing = f"bit_count(one.fine[at] ^ other.fine[at] ^ {upper_half})"

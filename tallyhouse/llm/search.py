@@ -53,7 +53,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, shard_size: int = 32768)
 
 def _usable(vectors: DataFrame) -> DataFrame:
     squared_length = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<long>) AS embedding")
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<long>"))
     return typed.where(f"vec_id IS NOT NULL AND size(embedding) > 0 AND {squared_length} < 9.2e18")
 
 
@@ -64,20 +64,26 @@ def _with_bars(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
     return queries.join(best.where(f"rank = {k}").drop("rank"), "query_id", "left")
 
 
-def _search(queries: DataFrame, rows: DataFrame, k: int, wave: range, shards: int, blocks: int) -> DataFrame:
+def _search(
+    queries: DataFrame, rows: DataFrame, k: int, wave: range, shards: int, blocks: int
+) -> DataFrame:
     """From each shard of the wave, each query's ``k`` best rows that beat its bar."""
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not (len(block) and len(shard)):
             return _FOUND.empty_table()
         tree = KDTree(shard["vec_id"].to_numpy(), matrix(shard["embedding"]))
-        bars = block["score"].fill_null(NO_SCORE).to_numpy(), block["vec_id"].fill_null(NO_ID).to_numpy()
-        found = tree.search(block["query_id"].to_numpy(), matrix(block["embedding"]), k, *bars)
-        return pa.table(list(found), _FOUND)
+        bars = block["score"].fill_null(NO_SCORE), block["vec_id"].fill_null(NO_ID)
+        asked = block["query_id"].to_numpy(), matrix(block["embedding"])
+        found = tree.search(*asked, k, *(bar.to_numpy() for bar in bars))
+        return pa.table(list(found), schema=_FOUND)
 
     tile, width = ["width", "shard", "block"], "size(embedding) AS width"
     sent = queries.selectExpr(
-        "*", width, f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS shard", f"pmod(xxhash64(query_id), {blocks}) AS block"
+        "*",
+        width,
+        f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS shard",
+        f"pmod(xxhash64(query_id), {blocks}) AS block",
     )
     held = (
         rows.selectExpr("*", width, f"pmod(xxhash64(vec_id), {shards}) AS shard")
