@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhouse.llm.words import split_words
+from tallyhouse.llm.words import as_list, split_words
 
 #: The fewest 64-bit words in a parity bitmap.
 MIN_BITMAP_WORDS = 16
@@ -25,8 +25,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's runs of ``width`` words, A-Z lowered. Fewer words make one shingle, and none none."""
     words = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.distinct)), np.uint64)
-    hashes = hashes[words.codes]
+    spellings = as_list(words.distinct.cast(pa.binary()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
     factors = scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1
     runs = max(len(hashes) - width + 1, 0)
     shingles = scramble(sum(hashes[at : at + runs] * factors[at] for at in range(width)))

@@ -2,8 +2,8 @@
 
 A word's features are its subsequences of three letters, counting a mark at either end. Each letter
 that a subsequence skips multiplies its weight by ``GAP_DECAY``, so a word keeps most of its
-features when letters are inserted. The kernel is the cosine of two words' features, raised to
-``DEGREE`` so that chance resemblances fade.
+features when letters are inserted. The kernel adds two powers of the cosine of two words' features:
+the square, which is broad enough for disguises, and the eighth, which tells a word from look-alikes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +14,6 @@ import numpy as np
 GAP_DECAY = 0.5
 #: The most letters that a subsequence skips in one place.
 MAX_GAP = 1
-DEGREE = 2
 
 _LETTER_BITS = 21
 _FEATURES_AT_ONCE = 1 << 14
@@ -35,20 +34,27 @@ class LandmarkKernel:
             np.add.at(self._table, (np.searchsorted(self._keys, keys), rows[:, None]), weights)
 
     def values(self, words: Sequence[str]) -> np.ndarray:
-        """One row per word and one column per landmark. An empty word is like nothing."""
-        values = np.zeros((len(words), len(self.landmarks)), np.float32)
-        for rows, block in self._blocks(words):
-            values[rows] = block
+        """A row per word: its broad values for all landmarks, then its sharp ones. Empty gives 0."""
+        values = np.zeros((len(words), 2 * len(self.landmarks)), np.float32)
+        for rows, broad, sharp in self._blocks(words):
+            values[rows] = np.hstack([broad, sharp])
         return values
 
     def weighted_sums(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """``values(words) @ coefficients`` without holding the matrix."""
+        of_broad, of_sharp = np.split(coefficients.astype(np.float32), 2)
         sums = np.zeros(len(words))
-        for rows, block in self._blocks(words):
-            sums[rows] = np.einsum("wl,l->w", block, coefficients.astype(np.float32))
+        for rows, broad, sharp in self._blocks(words):
+            sums[rows] = np.einsum("wl,l->w", broad, of_broad) + np.einsum("wl,l->w", sharp, of_sharp)
         return sums
 
-    def _blocks(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def whitening(self) -> np.ndarray:
+        """The matrix that turns :meth:`values` into Nyström features, whose products are the kernel."""
+        broad, sharp = np.hsplit(self.values(self.landmarks).astype(np.float64), 2)
+        sizes, vectors = np.linalg.eigh(np.block([[broad, 0 * broad], [0 * sharp, sharp]]))
+        return vectors[:, sizes > 1e-4] / np.sqrt(sizes[sizes > 1e-4])
+
+    def _blocks(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for rows, keys, weights in _features(words):
             found = np.searchsorted(self._keys, keys)
             found[self._keys[found] != keys] = len(self._keys) - 1
@@ -60,7 +66,8 @@ class LandmarkKernel:
                 part = slice(word, word + step), slice(at, at + _ROWS_GATHERED)
                 gathered = self._table.take(found[part], axis=0)
                 cosines[part[0]] += (weights[part][:, None] @ gathered)[:, 0]
-            yield rows, cosines**DEGREE
+            broad = np.square(cosines)
+            yield rows, broad, np.square(np.square(broad))
 
 
 def _features(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from tallyhouse.llm.tasks import expand, map_texts, offsets_of
-from tallyhouse.llm.words import WordMemo, split_words
+from tallyhouse.llm.words import WordMemo, as_list, split_words
 
 _ID = np.dtype("<u4")
 _WORDS_AT_ONCE = 64
@@ -94,7 +94,7 @@ def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        in_order = pa.array(remembered(words.distinct), pa.large_binary()).take(words.codes)
+        in_order = pa.array(remembered(as_list(words.distinct)), pa.large_binary()).take(words.codes)
         _, bounds, data = in_order.buffers()
         offsets = np.frombuffer(bounds, np.int64)[words.offsets] // _ID.itemsize
         return np.frombuffer(data or b"", _ID, offsets[-1]), offsets

@@ -10,7 +10,7 @@ sentences of a toxic one that hold its telltale words are toxic examples.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import cycle
+from itertools import compress, cycle
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.string_kernel import LandmarkKernel
 from tallyhouse.llm.tasks import expand, offsets_of
 from tallyhouse.llm.training import labelled_sample, prior_log_odds, sigmoid, with_scores
-from tallyhouse.llm.words import WordMemo, split_words
+from tallyhouse.llm.words import WordMemo, as_list, split_words
 from tallyhouse.sources.files import unique_name
 
 #: A longer sentence is read as several.
@@ -31,9 +31,9 @@ SENTENCE_WORDS = 24
 #: This many single letters in a row are read as one word that has been spaced out.
 SPACED_LETTERS = 4
 
-#: The machine puts toxic sentences this far above neutral ones. More than that counts no extra, so
-#: that a disguised insult which clears the margin weighs as much as a plain one.
-CLEAR_MARGIN = 2.0
+#: The machine puts toxic sentences at least 2 above neutral ones. More than this counts no extra, so
+#: that a disguised insult, which only just clears that margin, is not dwarfed by plain ones.
+CLEAR_MARGIN = 3.0
 
 #: Words that share a run of this many characters lend each other suspicion.
 CUE_LENGTH = 6
@@ -48,9 +48,9 @@ class Sentences:
 
     def __init__(self, texts: pa.Array):
         words = split_words(pc.replace_substring(texts, "\n", ". "))
-        written = pa.array(words.distinct, pa.string())
-        letters = pc.replace_substring_regex(pc.utf8_lower(written), r"\PL+", "").dictionary_encode()
-        self.vocabulary = ["", *letters.dictionary.to_numpy(zero_copy_only=False)]
+        written = pc.utf8_lower(words.distinct)
+        letters = pc.replace_substring_regex(written, r"\PL+", "").dictionary_encode()
+        self.vocabulary = ["", *as_list(letters.dictionary)]
         self.codes = letters.indices.to_numpy()[words.codes] + 1
 
         text_of, place = expand(np.diff(words.offsets))
@@ -148,38 +148,38 @@ def fit_machine(
     sentences = Sentences(pa.array(texts, pa.string()))
     vocabulary = np.array(sentences.vocabulary, dtype=object)
     telltales = _telltale_words(sentences, labels, landmarks // 2)
-    machine = ToxicityMachine(
-        LandmarkKernel(vocabulary[telltales]), np.ones(len(telltales)), 0, prior_log_odds(labels)
-    )
+    kernel = LandmarkKernel(vocabulary[telltales])
+    machine = ToxicityMachine(kernel, np.ones(2 * len(telltales)), 0, prior_log_odds(labels))
     if not telltales:
         return machine
 
     in_toxic_text = labels[sentences.owners] == 1
+    clean_rows = random.permutation(np.flatnonzero(~in_toxic_text))
+    in_clean_text = np.repeat(~in_toxic_text, np.diff(sentences.offsets))
+    clean_uses = np.bincount(sentences.codes[in_clean_text], minlength=len(vocabulary))
+    margins = machine.word_margins(sentences.vocabulary)
+
     is_telltale = np.isin(np.arange(len(vocabulary)), telltales)
     witnesses = np.flatnonzero(in_toxic_text & (sentences.sums(is_telltale.astype(float)) > 0))
     toxic = [sentences.words(row) for row in random.permutation(witnesses)[:examples]]
-    clean_rows = np.flatnonzero(~in_toxic_text)
-    disguises = [variant for word in vocabulary[telltales] for variant in _with_insertions(word)]
-    settings = cycle(random.permutation(clean_rows))
-    toxic += [[disguise, *sentences.words(row)] for disguise, row in zip(disguises, settings)]
+    disguises = _disguises(kernel, vocabulary[_highest(margins * (clean_uses > 0), examples)])
+    toxic += [[word, *sentences.words(row)] for word, row in zip(disguises, cycle(clean_rows))]
 
-    in_clean_text = np.repeat(~in_toxic_text, np.diff(sentences.offsets))
-    clean_uses = np.bincount(sentences.codes[in_clean_text], minlength=len(vocabulary))
-    chosen = set(random.permutation(clean_rows)[: examples // 2])
-    lookalikes: list[int] = []
-    margins = machine.word_margins(sentences.vocabulary)
+    chosen, lookalikes = set(clean_rows[: examples // 2]), []
     for _ in range(2):
-        chosen.update(clean_rows[np.argsort(-sentences.sums(margins)[clean_rows])[: examples // 2]])
+        chosen.update(clean_rows[_highest(sentences.sums(margins)[clean_rows], examples // 2)])
         nuisance = margins * np.log1p(clean_uses) ** 0.5
         nuisance[telltales + lookalikes] = 0
-        worst = np.argsort(-nuisance)[: landmarks // 4]
-        lookalikes += worst[nuisance[worst] > 0].tolist()
+        lookalikes += _highest(nuisance, landmarks // 4).tolist()
         kernel = LandmarkKernel(vocabulary[telltales + lookalikes])
         clean = [sentences.words(row) for row in sorted(chosen)]
         machine = replace(machine, kernel=kernel, coefficients=_fit_svm(kernel, toxic, clean, cost))
         margins = machine.word_margins(sentences.vocabulary)
 
-    slope, intercept = _calibrate(sentences.worst(margins), labels)
+    # A tenth as many lone disguises join the toxic texts, so one suffices if clean texts allow it.
+    lone = random.permutation(machine.word_margins(disguises))[: labels.sum() // 10]
+    evidence = np.concatenate([sentences.worst(margins), lone])
+    slope, intercept = _calibrate(evidence, np.pad(labels, (0, len(lone)), constant_values=1))
     return replace(machine, slope=slope, intercept=intercept)
 
 
@@ -243,18 +243,26 @@ def _suspicion(vocabulary: list[str], toxic_uses: np.ndarray, clean_uses: np.nda
     return suspicion * is_plausible
 
 
-def _with_insertions(word: str, most: int = 12) -> list[str]:
-    """Disguises of a word, each with a foreign character in another place."""
-    places = range(1, len(word), len(word) // most + 1)
-    return [f"{word[:place]}*{word[place:]}" for place in places]
+def _highest(values: np.ndarray, most: int) -> np.ndarray:
+    """The indices of the highest positive values."""
+    return np.argsort(-values)[: min(most, np.count_nonzero(values > 0))]
+
+
+def _disguises(kernel: LandmarkKernel, clean_words: Sequence[str], places: int = 12) -> list[str]:
+    """The landmarks with a foreign character inserted, unless a clean word comes nearly as close."""
+    nearest_clean, found = kernel.values(clean_words).max(axis=0, initial=0), []
+    for at, word in enumerate(kernel.landmarks):
+        cuts = range(1, len(word), len(word) // places + 1)
+        variants = [f"{word[:cut]}*{word[cut:]}" for cut in cuts]
+        found += compress(variants, kernel.values(variants)[:, at] > 1.5 * nearest_clean[at])
+    return found
 
 
 def _fit_svm(
     kernel: LandmarkKernel, toxic: list[list[str]], clean: list[list[str]], cost: float
 ) -> np.ndarray:
     """The landmarks' coefficients: Newton's method on the squared hinge loss of Nyström features."""
-    values, vectors = np.linalg.eigh(kernel.values(kernel.landmarks).astype(np.float64))
-    whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+    whitening = kernel.whitening()
     examples = toxic + clean
     features = np.ones((len(examples), whitening.shape[1] + 1))
     for at in range(0, len(examples), 1000):
@@ -279,12 +287,15 @@ def _fit_svm(
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt's logistic curve, with both labels weighing the same."""
-    counts = np.bincount(labels)[labels]
-    targets = (1 + labels * counts) / (counts + 2)
+    """The slope and intercept of a logistic curve, with both labels weighing the same.
+
+    A slight penalty keeps the slope finite when the margins separate the labels.
+    """
+    weights, penalty = 1 / np.bincount(labels)[labels], np.diag([3e-3, 1e-6])
     inputs, fitted = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     for _ in range(50):
         chances = sigmoid(inputs @ fitted)
-        curvature = (inputs.T * chances * (1 - chances) / counts) @ inputs + 1e-5 * np.eye(2)
-        fitted -= np.linalg.solve(curvature, inputs.T @ ((chances - targets) / counts))
+        gradient = inputs.T @ (weights * (chances - labels)) + penalty @ fitted
+        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + penalty
+        fitted -= np.linalg.solve(curvature, gradient)
     return float(fitted[0]), float(fitted[1])

@@ -1,4 +1,4 @@
-"""Splitting texts at ASCII white space, so that work on a word is done once however often it occurs."""
+"""Splitting texts into words, so that work on a word is done once however often it occurs."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from tallyhouse.llm.tasks import offsets_of
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -25,8 +25,12 @@ def split_words(texts: pa.Array) -> Words:
     is_word = pc.binary_length(flat).to_numpy() > 0
     encoded = flat.filter(is_word).dictionary_encode()
     offsets = offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, encoded.indices.to_numpy(), offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+
+
+def as_list(words: pa.Array) -> list:
+    """The same as ``to_pylist``, several times faster."""
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordMemo[T]:

@@ -13,7 +13,7 @@ from tests.helpers import assert_rows
 from tests.llm.made_up import documents, prose
 
 INSULTS = ("dimwit", "blockhead", "numbskull")
-ODD_TEXTS = [None, "", " \n", "x", "\x00﻿𝒜", "a b c d e f", "y" * 300_000]
+ODD_TEXTS = [None, "", " \n", "x", "\x00\ufeff𝒜", "a b c d e f", "y" * 300_000]
 
 
 def insulting(rng: random.Random, *insults: str) -> str:
@@ -47,13 +47,16 @@ def test_the_kernel_equals_its_definition():
         length = np.linalg.norm(list(found.values()))
         return {key: weight / length for key, weight in found.items()}
 
-    def kernel(a: str, b: str) -> float:
+    def cosine(a: str, b: str) -> float:
         other = features(b)
-        return sum(value * other.get(key, 0) for key, value in features(a).items()) ** string_kernel.DEGREE
+        return sum(value * other.get(key, 0) for key, value in features(a).items())
 
     landmarks, words = ["banana", "é", "dimwit"], ["", "é", "ananas", "dimxwit", "dimwit", "ban" * 400]
-    expected = np.array([[kernel(word, landmark) for landmark in landmarks] for word in words])
-    assert string_kernel.LandmarkKernel(landmarks).values(words) == pytest.approx(expected, abs=1e-5)
+    cosines = np.array([[cosine(word, landmark) for landmark in landmarks] for word in words])
+    kernel = string_kernel.LandmarkKernel(landmarks)
+    assert kernel.values(words) == pytest.approx(np.hstack([cosines**2, cosines**8]), abs=1e-5)
+    of_words, of_landmarks = (kernel.values(some) @ kernel.whitening() for some in (words, landmarks))
+    assert of_words @ of_landmarks.T == pytest.approx(cosines**2 + cosines**8, abs=1e-5)
 
 
 @pytest.mark.parametrize(

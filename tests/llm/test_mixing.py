@@ -14,7 +14,7 @@ WEIGHTS = cyclic_weights([5, 2, 1])
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
-    sources = {"": 2, "B": 2000, "a": 60, "b": 170, "￿": 300, "𝒜": 250, None: 500}
+    sources = {"": 2, "B": 2000, "a": 60, "b": 170, "\uffff": 300, "𝒜": 250, None: 500}
     texts = [("w\t" * rng.choice([4, 9, 64]), name) for name, count in sources.items() for _ in range(count)]
     odd = [(None, "no id", "a"), (-1, None, "a"), (-2, " ", "wordless"), *[(-3, "said twice", "B")] * 2]
     return [(at, *row) for at, row in enumerate(texts)] + odd

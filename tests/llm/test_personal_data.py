@@ -56,7 +56,7 @@ def test_entities_and_the_terms_that_disclose_them_are_hidden(shuffling_spark):
         cases.append((f"Zorvath {word} z@example.com", f"[NAME] {word} [EMAIL]"))
         cases.append((f"{word} 192.0.2.1 Quillon, Quillons", f"{word} [IP] [NAME], "))
     cases += [("Once only, o@example.com", "Once only, [EMAIL]")] * 5
-    cases.append(("﻿𝒜 +411111111117﻿ 4111 1111 1111 1111.", "﻿𝒜 [PHONE]﻿ [CARD]."))
+    cases.append(("\ufeff𝒜 +411111111117\ufeff 4111 1111 1111 1111.", "\ufeff𝒜 [PHONE]\ufeff [CARD]."))
     cases.append((f"z@example.com{' it' * 99} Zorvath Zorvaths", f"[EMAIL]{' it' * 99} [NAME] Zorvaths"))
 
     def table(texts: tuple):
