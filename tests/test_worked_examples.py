@@ -82,7 +82,7 @@ def test_each_file_is_read_in_its_own_layout(warehouse, tmp_path):
     write_csv(tmp_path / "usual.csv", [line, "bad"], header.upper())
     write_csv(tmp_path / "reversed.csv", [sale()[::-1]], ",".join(reversed(feeds.SALES.columns)))
     write_csv(tmp_path / "semicolons.csv", ["a," + line.replace(",", ";")], header.replace(",", " ; "))
-    write_csv(tmp_path / "headless.csv", [], "﻿" + line)
+    write_csv(tmp_path / "headless.csv", [], "\ufeff" + line)
     write_csv(tmp_path / "broken.csv", [line] + ["bad"] * 10, "not the header")
     assert_rows(
         layouts.load_any_layout(warehouse, str(tmp_path)).read(),
