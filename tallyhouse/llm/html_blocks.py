@@ -2,8 +2,11 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import count
+from typing import NamedTuple
 
 
 def _names(text: str) -> frozenset[str]:
@@ -17,6 +20,7 @@ _BLOCKS = _HEADINGS | _names(
     figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section summary
     table td th tr ul"""
 )
+_PARAGRAPHS = _HEADINGS | _names("blockquote p pre")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNREAD = _names(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -44,7 +48,16 @@ _FURNITURE_WORDS = _names(
     newsletter notice pagination popup promo related replies reply share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget"""
 )
-_ARTICLE_NAMES = re.compile(r"(article|entry|post|story)[-_]?(body|content|text)", re.IGNORECASE)
+
+# Whole class names and ids that mark an article, and the wider part of a page that holds it.
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]?(body|content|text))?", re.IGNORECASE)
+_MAIN_NAME = re.compile(r"main|content|(main|page)[-_]?content", re.IGNORECASE)
+
+#: A heading under which the readers' part of a page begins.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments|replies|commentaires|kommentare|comentarios)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 #: A class name that begins like this describes the layout or subject, not the element's purpose.
 _DESCRIPTIVE = re.compile(r"(has|no|with|without|tag|category)[-_]", re.IGNORECASE)
@@ -55,11 +68,18 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(frozen=True, slots=True)
-class Place:
+class Region(IntEnum):
+    """How closely the markup around a text points to the article."""
+
+    PAGE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
+class Place(NamedTuple):
     """What the open elements say about the text inside them."""
 
-    in_article: bool = False
+    region: Region = Region.PAGE
     in_furniture: bool = False
     in_header: bool = False
     in_form: bool = False
@@ -67,20 +87,36 @@ class Place:
     in_link: bool = False
     is_unread: bool = False
 
+    @property
+    def is_title(self) -> bool:
+        return self.in_heading and self.region > Region.PAGE
+
     @property
     def is_furniture(self) -> bool:
-        """An article's own header counts as furniture too, except for its headings."""
-        is_title = self.in_article and self.in_heading
-        return self.in_furniture or self.in_form or (self.in_header and not is_title)
+        """An article's own header counts as furniture too, except for its title."""
+        return self.in_furniture or self.in_form or (self.in_header and not self.is_title)
 
 
-@dataclass(frozen=True, slots=True)
-class Block:
-    """Text between two block boundaries, with single spaces, and the share of it that is links."""
+class Block(NamedTuple):
+    """Text between two block boundaries, with single spaces, and the share of it that is links.
+
+    Paragraphs and headings that stand in the same element have the same ``container``.
+    """
 
     text: str
     link_density: float
     place: Place
+    is_paragraph: bool
+    container: int
+
+
+class _Element(NamedTuple):
+    """An open element, with the tag of the innermost block and the container that it is or is in."""
+
+    tag: str
+    place: Place
+    block: str
+    container: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -96,12 +132,12 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        #: Each open element's tag, the place inside it, and the innermost open block's tag.
-        self._open: list[tuple[str, Place, str]] = [("", Place(), "")]
+        self._open = [_Element("", Place(), "", 0)]
         self._open_tags: Counter[str] = Counter()
+        self._containers = count(1)
         self._pieces: list[str] = []
         self._linked: list[str] = []
-        self._place: Place | None = None
+        self._begun_in: _Element | None = None
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,35 +147,38 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag in _BLOCKS:
-            while self._open[-1][2] in ("p", *_ENDED_BY.get(tag, ())):
-                self.handle_endtag(self._open[-1][2])
-            if not self._open[-1][1].is_unread:
+            while self._open[-1].block in ("p", *_ENDED_BY.get(tag, ())):
+                self.handle_endtag(self._open[-1].block)
+            if not self._open[-1].place.is_unread:
                 self.end_block()
         elif tag == "a":
             self.handle_endtag("a")
         if tag not in _VOID:
-            _, outer, block = self._open[-1]
-            is_container = tag in _BLOCKS or tag in _UNREAD
-            self._open.append((tag, _enter(outer, tag, dict(attrs)), tag if is_container else block))
+            _, outer, block, container = self._open[-1]
+            if tag in _BLOCKS or tag in _UNREAD:
+                block, container = tag, container if tag in _PARAGRAPHS else next(self._containers)
+            telling = tuple((name, None if name == "href" else value) for name, value in attrs)
+            self._open.append(_Element(tag, _enter(outer, tag, telling), block, container))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed, place, _ = self._open.pop()
-            self._open_tags[closed] -= 1
-            if closed in _BLOCKS and not place.is_unread:
+        while self._open_tags[tag]:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _BLOCKS and not closed.place.is_unread:
                 self.end_block()
+            if closed.tag == tag:
+                return
 
     def handle_data(self, data: str) -> None:
-        place = self._open[-1][1]
-        if place.is_unread:
+        element = self._open[-1]
+        if element.place.is_unread:
             return
         self._pieces.append(data)
-        if place.in_link:
+        if element.place.in_link:
             self._linked.append(data)
         if data.strip():
-            self._place, self._after_break = self._place or place, False
+            self._begun_in, self._after_break = self._begun_in or element, False
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, whereas the base class fails on most of them."""
@@ -152,16 +191,22 @@ class _BlockReader(HTMLParser):
         super().close()
 
     def end_block(self) -> None:
-        if self._place:
-            text = " ".join("".join(self._pieces).split())
-            linked = " ".join("".join(self._linked).split())
-            self.blocks.append(Block(text, len(linked) / len(text), self._place))
-        self._pieces, self._linked, self._place = [], [], None
-
-
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
+        if self._begun_in:
+            _, place, block, container = self._begun_in
+            text, linked = (" ".join("".join(part).split()) for part in (self._pieces, self._linked))
+            density = len(linked) / len(text)
+            self.blocks.append(Block(text, density, place, block in _PARAGRAPHS, container))
+            if place.in_heading and _COMMENTS_HEADING.fullmatch(text):
+                self.blocks.pop()
+                rest = self._open.pop()
+                self._open.append(rest._replace(place=rest.place._replace(in_furniture=True)))
+        self._pieces, self._linked, self._begun_in = [], [], None
+
+
+@lru_cache(maxsize=1024)
+def _enter(outer: Place, tag: str, attrs: tuple[tuple[str, str | None], ...]) -> Place:
     """The place inside an element."""
-    changes = {}
+    attributes, changes = dict(attrs), {}
     role = (attributes.get("role") or "").lower()
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop")).split()
     words = {
@@ -171,11 +216,14 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
         for word in _NAME_WORD.findall(name.rstrip("0123456789"))
     }
     if tag == "main" or role == "main":
-        changes.update(in_article=True, in_furniture=False, in_header=False, in_form=False)
+        changes.update(in_furniture=False, in_header=False, in_form=False)
+        changes["region"] = max(outer.region, Region.MAIN)
     elif tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         changes["in_furniture" if tag in _BLOCKS else "is_unread"] = True
-    elif tag == "article" or role == "article" or any(map(_ARTICLE_NAMES.fullmatch, names)):
-        changes.update(in_article=True, in_form=False)
+    elif tag == "article" or role == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
+        changes.update(region=Region.ARTICLE, in_form=False)
+    elif any(map(_MAIN_NAME.fullmatch, names)):
+        changes["region"] = max(outer.region, Region.MAIN)
     elif tag == "header" or "header" in words:
         changes["in_header"] = True
 
@@ -187,4 +235,4 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
         changes["in_heading"] = True
     elif tag == "a" and "href" in attributes:
         changes["in_link"] = True
-    return replace(outer, **changes) if changes else outer
+    return outer._replace(**changes)

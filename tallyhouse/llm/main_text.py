@@ -5,7 +5,8 @@ prose is good, link lists and furniture are bad, and the rest is left open. The
 open block the label of its nearest decided neighbors.
 
 Markup informs both passes. Where a page marks out its article, the article's edges are good
-neighbors, and a block in it that has few stop words, such as a table or code, is left open.
+neighbors, and a block in it that has few stop words, such as a table or code, is left open. And for
+a paragraph, the nearest neighbors are those in its own container.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,7 +17,7 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.html_blocks import Block, split_blocks
+from tallyhouse.llm.html_blocks import Block, Region, split_blocks
 from tallyhouse.llm.stop_words import STOP_WORDS
 from tallyhouse.llm.tasks import text_function
 
@@ -60,23 +61,34 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, one to a line."""
-    blocks = split_blocks(html)
-    kept = []
-    for in_article, run in groupby(blocks, lambda block: block.place.in_article):
-        if in_article:
-            # An advert or link list amid an article says nothing about the blocks beside it.
-            body = [block for block in run if classify(block, rules) is not Label.BAD]
-            kept += _good_blocks(body, rules, edge=Label.GOOD)
-    return "\n".join(block.text for block in kept or _good_blocks(blocks, rules, edge=Label.BAD))
+    judged = [(block, classify(block, rules)) for block in split_blocks(html)]
+    kept = (
+        _good_in_region(judged, Region.ARTICLE)
+        or _good_in_region(judged, Region.MAIN)
+        or _good_blocks(judged, edge=Label.BAD)
+    )
+    return "\n".join(block.text for block in kept)
+
+
+def _good_in_region(judged: Sequence[tuple[Block, Label]], region: Region) -> list[Block]:
+    """The second pass within the marked parts of a page, each with the heading just before it."""
+    kept, title = [], []
+    for is_inside, run in groupby(judged, lambda entry: entry[0].place.region >= region):
+        # An advert or link list amid an article says nothing about the blocks beside it.
+        body = [(block, label) for block, label in run if label is not Label.BAD]
+        if is_inside and body:
+            kept += _good_blocks(title + body, edge=Label.GOOD)
+        title = [entry for entry in body[-1:] if entry[0].place.is_title]
+    return kept
 
 
 def classify(block: Block, rules: BlockRules) -> Label:
     """The first pass: what a block is, regardless of its neighbors."""
-    place = block.place
-    most_links = rules.max_article_link_density if place.in_article else rules.max_link_density
+    place, in_article = block.place, block.place.region > Region.PAGE
+    most_links = rules.max_article_link_density if in_article else rules.max_link_density
     if place.is_furniture or block.link_density > most_links:
         return Label.BAD
-    if "©" in block.text and not place.in_article:
+    if "©" in block.text and not in_article:
         return Label.BAD
     if len(block.text) < rules.short_length or place.in_heading:
         return Label.UNCLEAR
@@ -87,12 +99,12 @@ def classify(block: Block, rules: BlockRules) -> Label:
         return Label.GOOD
     if density >= rules.low_stop_density:
         return Label.LIKELY
-    return Label.UNCLEAR if place.in_article else Label.BAD
+    return Label.UNCLEAR if in_article or block.is_paragraph else Label.BAD
 
 
-def _good_blocks(blocks: Sequence[Block], rules: BlockRules, edge: Label) -> list[Block]:
+def _good_blocks(judged: Sequence[tuple[Block, Label]], edge: Label) -> list[Block]:
     """The second pass over a run of blocks, with a neighbor labelled ``edge`` beyond each end."""
-    labels = [classify(block, rules) for block in blocks]
+    blocks, labels = [block for block, _ in judged], [label for _, label in judged]
     likely = [at for at, label in enumerate(labels) if label is Label.LIKELY]
     if likely and Label.GOOD not in labels:
         # A brief page has no long block to start from, so its longest prose stands in.
@@ -100,15 +112,18 @@ def _good_blocks(blocks: Sequence[Block], rules: BlockRules, edge: Label) -> lis
 
     decided = _nearest(labels, edge, Label.GOOD, Label.BAD)
     telling = _nearest(labels, edge, Label.GOOD, Label.BAD, Label.LIKELY)
+    containers = {block.container for block, label in zip(blocks, labels) if label is Label.GOOD}
     kept = []
     for block, label, sides, closer_sides in zip(blocks, labels, decided, telling):
-        if label is Label.LIKELY:
+        if label in (Label.GOOD, Label.BAD):
+            is_good = label is Label.GOOD
+        elif block.is_paragraph and block.container in containers:
+            is_good = True
+        elif label is Label.LIKELY:
             is_good = Label.GOOD in sides
-        elif label is Label.UNCLEAR:
+        else:
             introduces_text = block.place.in_heading and sides[1] is Label.GOOD
             is_good = introduces_text or (Label.GOOD in sides and Label.BAD not in closer_sides)
-        else:
-            is_good = label is Label.GOOD
         if is_good:
             kept.append(block)
     return kept

@@ -38,6 +38,17 @@ def test_without_telling_markup_short_blocks_follow_their_neighbors():
     assert main_text(page).split("\n") == ["Title", ONE, "So.", TWO]
 
 
+def test_short_paragraphs_at_the_edges_go_with_their_container():
+    page = f"{LINKS}<div><p>So.<p>{ONE}{LINKS}<p>End.</div><div><p>Imprint</div>"
+    assert main_text(page).split("\n") == ["So.", ONE, "End."]
+
+
+def test_the_innermost_marked_region_counts_up_to_its_comments():
+    page = f"""<div id="content"><p>{OTHER}<h1>Title</h1><div class="post-body"><p>{ONE}
+        <h2>3 Comments</h2><p>{OTHER}</div><p>{OTHER}</div>"""
+    assert main_text(page).split("\n") == ["Title", ONE]
+
+
 def test_an_article_keeps_its_title_and_what_is_not_prose():
     page = f"""<body class="has-sidebar"><form><div>{OTHER}</div><article><header><h1>Title</h1>
         <p>By Anon</header><table><tr><td>1<td>2</table><pre>{"x | " * 30}x</pre></article></form>"""
@@ -64,5 +75,6 @@ def test_text_is_decoded_and_broken_markup_tolerated(html, text):
 def test_every_row_gets_a_text(spark):
     cases = [(None, ""), ("", ""), (LINKS, ""), (ONE, ONE), (ONE, ONE)]
     cases.append((f"<p>{ONE}" * 6000, "\n".join([ONE] * 6000)))
-    pages = small_frame(spark, [("mine", html, None) for html, _ in cases], "text string, html string, id long")
+    rows = [("mine", html, None) for html, _ in cases]
+    pages = small_frame(spark, rows, "text string, html string, id long")
     assert_rows(extract_main_text(pages), [(None, text) for _, text in cases])
