@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import rules
-from tallyhouse.sources import csv_files, files
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -95,11 +95,11 @@ def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
 def read_feed(spark: SparkSession, feed: Feed, extract_root: str) -> DataFrame:
     """Every data line that an extract holds for a feed, typed or with a ``reason``."""
     paths = csv_files.feed_paths(spark, feed, extract_root)
-    if not any(files.holds_files(spark, path) for path in paths):
-        raise FeedMissing(f"No file for feed {feed.name} at {extract_root}/{feed.path}.")
     if hidden := csv_files.hidden_files(spark, paths):
         raise FileHidden(f"{hidden[0]} of feed {feed.name} cannot be read under that name.")
-    return csv_files.parse_lines(csv_files.read_lines(spark, paths), feed)
+    if not paths or not len((lines := csv_files.read_lines(spark, paths))._jdf.inputFiles()):
+        raise FeedMissing(f"No file for feed {feed.name} at {extract_root}/{feed.path}.")
+    return csv_files.parse_lines(lines, feed)
 
 
 def receive(

@@ -40,12 +40,6 @@ def matching_below(spark: SparkSession, folder: str, name_pattern: str) -> list[
         folder += "/*"
 
 
-def holds_files(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a file, or a folder with a file at any depth."""
-    file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getFileCount() > 0
-
-
 def parquet_size(spark: SparkSession, uri: str, columns: Container[str]) -> tuple[int, int]:
     """The bytes of some columns, and the rows, of a file that ``DataFrame.inputFiles`` names."""
     file_system, located = _locate(spark, unquote(uri))
