@@ -87,12 +87,13 @@ def _regular_months(history: DataFrame) -> DataFrame:
     over months, which neither stray months nor one huge month can move.
     """
     is_sizable = f"lines >= {REGULAR_MONTH_SHARE} * typical"
+    next_if_sizable = f"lead(if({is_sizable}, t, NULL)) OVER (ORDER BY t)"
     around = "OVER (ORDER BY t RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING)"
     weights = (
         history.groupBy("t")
         .agg(F.sum("lines").alias("lines"))
         .selectExpr("*", "percentile_approx(if(t > -12, lines, NULL), 0.5) OVER () AS typical")
-        .selectExpr("*", f"t = 0 OR lead(if({is_sizable}, t, NULL)) OVER (ORDER BY t) < t + 12 AS lasts")
+        .selectExpr("*", f"t = 0 OR {next_if_sizable} < t + 12 AS lasts")
         .selectExpr("*", f"min(if({is_sizable} AND lasts, t, NULL)) OVER () AS first")
         .where("t >= coalesce(first, -11)")
         .selectExpr("t", f"ln(lines / percentile_approx(lines, 0.5) {around}) AS excess")

@@ -13,7 +13,7 @@ from tallyhouse.sources import files
 #: The folder behind each staged DataFrame that has not been released.
 _folders: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
 
-#: The stages of the innermost :func:`temporary_stages` block of this thread.
+#: The stages of the innermost :func:`temporary_stages` block.
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary stages")
 
 
@@ -40,7 +40,7 @@ def release(*staged: DataFrame) -> None:
 
 @contextmanager
 def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Release what this thread stages in the block. Yields a function that exempts a stage."""
+    """Release what is staged in the block. Yields a function that exempts a stage."""
     outer, made = _temporary.get([]), []
 
     def keep(staged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -48,7 +49,8 @@ def started_together(
 
     with ThreadPoolExecutor() as pool:
         futures = [
-            pool.submit(inheritable_thread_target(spark)(run_tagged), action) for action in actions
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run_tagged), action)
+            for action in actions
         ]
         try:
             yield futures

@@ -21,7 +21,7 @@ from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.operators.staging import release, stage, temporary_stages
 from tallyhouse.operators.subtotals import subtotals
-from tallyhouse.session import small_frame
+from tallyhouse.session import side_by_side, small_frame
 from tests.helpers import assert_rows, edit_distance
 
 
@@ -84,7 +84,7 @@ def test_stages_are_released_unless_they_are_kept(spark):
 
     earlier = stage(spark.range(1))
     with temporary_stages() as keep:
-        passing, kept = stage(earlier), keep(stage(earlier))
+        (passing,), kept = side_by_side(spark, [lambda: stage(earlier)]), keep(stage(earlier))
     release(earlier.select("id"))
     assert [folder(rows).exists() for rows in (earlier, passing, kept)] == [True, False, True]
     release(kept)

@@ -59,7 +59,10 @@ def test_swapped_and_emptied_columns_have_drifted(spark):
     [
         ((), set()),
         (("sls_sales", "sls_price"), {"amount_is_quantity_times_price"}),
-        (("sls_order_dt", "sls_due_dt"), {"ordered_before_shipped", "ordered_before_due", "shipped_before_due"}),
+        (
+            ("sls_order_dt", "sls_due_dt"),
+            {"ordered_before_shipped", "ordered_before_due", "shipped_before_due"},
+        ),
     ],
 )
 def test_swapping_columns_of_like_width_breaks_a_cross_check(spark, swapped, flagged):

@@ -59,7 +59,11 @@ def test_the_list_price_is_the_commonest_and_then_the_greatest(spark):
     ]
     assert_rows(
         prices.list_prices(raw_table(spark, feeds.SALES, [*sales, sale(amount=99), sale(product=" ")])),
-        [("P1", 2021, 10, None, 5, 80, 2, 12), ("P1", 2022, 11, 1, 1, 11, 0, 0), ("P1", 2024, 9, None, 1, 9, 0, 0)],
+        [
+            ("P1", 2021, 10, None, 5, 80, 2, 12),
+            ("P1", 2022, 11, 1, 1, 11, 0, 0),
+            ("P1", 2024, 9, None, 1, 9, 0, 0),
+        ],
     )
 
 
