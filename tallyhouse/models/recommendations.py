@@ -1,11 +1,11 @@
 """Product recommendations from what other customers bought along with the same products.
 
-A product's score for a customer is its share of all purchases, plus the pull that each of the
-customer's own products has towards it. Pull is learned from products that customers first bought
-on the same day, as the excess over chance. Every product with any excess is a companion.
+A product's score for a customer is its share of all purchases, plus the mean pull that the
+customer's own products have towards it. Pull is learned from products that customers first bought
+on the same or on consecutive shopping days, as the excess over chance. Every excess is kept.
 
-The top products under this score are found exactly without scoring every product: any that is
-not a companion has only its share, and so cannot beat the most popular ones the customer lacks.
+The top products under this score are found exactly without scoring every product. The most popular
+ones that a customer lacks set a bar, and another is scored only if a bound lets it reach that bar.
 """
 
 from datetime import date
@@ -15,25 +15,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.operators.cooccurrence import Baskets
-from tallyhouse.operators.joins import KeySample, lookup, union_all
+from tallyhouse.operators.joins import KeySample, lookup
 from tallyhouse.operators.running import running_totals
-from tallyhouse.operators.staging import stage, temporary_stages
+from tallyhouse.operators.staging import spread, stage, temporary_stages
 from tallyhouse.plans.star import purchases
 from tallyhouse.session import side_by_side
 
-#: Pull is damped as if this many more purchases had shown no preference.
-PRIOR_PURCHASES = 30
+#: Pull is damped as if this many more occasions had shown no preference.
+PRIOR_OCCASIONS = 60
 
-#: The offers to a customer with a longer history are split over tasks. Scores do not depend on it.
-STRAND_LENGTH = 1000
+_OFFER = ["customer_id", "offer"]
 
 
-def recommend(
-    lines: DataFrame,
-    cutoff: date = rules.MODEL_CUTOFF,
-    count: int = 5,
-    strand_length: int = STRAND_LENGTH,
-) -> DataFrame:
+def recommend(lines: DataFrame, cutoff: date = rules.MODEL_CUTOFF, count: int = 5) -> DataFrame:
     """Each past buyer's ``count`` best unbought products, and whether they bought them later."""
     bought = stage(
         purchases(lines)
@@ -41,9 +35,18 @@ def recommend(
         .groupBy("customer_id", "product_number")
         .agg(F.min("order_date").alias("first_date"))
     )
-    past = bought.where(F.col("first_date") <= cutoff)
+    with temporary_stages() as keep:
+        best = keep(stage(_best_offers(bought.where(F.col("first_date") <= cutoff), count)))
+    later = bought.where(F.col("first_date") > cutoff)
+    return best.join(later, ["customer_id", "product_number"], "left").selectExpr(
+        "customer_id", "rank_no", "product_number", "score", "isnotnull(first_date) AS bought_later"
+    )
+
+
+def _best_offers(past: DataFrame, count: int) -> DataFrame:
+    spark = past.sparkSession
     products, customers = side_by_side(
-        lines.sparkSession,
+        spark,
         [
             lambda: stage(_by_popularity(past)),
             lambda: stage(past.groupBy("customer_id").agg(F.count("*").alias("owned"))),
@@ -51,94 +54,108 @@ def recommend(
     )
     placed = lookup(past, products, "product_number")
     history = lookup(placed, customers, "customer_id", sample=KeySample(past, "customer_id"))
-    history = stage(history.select("customer_id", "owned", "product_number", "place", "first_date"))
-
-    with temporary_stages() as keep:
-        companions = keep(stage(_companions(history, products)))
-    offers = union_all(
-        [_pulled(history, companions), _popular(history, customers, products, count)]
+    history = stage(history.select("customer_id", "owned", "place", "first_date"))
+    pulls, popular = side_by_side(
+        spark,
+        [
+            lambda: stage(_pulls(history, products)),
+            lambda: stage(_popular(history, customers, products, count)),
+        ],
     )
+    offers = stage(_contenders(history, pulls, popular))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
-    scores = _scores(offers, history, strand_length)
-    ranked = scores.withColumn("rank_no", F.row_number().over(best_first))
-    best = ranked.where(f"rank_no <= {count}")
-    later = bought.where(F.col("first_date") > cutoff)
-    return best.join(later, ["customer_id", "product_number"], "left").selectExpr(
-        "customer_id", "rank_no", "product_number", "score", "isnotnull(first_date) AS bought_later"
-    )
+    scores = _scores(offers, history, pulls, products)
+    return scores.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {count}")
 
 
 def _by_popularity(past: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, ``share`` and ``place`` by buyers, which also serves as its id."""
+    """Each product's ``share`` of the purchases and ``place`` by it, which also serves as its id."""
     counts = past.groupBy("product_number").agg(F.count("*").alias("buyers"))
     most_first = [F.desc("buyers"), "product_number"]
     return running_totals(counts, most_first, places=F.lit(1), buyers=F.col("buyers")).selectExpr(
-        "product_number", "buyers", "buyers / total_buyers AS share", "running_places AS place"
+        "product_number", "buyers / total_buyers AS share", "running_places AS place"
     )
 
 
-def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
-    """For each ``place``, every product that it has a ``pull`` to, with that product's ``share``.
+def _pulls(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Each ``place`` with every ``offer`` that it has a ``pull`` to, and that offer's ``share``.
 
-    A product has one occasion for every other that a customer first bought on the same day. The
-    first meeting of two products is put down to chance, so only pairs that met twice can have pull.
+    Every two consecutive shopping days of a customer make a basket, so each day is in two. A product
+    has one occasion for each other product in its baskets. One customer can bring two products
+    together twice, and that much is put down to chance.
     """
-    days = history.selectExpr("struct(customer_id, first_date) AS basket", "place AS item")
-    sizes = stage(days.groupBy("basket").agg(F.expr("count(*) - 1 AS others")).where("others > 0"))
-    occasions = lookup(days, sizes, "basket", how="inner").groupBy(F.col("item").alias("place"))
+    day = ["customer_id", "first_date"]
+    in_time = Window.partitionBy("customer_id").orderBy("first_date")
+    days = stage(history.select(day).distinct().withColumn("turn", F.row_number().over(in_time)))
+    contents = stage(
+        lookup(history, days, day)
+        .withColumn("turn", F.expr("explode(array(turn, turn + 1))"))
+        .selectExpr("struct(customer_id, turn) AS basket", "place AS item")
+    )
+    sizes = stage(contents.groupBy("basket").agg(F.expr("count(*) - 1 AS others")))
+    occasions = lookup(contents, sizes, "basket").groupBy(F.col("item").alias("place"))
     occasions = stage(occasions.agg(F.sum("others").alias("occasions")))
-    both_ways = "stack(2, a.item, b.item, b.item, a.item) AS (place, companion)"
-    pairs = stage(Baskets(days).frequent_pairs(2).selectExpr(both_ways, "baskets AS times"))
+    both_ways = "stack(2, a.item, b.item, b.item, a.item) AS (place, offer)"
+    pairs = Baskets(contents).frequent_pairs(3).selectExpr(both_ways, "baskets AS times")
 
-    sample = KeySample(pairs, "place", "companion")
-    shares = products.selectExpr("place AS companion", "product_number", "share")
-    pull = f"(times - 1 - occasions * share) / (occasions + {PRIOR_PURCHASES})"
+    sample = KeySample(history.selectExpr("place", "place AS offer"), "place", "offer")
+    shares = products.selectExpr("place AS offer", "share")
+    pull = f"(times - 2 - occasions * share) / (occasions + {PRIOR_OCCASIONS})"
     return (
-        lookup(lookup(pairs, occasions, "place", sample=sample), shares, "companion", sample=sample)
-        .selectExpr("place", "product_number", "share", f"{pull} AS pull")
+        lookup(lookup(pairs, occasions, "place", sample=sample), shares, "offer", sample=sample)
+        .selectExpr("place", "offer", "share", f"{pull} AS pull")
         .where("pull > 0")
     )
 
 
-def _pulled(history: DataFrame, companions: DataFrame) -> DataFrame:
-    """Offers of the companions of each customer's products, with their part of the mean pull."""
-    return lookup(history.drop("product_number"), companions, "place", how="inner").selectExpr(
-        "customer_id", "owned", "product_number", "share", "pull / owned AS pull"
-    )
-
-
 def _popular(
     history: DataFrame, customers: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
-    """Offers of the ``count`` most popular places that each customer lacks.
+    """The ``count`` most popular products that each customer lacks, as ``offer`` and ``share``.
 
     Those lie in the first gaps between the places that the customer owns.
     """
-    owned = history.where(f"place < owned + {count}").select("customer_id", "owned", "place")
+    owned = history.where(f"place < owned + {count}").select("customer_id", "place")
     by_place = Window.partitionBy("customer_id").orderBy("place")
     # Up to this place, the customer would lack just enough if they owned nothing further.
     enough = F.row_number().over(by_place) + count - 1
     lacking = (
-        owned.union(customers.withColumn("place", F.lit(0)))
+        owned.union(customers.select("customer_id", F.lit(0)))
         .withColumn("gap_end", F.least(F.lead("place").over(by_place) - 1, enough))
         .where("gap_end > place")
-        .withColumn("place", F.expr("explode(sequence(place + 1, gap_end))"))
+        .selectExpr("customer_id", "explode(sequence(place + 1, gap_end)) AS offer")
     )
-    return lookup(lacking.drop("gap_end"), products, "place", how="inner")
+    return lookup(lacking, products.selectExpr("place AS offer", "share"), "offer", how="inner")
 
 
-def _scores(offers: DataFrame, history: DataFrame, strand_length: int) -> DataFrame:
-    """The ``score`` of each offered product that the customer does not own."""
-    owned = history.selectExpr("customer_id", "owned", "product_number", "true AS is_owned")
-    # With a strand's offers in one task, that task can pass on just the best of them.
-    return (
-        union_all([offers, owned])
-        .withColumn("strand", F.expr(f"pmod(xxhash64(product_number), owned div {strand_length} + 1)"))
-        .repartition("customer_id", "strand")
-        .groupBy("customer_id", "strand", "product_number")
-        .agg(
-            F.expr("max(share) + coalesce(sum(pull), 0) AS score"),
-            F.expr("count(is_owned) = 0 AS is_new"),
-        )
-        .where("is_new")
+def _contenders(history: DataFrame, pulls: DataFrame, popular: DataFrame) -> DataFrame:
+    """The popular offers, and every other unowned one whose score may reach the lowest of them.
+
+    A score is the mean of share plus pull over the owned products. Raising the many terms that are
+    under half the bar to just that gives an upper bound, which needs only the pulls of the others.
+    """
+    bars = stage(popular.groupBy("customer_id").agg(F.expr("min(share) / 2 AS half_bar")))
+    held = spread(lookup(history, bars, "customer_id", how="inner"), "customer_id", "first_date")
+    hopeful = (
+        lookup(held, pulls, "place", "inner", KeySample(history, "place"))
+        .where("share + pull > half_bar")
+        .groupBy(*_OFFER, "half_bar", F.expr("greatest(share, half_bar) AS usual_term"))
+        .agg(F.expr("sum((share + pull - greatest(share, half_bar)) / owned) AS surplus"))
+        .where("usual_term + surplus >= 1.999999 * half_bar")
+        .join(history.selectExpr("customer_id", "place AS offer"), _OFFER, "anti")
+    )
+    return hopeful.select(_OFFER).union(popular.select(_OFFER)).distinct()
+
+
+def _scores(offers: DataFrame, history: DataFrame, pulls: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``product_number`` and exact ``score`` of each offer."""
+    terms = lookup(spread(history, "customer_id", "first_date"), offers, "customer_id", how="inner")
+    pulled = (
+        lookup(terms, pulls.drop("share"), ["place", "offer"], how="inner")
+        .groupBy(_OFFER)
+        .agg(F.expr("sum(pull / owned) AS pull"))
+    )
+    named = lookup(offers, products.withColumnRenamed("place", "offer"), "offer")
+    return named.join(pulled, _OFFER, "left").selectExpr(
+        "customer_id", "product_number", "share + coalesce(pull, 0) AS score"
     )

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import islice, permutations, product
+from functools import partial
+from itertools import islice, pairwise, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from tallyhouse.models import (
     revenue,
     segments,
 )
+from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.plans import silver
 from tallyhouse.plans.star import Star
 from tallyhouse.session import small_frame
@@ -205,22 +207,23 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, data_dir, dat
     assert data == "odd" or hits > popular_hits
 
 
-@pytest.mark.parametrize("strand_length", [3, 1000])
-def test_recommendations_equal_scoring_every_product(spark, strand_length):
+@pytest.mark.parametrize("block_size", [6, 256])
+def test_recommendations_equal_scoring_every_product(spark, monkeypatch, block_size):
+    monkeypatch.setattr(recommendations, "Baskets", partial(Baskets, block_size=block_size))
     rng, first_bought = random.Random(1), defaultdict(dict)
-    for customer, day in product(range(150), (20240101, 20240102)):
+    for customer, day in product(range(150), (20240101, 20240102, 20240309)):
         taste = rng.randrange(0, 60, 12)
         for number in rng.sample(range(taste, taste + 12), rng.choice([1, 2, 7])):
             first_bought[customer].setdefault(f"P{number}", day)
-    buyers = Counter(name for owned in first_bought.values() for name in owned)
-    meetings = [
-        (a, b) for owned in first_bought.values() for a, b in permutations(owned, 2) if owned[a] == owned[b]
-    ]
+    buyers, meetings = Counter(name for owned in first_bought.values() for name in owned), []
+    for owned in first_bought.values():
+        for days in pairwise([None, *sorted(set(owned.values())), None]):
+            meetings += permutations([name for name in owned if owned[name] in days], 2)
     times, occasions = Counter(meetings), Counter(a for a, _ in meetings)
 
     def score(owned: dict, offer: str) -> float:
-        share, prior = buyers[offer] / buyers.total(), recommendations.PRIOR_PURCHASES
-        pulls = [(times[a, offer] - 1 - occasions[a] * share) / (occasions[a] + prior) for a in owned]
+        share, prior = buyers[offer] / buyers.total(), recommendations.PRIOR_OCCASIONS
+        pulls = [(times[a, offer] - 2 - occasions[a] * share) / (occasions[a] + prior) for a in owned]
         return share + sum(max(pull, 0) for pull in pulls) / len(owned)
 
     sales, expected = [], []
@@ -228,14 +231,14 @@ def test_recommendations_equal_scoring_every_product(spark, strand_length):
         sales += [sale(product=name, customer=customer, ordered=day) for name, day in owned.items()]
         ranked = sorted((-score(owned, offer), offer) for offer in buyers if offer not in owned)
         expected += [(customer, rank, name, -value) for rank, (value, name) in enumerate(ranked[:5], 1)]
-    found = recommendations.recommend(sales_lines(spark, sales), strand_length=strand_length)
+    found = recommendations.recommend(sales_lines(spark, sales))
     assert_rows(found.drop("bought_later"), expected)
 
 
 def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark):
     sales = [sale(product=f"P{number:02}", customer=1) for number in range(50)]
     sales += [sale(product=f"P{number:02}", customer=2) for number in range(53)]
-    found = recommendations.recommend(sales_lines(spark, sales), strand_length=7)
+    found = recommendations.recommend(sales_lines(spark, sales))
     expected = [(1, 1, "P50"), (1, 2, "P51"), (1, 3, "P52")]
     assert_rows(found.select("customer_id", "rank_no", "product_number"), expected)
 
