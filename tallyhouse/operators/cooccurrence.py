@@ -22,6 +22,7 @@ class Baskets:
     """Rows of ``basket`` and ``item``, staged for counting; repeats and rows with nulls drop out.
 
     Items are numbered, because counting combinations of numbers is much cheaper than of texts.
+    ``items`` has each ``item`` with its number of ``baskets`` and its ``id``.
     """
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
@@ -31,7 +32,7 @@ class Baskets:
         all_baskets = Observation()
         sizes = self._contents.groupBy("basket").agg(F.count("*").alias("size"))
         sizes = sizes.observe(all_baskets, F.count("*").alias("count"))
-        self._items, (self._large, self._large_count) = side_by_side(
+        self.items, (self._large, self._large_count) = side_by_side(
             rows.sparkSession,
             [
                 lambda: stage(items.withColumn("id", F.monotonically_increasing_id())),
@@ -46,7 +47,7 @@ class Baskets:
 
         Each is a struct of its ``item``, the number of ``baskets`` it is in, and its ``id``.
         """
-        contents = self._numbered(self._items.where(f"baskets >= {min_baskets}"))
+        contents = self._numbered(self.items.where(f"baskets >= {min_baskets}"))
         if self._large_count:
             small = _pairs_in_small_baskets(lookup(contents, self._large, "basket", how="anti"))
             by_size = running_totals(self._large, [F.desc("size"), "basket"], baskets=F.lit(1))
@@ -57,7 +58,7 @@ class Baskets:
             counts = _pairs_in_small_baskets(contents)
 
         pairs = counts.where(f"baskets >= {min_baskets}")
-        items = self._items.selectExpr("id", "struct(item, baskets, id)")
+        items = self.items.selectExpr("id", "struct(item, baskets, id)")
         common_ids = KeySample(contents.selectExpr("id AS a", "id AS b"), "a", "b")
         for side in ("a", "b"):
             pairs = lookup(pairs, items.toDF(side, f"of_{side}"), side, sample=common_ids)
@@ -97,7 +98,7 @@ class Baskets:
             "array(ids[0]) AS ids", "explode(array(ids[1], next)) AS next"
         )
         wanted = extensions.selectExpr("explode(array_append(ids, next)) AS id")
-        singles = self._numbered(self._items.join(wanted, "id", "semi"))
+        singles = self._numbered(self.items.join(wanted, "id", "semi"))
         return _grow(singles.selectExpr("basket", "array(id) AS ids"), pairs.distinct())
 
     def _numbered(self, items: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import Baskets
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import KeySample, lookup, union_all
 from tallyhouse.operators.staging import release, spread, stage, stage_counted, temporary_stages
 from tallyhouse.plans.star import purchases
 
@@ -21,26 +21,26 @@ def product_sequences(lines: DataFrame, min_customers: int = 10, one_in: int = 1
     """Sequences of two or more products that ``min_customers``, and one in ``one_in``, follow."""
     with temporary_stages() as keep:
         bought = purchases(lines).where("product_number IS NOT NULL")
-        bought = bought.groupBy("customer_id", F.col("product_number").alias("next"))
-        days = stage(bought.agg(F.collect_set("order_date").alias("days")))
-        owners = Baskets(days.selectExpr("customer_id AS basket", "next AS item"))
+        bought = bought.groupBy("customer_id", "product_number")
+        bought = stage(bought.agg(F.collect_set("order_date").alias("days")))
+        owners = Baskets(bought.selectExpr("customer_id AS basket", "product_number AS item"))
         enough = max(min_customers, math.ceil(owners.count / one_in))
 
-        followers = days.selectExpr("customer_id", "array(next) AS chain", "array_min(days) AS day")
-        frequent = stage(_frequent(followers, enough))
-        both_ways = "stack(2, array(a.item), b.item, array(b.item), a.item) AS (chain, next)"
-        again = frequent.selectExpr("chain", "chain[0] AS next")
-        candidates = stage(owners.frequent_pairs(enough).selectExpr(both_ways).union(again))
+        products = owners.items.where(f"baskets >= {enough}")
+        ids = products.selectExpr("item AS product_number", "id AS next")
+        days = lookup(bought, ids, "product_number", how="inner").drop("product_number")
+        days = stage(days.withColumn("last_day", F.array_max("days")))
+        followers = days.selectExpr("customer_id", "next AS id", "array_min(days) AS day")
+        candidates = stage(_numbered(_first_candidates(owners.frequent_pairs(enough), products)))
 
         found, any_left = [], True
         while any_left:
             further = stage(_follow(followers, candidates, days))
+            counts = further.groupBy("id").agg(F.count("*").alias("customers"))
+            found.append(stage(counts.where(f"customers >= {enough}").join(candidates, "id")))
             release(followers, candidates)
-            followers, shorter = further, frequent.toDF("start", "starters")
-            frequent = stage(_frequent(followers, enough))
-            steps = frequent.selectExpr("*", "slice(chain, 1, size(chain) - 1) AS start")
-            found.append(lookup(steps, shorter, "start"))
-            candidates, any_left = stage_counted(_candidates(steps))
+            followers = further
+            candidates, any_left = stage_counted(_numbered(_longer_candidates(found[-1])))
 
         described = union_all(found).selectExpr(
             "array_join(chain, ',') AS products",
@@ -52,27 +52,45 @@ def product_sequences(lines: DataFrame, min_customers: int = 10, one_in: int = 1
         return keep(stage(described))
 
 
-def _frequent(followers: DataFrame, enough: int) -> DataFrame:
-    counts = followers.groupBy("chain").agg(F.count("*").alias("customers"))
-    return counts.where(f"customers >= {enough}")
+def _numbered(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("id", F.monotonically_increasing_id())
+
+
+def _first_candidates(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Both orders of any two products that enough customers own, and each product twice.
+
+    A candidate has its ``chain`` of products, the ids of its ``start`` and ``tail``, which lack the
+    last and the first product, the id of that last product, ``next``, and the start's followers.
+    """
+    twice = products.selectExpr("struct(item, baskets, id) AS a", "a AS b")
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)").union(twice).selectExpr(
+        "array(a.item, b.item) AS chain",
+        "a.id AS start",
+        "b.id AS tail",
+        "b.id AS next",
+        "a.baskets AS starters",
+    )
+
+
+def _longer_candidates(frequent: DataFrame) -> DataFrame:
+    """Each frequent sequence, extended by every frequent one that starts with its tail."""
+    endings = frequent.selectExpr("start AS tail", "id AS ending", "next", "element_at(chain, -1) AS last")
+    return lookup(frequent.drop("next"), endings, "tail", how="inner").selectExpr(
+        "array_append(chain, last) AS chain",
+        "id AS start",
+        "ending AS tail",
+        "next",
+        "customers AS starters",
+    )
 
 
 def _follow(followers: DataFrame, candidates: DataFrame, days: DataFrame) -> DataFrame:
-    """The followers of each ``chain`` with its ``next`` product added, and the day they got there."""
+    """The followers of each candidate's ``id``, with the earliest ``day`` on which they got there."""
+    starters = followers.withColumnRenamed("id", "start")
+    steps, sample = candidates.select("start", "id", "next"), KeySample(starters, "start")
     return (
-        lookup(spread(followers, "customer_id", "chain"), candidates, "chain", how="inner")
+        lookup(spread(starters, "customer_id", "start"), steps, "start", "inner", sample)
         .join(days, ["customer_id", "next"])
-        .where("array_max(days) > day")
-        .selectExpr(
-            "customer_id",
-            "array_append(chain, next) AS chain",
-            "array_min(filter(days, later -> later > day)) AS day",
-        )
+        .where("last_day > day")
+        .selectExpr("customer_id", "id", "array_min(filter(days, later -> later > day)) AS day")
     )
-
-
-def _candidates(steps: DataFrame) -> DataFrame:
-    """Each frequent ``chain`` with every ``next`` that frequently follows all but its first product."""
-    tails = steps.selectExpr("chain", "slice(chain, 2, size(chain)) AS start")
-    endings = steps.selectExpr("start", "element_at(chain, -1) AS next")
-    return lookup(tails, endings, "start", how="inner").drop("start")
