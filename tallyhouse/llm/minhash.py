@@ -26,9 +26,12 @@ from tallyhouse.llm.tasks import map_texts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import release, spread, stage, stage_measured, temporary_stages
 
-#: A bucket's members are handled in blocks of about this many.
+#: A bucket's members are screened in blocks of about this many.
 BLOCK_SIZE = 256
 
+#: A star is confirmed in arms of about this many leaves, each with a copy of the center's text.
+ARM_SIZE = 32
+
 _COARSE_WORDS = shingles.MIN_BITMAP_WORDS
 
 #: Stands for a null id, which so comes after all others.
@@ -122,7 +125,7 @@ def _groups(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataF
     """The ``cluster`` of each ``node`` that has a confirmed link."""
     members = stage(_shared_buckets(nodes))
     texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), keyed)
-    stars = members.where("node <> center").select("center", "node", _block("size"))
+    stars = members.where("node <> center").select("center", "node", "size")
     groups = clusters(_confirm(stars, texts, similarity))
     remaining = _screen_divided_buckets(members, groups, texts, similarity)
     return clusters(_confirm(remaining, texts, similarity).union(groups.where("node <> cluster")))
@@ -173,15 +176,20 @@ def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
     return unique
 
 
-def _block(count: str, name: str = "block") -> Column:
-    return F.expr(f"pmod(xxhash64(node), {count} div {BLOCK_SIZE} + 1) AS {name}")
+def _part(count: str, size: int) -> Column:
+    """The part that a node is in when ``count`` nodes are cut into parts of about this size."""
+    return F.expr(f"pmod(xxhash64(node), {count} div {size} + 1)")
+
+
+def _all_parts(count: str, size: int) -> Column:
+    return F.expr(f"explode(sequence(0, {count} div {size}))")
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links ``a``, ``b`` among the edges from a ``center`` to a ``node``.
+    """The links ``a``, ``b`` among the edges from a ``center`` to a ``node``, in stars of a ``size``.
 
-    Each ``block`` of a star is one run of rows that begins with the center's text, so a task holds
-    one center at a time and a large star is spread over many tasks.
+    Each arm of a star is one run of rows that begins with the center's text, so a task holds one
+    center at a time and a large star is spread over many tasks.
     """
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,10 +206,10 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                     of_center = sets[row]
             yield pa.record_batch({"a": batch["center"], "b": batch["node"]}).filter(is_link)
 
-    run = ["center", "block"]
+    run = ["center", "arm"]
     requests = (
         edges.groupBy("center", "node")
-        .agg(F.max("block").alias("block"))
+        .agg(_part("max(size)", ARM_SIZE).alias("arm"))
         .selectExpr(*run, "explode(array(center, node)) AS node")
         .distinct()
     )
@@ -232,15 +240,18 @@ def _screen_divided_buckets(
     bitmaps = stage(_bitmaps(lookup(texts, needed, "node", "semi", wide_rows=True), similarity))
 
     described = leaves.join(bitmaps, "node")
-    facts = ["bucket", "node", "cluster", "largest", "n", "coarse", "fine"]
-    every = "explode(sequence(0, {} div {})) AS {}".format
+    facts = ["bucket", "node", "cluster", "largest", "strays", "n", "coarse", "fine"]
     strays = described.where("cluster <> largest").select(
-        *facts, _block("strays"), F.expr(every("leaves", BLOCK_SIZE, "leaf_block"))
+        *facts,
+        _part("strays", BLOCK_SIZE).alias("stray_block"),
+        _all_parts("leaves", BLOCK_SIZE).alias("leaf_block"),
     )
     others = described.select(
-        *facts, _block("leaves", "leaf_block"), F.expr(every("strays", BLOCK_SIZE, "block"))
+        *facts,
+        _all_parts("strays", BLOCK_SIZE).alias("stray_block"),
+        _part("leaves", BLOCK_SIZE).alias("leaf_block"),
     )
-    tile = ["bucket", "block", "leaf_block"]
+    tile = ["bucket", "stray_block", "leaf_block"]
     return (
         spread(strays, *tile)
         .alias("one")
@@ -248,7 +259,7 @@ def _screen_divided_buckets(
         .where("one.cluster <> other.cluster")
         .where("one.node < other.node OR other.cluster = other.largest")
         .where(_may_be_similar(similarity.percent))
-        .selectExpr("other.node AS center", "one.node AS node", "block")
+        .selectExpr("other.node AS center", "one.node AS node", "one.strays AS size")
     )
 
 
