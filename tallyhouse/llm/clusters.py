@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import ship_library
+from tallyhouse.llm.tasks import prepare_tasks
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import stage, stage_counted, temporary_stages
@@ -37,7 +37,7 @@ def clusters(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFram
     Tasks first contract bounded shares of the links in memory. The nodes that several tasks saw
     tie their results together, and :func:`connected_components` resolves that smaller graph.
     """
-    ship_library(links.sparkSession)
+    prepare_tasks(links.sparkSession)
     with temporary_stages() as keep:
         links, count = stage_counted(links.select("a", "b"))
         shares = count // links_per_task + 1

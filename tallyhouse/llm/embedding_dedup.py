@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.clusters import Forest, clusters
 from tallyhouse.llm.expressions import is_finite_vector
-from tallyhouse.llm.tasks import matrix, ship_library
+from tallyhouse.llm.tasks import matrix, prepare_tasks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import spread, stage, temporary_stages
 
@@ -56,7 +56,7 @@ def near_duplicate_vectors(
     Each vector is sent to as many tiles as its label has blocks, so raise ``block_size`` as far as
     two blocks fit a task's memory if labels are very large.
     """
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     has_direction = is_finite_vector("embedding") & F.exists("embedding", lambda value: value != 0)
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     digest = F.when(F.isnotnull("label") & has_direction, digest).alias("digest")

@@ -14,7 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.tasks import offsets_of
-from tallyhouse.llm.training import labelled_sample, prior_log_odds, sigmoid
+from tallyhouse.llm.training import fit_in_task, labelled_sample, prior_log_odds, sigmoid
+from tallyhouse.operators.staging import temporary_stages
 
 #: Chunks overlap by more than a filter's width, so every run of that many bytes is seen whole.
 CHUNK_BYTES, CHUNK_STRIDE = 128, 116
@@ -50,7 +51,8 @@ def train_quality(
 
     ``max_rows`` and ``max_bytes`` bound the sample; :func:`labelled_sample` says what is left out.
     """
-    return fit_network(*labelled_sample(docs, labels, max_rows, max_bytes))
+    with temporary_stages():
+        return fit_in_task(labelled_sample(docs, labels, max_rows, max_bytes), fit_network)
 
 
 def fit_network(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.kd_tree import NO_ID, NO_SCORE, KDTree
-from tallyhouse.llm.tasks import matrix, ship_library
+from tallyhouse.llm.tasks import matrix, prepare_tasks
 from tallyhouse.operators.staging import release, spread, stage, stage_counted, temporary_stages
 
 _GROWTH = 8
@@ -31,7 +31,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, shard_size: int = 32768)
     a score could overflow. Repeated rows are separate results, whereas of the queries that share an
     id only the smallest vector is asked. An empty input gives no rows.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     with temporary_stages() as keep:
         asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
         asked, query_count = stage_counted(asked.agg(F.min("embedding").alias("embedding")))

@@ -18,13 +18,17 @@ from tallyhouse.sources import files
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
 
+#: The size of the Arrow batches that reach Python, unless the session says otherwise.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _PACKAGE = Path(__file__).resolve().parent.parent
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, whether or not the executors have it installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Keep Arrow batches small, and send this library to executors that may not have it."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
         return
     packed = io.BytesIO()
@@ -48,7 +52,7 @@ def map_texts(
         for batch in batches:
             yield from (batch[part] for part in _slices(batch["text"]))
 
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(sliced(batches)), schema)
 
 
@@ -62,7 +66,7 @@ def text_function(
         for texts in batches:
             yield pa.concat_arrays([pa.array(compute(texts[part])) for part in _slices(texts)])
 
-    ship_library(spark)
+    prepare_tasks(spark)
     return F.arrow_udf(apply, returns)
 
 

@@ -10,7 +10,7 @@ sentences of a toxic one that hold its telltale words are toxic examples.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import compress, cycle
+from itertools import batched, compress, cycle
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.string_kernel import LandmarkKernel
 from tallyhouse.llm.tasks import expand, offsets_of
-from tallyhouse.llm.training import labelled_sample, prior_log_odds, sigmoid, with_scores
+from tallyhouse.llm.training import fit_in_task, labelled_sample, prior_log_odds, sigmoid, with_scores
 from tallyhouse.llm.words import WordMemo, as_list, split_words
+from tallyhouse.operators.staging import temporary_stages
 from tallyhouse.sources.files import unique_name
 
 #: A longer sentence is read as several.
@@ -53,16 +54,18 @@ class Sentences:
         self.vocabulary = ["", *as_list(letters.dictionary)]
         self.codes = letters.indices.to_numpy()[words.codes] + 1
 
-        text_of, place = expand(np.diff(words.offsets))
         closes = pc.match_substring_regex(written, r"[.!?]$").to_numpy(zero_copy_only=False)
-        opens = (place == 0) | np.roll(closes[words.codes], 1)
+        opens = np.roll(closes[words.codes], 1)
+        opens[words.offsets[words.offsets < len(opens)]] = True
         self._join_spaced_letters(opens)
         # Saying a word again adds no evidence, and would magnify a faint resemblance.
         self.codes[(self.codes == np.roll(self.codes, 1)) & ~opens] = 0
 
-        _, in_sentence = expand(np.diff(np.flatnonzero(opens), append=len(opens)))
-        starts = np.flatnonzero(in_sentence % SENTENCE_WORDS == 0)
-        self.offsets, self.owners = np.append(starts, len(opens)), text_of[starts]
+        starts = np.flatnonzero(opens)
+        whole, part = expand(-(-np.diff(starts, append=len(opens)) // SENTENCE_WORDS))
+        starts = starts[whole] + part * SENTENCE_WORDS
+        self.offsets = np.append(starts, len(opens))
+        self.owners = np.searchsorted(words.offsets, starts, side="right") - 1
         self.text_count = len(texts)
 
     def sums(self, by_word: np.ndarray) -> np.ndarray:
@@ -82,8 +85,9 @@ class Sentences:
 
     def _join_spaced_letters(self, opens: np.ndarray) -> None:
         is_single = np.fromiter(map(len, self.vocabulary), np.int64)[self.codes] == 1
-        starts = np.flatnonzero(opens | ~is_single | ~np.roll(is_single, 1))
-        ends = np.append(starts[1:], len(opens))[: len(starts)]
+        goes_on = is_single & np.roll(is_single, 1) & ~opens
+        starts = np.flatnonzero(is_single & ~goes_on)
+        ends = np.flatnonzero(is_single & ~np.roll(goes_on, -1)) + 1
         is_spaced = ends - starts >= SPACED_LETTERS
         for start, end in zip(starts[is_spaced], ends[is_spaced]):
             self.vocabulary.append("".join(self.vocabulary[code] for code in self.codes[start:end]))
@@ -122,7 +126,8 @@ def train_toxicity(
 
     ``max_rows`` and ``max_bytes`` bound the sample; :func:`labelled_sample` says what is left out.
     """
-    return fit_machine(*labelled_sample(docs, labels, max_rows, max_bytes))
+    with temporary_stages():
+        return fit_in_task(labelled_sample(docs, labels, max_rows, max_bytes), fit_machine)
 
 
 def drop_toxic(docs: DataFrame, machine: ToxicityMachine, threshold: float = 0.7) -> DataFrame:
@@ -146,6 +151,7 @@ def fit_machine(
     """
     random = np.random.default_rng(seed)
     sentences = Sentences(pa.array(texts, pa.string()))
+    pa.default_memory_pool().release_unused()
     vocabulary = np.array(sentences.vocabulary, dtype=object)
     telltales = _telltale_words(sentences, labels, landmarks // 2)
     kernel = LandmarkKernel(vocabulary[telltales])
@@ -192,15 +198,14 @@ def _telltale_words(sentences: Sentences, labels: np.ndarray, most: int) -> list
     if labels.min(initial=1) == labels.max(initial=0) or not len(sentences.codes):
         return []
     size = len(sentences.vocabulary)
-    owners = np.repeat(sentences.owners, np.diff(sentences.offsets))
-    texts, words = np.divmod(pd.unique(owners * size + sentences.codes), size)
-    is_toxic = labels[texts] == 1
-    toxic_uses = np.bincount(words[is_toxic], minlength=size)
-    clean_uses = np.bincount(words[~is_toxic], minlength=size)
-    suspicion = _suspicion(sentences.vocabulary, toxic_uses, clean_uses)
-
-    is_candidate = is_toxic & (suspicion[words] > 0)
-    texts, words = texts[is_candidate], words[is_candidate]
+    bounds = sentences.offsets[np.searchsorted(sentences.owners, np.arange(1, len(labels)))]
+    by_text = [pd.unique(codes) for codes in np.split(sentences.codes, bounds)]
+    words, clean_words = (np.concatenate(list(compress(by_text, labels == label))) for label in (1, 0))
+    texts = np.repeat(np.arange(len(labels)), labels * list(map(len, by_text)))
+    uses = (np.bincount(some, minlength=size) for some in (words, clean_words))
+    suspicion = _suspicion(sentences.vocabulary, *uses)
+
+    texts, words = texts[suspicion[words] > 0], words[suspicion[words] > 0]
     strongest = np.zeros(len(labels))
     np.maximum.at(strongest, texts, suspicion[words])
     explains = suspicion[words] >= 0.5 * strongest[texts]
@@ -222,25 +227,26 @@ def _suspicion(vocabulary: list[str], toxic_uses: np.ndarray, clean_uses: np.nda
     usual = (toxic_uses.sum() + 1) / (toxic_uses.sum() + clean_uses.sum() + 2)
     # The rival hypothesis is that a use in clean text is fifty times rarer than usual.
     stray = (1 - usual) / 50
-
-    def evidence(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        return toxic * np.log((1 - stray) / usual) + clean * np.log(stray / (1 - usual))
-
-    lengths = np.fromiter(map(len, vocabulary), np.int64) + 2
-    marked = "^" + "$^".join(vocabulary) + "$"
-    letters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    owners, places = expand(np.maximum(lengths - CUE_LENGTH, 0) + 1)
-    offsets, hashes = offsets_of(lengths), np.zeros(len(owners), np.uint64)
+    of_word = toxic_uses * np.log((1 - stray) / usual) + clean_uses * np.log(stray / (1 - usual))
+
+    counts, hashes = map(np.concatenate, zip(*map(_cues, batched(vocabulary, 20_000))))
+    cues = pd.factorize(hashes, size_hint=len(vocabulary))[0]
+    of_cue = np.bincount(cues, of_word.repeat(counts))
+    best_cue = np.maximum.reduceat(of_cue[cues], offsets_of(counts)[:-1])
+    return np.maximum(of_word, best_cue) * (of_word > 0) * np.fromiter(map(bool, vocabulary), bool)
+
+
+def _cues(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many cues each word has, at least one, and the hashes of them all."""
+    lengths = np.fromiter(map(len, words), np.int64) + 2
+    letters = np.frombuffer(f"^{'$^'.join(words)}$".encode("utf-32-le"), np.uint32)
+    counts, offsets = np.maximum(lengths - CUE_LENGTH, 0) + 1, offsets_of(lengths)
+    owners, places = expand(counts)
+    hashes = np.zeros(len(owners), np.uint64)
     for step in range(CUE_LENGTH):
         at = np.minimum(offsets[owners] + places + step, offsets[owners + 1] - 1)
         hashes = hashes * np.uint64(0x100000001B3) + letters[at]
-    cues, _ = pd.factorize(hashes)
-    of_cue = evidence(np.bincount(cues, toxic_uses[owners]), np.bincount(cues, clean_uses[owners]))
-
-    suspicion = evidence(toxic_uses, clean_uses)
-    is_plausible = (suspicion > 0) & (lengths > 2)
-    np.maximum.at(suspicion, owners, of_cue[cues])
-    return suspicion * is_plausible
+    return counts, hashes
 
 
 def _highest(values: np.ndarray, most: int) -> np.ndarray:
@@ -265,11 +271,11 @@ def _fit_svm(
     whitening = kernel.whitening()
     examples = toxic + clean
     features = np.ones((len(examples), whitening.shape[1] + 1))
-    for at in range(0, len(examples), 1000):
-        part = examples[at : at + 1000]
+    for at in range(0, len(examples), 250):
+        part = examples[at : at + 250]
         codes, words = pd.factorize(np.array([word for one in part for word in one], dtype=object))
         starts = offsets_of(list(map(len, part)))[:-1]
-        features[at : at + 1000, :-1] = np.add.reduceat(kernel.values(words)[codes], starts) @ whitening
+        features[at : at + 250, :-1] = np.add.reduceat(kernel.values(words)[codes], starts) @ whitening
     features[len(toxic) :] *= -1
 
     def loss(weights: np.ndarray) -> float:
@@ -277,9 +283,11 @@ def _fit_svm(
 
     weights = np.zeros(features.shape[1])
     for _ in range(50):
-        support = features[features @ weights < 1]
-        curvature = support.T @ support + np.eye(len(weights)) / cost
-        step = np.linalg.solve(curvature, support.sum(axis=0)) - weights
+        is_support = features @ weights < 1
+        curvature = np.eye(len(weights)) / cost
+        for rows in batched(np.flatnonzero(is_support), 1000):
+            curvature += (support := features[list(rows)]).T @ support
+        step = np.linalg.solve(curvature, is_support @ features) - weights
         if np.abs(step).max() < 1e-6:
             break
         weights = min((weights + step / 2**halvings for halvings in range(5)), key=loss)

@@ -1,6 +1,7 @@
 """What the text classifiers share: a bounded training sample, and scoring a whole table."""
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -8,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import text_function
+from tallyhouse.llm.tasks import prepare_tasks, text_function
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.staging import release, stage
+from tallyhouse.operators.staging import stage
 
 
 class Classifier(Protocol):
@@ -18,10 +19,21 @@ class Classifier(Protocol):
         """A function from texts to their probabilities of label 1, for use within one task."""
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[list[str], np.ndarray]:
-    """Whole texts and their labels: up to ``max_rows / 2`` and ``max_bytes / 2`` of each label.
+def fit_in_task[Model](sample: DataFrame, fit: Callable[[list[str], np.ndarray], Model]) -> Model:
+    """``fit(texts, labels)`` for a :func:`labelled_sample`, run where there is memory for it."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        labels = np.array([label for _, _, label in rows], np.int64)
+        yield pa.record_batch({"model": [pickle.dumps(fit([text for _, text, _ in rows], labels))]})
+
+    prepare_tasks(sample.sparkSession)
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([], np.zeros(0, np.int64))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """``draw``, whole ``text`` and ``label``: half of ``max_rows`` and ``max_bytes`` for each label.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1. Rows are chosen by a hash of their id, so
     reruns agree. Null ids, labels and texts are left out, as are ids with both labels and texts
@@ -48,10 +60,8 @@ def labelled_sample(
     sizes = texts.groupBy("label", "key", "bytes").agg(F.min("draw").alias("draw"))
     taken = sizes.orderBy("draw", "key").limit(max_rows).withColumn("bytes", so_far)
     taken = F.broadcast(taken.where(f"bytes <= {max_bytes // 2}"))
-    sample = texts.join(taken, ["label", "draw", "key"], "semi").select("draw", "text", "label")
-    rows = sorted(sample.distinct().collect())
-    release(texts)
-    return [row.text for row in rows], np.array([row.label for row in rows], dtype=np.int64)
+    sample = texts.join(taken, ["label", "draw", "key"], "semi")
+    return sample.select("draw", "text", "label").distinct()
 
 
 def with_scores(docs: DataFrame, model: Classifier, name: str = "score") -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import quality, string_kernel, toxicity
-from tallyhouse.llm.training import labelled_sample, with_scores
+from tallyhouse.llm.training import fit_in_task, labelled_sample, with_scores
 from tallyhouse.session import small_frame
 from tests.helpers import assert_rows
 from tests.llm.made_up import documents, prose
@@ -122,6 +122,7 @@ def test_the_sample_is_bounded_and_leaves_out_what_is_unusable(spark):
     docs = documents(spark, [*rows, *rows, (None, "a"), (200, None), (201, "b"), (202, "c"), (203, "d" * 99)])
     odd_labels = [(None, 1), (200, 1), (201, None), (202, 0), (202, 1), (203, 1), (204, 1)]
     labels = [(number, int(number < 3)) for number in range(100)] * 2 + odd_labels
-    texts, found = labelled_sample(docs, small_frame(spark, labels, "doc_id long, label int"), 400, 320)
+    sample = labelled_sample(docs, small_frame(spark, labels, "doc_id long, label int"), 400, 320)
+    texts, found = fit_in_task(sample, lambda texts, labels: (texts, labels))
     assert found.tolist() == [int(text) < 3 for text in texts]
     assert np.bincount(found).tolist() == [16, 3]
