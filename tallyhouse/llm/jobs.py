@@ -100,10 +100,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
-    pieces = token_pieces(
-        docs, settings.tokenizer_file(), settings.SEQUENCE_LENGTH, settings.END_OF_DOCUMENT, word_by_word=True
-    )
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings.SEQUENCE_LENGTH)
+    length, end_id = settings.SEQUENCE_LENGTH, settings.END_OF_DOCUMENT
+    pieces = token_pieces(docs, settings.tokenizer_file(), length, end_id, settings.respell)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), length)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from tallyhouse.llm.corpus import Holdout
 
 #: The labels that each classifier never learns from, so that its accuracy can be measured.
@@ -19,7 +22,20 @@ MAX_COPIES = 3
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 
+# A plain word is letters of Latin-1, perhaps followed by marks that begin no contraction.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = ".,;:!?)#$%&*"
+
 
 def tokenizer_file(folder: str | None = None) -> str:
-    """The tokenizer in ``folder``, by default ``$TOKENIZER_DIR``. It can encode word by word."""
+    """The tokenizer in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def respell(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their punctuation, as that tokenizer reads them."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    marks = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.add(*map(pc.binary_length, (stems, marks))), pc.binary_length(words))
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, pa.scalar(" ", words.type))
+    return pc.if_else(is_plain, apart, words)

@@ -11,24 +11,31 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from tallyhouse.llm.tasks import expand, map_texts, offsets_of
-from tallyhouse.llm.words import WordMemo, as_list, split_words
+from tallyhouse.llm.words import WordMemo, Words, as_list, split_words
 
 _ID = np.dtype("<u4")
 _WORDS_AT_ONCE = 64
 
+#: Rewrites words as texts that have the same ids, so that fewer words are distinct.
+Respelling = Callable[[pa.Array], pa.Array]
+
 #: Gives the ids of all texts end to end, and the offsets at which the texts begin and end.
 _Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int, word_by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    max_length: int,
+    end_id: int,
+    respell: Respelling | None = None,
 ) -> DataFrame:
     """Each document's ids, followed by ``end_id``, cut into pieces of ``max_length`` if longer.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``,
     as little-endian unsigned 32-bit integers. ``tokenizer_file`` is a ``tokenizers`` JSON file,
-    which executors need not see. Set ``word_by_word`` for a tokenizer that drops white space and
-    never looks across it: a word is then encoded once and remembered, which is several times faster.
+    which executors need not see. Pass ``respell`` for a tokenizer that drops white space and never
+    looks across it: a word is then encoded once and remembered, which is several times faster.
 
     A null or empty text is one piece of just ``end_id``. Every row is a document of its own,
     also if its id is null or repeats. Other columns are ignored.
@@ -37,7 +44,7 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value, word_by_word)
+        encode = _encoder(shared.value, respell)
         for batch in batches:
             ids, offsets = encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -60,12 +67,12 @@ def token_pieces(
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, word_by_word: bool) -> _Encoder:
+def _encoder(definition: str, respell: Respelling | None) -> _Encoder:
     """One encoder per worker process, so that the words it remembers outlive a task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
+    return _word_encoder(tokenizer, respell) if respell else _text_encoder(tokenizer)
 
 
 def _text_encoder(tokenizer: Tokenizer) -> _Encoder:
@@ -76,7 +83,7 @@ def _text_encoder(tokenizer: Tokenizer) -> _Encoder:
     return encode
 
 
-def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
+def _word_encoder(tokenizer: Tokenizer, respell: Respelling) -> _Encoder:
     # No word holds a line feed, so as a token it keeps apart the many words of one call.
     tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
     separator = tokenizer.token_to_id("\n")
@@ -93,14 +100,22 @@ def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
     remembered = WordMemo(encode_new)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        in_order = pa.array(remembered(as_list(words.distinct)), pa.large_binary()).take(words.codes)
-        _, bounds, data = in_order.buffers()
-        offsets = np.frombuffer(bounds, np.int64)[words.offsets] // _ID.itemsize
+        written = split_words(texts)
+        respelt = split_words(respell(written.distinct))
+        of_words = pa.array(remembered(as_list(respelt.distinct)), pa.large_binary())
+        _, bounds, data = _joined(_joined(of_words, respelt), written).buffers()
+        offsets = np.frombuffer(bounds, np.int64) // _ID.itemsize
         return np.frombuffer(data or b"", _ID, offsets[-1]), offsets
 
     return encode
 
 
+def _joined(of_words: pa.Array, words: Words) -> pa.Array:
+    """For each text, the bytes given for its words, end to end."""
+    _, bounds, data = of_words.take(words.codes).buffers()
+    offsets = pa.py_buffer(np.frombuffer(bounds, np.int64)[words.offsets])
+    return pa.Array.from_buffers(pa.large_binary(), len(words.offsets) - 1, [None, offsets, data])
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)

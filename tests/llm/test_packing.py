@@ -27,7 +27,8 @@ LENGTHS = {
 def rows():
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(1, 30)) for _ in range(200)] + [prose(rng, 5000), "a " * 63, "a " * 64]
-    texts += [None, "", " \n", "It's 'S é ́ΟΔΟΣ İ\xa0x\x1c\x85y\v12東京 a<|endoftext|>b", " "]
+    texts += [None, "", " \n", "It's 'S e\u0301 \u0301ΟΔΟΣ İ\xa0x\x1c\x85y\v12東京 a<|endoftext|>b", "\u2003"]
+    texts.append("Été, ÉTÉ... ªµß!? ... a.b, 1, x'. Don't, <|ENDOFTEXT|> I\u0307, a&&&")
     return [*enumerate(texts), (None, "no id"), (7, texts[7])]
 
 
@@ -52,8 +53,8 @@ def test_the_fitted_patterns_take_most_pieces():
     assert residual.sum() < 0.1 * histogram.sum()
 
 
-@pytest.mark.parametrize("word_by_word", [True, False])
-def test_pieces_are_the_tokenizers_ids(spark, rows, word_by_word):
+@pytest.mark.parametrize("respell", [settings.respell, None])
+def test_pieces_are_the_tokenizers_ids(spark, rows, respell):
     tokenizer, expected = Tokenizer.from_file(settings.tokenizer_file()), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -61,7 +62,7 @@ def test_pieces_are_the_tokenizers_ids(spark, rows, word_by_word):
             piece = ids[start : start + 64]
             expected.append((doc_id, start // 64, start, len(piece), piece.tobytes()))
     docs = documents(spark, rows, "piece", "ids")
-    assert_rows(token_pieces(docs, settings.tokenizer_file(), 64, 1, word_by_word), expected)
+    assert_rows(token_pieces(docs, settings.tokenizer_file(), 64, 1, respell), expected)
 
 
 def test_sequences_give_back_every_piece(spark, rows):
