@@ -32,14 +32,14 @@ _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 class Policy:
     """When a term counts as disclosing.
 
-    It must stand within ``reach`` characters of the entity in ``min_contexts`` different passages,
-    so that neither one chance meeting nor copies of one text make a case.
+    Any meeting with an entity may be chance, so ``discount`` is taken off the number of documents
+    that hold both (absolute discounting). That weighs on a single meeting and hardly on many.
     """
 
     generalize_from: float = 0.9
     remove_from: float = 0.98
     reach: int = 80
-    min_contexts: int = 3
+    discount: float = 0.25
 
 
 class _Detector(NamedTuple):
@@ -205,7 +205,7 @@ def _terms_to_hide(docs: DataFrame, policy: Policy) -> DataFrame:
     """For each ``text_key`` with disclosing terms, staged: those to be generalized and removed."""
     with temporary_stages() as keep:
         mentions = stage(_mentions(docs, policy.reach))
-        disclosures = _disclosures(docs, mentions, policy.min_contexts)
+        disclosures = _disclosures(docs, mentions, policy.discount)
         disclosing = stage(disclosures.where(F.col("disclosure") >= policy.generalize_from))
         exposed = lookup(mentions, disclosing.select("entity").distinct(), "entity", "semi")
         exposed = stage(exposed.select("text_key", "entity").distinct())
@@ -227,21 +227,19 @@ def _terms_to_hide(docs: DataFrame, policy: Policy) -> DataFrame:
         return keep(stage(by_text))
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, min_contexts: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that is near it often enough."""
+def _disclosures(docs: DataFrame, mentions: DataFrame, discount: float) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that is near it."""
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("entity_docs"))
-    recurring = stage(entities.where(f"entity_docs >= {min_contexts}"))
     pairs = stage(
-        lookup(mentions, recurring, "entity", "inner")
-        .selectExpr("*", "xxhash64(terms) AS context", "explode(terms) AS term")
+        lookup(mentions, stage(entities), "entity", "inner")
+        .selectExpr("*", "explode(terms) AS term")
         .groupBy("entity", "entity_docs", "term")
-        .agg(F.expr("count(DISTINCT doc) AS pair_docs"), F.expr("count(DISTINCT context) AS contexts"))
-        .where(f"least(pair_docs, contexts) >= {min_contexts}")
+        .agg(F.expr("count(DISTINCT doc) AS pair_docs"))
     )
     # One more document than there are keeps the content of an entity that is in all above zero.
     content = f"ln({docs.count() + 1} / entity_docs)"
     return lookup(pairs, stage(_document_frequencies(docs, pairs)), "term").selectExpr(
-        "entity", "term", f"1 + ln(pair_docs / term_docs) / {content} AS disclosure"
+        "entity", "term", f"1 + ln((pair_docs - {discount}) / term_docs) / {content} AS disclosure"
     )
 
 

@@ -55,8 +55,8 @@ def test_entities_and_the_terms_that_disclose_them_are_hidden(shuffling_spark):
     for word in ("the", "of", "and", "to"):
         cases.append((f"Zorvath {word} z@example.com", f"[NAME] {word} [EMAIL]"))
         cases.append((f"{word} 192.0.2.1 Quillon, Quillons", f"{word} [IP] [NAME], "))
-    cases += [("Once only, o@example.com", "Once only, [EMAIL]")] * 5
-    cases.append(("\ufeff𝒜 +411111111117\ufeff 4111 1111 1111 1111.", "\ufeff𝒜 [PHONE]\ufeff [CARD]."))
+    cases += [("Once only, o@example.com", " , [EMAIL]")] * 5
+    cases.append(("\ufeff𝒜 +411111111117\ufeff 4111 1111 1111 1111.", "\ufeff[NAME] [PHONE]\ufeff [CARD]."))
     cases.append((f"z@example.com{' it' * 99} Zorvath Zorvaths", f"[EMAIL]{' it' * 99} [NAME] Zorvaths"))
 
     def table(texts: tuple):
@@ -64,3 +64,23 @@ def test_entities_and_the_terms_that_disclose_them_are_hidden(shuffling_spark):
 
     before, after = map(table, zip(*cases))
     assert_rows(sanitize(before), after.collect())
+
+
+def assert_sanitized(spark, cases: list[tuple[str, str]]):
+    """Each text becomes the one beside it, among 300 others that make its plain words common."""
+    cases = cases + [("write to it", "write to it")] * 300
+    before, after = (documents(spark, enumerate(texts)) for texts in zip(*cases))
+    assert_rows(sanitize(before), after.collect())
+
+
+def test_a_name_beside_a_one_off_email_is_hidden_but_a_chance_meeting_is_not(spark):
+    cases = [("write to Ulmira u@example.com", "write to [NAME] [EMAIL]")]
+    cases += [("write to all@example.com", "write to [EMAIL]")] * 40
+    cases.append(("write gladly to all@example.com", "write gladly to [EMAIL]"))
+    assert_sanitized(spark, cases)
+
+
+def test_a_name_in_a_passage_that_many_documents_share_is_hidden(spark):
+    starts = ["it " * count for count in range(50, 70)]
+    cases = [(f"{start}write to Ulmira u@example.com", f"{start}write to  [EMAIL]") for start in starts]
+    assert_sanitized(spark, cases)
