@@ -41,6 +41,17 @@ def scan(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     return let(values, in_blocks)
 
 
+def contains_sorted(values: Column, value: Column) -> Column:
+    """Whether an ascending array holds the value, by bisection. Both are read at every step."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(values, further - 1) < value, further).otherwise(passed)
+
+    bits = F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0))
+    return F.get(values, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
+
+
 def find_all(text: Column, pattern: Column) -> Column:
     """The spans of a pattern's leftmost matches that do not overlap, each with its ``value``.
 

@@ -7,9 +7,10 @@ mutual information makes up::
 
     disclosure = log(p(entity | term) / p(entity)) / -log(p(entity))
 
-That is 1 if the term only ever stands near the entity, and 0 if it says nothing about it. The
-probabilities are shares of all documents. In the documents that hold an entity, the terms above one
-threshold are generalized to their class, and those above a higher one are removed.
+That is 1 if the term occurs only in documents that hold the entity, and 0 if it says nothing about
+it. The probabilities are shares of all documents, each read whole. In the documents that hold an
+entity, the terms above one threshold are generalized to their class, and those above a higher one
+are removed.
 """
 
 from collections.abc import Callable
@@ -19,13 +20,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import Slicer, find_all, let, replace_spans, with_slicer
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.llm.expressions import contains_sorted, find_all, let, replace_spans
+from tallyhouse.operators.joins import KeySample, fits_broadcast, lookup
 from tallyhouse.operators.staging import stage, temporary_stages
 
 GENERALIZED, REMOVED = "generalized", "removed"
 
-_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,6 @@ class Policy:
 
     generalize_from: float = 0.9
     remove_from: float = 0.98
-    reach: int = 80
     discount: float = 0.25
 
 
@@ -136,16 +136,35 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     matched = lookup(rows, _terms_to_hide(docs, policy), "text_key", wide_rows=True)
     text = F.col("row.text")
 
-    def occurrences(kind: str) -> Column:
-        before, after = F.lit(f"(?<!{_TERM_CHARACTER})(?:"), F.lit(f")(?!{_TERM_CHARACTER})")
-        found = find_all(text, F.concat(before, F.array_join(kind, "|"), after))
-        return F.when(F.size(kind) > 0, _of_kind(found, kind)).otherwise(F.array())
+    def with_terms(entities: Column) -> Column:
+        terms = F.when(F.col(REMOVED).isNotNull(), _occurrences(text, entities)).otherwise(F.array())
+        return F.sort_array(F.concat(entities, terms))
 
-    spans = F.sort_array(F.concat(_entities(text), occurrences(GENERALIZED), occurrences(REMOVED)))
+    spans = let(_entities(text), with_terms)
     spans = F.transform(spans, lambda span: span.dropFields("order"))
     return matched.select("row", spans.alias("spans"))
 
 
+def _occurrences(text: Column, entities: Column) -> Column:
+    """The spans of the row's terms to hide, except those that its ``entities`` cover already."""
+
+    def listed(terms: Column, kind: str) -> Column:
+        return _of_kind(F.filter(terms, lambda span: contains_sorted(F.col(kind), span.value)), kind)
+
+    def places(span: Column) -> Column:
+        return F.sequence(span.start, span.end - 1)
+
+    def sticks_out(span: Column, covered: Column) -> Column:
+        return F.exists(places(span), lambda place: ~contains_sorted(covered, place))
+
+    found = let(
+        find_all(text, F.lit(_TERM)),
+        lambda terms: F.concat(listed(terms, GENERALIZED), listed(terms, REMOVED)),
+    )
+    covered = F.sort_array(F.flatten(F.transform(entities, places)))
+    return let(covered, lambda covered: F.filter(found, lambda span: sticks_out(span, covered)))
+
+
 def _entities(text: Column) -> Column:
     def detect(detector: _Detector) -> Column:
         found = find_all(text, F.lit(detector.pattern))
@@ -169,83 +188,88 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_TERM_CHARACTER}+"), 0))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
 
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """Each occurrence of an ``entity``, with the ``terms`` around it and the ``doc`` it is in."""
+def _mentions(docs: DataFrame) -> DataFrame:
+    """For each document that holds an entity: its ``text_key``, ``entities`` and ``terms``."""
 
-    def described(between: Slicer, span: Column) -> Column:
-        # With a space added at both ends of the text, a word at a passage's edge is a cut one.
-        before = between(span.start - reach, span.start + 1)
-        passage = F.concat_ws(" ", before, between(span.end + 1, span.end + reach + 2))
-        whole_words = F.regexp_replace(passage, rf"\A{_TERM_CHARACTER}+|{_TERM_CHARACTER}+\z", "")
+    def identity(span: Column) -> Column:
         is_number = span.kind.isin("card", "phone")
-        identity = F.when(is_number, _digits(span.value)).otherwise(F.lower(span.value))
-        entity = F.xxhash64(span.kind, identity)
-        return F.struct(entity.alias("entity"), _terms(whole_words).alias("terms"))
-
-    def in_context(spans: Column) -> Column:
-        def mentions(between: Slicer) -> Column:
-            return F.transform(spans, lambda span: described(between, span))
+        return F.xxhash64(span.kind, F.when(is_number, _digits(span.value)).otherwise(F.lower(span.value)))
 
-        padded = F.concat(F.lit(" "), "text", F.lit(" "))
-        return F.when(F.size(spans) > 0, with_slicer(padded, mentions))
+    def described(spans: Column) -> Column:
+        entities = F.array_distinct(F.transform(spans, identity)).alias("entities")
+        return F.when(F.size(spans) > 0, F.array(F.struct(entities, _terms(F.col("text")).alias("terms"))))
 
     found = docs.select(
-        F.monotonically_increasing_id().alias("doc"),
-        F.xxhash64("text").alias("text_key"),
-        let(_entities(F.col("text")), in_context).alias("mentions"),
+        F.xxhash64("text").alias("text_key"), let(_entities(F.col("text")), described).alias("mentions")
     )
     # An inner explode would add a filter that searches every text a second time.
-    return found.select("doc", "text_key", F.inline_outer("mentions")).where("entity IS NOT NULL")
+    return found.select("text_key", F.inline_outer("mentions")).where("entities IS NOT NULL")
+
+
+def _holders(mentions: DataFrame) -> DataFrame:
+    """Each ``text_key`` and its number of ``copies``, beside each ``entity`` and its ``entity_docs``.
+
+    Entities in the very same documents have the same scores, so one stands for them all. That keeps
+    a directory from pairing each of its addresses with each of its names.
+    """
+    each = mentions.selectExpr("text_key", "explode(entities) AS entity")
+    held = stage(each.groupBy("text_key", "entity").agg(F.count("*").alias("copies")))
+    entities = stage(
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_docs"), F.bit_xor("text_key").alias("texts_key"))
+        .groupBy("entity_docs", "texts_key")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts_key")
+    )
+    return lookup(held, entities, "entity", "inner")
 
 
 def _terms_to_hide(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``text_key`` with disclosing terms, staged: those to be generalized and removed."""
+    """For each ``text_key`` with disclosing terms, staged: those to generalize and remove, sorted."""
+    # One more document than there are keeps the content of an entity that is in all above zero.
+    content = F.ln((docs.count() + 1) / F.col("entity_docs"))
+
+    def disclosure(pair_docs: Column) -> Column:
+        return 1 + F.ln((pair_docs - policy.discount) / F.col("term_docs")) / content
+
     with temporary_stages() as keep:
-        mentions = stage(_mentions(docs, policy.reach))
-        disclosures = _disclosures(docs, mentions, policy.discount)
-        disclosing = stage(disclosures.where(F.col("disclosure") >= policy.generalize_from))
-        exposed = lookup(mentions, disclosing.select("entity").distinct(), "entity", "semi")
-        exposed = stage(exposed.select("text_key", "entity").distinct())
-        texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-        texts = lookup(texts, exposed.select("text_key"), "text_key", "semi", wide_rows=True)
-        uses = stage(texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term")))
+        # No pair is in more documents than its term or its entity, so this loses no disclosing one.
+        at_best = disclosure(F.least("term_docs", "entity_docs"))
+        meetings = stage(_meetings(docs).where(at_best >= policy.generalize_from).distinct())
+        disclosing = stage(
+            meetings.groupBy("entity", "entity_docs", "term", "term_docs")
+            .agg(F.sum("copies").alias("pair_docs"))
+            .select("entity", "term", disclosure(F.col("pair_docs")).alias("disclosure"))
+            .where(F.col("disclosure") >= policy.generalize_from)
+        )
         by_text = (
-            lookup(uses, disclosing, "term", "inner")
-            .distinct()
-            .join(exposed, ["text_key", "entity"], "semi")
+            lookup(meetings, disclosing, ["entity", "term"], "inner")
             .groupBy("text_key", "term")
             .agg((F.max("disclosure") >= policy.remove_from).alias("is_removed"))
             .groupBy("text_key")
             .agg(
-                F.expr(f"collect_list(term) FILTER (WHERE NOT is_removed) AS {GENERALIZED}"),
-                F.expr(f"collect_list(term) FILTER (WHERE is_removed) AS {REMOVED}"),
+                F.expr(f"sort_array(collect_list(term) FILTER (WHERE NOT is_removed)) AS {GENERALIZED}"),
+                F.expr(f"sort_array(collect_list(term) FILTER (WHERE is_removed)) AS {REMOVED}"),
             )
         )
         return keep(stage(by_text))
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, discount: float) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that is near it."""
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("entity_docs"))
-    pairs = stage(
-        lookup(mentions, stage(entities), "entity", "inner")
-        .selectExpr("*", "explode(terms) AS term")
-        .groupBy("entity", "entity_docs", "term")
-        .agg(F.expr("count(DISTINCT doc) AS pair_docs"))
-    )
-    # One more document than there are keeps the content of an entity that is in all above zero.
-    content = f"ln({docs.count() + 1} / entity_docs)"
-    return lookup(pairs, stage(_document_frequencies(docs, pairs)), "term").selectExpr(
-        "entity", "term", f"1 + ln((pair_docs - {discount}) / term_docs) / {content} AS disclosure"
-    )
+def _meetings(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`_holders` beside each ``term`` of their documents and its ``term_docs``."""
+    mentions = stage(_mentions(docs))
+    uses = mentions.selectExpr("text_key", "explode(terms) AS term")
+    frequencies = stage(_document_frequencies(docs, stage(uses.select("term").distinct())))
+    sample = KeySample(uses, "term", "text_key")
+    counted = lookup(uses, frequencies, "term", "inner", sample)
+    return lookup(counted, stage(_holders(mentions)), "text_key", "inner", sample)
 
 
-def _document_frequencies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The number of documents in the whole corpus, ``term_docs``, for each ``term`` of the pairs."""
-    wanted = pairs.select("term")
+def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The number of documents in the whole corpus, ``term_docs``, for each ``term`` that is wanted."""
     uses = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     if fits_broadcast(wanted, wide_rows=True):
         uses = uses.join(F.broadcast(wanted), "term", "semi")

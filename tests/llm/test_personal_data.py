@@ -1,7 +1,9 @@
 """Personal data against plain patterns. Every name, address and number is made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
 from tallyhouse.llm.personal_data import Policy, find_personal_data, sanitize
 from tests.helpers import assert_rows
@@ -53,11 +55,11 @@ def test_entities_and_the_terms_that_disclose_them_are_hidden(shuffling_spark):
     unchanged = [*(prose(rng, 30) for _ in range(300)), None, "", "Quillon alone", "1 " * 50_000, "x" * 500_000 + "@"]
     cases = [(text, text) for text in unchanged]
     for word in ("the", "of", "and", "to"):
-        cases.append((f"Zorvath {word} z@example.com", f"[NAME] {word} [EMAIL]"))
+        cases.append((f"Zorvath {word} z@example.com", f" {word} [EMAIL]"))
         cases.append((f"{word} 192.0.2.1 Quillon, Quillons", f"{word} [IP] [NAME], "))
     cases += [("Once only, o@example.com", " , [EMAIL]")] * 5
     cases.append(("\ufeff𝒜 +411111111117\ufeff 4111 1111 1111 1111.", "\ufeff[NAME] [PHONE]\ufeff [CARD]."))
-    cases.append((f"z@example.com{' it' * 99} Zorvath Zorvaths", f"[EMAIL]{' it' * 99} [NAME] Zorvaths"))
+    cases.append((f"z@example.com{' it' * 99} Zorvath Zorvaths", f"[EMAIL]{' it' * 99}  [NAME]"))
 
     def table(texts: tuple):
         return documents(shuffling_spark, [(None, text) for text in texts], "row", "spans", "removed")
@@ -84,3 +86,45 @@ def test_a_name_in_a_passage_that_many_documents_share_is_hidden(spark):
     starts = ["it " * count for count in range(50, 70)]
     cases = [(f"{start}write to Ulmira u@example.com", f"{start}write to  [EMAIL]") for start in starts]
     assert_sanitized(spark, cases)
+
+
+def test_a_name_counts_however_far_it_is_from_the_entity(spark):
+    far, near = " it" * 99, " it"
+    cases = [(f"Ulmira{far} u@example.com", f"{far} [EMAIL]")] * 10
+    cases += [(f"Zorvath{gap} z@example.com", f"{gap} [EMAIL]") for gap in [far] * 7 + [near] * 3]
+    cases += [("Quill Quills q@example.com", "[NAME] Quills [EMAIL]"), ("Quills", "Quills")]
+    assert_sanitized(spark, cases)
+
+
+def test_hidden_terms_equal_those_of_scoring_every_pair(spark):
+    rng, policy = random.Random(1), Policy()
+    texts = [prose(rng, 40) for _ in range(200)]
+    for _ in range(60):
+        people = [int(rng.expovariate(0.1)) for _ in range(rng.randint(1, 3))]
+        text = " ".join(f"p{one} {prose(rng, 30)} p{one}@example.com, 192.0.2.{one}" for one in people)
+        texts += [text] * rng.choice([1, 1, 5])
+
+    holders, users = defaultdict(set), defaultdict(set)
+    for doc, text in enumerate(texts):
+        for *_, entity in entities_plainly(text):
+            holders[entity].add(doc)
+        for term in re.findall(r"\w+", text):
+            users[term].add(doc)
+
+    def disclosure(entity: str, term: str) -> float:
+        given_term = (len(holders[entity] & users[term]) - policy.discount) / len(users[term])
+        usual = len(holders[entity]) / (len(texts) + 1)
+        return math.log(given_term / usual) / -math.log(usual)
+
+    expected = []
+    for doc, text in enumerate(texts):
+        entities = entities_plainly(text)
+        expected += [(doc, *span) for span in entities]
+        for term in re.finditer(r"\w+", text):
+            score = max((disclosure(entity, term[0]) for *_, entity in entities), default=0)
+            is_covered = any(start <= term.start() < end for start, end, *_ in entities)
+            if score >= policy.generalize_from and not is_covered:
+                kind = "removed" if score >= policy.remove_from else "generalized"
+                expected.append((doc, *term.span(), kind, term[0]))
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    assert_rows(found.selectExpr("doc_id", "inline(spans)"), expected)
