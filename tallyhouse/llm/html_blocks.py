@@ -21,6 +21,7 @@ _BLOCKS = _HEADINGS | _names(
     table td th tr ul"""
 )
 _PARAGRAPHS = _HEADINGS | _names("blockquote p pre")
+_ITEMS = _names("caption dd dt figcaption li td th")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNREAD = _names(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -100,13 +101,15 @@ class Place(NamedTuple):
 class Block(NamedTuple):
     """Text between two block boundaries, with single spaces, and the share of it that is links.
 
-    Paragraphs and headings that stand in the same element have the same ``container``.
+    Paragraphs and headings that stand in the same element have the same ``container``. An item is
+    an entry of a list, a cell or a caption.
     """
 
     text: str
     link_density: float
     place: Place
     is_paragraph: bool
+    is_item: bool
     container: int
 
 
@@ -195,7 +198,7 @@ class _BlockReader(HTMLParser):
             _, place, block, container = self._begun_in
             text, linked = (" ".join("".join(part).split()) for part in (self._pieces, self._linked))
             density = len(linked) / len(text)
-            self.blocks.append(Block(text, density, place, block in _PARAGRAPHS, container))
+            self.blocks.append(Block(text, density, place, block in _PARAGRAPHS, block in _ITEMS, container))
             if place.in_heading and _COMMENTS_HEADING.fullmatch(text):
                 self.blocks.pop()
                 rest = self._open.pop()

@@ -4,9 +4,10 @@ The first pass judges each block alone, by its length and its shares of links an
 prose is good, link lists and furniture are bad, and the rest is left open. The second pass gives an
 open block the label of its nearest decided neighbors.
 
-Markup informs both passes. Where a page marks out its article, the article's edges are good
-neighbors, and a block in it that has few stop words, such as a table or code, is left open. And for
-a paragraph, the nearest neighbors are those in its own container.
+Both passes read all blocks of the page, and markup is evidence in them. Within a part that is marked
+as the article or main content, a paragraph or item needs only one good neighbor, a block with few
+stop words is left open, and a title goes with the text after it. And for a paragraph, the nearest
+neighbors are those in its own container.
 """
 
 from collections.abc import Iterable, Sequence
@@ -38,7 +39,7 @@ class BlockRules:
 class Label(Enum):
     GOOD = auto()
     BAD = auto()
-    #: Prose of middling length, which needs one good neighbor.
+    #: Prose of middling length, or a paragraph or item of an article, which needs one good neighbor.
     LIKELY = auto()
     #: Too short or too unlike prose to tell, and so needs support on both sides.
     UNCLEAR = auto()
@@ -61,27 +62,14 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, one to a line."""
-    judged = [(block, classify(block, rules)) for block in split_blocks(html)]
-    kept = (
-        _good_in_region(judged, Region.ARTICLE)
-        or _good_in_region(judged, Region.MAIN)
-        or _good_blocks(judged, edge=Label.BAD)
-    )
+    blocks = split_blocks(html)
+    labels = [classify(block, rules) for block in blocks]
+    for at in _stand_ins(blocks, labels, rules):
+        labels[at] = Label.GOOD
+    kept = _with_titles(blocks, labels, _second_pass(blocks, labels), rules)
     return "\n".join(block.text for block in kept)
 
 
-def _good_in_region(judged: Sequence[tuple[Block, Label]], region: Region) -> list[Block]:
-    """The second pass within the marked parts of a page, each with the heading just before it."""
-    kept, title = [], []
-    for is_inside, run in groupby(judged, lambda entry: entry[0].place.region >= region):
-        # An advert or link list amid an article says nothing about the blocks beside it.
-        body = [(block, label) for block, label in run if label is not Label.BAD]
-        if is_inside and body:
-            kept += _good_blocks(title + body, edge=Label.GOOD)
-        title = [entry for entry in body[-1:] if entry[0].place.is_title]
-    return kept
-
-
 def classify(block: Block, rules: BlockRules) -> Label:
     """The first pass: what a block is, regardless of its neighbors."""
     place, in_article = block.place, block.place.region > Region.PAGE
@@ -90,52 +78,90 @@ def classify(block: Block, rules: BlockRules) -> Label:
         return Label.BAD
     if "©" in block.text and not in_article:
         return Label.BAD
-    if len(block.text) < rules.short_length or place.in_heading:
+    if place.in_heading:
         return Label.UNCLEAR
+    is_content = in_article and (block.is_paragraph or block.is_item)
+    if len(block.text) < rules.short_length:
+        return Label.LIKELY if is_content else Label.UNCLEAR
 
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
     density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return Label.GOOD
-    if density >= rules.low_stop_density:
+    if density >= rules.low_stop_density or is_content:
         return Label.LIKELY
     return Label.UNCLEAR if in_article or block.is_paragraph else Label.BAD
 
 
-def _good_blocks(judged: Sequence[tuple[Block, Label]], edge: Label) -> list[Block]:
-    """The second pass over a run of blocks, with a neighbor labelled ``edge`` beyond each end."""
-    blocks, labels = [block for block, _ in judged], [label for _, label in judged]
-    likely = [at for at, label in enumerate(labels) if label is Label.LIKELY]
-    if likely and Label.GOOD not in labels:
-        # A brief page has no long block to start from, so its longest prose stands in.
-        labels[max(likely, key=lambda at: len(blocks[at].text))] = Label.GOOD
+def _stand_ins(blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules) -> list[int]:
+    """The open blocks that the second pass starts from where there is no long prose.
 
-    decided = _nearest(labels, edge, Label.GOOD, Label.BAD)
-    telling = _nearest(labels, edge, Label.GOOD, Label.BAD, Label.LIKELY)
+    On a brief page that is the longest likely block. A marked part may consist of tables, code or
+    an unknown language, so each of its stretches between bad blocks has one. Beside long prose
+    elsewhere, the stretch must be long too, which a teaser is not.
+    """
+
+    def length(at: int) -> int:
+        return len(blocks[at].text)
+
+    is_brief = Label.GOOD not in labels
+    likely = [at for at, label in enumerate(labels) if label is Label.LIKELY]
+    found = [max(likely, key=length)] if is_brief and likely else []
+    for region, run in groupby(range(len(blocks)), lambda at: blocks[at].place.region):
+        part = list(run)
+        if region is Region.PAGE or any(labels[at] is Label.GOOD for at in part):
+            continue
+        for is_bad, members in groupby(part, lambda at: labels[at] is Label.BAD):
+            stretch = list(members)
+            if not is_bad and (is_brief or sum(map(length, stretch)) >= rules.long_length):
+                longest = max(stretch, key=length)
+                found += [longest] if labels[longest] is Label.LIKELY else stretch
+    return found
+
+
+def _second_pass(blocks: Sequence[Block], labels: Sequence[Label]) -> list[bool]:
+    """Whether each block is good, given its neighbors. The page's ends count as bad ones."""
+    decided = _nearest(labels, Label.GOOD, Label.BAD)
+    telling = _nearest(labels, Label.GOOD, Label.BAD, Label.LIKELY)
     containers = {block.container for block, label in zip(blocks, labels) if label is Label.GOOD}
-    kept = []
+    verdicts = []
     for block, label, sides, closer_sides in zip(blocks, labels, decided, telling):
         if label in (Label.GOOD, Label.BAD):
             is_good = label is Label.GOOD
-        elif block.is_paragraph and block.container in containers:
+        elif block.container in containers and (block.is_paragraph or block.place.region > Region.PAGE):
             is_good = True
         elif label is Label.LIKELY:
             is_good = Label.GOOD in sides
         else:
             introduces_text = block.place.in_heading and sides[1] is Label.GOOD
             is_good = introduces_text or (Label.GOOD in sides and Label.BAD not in closer_sides)
-        if is_good:
+        verdicts.append(is_good)
+    return verdicts
+
+
+def _with_titles(
+    blocks: Sequence[Block], labels: Sequence[Label], verdicts: Sequence[bool], rules: BlockRules
+) -> list[Block]:
+    """The good blocks, and each title that only furniture or a few links part from its text."""
+    kept, reach = [], 0
+    for block, label, is_good in reversed(list(zip(blocks, labels, verdicts))):
+        if label is Label.BAD:
+            reach -= 0 if block.place.is_furniture else len(block.text)
+        elif is_good or (block.place.is_title and reach > 0):
             kept.append(block)
-    return kept
+            reach = rules.short_length if block.place.region > Region.PAGE else 0
+        elif block.is_paragraph:
+            reach = 0
+    return kept[::-1]
 
 
-def _nearest(labels: Sequence[Label], edge: Label, *wanted: Label) -> list[tuple[Label, Label]]:
+def _nearest(labels: Sequence[Label], *wanted: Label) -> list[tuple[Label, Label]]:
     """For each block, the nearest of the wanted labels before it and after it."""
 
     def latest(last: Label, label: Label) -> Label:
         return label if label in wanted else last
 
     def passed(labels: Iterable[Label]) -> list[Label]:
-        return list(accumulate(labels, latest, initial=edge))[:-1]
+        return list(accumulate(labels, latest, initial=Label.BAD))[:-1]
 
     return list(zip(passed(labels), reversed(passed(reversed(labels)))))

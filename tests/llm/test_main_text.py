@@ -43,10 +43,30 @@ def test_short_paragraphs_at_the_edges_go_with_their_container():
     assert main_text(page).split("\n") == ["So.", ONE, "End."]
 
 
-def test_the_innermost_marked_region_counts_up_to_its_comments():
+def test_prose_around_a_marked_region_stays_but_its_comments_go():
     page = f"""<div id="content"><p>{OTHER}<h1>Title</h1><div class="post-body"><p>{ONE}
         <h2>3 Comments</h2><p>{OTHER}</div><p>{OTHER}</div>"""
-    assert main_text(page).split("\n") == ["Title", ONE]
+    assert main_text(page).split("\n") == [OTHER, "Title", ONE, OTHER]
+
+
+@pytest.mark.parametrize("container", ["main", "div"])
+def test_a_long_story_stays_beside_a_short_article_teaser(container):
+    story, teaser = f"<{container}><p>{ONE}<p>{TWO}</{container}>", "<article><h2>Next</h2><p>Read on.</article>"
+    assert main_text(story + LINKS + teaser) == main_text(teaser + LINKS + story) == f"{ONE}\n{TWO}"
+    assert main_text(story + teaser).startswith(f"{ONE}\n{TWO}")
+
+
+def test_length_stop_words_and_neighbors_count_within_an_article():
+    keywords = "shoes boots sandals slippers " * 20
+    blocks = [ONE, "So.", TWO, LINKS, "Share", LINKS, keywords, LINKS, OTHER, LINKS]
+    page = "<article>" + "".join(f"<div>{block}</div>" for block in blocks)
+    assert main_text(page).split("\n") == [ONE, "So.", TWO, OTHER]
+
+
+def test_an_article_without_known_stop_words_stays_beside_other_prose():
+    foreign = "bake lomi nupra sentor " * 10
+    page = f"<div>{ONE}</div>{LINKS}<article><p>{foreign}<ul><li>ulve<li>zawé</ul></article>{LINKS}"
+    assert main_text(page).split("\n") == [ONE, foreign.strip(), "ulve", "zawé"]
 
 
 def test_an_article_keeps_its_title_and_what_is_not_prose():
