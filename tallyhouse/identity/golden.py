@@ -14,6 +14,7 @@ from tallyhouse import rules
 from tallyhouse.identity import numbers
 from tallyhouse.identity.namesakes import FULL_NAME, MAX_NAME_DISTANCE, matching_names
 from tallyhouse.operators.joins import KeySample, lookup, union_all
+from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.operators.staging import stage
 
 #: What two accounts are compared by.
@@ -59,7 +60,8 @@ def crosswalk(
 
     ``records`` are cleansed CRM records, superseded ones included.
     """
-    by_number = number_candidates(records, accounts).withColumn("shared_number", F.lit(True))
+    by_number = number_candidates(records, accounts).union(_near_name_links(records, accounts))
+    by_number = by_number.withColumn("shared_number", F.lit(True))
     candidates = stage(union_all([by_number, _namesake_links(accounts)]))
     compared, sample = candidates, KeySample(candidates, "a", "b")
     for side in ("a", "b"):
@@ -77,12 +79,9 @@ def number_candidates(records: DataFrame, accounts: DataFrame) -> DataFrame:
     carry a match. Each is linked to one account of its group, which is chosen by its facts, the
     emptiest first, and not by its id. So renumbering accounts changes no match.
     """
-    holders = records.select("customer_number", "customer_id").dropna().distinct()
-    shared = stage(holders.groupBy("customer_number").count().where("count > 1"))
-    sharing = lookup(holders, shared, "customer_number", how="semi").toDF("number", "customer_id")
     fields = "array('', string(birth_date), name, lower(first_name), lower(last_name))"
     members = stage(
-        sharing.join(accounts, "customer_id")
+        _sharing_accounts(records, accounts)
         .selectExpr(
             "number",
             f"struct({_FACTS}, customer_id) AS account",
@@ -96,6 +95,28 @@ def number_candidates(records: DataFrame, accounts: DataFrame) -> DataFrame:
     return links.where("a <> b").distinct()
 
 
+def _sharing_accounts(records: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each ``number`` that has several holders, beside each of their accounts."""
+    holders = records.select("customer_number", "customer_id").dropna().distinct()
+    shared = stage(holders.groupBy("customer_number").count().where("count > 1"))
+    sharing = lookup(holders, shared, "customer_number", how="semi").toDF("number", "customer_id")
+    return sharing.join(accounts, "customer_id")
+
+
+def _near_name_links(records: DataFrame, accounts: DataFrame) -> DataFrame:
+    """A candidate link for every two near names among the holders of a number.
+
+    It joins the accounts to which :func:`number_candidates` links all other bearers of those names.
+    """
+    named = _sharing_accounts(records, accounts).where("name IS NOT NULL")
+    hub = f"min(struct({_FACTS}, customer_id)).customer_id AS hub"
+    hubs = stage(named.groupBy("number", "name").agg(F.expr(hub)))
+    links = stage(similar_texts(hubs.selectExpr("number AS block", "name AS text"), MAX_NAME_DISTANCE))
+    for side in ("a", "b"):
+        links = lookup(links, hubs.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
+    return links.select("a", "b")
+
+
 def _namesake_links(accounts: DataFrame) -> DataFrame:
     """Candidate links by birth date and name.
 

@@ -127,6 +127,14 @@ def test_matches_do_not_depend_on_who_has_the_smallest_id(spark):
     assert_rows(found, [*expected, (98, 98, 1), (99, 99, 1)])
 
 
+@pytest.mark.parametrize("born", [BORN, None])
+def test_a_stranger_on_their_number_does_not_part_near_names(spark, born):
+    # The people are made up for the test.
+    names = [("Jon", "Smith"), ("John", "Smyth"), ("Ana", "Lund"), ("John", "Smyth")]
+    accounts = numbered_accounts(spark, [(key, "SAME", *name, born) for key, name in enumerate(names)])
+    assert_rows(golden.crosswalk(accounts, accounts), [(0, 0, 3), (1, 0, 3), (2, 2, 1), (3, 0, 3)])
+
+
 def test_a_number_held_by_very_many_gives_few_candidates_each(spark):
     people = [(key, "SAME", f"F{key % 7}", f"L{key % 50}", BORN) for key in range(3000)]
     accounts = numbered_accounts(spark, people)
