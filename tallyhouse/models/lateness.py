@@ -57,7 +57,9 @@ def _orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
     """One row per order, from its lines that have all three dates, with its traits and outcome."""
     required = ["order_number", "order_date", "ship_date", "due_date"]
     used = computed_once(lines, *required, "customer_id", "product_number", "quantity")
-    product_lines = products.select("product_number", "product_line")
+    # Staged, these two columns are broadcast for far longer than the versions behind them. That
+    # keeps an order's lines together, to be summed up before the shuffle.
+    product_lines = stage(products.select("product_number", "product_line"))
     has_line = [f"int(bool_or(product_line = '{line}'))" for line in rules.PRODUCT_LINES.values()]
     sample = sales_keys(lines)
     orders = (

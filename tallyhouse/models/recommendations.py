@@ -5,7 +5,8 @@ customer's own products have towards it. Pull is learned from products that cust
 on the same or on consecutive shopping days, as the excess over chance. Every excess is kept.
 
 The top products under this score are found exactly without scoring every product. The most popular
-ones that a customer lacks set a bar, and another is scored only if a bound lets it reach that bar.
+ones that a customer lacks, and those that their own products pull to most, set a bar. A product is
+scored only if a bound lets it reach that bar.
 """
 
 from datetime import date
@@ -24,6 +25,9 @@ from tallyhouse.session import side_by_side
 #: Pull is damped as if this many more occasions had shown no preference.
 PRIOR_OCCASIONS = 60
 
+#: The bounds of a customer with more products than this are added up by several tasks.
+MAX_OWNED_IN_ONE_TASK = 2000
+
 _OFFER = ["customer_id", "offer"]
 
 
@@ -62,7 +66,7 @@ def _best_offers(past: DataFrame, count: int) -> DataFrame:
             lambda: stage(_popular(history, customers, products, count)),
         ],
     )
-    offers = stage(_contenders(history, pulls, popular))
+    offers = stage(_contenders(history, pulls, popular, count))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
     scores = _scores(offers, history, pulls, products)
     return scores.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {count}")
@@ -73,7 +77,7 @@ def _by_popularity(past: DataFrame) -> DataFrame:
     counts = past.groupBy("product_number").agg(F.count("*").alias("buyers"))
     most_first = [F.desc("buyers"), "product_number"]
     return running_totals(counts, most_first, places=F.lit(1), buyers=F.col("buyers")).selectExpr(
-        "product_number", "buyers / total_buyers AS share", "running_places AS place"
+        "product_number", "buyers / total_buyers AS share", "int(running_places) AS place"
     )
 
 
@@ -128,23 +132,91 @@ def _popular(
     return lookup(lacking, products.selectExpr("place AS offer", "share"), "offer", how="inner")
 
 
-def _contenders(history: DataFrame, pulls: DataFrame, popular: DataFrame) -> DataFrame:
-    """The popular offers, and every other unowned one whose score may reach the lowest of them.
+def _bars(history: DataFrame, pulls: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """A ``bar`` that each customer's ``count`` best offers are sure to reach.
+
+    Counting only the strongest pulls of each owned product gives lower bounds of the scores. Shares
+    alone would do too, but they shrink as the assortment grows, until the bar keeps nothing out.
+    """
+    strongest_first = Window.partitionBy("place").orderBy(F.desc("pull"), "offer")
+    strongest = pulls.withColumn("n", F.row_number().over(strongest_first)).where(f"n <= {count}")
+    bounds = _bounds(
+        history,
+        strongest.selectExpr("place", "offer", "share AS base", "pull AS gain"),
+        ["place"],
+        popular.withColumnRenamed("share", "base"),
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("bound"))
+    best = bounds.withColumn("n", F.row_number().over(best_first)).where(f"n <= {count}")
+    # The margin covers the rounding of both bounds to single precision.
+    return best.groupBy("customer_id").agg(F.expr("0.999999D * min(bound) AS bar"))
+
+
+def _contenders(history: DataFrame, pulls: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """The popular or pulled offers whose score may reach their customer's bar.
 
     A score is the mean of share plus pull over the owned products. Raising the many terms that are
-    under half the bar to just that gives an upper bound, which needs only the pulls of the others.
+    under about half the bar to just that gives an upper bound, which needs only the other pulls.
+    That half is rounded to a ``level``, so a product's pulls are sifted per level and not per buyer.
     """
-    bars = stage(popular.groupBy("customer_id").agg(F.expr("min(share) / 2 AS half_bar")))
-    held = spread(lookup(history, bars, "customer_id", how="inner"), "customer_id", "first_date")
-    hopeful = (
-        lookup(held, pulls, "place", "inner", KeySample(history, "place"))
-        .where("share + pull > half_bar")
-        .groupBy(*_OFFER, "half_bar", F.expr("greatest(share, half_bar) AS usual_term"))
-        .agg(F.expr("sum((share + pull - greatest(share, half_bar)) / owned) AS surplus"))
-        .where("usual_term + surplus >= 1.999999 * half_bar")
-        .join(history.selectExpr("customer_id", "place AS offer"), _OFFER, "anti")
+    bars = _bars(history, pulls, popular, count)
+    bars = stage(bars.selectExpr("*", "int(round(2 * log2(bar / 2))) AS level"))
+    levels = bars.select("customer_id", "level")
+    held = stage(lookup(history.drop("first_date"), levels, "customer_id", how="inner"))
+
+    half_bar = "pow(2, level / 2)"
+    base = f"greatest(share, {half_bar})"
+    strong = (
+        lookup(pulls, held.select("place", "level").distinct(), "place", how="inner")
+        .where(f"share + pull > {half_bar}")
+        .selectExpr("place", "level", "offer", f"{base} AS base", f"share + pull - {base} AS gain")
     )
-    return hopeful.select(_OFFER).union(popular.select(_OFFER)).distinct()
+    unpulled = popular.join(levels, "customer_id").selectExpr(*_OFFER, f"{base} AS base")
+    bounds = _bounds(held, strong, ["place", "level"], unpulled, bars.drop("level"))
+    return bounds.select(_OFFER)
+
+
+def _bounds(
+    held: DataFrame, gains: DataFrame, on: list[str], popular: DataFrame, bars: DataFrame | None = None
+) -> DataFrame:
+    """Each unowned offer's ``bound``: its ``base`` plus its mean ``gain`` from the held products.
+
+    The offers are those of ``gains`` and ``popular``; given ``bars``, only those that reach them.
+    Gains travel to their customer as one list per product, and become rows only after the shuffle.
+    """
+    entry = "struct(offer, float(base) AS base, float(gain) AS gain)"
+    lists = gains.groupBy(on).agg(F.expr(f"collect_list({entry}) AS entries"))
+    lists = stage(lists.select(*on, "entries.offer", "entries.base", "entries.gain"))
+    sample = KeySample(held, on)
+    is_large = f"owned > {MAX_OWNED_IN_ONE_TASK}"
+    large = stage(held.where(is_large).select("customer_id").distinct())
+
+    def listed(owned: DataFrame, offered: DataFrame) -> DataFrame:
+        # An owned product ends its own list, where the lack of a base rules it out as an offer.
+        pulled = lookup(owned, lists, on, sample=sample).selectExpr(
+            "customer_id",
+            "owned",
+            "array_append(coalesce(offer, array()), place) AS offer",
+            "coalesce(base, array()) AS base",
+            "coalesce(gain, array()) AS gain",
+        )
+        alone = ["array(offer)", "array(float(base))", "array(0F)"]
+        return pulled.union(offered.selectExpr("customer_id", "1L", *alone))
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        bounds = (
+            rows.selectExpr("customer_id", "owned", "inline_outer(arrays_zip(offer, base, gain))")
+            .groupBy(_OFFER)
+            .agg(F.expr("if(every(isnotnull(base)), max(base) + sum(gain / owned), NULL) AS bound"))
+            .where("bound IS NOT NULL")
+        )
+        if bars is None:
+            return bounds
+        return bounds.join(bars.hint("shuffle_hash"), "customer_id").where("bound >= bar")
+
+    of_small = listed(held.where(f"NOT {is_large}"), lookup(popular, large, "customer_id", "anti"))
+    of_large = listed(held.where(is_large), lookup(popular, large, "customer_id", "semi"))
+    return added_up(spread(of_small, "customer_id")).union(added_up(of_large))
 
 
 def _scores(offers: DataFrame, history: DataFrame, pulls: DataFrame, products: DataFrame) -> DataFrame:

@@ -48,18 +48,18 @@ class Baskets:
         Each is a struct of its ``item``, the number of ``baskets`` it is in, and its ``id``.
         """
         contents = self._numbered(self.items.where(f"baskets >= {min_baskets}"))
+        common_ids = KeySample(contents.selectExpr("id AS a", "id AS b"), "a", "b")
         if self._large_count:
             small = _pairs_in_small_baskets(lookup(contents, self._large, "basket", how="anti"))
             by_size = running_totals(self._large, [F.desc("size"), "basket"], baskets=F.lit(1))
             numbered = stage(by_size.selectExpr("basket", "size", "running_baskets - 1 AS number"))
             large = stage(lookup(contents, numbered, "basket", how="inner"))
-            counts = _add_large_baskets(small, large, min_baskets, self._block_size)
+            counts = _add_large_baskets(small, large, min_baskets, self._block_size, common_ids)
         else:
-            counts = _pairs_in_small_baskets(contents)
+            counts = _add_up([_pairs_in_small_baskets(contents)])
 
         pairs = counts.where(f"baskets >= {min_baskets}")
         items = self.items.selectExpr("id", "struct(item, baskets, id)")
-        common_ids = KeySample(contents.selectExpr("id AS a", "id AS b"), "a", "b")
         for side in ("a", "b"):
             pairs = lookup(pairs, items.toDF(side, f"of_{side}"), side, sample=common_ids)
         return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "baskets")
@@ -108,19 +108,18 @@ class Baskets:
 
 def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
     return (
-        contents.repartition("basket")
+        spread(contents, "basket")
         .groupBy("basket")
         .agg(F.collect_list("id").alias("ids"))
         .selectExpr("ids", "explode(ids) AS a")
         .selectExpr("a", "explode(ids) AS b")
         .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("baskets"))
+        .selectExpr("a", "b", "1L AS baskets")
     )
 
 
 def _add_large_baskets(
-    counts: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+    small: DataFrame, large: DataFrame, min_baskets: int, block_size: int, sample: KeySample
 ) -> DataFrame:
     """Complete the counts of all pairs that can reach ``min_baskets``, by prefix filtering.
 
@@ -130,7 +129,7 @@ def _add_large_baskets(
     """
     placed = running_totals(large, ["number"], ["id"], places=F.lit(1))
     placed = stage(placed.selectExpr(*large.columns, f"running_places < {min_baskets} AS sits_out"))
-    counts = stage(_add_up([counts, _pairs_by_blocks(placed.where("NOT sits_out"), block_size)]))
+    counts = _add_up([small, _pairs_by_blocks(placed.where("NOT sits_out"), block_size)])
 
     bit = "shiftleft(1L, int(number % 64))"
     masks = stage(
@@ -141,21 +140,40 @@ def _add_large_baskets(
     of_other = masks.toDF("other", "word", "other_held", "other_sat_out")
     # A basket that both items sat out is counted from the first one's side only.
     missed = "sat_out & other_held & ~if(id = a, 0, other_sat_out)"
-    found = lookup(_probes(counts, masks, min_baskets), of_other, ["other", "word"], "inner")
-    return _add_up([counts, found.selectExpr("a", "b", f"bit_count({missed}) AS baskets")])
+    hopeful = stage(_hopeful_pairs(counts, masks, min_baskets, sample))
+    found = lookup(_probes(hopeful, masks), of_other, ["other", "word"], "inner")
+    gains = found.selectExpr("a", "b", f"bit_count({missed}) AS baskets").where("baskets > 0")
+    return _add_up([hopeful.drop("may_gain"), gains])
 
 
-def _probes(counts: DataFrame, masks: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that large baskets may still make frequent, each with what its items sat out.
+def _hopeful_pairs(
+    counts: DataFrame, masks: DataFrame, min_baskets: int, sample: KeySample
+) -> DataFrame:
+    """The pairs that are frequent or may become so, and whether they ``may_gain`` a large basket.
 
-    A row has one item's ``id``, the ``other``, and the masks of 64 baskets.
+    Each item's masks are folded into one word. Items whose words do not meet share no such basket.
     """
-    reach = stage(masks.groupBy("id").agg(F.sum(F.bit_count("held")).alias("large")))
-    pairs, sample = counts, KeySample(counts, "a", "b")
+    reach = stage(
+        masks.groupBy("id").agg(F.sum(F.bit_count("held")), F.bit_or("held"), F.bit_or("sat_out"))
+    )
+    pairs = counts
     for side in ("a", "b"):
-        pairs = lookup(pairs, reach.toDF(side, f"large_{side}"), side, "inner", sample)
-    hopeful = pairs.where(f"baskets + least(large_a, large_b) >= {min_baskets}")
-    sides = stage(hopeful.selectExpr("a", "b", "stack(2, a, b, b, a) AS (id, other)"))
+        of_side = reach.toDF(side, f"large_{side}", f"held_{side}", f"sat_out_{side}")
+        pairs = lookup(pairs, of_side, side, sample=sample)
+    may_gain = "coalesce((sat_out_a & held_b) | (sat_out_b & held_a), 0) <> 0"
+    return (
+        pairs.withColumn("may_gain", F.expr(may_gain))
+        .where(f"baskets + if(may_gain, least(large_a, large_b), 0) >= {min_baskets}")
+        .select("a", "b", "baskets", "may_gain")
+    )
+
+
+def _probes(hopeful: DataFrame, masks: DataFrame) -> DataFrame:
+    """The pairs that may gain large baskets, each with what its items sat out.
+
+    A row has one item's ``id``, the ``other``, and the masks of 64 baskets.
+    """
+    sides = hopeful.where("may_gain").selectExpr("a", "b", "stack(2, a, b, b, a) AS (id, other)")
     return lookup(sides, masks.where("sat_out <> 0"), "id", how="inner")
 
 

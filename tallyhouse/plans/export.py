@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.gold import with_order_year
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.staging import stage
+from tallyhouse.plans.gold import sales_keys, with_order_year
 from tallyhouse.plans.star import Star, enrich
+from tallyhouse.sources import partitioned
 from tallyhouse.sources.warehouse import Warehouse
 
 MART_COLUMNS = {
@@ -41,16 +44,24 @@ def mart_folder(warehouse: Warehouse) -> str:
 def sales_mart(star: Star) -> DataFrame:
     """One flat row per sales line, orphans included."""
     customers = star.dim_customer().select("customer_key", "last_name", "gender", "country")
-    products = star.dim_product().select("product_number", "product_name", "category")
-    return with_order_year(enrich(star.lines(), customers, products)).select(*MART_COLUMNS)
+    products = stage(star.dim_product().select("product_number", "product_name", "category"))
+    lines = star.lines()
+    if fits_broadcast(products):
+        # Added last, the products' texts stay out of the shuffle by customer.
+        sample = sales_keys(lines)
+        flat = enrich(enrich(lines, customers, sample=sample), products=products, sample=sample)
+    else:
+        flat = enrich(lines, customers, products)
+    return with_order_year(flat).select(*MART_COLUMNS)
 
 
 def write_mart(warehouse: Warehouse, mart: DataFrame) -> None:
     """Replace the export, one folder per order year."""
-    writer = mart.write.options(
-        **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"
-    )
-    writer.partitionBy("order_year").csv(mart_folder(warehouse), mode="overwrite")
+    with partitioned.unsorted(mart) as rows:
+        writer = rows.write.options(
+            **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"
+        )
+        writer.partitionBy("order_year").csv(mart_folder(warehouse), mode="overwrite")
 
 
 def read_mart(warehouse: Warehouse) -> DataFrame:

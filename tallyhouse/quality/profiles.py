@@ -76,7 +76,9 @@ def _statistics(cells: DataFrame) -> DataFrame:
         .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
+            # This list has one entry at most. With it, Spark keeps one running result per column,
+            # where for the extremes alone it would first sort all distinct values.
+            F.expr("get(collect_list(if(value IS NULL, count, NULL)), 0) AS null_count"),
             F.expr("count(value) AS distinct_count"),
             F.expr("min(value) AS smallest"),
             F.expr("max(value) AS greatest"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.dates import completed_years
 from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.running import cumulative_histogram
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import dated, enrich, purchases
@@ -16,15 +17,26 @@ from tallyhouse.plans.star import dated, enrich, purchases
 def customer_summaries(
     lines: DataFrame, customers: DataFrame, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
-    """Each customer's orders, products, units, revenue, order value and recency, buyer or not."""
-    bought = lines.groupBy(F.col("customer_id").alias("customer_key")).agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("product_number").alias("product_count"),
+    """Each customer's orders, products, units, revenue, order value and recency, buyer or not.
+
+    Orders and products are made distinct apart. In one aggregation, every line would be held three
+    times, under a key and with totals wide enough for both.
+    """
+    orders = lines.groupBy("customer_id", "order_number").agg(
         F.sum("quantity").alias("units"),
         F.sum("amount").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    products = lines.select("customer_id", "product_number").distinct()
+    bought = union_all([orders, products]).groupBy(F.col("customer_id").alias("customer_key")).agg(
+        F.count("order_number").alias("order_count"),
+        F.count("product_number").alias("product_count"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
     totals = ["order_count", "product_count", "units", "revenue"]
     everyone = (
         customers.select("customer_key").join(bought, "customer_key", "left").fillna(0, totals)

@@ -290,3 +290,21 @@ def test_ship_dates_after_the_cutoff_change_no_late_probability(spark, data_dirs
         )
     )
     assert_rows(actual, delayed.collect())
+
+
+def test_few_offers_are_scored_for_customers_who_lack_only_rare_products(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "MAX_OWNED_IN_ONE_TASK", 1)
+    history = small_frame(
+        spark,
+        [(1, 1, 1, None), (2, 2, 1, None), (2, 2, 500, None)],
+        "customer_id bigint, owned bigint, place int, first_date date",
+    )
+    pulls = small_frame(
+        spark,
+        [(1, offer, 1e-6, 0.1 if offer in (498, 499) else 1e-4) for offer in range(2, 501)],
+        "place int, offer int, share double, pull double",
+    )
+    popular = small_frame(
+        spark, list(product((1, 2), (2, 3), [1e-6])), "customer_id bigint, offer int, share double"
+    )
+    assert_rows(recommendations._contenders(history, pulls, popular, 2), product((1, 2), (498, 499)))

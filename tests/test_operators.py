@@ -274,3 +274,13 @@ def test_large_baskets_of_popular_items_are_probed_only_for_their_own_pairs(spar
     assert_rows(pairs, [(a, b, 70) for a, b in combinations(range(12), 2)])
     # Two items in each of the 66 pairs, and two masks for the 67 baskets that each item sat out.
     assert cooccurrence._probes(*probes.call_args.args).count() == 66 * 2 * 2
+
+
+def test_rare_pairs_of_items_from_different_large_baskets_are_not_stored(spark):
+    large = [(basket, basket // 2 * 12 + item) for basket in range(4) for item in range(12)]
+    small = [(100 + 24 * a + b, item) for a in range(12) for b in range(12, 24) for item in (a, b)]
+    baskets = Baskets(small_frame(spark, [*large, *small, (9, 0), (9, 1)], "basket int, item int"), 6)
+    with patch.object(cooccurrence, "stage", wraps=stage) as staging:
+        assert_rows(baskets.frequent_pairs(3).select("a.item", "b.item", "baskets"), [(0, 1, 3)])
+    staged = [call.args[0] for call in staging.call_args_list]
+    assert [rows.count() for rows in staged if "a" in rows.columns] == [1]
