@@ -22,12 +22,14 @@ class Baskets:
     """Rows of ``basket`` and ``item``, staged for counting; repeats and rows with nulls drop out.
 
     Items are numbered, because counting combinations of numbers is much cheaper than of texts.
-    ``items`` has each ``item`` with its number of ``baskets`` and its ``id``.
+    ``items`` has each ``item`` with its number of ``baskets`` and its ``id``. Rows that are known
+    to be ``distinct`` are spared a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE, distinct: bool = False):
         self._block_size = block_size
-        self._contents = stage(rows.where("basket IS NOT NULL AND item IS NOT NULL").distinct())
+        complete = rows.where("basket IS NOT NULL AND item IS NOT NULL")
+        self._contents = stage(complete if distinct else complete.distinct())
         items = self._contents.groupBy("item").agg(F.count("*").alias("baskets"))
         all_baskets = Observation()
         sizes = self._contents.groupBy("basket").agg(F.count("*").alias("size"))
@@ -47,15 +49,13 @@ class Baskets:
 
         Each is a struct of its ``item``, the number of ``baskets`` it is in, and its ``id``.
         """
-        contents = self._numbered(self.items.where(f"baskets >= {min_baskets}"))
-        common_ids = KeySample(contents.selectExpr("id AS a", "id AS b"), "a", "b")
+        frequent = self.items.where(f"baskets >= {min_baskets}")
         if self._large_count:
-            small = _pairs_in_small_baskets(lookup(contents, self._large, "basket", how="anti"))
-            by_size = running_totals(self._large, [F.desc("size"), "basket"], baskets=F.lit(1))
-            numbered = stage(by_size.selectExpr("basket", "size", "running_baskets - 1 AS number"))
-            large = stage(lookup(contents, numbered, "basket", how="inner"))
-            counts = _add_large_baskets(small, large, min_baskets, self._block_size, common_ids)
+            hopeful, masks = self._hopeful_pairs(frequent.select("item", "id"), min_baskets)
+            counts, common_ids = _add_baskets_sat_out(hopeful, masks), KeySample(hopeful, "a", "b")
         else:
+            contents = self._numbered(frequent)
+            common_ids = KeySample(contents.selectExpr("id AS a", "id AS b"), "a", "b")
             counts = _add_up([_pairs_in_small_baskets(contents)])
 
         pairs = counts.where(f"baskets >= {min_baskets}")
@@ -92,6 +92,51 @@ class Baskets:
             release(extensions, smaller)
             spent = [occurrences]
 
+    def _hopeful_pairs(self, items: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+        """The pairs that can reach ``min_baskets``, and masks of their items' large baskets.
+
+        Each item sits out its ``min_baskets - 1`` largest baskets. A frequent pair still meets in
+        the smallest basket it shares, and if it ``may_gain`` those it sat out, they are only probed
+        for it. So a few huge baskets cost time in proportion to their size and not to its square.
+
+        Each item's masks are folded into one word. Items whose words do not meet share no such
+        basket. The words join the items before they pair up, so the many rare pairs join nothing.
+        """
+        by_size = running_totals(self._large, [F.desc("size"), "basket"], baskets=F.lit(1))
+        numbered = stage(by_size.selectExpr("basket", "size", "running_baskets - 1 AS number"))
+        large = stage(lookup(self._contents, numbered, "basket", how="inner"))
+        large = stage(lookup(large, items, "item", how="inner").drop("item"))
+        placed = running_totals(large, ["number"], ["id"], places=F.lit(1))
+        placed = stage(placed.selectExpr(*large.columns, f"running_places < {min_baskets} AS sits_out"))
+
+        bit = "shiftleft(1L, int(number % 64))"
+        masks = stage(
+            placed.groupBy("id", F.expr("number div 64 AS word")).agg(
+                F.expr(f"bit_or({bit}) AS held"), F.expr(f"bit_or(if(sits_out, {bit}, 0)) AS sat_out")
+            )
+        )
+        words = masks.groupBy("id").agg(
+            F.expr("sum(bit_count(held)) AS large"),
+            F.expr("bit_or(held) AS held"),
+            F.expr("bit_or(sat_out) AS sat_out"),
+        )
+        marked = stage(items.join(words, "id", "left"))
+
+        small = lookup(self._contents, self._large, "basket", how="anti")
+        small = lookup(small, marked, "item", "inner", KeySample(self._contents, "item")).drop("item")
+        playing = lookup(placed.where("NOT sits_out"), marked.drop("item"), "id", how="inner")
+        member = "struct(id, large, held, sat_out)"
+        may_gain = "((a.sat_out & b.held) | (b.sat_out & a.held)) <> 0"
+        hopeful = (
+            _pairs_in_small_baskets(small, member)
+            .union(_pairs_by_blocks(playing, self._block_size, member))
+            .selectExpr("a.id AS a", "b.id AS b", f"if({may_gain}, least(a.large, b.large), 0) AS room")
+            .groupBy("a", "b", "room")
+            .agg(F.count("*").alias("baskets"))
+            .where(f"baskets + room >= {min_baskets}")
+        )
+        return stage(hopeful.selectExpr("a", "b", "baskets", "room > 0 AS may_gain")), masks
+
     def _pair_occurrences(self, extensions: DataFrame) -> DataFrame:
         """``basket`` and ``ids`` of just those pairs that some set of three may grow from."""
         pairs = extensions.selectExpr(
@@ -106,11 +151,11 @@ class Baskets:
         return lookup(self._contents, items, "item", how="inner").select("basket", "id")
 
 
-def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
+def _pairs_in_small_baskets(contents: DataFrame, member: str = "id") -> DataFrame:
     return (
         spread(contents, "basket")
         .groupBy("basket")
-        .agg(F.collect_list("id").alias("ids"))
+        .agg(F.expr(f"collect_list({member}) AS ids"))
         .selectExpr("ids", "explode(ids) AS a")
         .selectExpr("a", "explode(ids) AS b")
         .where("a < b")
@@ -118,56 +163,16 @@ def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
     )
 
 
-def _add_large_baskets(
-    small: DataFrame, large: DataFrame, min_baskets: int, block_size: int, sample: KeySample
-) -> DataFrame:
-    """Complete the counts of all pairs that can reach ``min_baskets``, by prefix filtering.
-
-    Each item sits out its ``min_baskets - 1`` largest baskets. A frequent pair still meets in
-    the smallest basket it shares, and the baskets it sat out are then only probed for it. So a
-    few huge baskets cost time in proportion to their size and not to its square.
-    """
-    placed = running_totals(large, ["number"], ["id"], places=F.lit(1))
-    placed = stage(placed.selectExpr(*large.columns, f"running_places < {min_baskets} AS sits_out"))
-    counts = _add_up([small, _pairs_by_blocks(placed.where("NOT sits_out"), block_size)])
-
-    bit = "shiftleft(1L, int(number % 64))"
-    masks = stage(
-        placed.groupBy("id", F.expr("number div 64 AS word")).agg(
-            F.expr(f"bit_or({bit}) AS held"), F.expr(f"bit_or(if(sits_out, {bit}, 0)) AS sat_out")
-        )
-    )
+def _add_baskets_sat_out(hopeful: DataFrame, masks: DataFrame) -> DataFrame:
+    """Complete the counts of the pairs with the large baskets that either item sat out."""
     of_other = masks.toDF("other", "word", "other_held", "other_sat_out")
     # A basket that both items sat out is counted from the first one's side only.
     missed = "sat_out & other_held & ~if(id = a, 0, other_sat_out)"
-    hopeful = stage(_hopeful_pairs(counts, masks, min_baskets, sample))
     found = lookup(_probes(hopeful, masks), of_other, ["other", "word"], "inner")
     gains = found.selectExpr("a", "b", f"bit_count({missed}) AS baskets").where("baskets > 0")
     return _add_up([hopeful.drop("may_gain"), gains])
 
 
-def _hopeful_pairs(
-    counts: DataFrame, masks: DataFrame, min_baskets: int, sample: KeySample
-) -> DataFrame:
-    """The pairs that are frequent or may become so, and whether they ``may_gain`` a large basket.
-
-    Each item's masks are folded into one word. Items whose words do not meet share no such basket.
-    """
-    reach = stage(
-        masks.groupBy("id").agg(F.sum(F.bit_count("held")), F.bit_or("held"), F.bit_or("sat_out"))
-    )
-    pairs = counts
-    for side in ("a", "b"):
-        of_side = reach.toDF(side, f"large_{side}", f"held_{side}", f"sat_out_{side}")
-        pairs = lookup(pairs, of_side, side, sample=sample)
-    may_gain = "coalesce((sat_out_a & held_b) | (sat_out_b & held_a), 0) <> 0"
-    return (
-        pairs.withColumn("may_gain", F.expr(may_gain))
-        .where(f"baskets + if(may_gain, least(large_a, large_b), 0) >= {min_baskets}")
-        .select("a", "b", "baskets", "may_gain")
-    )
-
-
 def _probes(hopeful: DataFrame, masks: DataFrame) -> DataFrame:
     """The pairs that may gain large baskets, each with what its items sat out.
 
@@ -177,12 +182,12 @@ def _probes(hopeful: DataFrame, masks: DataFrame) -> DataFrame:
     return lookup(sides, masks.where("sat_out <> 0"), "id", how="inner")
 
 
-def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
+def _pairs_by_blocks(contents: DataFrame, block_size: int, member: str) -> DataFrame:
     """Pairs from baskets cut into blocks; every two blocks meet under a key of their own."""
     blocks = (
         contents.selectExpr("*", f"size div {block_size} AS last")
         .groupBy("basket", "last", F.expr("pmod(xxhash64(id), last + 1) AS block"))
-        .agg(F.collect_list("id").alias("ids"))
+        .agg(F.expr(f"collect_list({member}) AS ids"))
     )
     meeting = ["basket", "low", "high"]
     lower = blocks.selectExpr("basket", "block", "explode(sequence(block, last))", "ids")

@@ -5,11 +5,16 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import with_settings
 from tallyhouse.sources import files
 
+#: :func:`in_small_tasks` gives a task about this many bytes, and a shuffle partition this many rows.
+SMALL_TASK_BYTES = 16 << 20
+SMALL_PARTITION_ROWS = 500_000
+
 #: The folder behind each staged DataFrame that has not been released.
 _folders: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
 
@@ -78,6 +83,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session where more rows make more tasks and not larger ones.
+
+    Work on them then needs neither more memory nor spills as they grow. An action's shuffle files
+    go when it ends; by default they pile up until the driver happens to collect its garbage.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    task_bytes = min(settings.filesMaxPartitionBytes(), SMALL_TASK_BYTES)
+    return with_settings(
+        rows,
+        {
+            "spark.sql.files.maxPartitionBytes": task_bytes,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+            "spark.sql.shuffle.partitions": small_partitions(rows.sparkSession, rows.count()),
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        },
+    )
+
+
+def small_partitions(spark: SparkSession, row_count: int) -> int:
+    """The session's number of shuffle partitions, or more if the rows would make them large."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // SMALL_PARTITION_ROWS)
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The given columns behind a one-row generator, which later filters cannot be pushed through.
 

@@ -33,6 +33,27 @@ def start_session(
     return spark
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a copy of their session, so that the settings affect no work beside theirs."""
+    session = rows.sparkSession.newSession()
+    for name, value in rows.sparkSession.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return in_session(rows, session)
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session of the application."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def started_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]]

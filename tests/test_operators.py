@@ -1,6 +1,7 @@
 """The general operators against brute force, on random rows with skew, ties and nulls."""
 
 import random
+import time
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import date
@@ -19,7 +20,7 @@ from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.running import cumulative_histogram, running_totals
 from tallyhouse.operators.similarity import similar_texts
-from tallyhouse.operators.staging import release, stage, temporary_stages
+from tallyhouse.operators.staging import in_small_tasks, release, spread, stage, temporary_stages
 from tallyhouse.operators.subtotals import subtotals
 from tallyhouse.session import side_by_side, small_frame
 from tests.helpers import assert_rows, edit_distance
@@ -284,3 +285,29 @@ def test_rare_pairs_of_items_from_different_large_baskets_are_not_stored(spark):
         assert_rows(baskets.frequent_pairs(3).select("a.item", "b.item", "baskets"), [(0, 1, 3)])
     staged = [call.args[0] for call in staging.call_args_list]
     assert [rows.count() for rows in staged if "a" in rows.columns] == [1]
+
+
+def test_rare_pairs_are_joined_to_nothing_although_there_are_large_baskets(spark):
+    large = [(basket, 1000 + item) for basket in range(2) for item in range(40)]
+    small = [(10 + basket, 20 * basket + item) for basket in range(10) for item in range(20)]
+    rows = [*large, *small, (9, 1000), (9, 1001)]
+    baskets = Baskets(small_frame(spark, rows, "basket int, item int"), 30)
+    with patch.object(cooccurrence, "lookup", wraps=joins.lookup) as joined:
+        assert_rows(baskets.frequent_pairs(3).select("a.item", "b.item", "baskets"), [(1000, 1001, 3)])
+    assert max(call.args[0].count() for call in joined.call_args_list) <= len(rows)
+
+
+def test_small_tasks_grow_in_number_and_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    rows = in_small_tasks(spark.range(10_000_000))
+    before = shuffle_files()
+    staged = stage(spread(rows.where("id < 1000"), "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert len(staged.inputFiles()) == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
