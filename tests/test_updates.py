@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -163,3 +164,30 @@ def test_changes_reach_every_layer_and_leave_other_years_unwritten(warehouse, dr
     layers.apply_extract(str(tmp_path / "later"), date(2024, 5, 1), date(2024, 5, 31))
     assert revenue_by_month() == {"23-05": 10, "24-03": 7, "24-05": 10}
     assert files_of_2023() == untouched and len(untouched) == 3
+
+
+def test_a_drop_corrects_the_report_without_counting_its_months_again(warehouse, dropped, tmp_path):
+    write_csv(tmp_path / f"{feeds.SALES.path}_2.csv", [sale(f"H{number}") for number in range(20)])
+    build_warehouse(warehouse, write_extract(tmp_path))
+    layers, counted = StandingWarehouse(warehouse), []
+    layers.prepare()
+    markets = layers._markets
+
+    def counting(lines):
+        counted.append(lines.count())
+        return markets(lines)
+
+    def assert_report(*expected: tuple) -> None:
+        report = layers.report.read()
+        assert_rows(report.selectExpr("month(order_month)", "line_count", "order_count", "revenue"), expected)
+
+    moved = dropped({1: [sale(ordered=20240301, amount=7)] * 2 + [sale(None, amount=1)]})
+    with patch.object(layers, "_markets", counting):
+        for _ in range(2):
+            layers.apply_drops(moved)
+            assert_report((1, 21, 20, 201), (3, 2, 1, 14))
+    assert max(counted) == 3
+
+    MonthlySales(warehouse).upsert_orders(dropped({2: [sale("ONLY IN BRONZE", amount=100)]}))
+    layers.apply_drops(dropped({3: [sale()]}))
+    assert_report((1, 23, 22, 311))
