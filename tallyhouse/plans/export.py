@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.joins import FACTS_BROADCAST_BYTES, fits_broadcast
+from tallyhouse.operators.staging import in_small_tasks, stage
 from tallyhouse.plans.gold import sales_keys, with_order_year
 from tallyhouse.plans.star import Star, enrich
 from tallyhouse.sources import partitioned
@@ -45,8 +45,8 @@ def sales_mart(star: Star) -> DataFrame:
     """One flat row per sales line, orphans included."""
     customers = star.dim_customer().select("customer_key", "last_name", "gender", "country")
     products = stage(star.dim_product().select("product_number", "product_name", "category"))
-    lines = star.lines()
-    if fits_broadcast(products):
+    lines = in_small_tasks(star.lines())
+    if fits_broadcast(products, allowance=FACTS_BROADCAST_BYTES):
         # Added last, the products' texts stay out of the shuffle by customer.
         sample = sales_keys(lines)
         flat = enrich(enrich(lines, customers, sample=sample), products=products, sample=sample)

@@ -5,9 +5,11 @@ import uuid
 import pytest
 
 from tallyhouse.operators import joins, staging
+from tallyhouse.plans import export
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.monthly_sales import MonthlySales
 from tallyhouse.plans.standing import StandingWarehouse
+from tallyhouse.plans.star import StoredStar
 from tallyhouse.sources import feeds
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, raw_table, sale, write_csv, write_extract
@@ -75,3 +77,11 @@ def test_yearly_totals_shuffle_the_lines_only_by_customer(built):
     layers, totals = StandingWarehouse(built), []
     assert shuffles_of_all_lines(built.spark, lambda: totals.extend(layers.yearly_totals().collect())) == 1
     assert_rows(totals, [(2024, "France", "Lighting", 1001, 0, 0, 10_010)])
+
+
+def test_the_export_shuffles_the_lines_only_by_customer(built):
+    def write() -> None:
+        export.write_mart(built, export.sales_mart(StoredStar(built)))
+
+    assert shuffles_of_all_lines(built.spark, write) == 1
+    assert_rows(export.read_mart(built).groupBy("last_name", "product_name").count(), [("Lund", "Lamp", 1001)])
