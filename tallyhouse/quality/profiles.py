@@ -1,14 +1,19 @@
 """What the raw columns hold: nulls, ranges, skew and codes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse import rules
 from tallyhouse.functions.text import clean_code, standardize
 from tallyhouse.operators.joins import union_all
-from tallyhouse.session import small_frame
+from tallyhouse.operators.staging import small_partitions
+from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources import feeds
 
 #: The raw columns that hold codes, by feed, with their code lists.
@@ -30,23 +35,27 @@ _SLOTS = {
     "timestamp_ntz": "moment",
 }
 
+#: A task counts this many Arrow batches, by default of 10,000 rows, before it passes the counts on.
+BATCHES_PER_COUNT = 50
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct count, extremes and commonest value of every column of the tables.
 
     Each table is scanned once, and everything is derived from one count of rows per value.
     """
-    columns, cells = [], []
+    columns, counts = [], []
     for table_name, table in tables.items():
-        row = []
+        counts.append(_partial_counts(table, first_column_no=len(columns)))
         for name, kind in table.dtypes:
-            row.append(_cell(len(columns), name, kind))
             columns.append((len(columns), table_name, name, kind))
-        cells.append(table.selectExpr(f"inline(array({', '.join(row)}))"))
 
+    spark = counts[0].sparkSession
+    row_count = sum(side_by_side(spark, [table.count for table in tables.values()]))
+    by_value = union_all(counts).repartition(small_partitions(spark, row_count), "column_no", *_SLOT_TYPES)
     schema = "column_no int, table_name string, column_name string, kind string"
-    listed = small_frame(cells[0].sparkSession, columns, schema)
-    profiles = listed.join(_statistics(union_all(cells)), "column_no", "left").selectExpr(
+    listed = small_frame(spark, columns, schema)
+    profiles = listed.join(_statistics(by_value), "column_no", "left").selectExpr(
         "table_name",
         "column_name",
         "row_count",
@@ -60,18 +69,36 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.fillna(0)
 
 
-def _cell(column_no: int, name: str, kind: str) -> str:
-    """A column's number and its value, in its type's slot."""
-    values = dict.fromkeys(_SLOT_TYPES, "NULL") | {_SLOTS[kind]: f"`{name}`"}
-    slots = [f"CAST({value} AS {_SLOT_TYPES[slot]}) AS {slot}" for slot, value in values.items()]
-    return f"struct({column_no} AS column_no, {', '.join(slots)})"
-
+def _partial_counts(table: DataFrame, first_column_no: int) -> DataFrame:
+    """Each ``column_no`` with its values, in their type's slot, and their ``count`` in a run of rows.
 
-def _statistics(cells: DataFrame) -> DataFrame:
+    Spark's own partial aggregation would hold every distinct value of a task's whole input.
+    """
+    slots = [_SLOTS[kind] for _, kind in table.dtypes]
+    slot_columns = ", ".join(f"{slot} {kind}" for slot, kind in _SLOT_TYPES.items())
+    schema = StructType.fromDDL(f"column_no int, {slot_columns}, count bigint")
+    arrow_schema = to_arrow_schema(schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in batched(batches, BATCHES_PER_COUNT):
+            columns = zip(slots, pa.Table.from_batches(run).columns)
+            for column_no, (slot, column) in enumerate(columns, first_column_no):
+                values, counts = column.value_counts().flatten()
+                cells = {field.name: pa.nulls(len(values), field.type) for field in arrow_schema}
+                number = pa.repeat(pa.scalar(column_no, pa.int32()), len(values))
+                cells |= {"column_no": number, slot: values, "count": counts}
+                yield pa.RecordBatch.from_pydict(cells, arrow_schema)
+
+    typed = [f"CAST(`{name}` AS {_SLOT_TYPES[slot]})" for name, slot in zip(table.columns, slots)]
+    numbered = table.selectExpr(*typed).toDF(*[f"column_{place}" for place in range(len(slots))])
+    return numbered.mapInArrow(count, schema)
+
+
+def _statistics(counts: DataFrame) -> DataFrame:
     is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOT_TYPES)
     return (
-        cells.groupBy("column_no", *_SLOT_TYPES)
-        .count()
+        counts.groupBy("column_no", *_SLOT_TYPES)
+        .agg(F.sum("count").alias("count"))
         .withColumn("value", F.expr(f"if({is_null}, NULL, struct({', '.join(_SLOT_TYPES)}))"))
         .groupBy("column_no")
         .agg(

@@ -10,6 +10,7 @@ from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.monthly_sales import MonthlySales
 from tallyhouse.plans.standing import StandingWarehouse
 from tallyhouse.plans.star import StoredStar
+from tallyhouse.quality.profiles import profile_columns
 from tallyhouse.sources import feeds
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, raw_table, sale, write_csv, write_extract
@@ -53,6 +54,10 @@ def shuffles_of_all_lines(spark, action) -> int:
     return sum(stage.shuffleWriteRecords() >= len(SALES) for stage in stages_of(spark, action))
 
 
+def most_tasks_after_a_shuffle(spark, action) -> int:
+    return max(stage.numTasks() for stage in stages_of(spark, action) if stage.shuffleReadRecords())
+
+
 def test_large_months_are_stored_without_a_shuffle(session):
     sales = MonthlySales(Warehouse.sandbox(session))
     raw = raw_table(session, feeds.SALES, [*SALES, sale(ordered=20140110)])
@@ -85,3 +90,12 @@ def test_the_export_shuffles_the_lines_only_by_customer(built):
 
     assert shuffles_of_all_lines(built.spark, write) == 1
     assert_rows(export.read_mart(built).groupBy("last_name", "product_name").count(), [("Lund", "Lamp", 1001)])
+
+
+def test_a_profile_of_more_rows_takes_more_tasks_and_adds_up_their_counts(session, monkeypatch):
+    monkeypatch.setattr(staging, "SMALL_PARTITION_ROWS", 50)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    table, found = session.range(1000, numPartitions=1).selectExpr("id", "string(nullif(id % 3, 0)) AS code"), []
+    assert most_tasks_after_a_shuffle(session, lambda: found.extend(profile_columns({"t": table}).collect())) == 20
+    expected = [("t", "id", 1000, 0, 1000, "0", "999", "0", 1), ("t", "code", 1000, 334, 2, "1", "2", "1", 333)]
+    assert_rows(found, expected)
