@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.models.fitting import fit_probability
 from tallyhouse.operators.joins import KeySample, lookup
-from tallyhouse.operators.staging import computed_once, stage, stage_measured
+from tallyhouse.operators.staging import computed_once, in_small_tasks, stage, stage_measured
 from tallyhouse.plans.gold import sales_keys
 from tallyhouse.plans.star import enrich
+from tallyhouse.session import in_session
 
 #: A trait's value is taken to be ordinary until about this many orders show otherwise.
 PRIOR_ORDERS = 20
@@ -31,7 +32,7 @@ def predict_late_orders(
     of product lines and quantity adds. A logistic regression weighs those delays against the
     days that were promised. A value never seen before adds nothing.
     """
-    orders = stage(_orders(lines, customers, products))
+    orders = in_session(stage(_orders(in_small_tasks(lines), customers, products)), lines.sparkSession)
     # Orders that look alike are one weighted example, so training does not grow with the data.
     examples, overall = stage_measured(
         orders.where(F.col("shipped_on") <= cutoff)

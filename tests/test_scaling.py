@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from tallyhouse.models.lateness import predict_late_orders
 from tallyhouse.operators import joins, staging
 from tallyhouse.plans import export
 from tallyhouse.plans.build import build_warehouse
@@ -99,3 +100,12 @@ def test_a_profile_of_more_rows_takes_more_tasks_and_adds_up_their_counts(sessio
     assert most_tasks_after_a_shuffle(session, lambda: found.extend(profile_columns({"t": table}).collect())) == 20
     expected = [("t", "id", 1000, 0, 1000, "0", "999", "0", 1), ("t", "code", 1000, 334, 2, "1", "2", "1", 333)]
     assert_rows(found, expected)
+
+
+def test_orders_are_summed_up_in_place_and_in_enough_tasks_to_predict_lateness(built, monkeypatch):
+    monkeypatch.setattr(staging, "SMALL_PARTITION_ROWS", 50)
+    built.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    star = StoredStar(built)
+    stages = stages_of(built.spark, lambda: predict_late_orders(star.lines(), star.countries(), star.dim_product()))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert max(stage.numTasks() for stage in stages) == 20
