@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.dates import UNDATED, month_label_of
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import KeySample, fits_broadcast, lookup, union_all
-from tallyhouse.operators.staging import computed_once, stage, temporary_stages
+from tallyhouse.operators.joins import KeySample, fits_broadcast, lookup, lookup_in_place, union_all
+from tallyhouse.operators.staging import computed_once, in_small_tasks, stage, temporary_stages
 from tallyhouse.plans import silver
-from tallyhouse.session import side_by_side
+from tallyhouse.session import in_session, side_by_side
 from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -95,14 +95,17 @@ def fact_sales(
     customers = customer_keys.selectExpr("customer_key AS customer_id", "customer_key")
     products = product_keys.select("product_number", "product_key")
     sample = sales_keys(sales)
-    with_product = lookup(sales, products, "product_number", sample=sample, wide_rows=ids_first)
     if ids_first and not fits_broadcast(customers):
         unknown = stage(sales.select("customer_id").distinct().join(customers, "customer_id", "anti"))
         flags = unknown.withColumn("is_unknown", F.lit(True))
-        flagged = lookup(with_product, flags, "customer_id", sample=sample, wide_rows=True)
-        keyed = flagged.selectExpr("*", "if(is_unknown, NULL, customer_id) AS customer_key")
+        flagged = lookup_in_place(sales, flags, "customer_id", sample)
+        with_customer = flagged.selectExpr("*", "if(is_unknown, NULL, customer_id) AS customer_key")
     else:
-        keyed = lookup(with_product, customers, "customer_id", sample=sample)
+        with_customer = lookup(sales, customers, "customer_id", sample=sample)
+    if ids_first:
+        keyed = lookup_in_place(with_customer, products, "product_number", sample)
+    else:
+        keyed = lookup(with_customer, products, "product_number", sample=sample)
     return keyed.select(
         "order_number",
         "product_number",
@@ -131,7 +134,8 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
 
     def draft_customers() -> Draft:
         inputs = map(read_silver, (silver.CUSTOMERS, silver.DEMOGRAPHICS, silver.LOCATIONS))
-        return warehouse.table("gold", "dim_customer").draft(dim_customer(*inputs))
+        people = in_session(dim_customer(*inputs), sales.sparkSession)
+        return warehouse.table("gold", "dim_customer").draft(people)
 
     def draft_products() -> Draft:
         inputs = map(read_silver, (silver.PRODUCTS, silver.CATEGORIES))
@@ -142,7 +146,7 @@ def load_layer(warehouse: Warehouse, read_silver: Callable[[silver.Cleansing], D
             lines = fact_sales(sales, customers.read(), products.read(), ids_first=True)
             return fact_table(warehouse).draft(with_order_year(lines))
 
-    spark, sales = warehouse.spark, read_silver(silver.SALES)
+    spark, sales = warehouse.spark, in_small_tasks(read_silver(silver.SALES))
     customers, products, line_count = side_by_side(
         spark, [draft_customers, draft_products, sales.count]
     )
@@ -169,7 +173,8 @@ def restate_months(warehouse: Warehouse, sales: DataFrame, months: Sequence[str]
     fact = fact_table(warehouse)
     dimensions = [warehouse.table("gold", name).read() for name in _DIMENSIONS]
     lines = computed_once(sales, *sales.columns).where(ordered_in(months))
-    others = fact.read().where(F.col("order_year").isin(years_of(months)) & ~ordered_in(months))
+    years = in_small_tasks(fact.read().where(F.col("order_year").isin(years_of(months))))
+    others = years.where(~ordered_in(months))
     with temporary_stages():
         restated = with_order_year(fact_sales(lines, *dimensions, ids_first=True))
         fact.replace_partitions(others.unionByName(restated), years_of(months))

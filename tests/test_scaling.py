@@ -3,10 +3,11 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.lateness import predict_late_orders
 from tallyhouse.operators import joins, staging
-from tallyhouse.plans import export
+from tallyhouse.plans import export, gold
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.monthly_sales import MonthlySales
 from tallyhouse.plans.standing import StandingWarehouse
@@ -109,3 +110,17 @@ def test_orders_are_summed_up_in_place_and_in_enough_tasks_to_predict_lateness(b
     stages = stages_of(built.spark, lambda: predict_late_orders(star.lines(), star.countries(), star.dim_product()))
     assert max(stage.shuffleWriteRecords() for stage in stages) < 100
     assert max(stage.numTasks() for stage in stages) == 20
+
+
+def test_the_fact_is_loaded_and_restated_in_place_with_more_products_than_fit_a_broadcast(built, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 20)
+    products, star = built.table("silver", "products"), StoredStar(built)
+    copies = products.read().withColumn("product_id", F.expr("explode(sequence(1L, 100L))"))
+    products.replace(copies.withColumn("product_number", F.expr("concat('P', product_id)")))
+
+    def load_and_restate() -> None:
+        gold.load_layer(built, star.silver)
+        gold.restate_months(built, built.table("silver", "sales").read(), ["2024-01"])
+
+    assert shuffles_of_all_lines(built.spark, load_and_restate) == 0
+    assert_rows(star.fact_sales().groupBy("customer_key", "product_key").count(), [(1, 1, 1001)])
