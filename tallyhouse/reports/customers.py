@@ -10,8 +10,9 @@ from tallyhouse.functions.dates import completed_years
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.running import cumulative_histogram
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import in_small_tasks, stage
 from tallyhouse.plans.star import dated, enrich, purchases
+from tallyhouse.session import in_session
 
 
 def customer_summaries(
@@ -20,8 +21,10 @@ def customer_summaries(
     """Each customer's orders, products, units, revenue, order value and recency, buyer or not.
 
     Orders and products are made distinct apart. In one aggregation, every line would be held three
-    times, under a key and with totals wide enough for both.
+    times, under a key and with totals wide enough for both. Nearly every line is a distinct pair
+    of customer and product, so only small tasks keep their memory small.
     """
+    spark, lines = lines.sparkSession, in_small_tasks(lines)
     orders = lines.groupBy("customer_id", "order_number").agg(
         F.sum("quantity").alias("units"),
         F.sum("amount").alias("revenue"),
@@ -38,9 +41,8 @@ def customer_summaries(
         F.max("last_order_date").alias("last_order_date"),
     )
     totals = ["order_count", "product_count", "units", "revenue"]
-    everyone = (
-        customers.select("customer_key").join(bought, "customer_key", "left").fillna(0, totals)
-    )
+    keys = in_session(customers.select("customer_key"), lines.sparkSession)
+    everyone = in_session(stage(keys.join(bought, "customer_key", "left")), spark).fillna(0, totals)
     return everyone.select(
         "customer_key",
         *totals,

@@ -13,9 +13,10 @@ from tallyhouse.plans.monthly_sales import MonthlySales
 from tallyhouse.plans.standing import StandingWarehouse
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.quality.profiles import profile_columns
+from tallyhouse.reports.customers import customer_summaries
 from tallyhouse.sources import feeds
 from tallyhouse.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, raw_table, sale, write_csv, write_extract
+from tests.helpers import assert_rows, raw_table, sale, sales_lines, write_csv, write_extract
 
 SALES = [sale(f"O{number // 50}", shipped=20240112, due=20240115) for number in range(1000)]
 
@@ -124,3 +125,17 @@ def test_the_fact_is_loaded_and_restated_in_place_with_more_products_than_fit_a_
 
     assert shuffles_of_all_lines(built.spark, load_and_restate) == 0
     assert_rows(star.fact_sales().groupBy("customer_key", "product_key").count(), [(1, 1, 1001)])
+
+
+def test_customer_summaries_of_more_lines_take_more_tasks(session, monkeypatch):
+    monkeypatch.setattr(staging, "SMALL_PARTITION_ROWS", 50)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines, customers, found = sales_lines(session, SALES), session.range(1, 3).toDF("customer_key"), []
+
+    def summarize() -> None:
+        summaries = customer_summaries(lines, customers)
+        assert summaries.sparkSession is session
+        found.extend(summaries.select("customer_key", "order_count", "product_count", "revenue").collect())
+
+    assert most_tasks_after_a_shuffle(session, summarize) >= 20
+    assert_rows(found, [(1, 20, 1, 10_000), (2, 0, 0, 0)])
