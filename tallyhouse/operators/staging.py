@@ -88,6 +88,7 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
 
     Work on them then needs neither more memory nor spills as they grow. An action's shuffle files
     go when it ends; by default they pile up until the driver happens to collect its garbage.
+    Files keep the splits of the session that opened them, so open them in this one for small splits.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     task_bytes = min(settings.filesMaxPartitionBytes(), SMALL_TASK_BYTES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.staging import in_small_tasks
 from tallyhouse.plans.star import Star
 from tallyhouse.plans.versions import product_versions
 from tallyhouse.reports import (
@@ -16,14 +17,15 @@ from tallyhouse.reports import (
     shipping,
     trends,
 )
+from tallyhouse.session import in_session
 from tallyhouse.sources import feeds
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, products, units, revenue, order value and recency."""
-    star = Star.at(spark, data_dir)
-    return customers.customer_summaries(star.lines(), star.customer_keys())
+    star = Star.at(in_small_tasks(Star.at(spark, data_dir).lines()).sparkSession, data_dir)
+    return in_session(customers.customer_summaries(star.lines(), star.customer_keys()), spark)
 
 
 def customer_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyhouse.plans.standing import StandingWarehouse
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.quality.profiles import profile_columns
 from tallyhouse.reports.customers import customer_summaries
+from tallyhouse.reports.jobs import customer_report
 from tallyhouse.sources import feeds
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, raw_table, sale, sales_lines, write_csv, write_extract
@@ -139,3 +140,11 @@ def test_customer_summaries_of_more_lines_take_more_tasks(session, monkeypatch):
 
     assert most_tasks_after_a_shuffle(session, summarize) >= 20
     assert_rows(found, [(1, 20, 1, 10_000), (2, 0, 0, 0)])
+
+
+def test_the_customer_report_reads_its_files_in_small_splits(session, monkeypatch, tmp_path):
+    monkeypatch.setattr(staging, "SMALL_TASK_BYTES", 100)
+    for feed, rows in {feeds.SALES: SALES, feeds.CUSTOMERS: [(1, *[None] * 6)]}.items():
+        raw_table(session, feed, rows).coalesce(1).write.parquet(f"{tmp_path}/{feed.table}.parquet")
+    stages = stages_of(session, lambda: customer_report(session, str(tmp_path)).collect())
+    assert max(stage.numTasks() for stage in stages if stage.inputRecords() == len(SALES)) > 20
